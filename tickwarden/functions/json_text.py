@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.parsing import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _MARK = "="
 _SEAL = "seal"
 
-_LOCAL_TIME = r"(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+_TO_MINUTES = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"
+_SECONDS = r":\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
 
@@ -45,7 +48,7 @@ def explode_fields(rows: DataFrame, body: str) -> DataFrame:
 
 
 def json_type(raw: Column) -> Column:
-    """"string", "number", "boolean", "object", "array" or "null"."""
+    """The type of a raw value: string, number, boolean, object, array or null."""
     return (
         F.when(raw.isNull(), "null")
         .when(raw.startswith(_MARK), "string")
@@ -70,11 +73,13 @@ def as_number(raw: Column) -> Column:
 def as_instant(raw: Column) -> Column:
     """The instant in an ISO-8601 date and time string, UTC if it names no zone; else null."""
     text = as_string(raw)
-    local = F.regexp_extract(text, rf"\A({_LOCAL_TIME}){_ZONE}?\z", 1)
-    zone = F.substr(text, F.length(local) + 1)
-    with_seconds = F.when(F.length(local) == len("yyyy-MM-ddTHH:mm"), F.concat(local, F.lit(":00")))
-    complete = F.concat(with_seconds.otherwise(local), F.when(zone == "", "Z").otherwise(zone))
-    return F.when(local != "", complete.try_cast("timestamp_ltz"))
+    in_full = (
+        F.when(text.rlike(rf"{_TO_MINUTES}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"{_TO_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_TO_MINUTES}{_ZONE}\z"), F.regexp_replace(text, _TO_MINUTES, "$0:00"))
+        .when(text.rlike(rf"{_TO_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
+    )
+    return in_full.try_cast("timestamp_ltz")
 
 
 def _with_object(rows: DataFrame, body: str, layout: str) -> DataFrame:
@@ -84,11 +89,9 @@ def _with_object(rows: DataFrame, body: str, layout: str) -> DataFrame:
     # The second element holds the body's own hash, so a body can't close the array and imitate it.
     seal = F.xxhash64(body).cast("string")
     document = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    # Going through a generator keeps later filters from each getting their own copy of the parse.
-    parse_once = F.explode(F.array(F.from_json(document, f"array<{layout}>", _STRICT)))
     is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)[_SEAL] == seal)
     return (
-        rows.withColumn("_pair", parse_once)
-        .withColumn("_object", F.when(is_whole, F.get("_pair", 0)))
+        rows.withColumn("_pair", once(F.from_json(document, f"array<{layout}>", _STRICT)))
+        .withColumn("_object", once(F.when(is_whole, F.get("_pair", 0))))
         .drop("_pair")
     )

@@ -1,0 +1,13 @@
+"""Keeping a costly expression from being evaluated more than once per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """The value, for use in `withColumn`.
+
+    The optimizer copies an ordinary column's expression into every filter on it, so a parse could run once
+    for each condition on its fields. It doesn't move filters past a generator.
+    """
+    return F.explode(F.array(value))

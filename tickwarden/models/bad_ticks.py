@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tickwarden.models.linear import LinearModel
 from tickwarden.models.price_levels import price_levels, with_deviations
 from tickwarden.operators.dedup import keep_latest
-from tickwarden.operators.joins import Measured
+from tickwarden.operators.joins import Measured, lookup, measure
 from tickwarden.operators.ordering import before
+from tickwarden.session import together
 from tickwarden.sources import tables
 
 # Distances are capped because a price off by a factor of 100 is no surer a mistake than one off by 2.
@@ -60,15 +61,20 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(ticks: DataFrame, reviews: DataFrame, cutoff: datetime, model_path: str, quality_path: str) -> DataFrame:
+def train_and_score(
+    ticks: DataFrame, reviews: DataFrame, cutoff: datetime, model_path: str, quality_path: str
+) -> DataFrame:
     """Learn from the ticks landed before `cutoff` and score the later ones, whose labels only measure it."""
-    levels, labels = price_levels(ticks), latest_labels(reviews)
+    spark = ticks.sparkSession
+    levels, labels = together(spark, lambda: price_levels(ticks), lambda: measure(latest_labels(reviews)))
+    ticks = ticks.select("tick_id", "symbol", "event_time", "price", "ingestion_timestamp")
     is_past = F.col("ingestion_timestamp") < cutoff
-    model = train(ticks.where(is_past).join(labels, "tick_id"), levels)
-    model.save(ticks.sparkSession, model_path)
-    scored = score(ticks.where(~is_past), levels, model).join(labels, "tick_id", "left")
-    tables.overwrite(ranking_quality(scored), quality_path)
-    return scored.select("tick_id", "label", "bad_probability")
+
+    model = train(lookup(ticks.where(is_past), labels, ["tick_id"], "inner"), levels)
+    held_out = lookup(ticks.where(~is_past), labels, ["tick_id"])
+    quality = ranking_quality(score(held_out.where(F.isnotnull("label")), levels, model))
+    together(spark, lambda: model.save(spark, model_path), lambda: tables.overwrite(quality, quality_path))
+    return score(held_out, levels, model).select("tick_id", "label", "bad_probability")
 
 
 def _with_features(ticks: DataFrame, levels: Measured) -> DataFrame:

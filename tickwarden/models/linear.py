@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.session import pin
+from tickwarden.session import pin_observed
 from tickwarden.sources import tables
 
 
@@ -27,8 +27,9 @@ class LinearModel:
     ) -> Self:
         """Fit on `rows`. Without any there is nothing to learn, and every weight is 0."""
         vector = array_to_vector(F.array(*features))
-        examples = pin(rows.select(vector.alias("features"), label.cast("double").alias("label")))
-        if examples.isEmpty():
+        examples = rows.select(vector.alias("features"), label.cast("double").alias("label"))
+        examples, seen = pin_observed(examples, count=F.count("*"))
+        if not seen["count"]:
             return cls(0.0, dict.fromkeys(features, 0.0))
         fitted = estimator.fit(examples)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))

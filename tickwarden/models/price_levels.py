@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import utc_date
-from tickwarden.functions.numeric import positive
-from tickwarden.operators.joins import Measured, join_on, lookup, measure
-from tickwarden.session import pin
+from tickwarden.functions.numeric import is_positive, positive
+from tickwarden.operators.joins import Measured, lookup, measure
 
 # Log prices are rounded to this step, so a symbol has few distinct ones however many ticks it has.
 _STEP = 0.005
@@ -14,16 +13,28 @@ _MIN_TICKS_PER_WEEK = 5
 
 
 def price_levels(ticks: DataFrame) -> Measured:
-    """Per symbol and week, the median log price of that week and of all weeks, and their spread."""
-    step = F.round(F.log(positive("price")) / _STEP) * _STEP
-    histogram = _with_week(ticks).groupBy("symbol", "week", step.alias("step")).count().dropna(subset="step")
-    overall = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
-    symbols = histogram.groupBy("symbol").agg(
-        overall[1].alias("level"), (overall[2] - overall[0]).alias("level_spread"), F.sum("count").alias("level_ticks")
+    """Per symbol and week, the median log price of that week, and the median and spread of all its weeks.
+
+    The ticks are aggregated once. The window after that sees one row per week.
+    """
+    step = F.floor(F.log(positive("price")) / _STEP + 0.5)
+    weeks = (
+        _with_week(ticks.where(is_positive("price")))
+        .groupBy("symbol", "week")
+        .agg((F.median(step) * _STEP).alias("median"), F.count("*").alias("ticks"))
+    )
+    of_symbol = Window.partitionBy("symbol")
+    quartiles = F.percentile("median", [0.25, 0.5, 0.75], F.col("ticks")).over(of_symbol)
+    return measure(
+        weeks.withColumns({"quartiles": quartiles, "level_ticks": F.sum("ticks").over(of_symbol)}).select(
+            "symbol",
+            "week",
+            F.when(F.col("ticks") >= _MIN_TICKS_PER_WEEK, F.col("median")).alias("week_level"),
+            F.expr("quartiles[1]").alias("level"),
+            F.expr("quartiles[2] - quartiles[0]").alias("level_spread"),
+            "level_ticks",
+        )
     )
-    weekly = F.when(F.sum("count") >= _MIN_TICKS_PER_WEEK, F.percentile("step", 0.5, F.col("count")))
-    weeks = histogram.groupBy("symbol", "week").agg(weekly.alias("week_level"))
-    return measure(pin(join_on(weeks, symbols, ["symbol"], "inner")))
 
 
 def with_deviations(ticks: DataFrame, levels: Measured) -> DataFrame:

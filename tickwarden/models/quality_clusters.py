@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import utc_date
 from tickwarden.functions.numeric import is_missing
 from tickwarden.schemas import BAR_KEY, PRICES
-from tickwarden.session import pin
+from tickwarden.session import pin_observed
 
 SHARES = ("missing_share", "repeat_share", "late_share")
 
@@ -35,9 +35,10 @@ def problem_shares(bars: DataFrame, listed: DataFrame) -> DataFrame:
 
 def assign_clusters(shares: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add a k-means `cluster_id` to each ticker."""
-    points = pin(shares).withColumn("features", array_to_vector(F.array(*SHARES)))
-    if points.isEmpty():
+    shares, seen = pin_observed(shares, count=F.count("*"))
+    if not seen["count"]:
         return shares.withColumn("cluster_id", F.lit(0))
+    points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-4, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 

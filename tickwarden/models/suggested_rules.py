@@ -4,12 +4,11 @@ import math
 from collections.abc import Iterator, Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numeric import exact_percent, finite, holds
 from tickwarden.operators.metrics import with_ingestion_date
-from tickwarden.operators.quantiles import sketched
 from tickwarden.operators.rules import Rule, count_outcomes, evaluate
 from tickwarden.schemas import BAR, PRICES
 
@@ -31,10 +30,7 @@ _TAIL = 0.001
 def propose_rules(curated: DataFrame) -> list[Rule]:
     """Candidates for presence, ranges, relations between prices, ticker spelling and known sources."""
     quantities = SIZES | SHAPES
-    ranges = [
-        sketched(finite(F.expr(formula).cast("double")), [_TAIL, 1 - _TAIL], _TAIL / 5).alias(name)
-        for name, formula in quantities.items()
-    ]
+    ranges = [_usual_range(formula).alias(name) for name, formula in quantities.items()]
     spelled = F.array(*(F.avg(F.expr(_spelled_in(alphabet)).cast("int")) for alphabet in ALPHABETS))
     profile = with_ingestion_date(curated).agg(F.count("*").alias("bars"), spelled.alias("spelled"), *ranges).first()
 
@@ -63,15 +59,14 @@ def try_rules(rules: Sequence[Rule], curated: DataFrame, landed: DataFrame, max_
         return counts.withColumn("bars", F.expr("pass_count + fail_count + unknown_count"))
 
     failures = F.col("fail_count")
+    conditions = F.create_map(*(F.lit(text) for rule in rules for text in (rule.name, rule.condition)))
     learned = outcomes(curated).select(
         "rule_name",
-        F.map_from_arrays(F.lit([rule.name for rule in rules]), F.lit([rule.condition for rule in rules]))[F.col("rule_name")].alias("condition"),
+        conditions[F.col("rule_name")].alias("condition"),
         exact_percent(failures, "bars").alias("curated_fail_pct"),
         exact_percent(failures + 3 * F.sqrt(failures + 1), "bars").alias("allowed_fail_pct"),
     )
-    tried = outcomes(landed).select(
-        "rule_name", "pass_count", "fail_count", "unknown_count", exact_percent(failures, "bars").alias("landed_fail_pct")
-    )
+    tried = outcomes(landed).withColumn("landed_fail_pct", exact_percent(failures, "bars")).drop("bars")
     return (
         learned.where(F.col("curated_fail_pct") <= max_fail_pct)
         .join(tried, "rule_name")
@@ -79,6 +74,13 @@ def try_rules(rules: Sequence[Rule], curated: DataFrame, landed: DataFrame, max_
     )
 
 
+def _usual_range(formula: str) -> Column:
+    """Aggregate: the two tail quantiles. Values are cut to three digits first, so few distinct ones are held."""
+    value = finite(F.expr(formula).cast("double"))
+    unit = F.pow(10.0, F.floor(F.log10(F.abs(value))) - 2)
+    return F.percentile(F.when(value == 0, 0.0).otherwise(F.rint(F.try_divide(value, unit)) * unit), [_TAIL, 1 - _TAIL])
+
+
 def _known_sources(curated: DataFrame, bar_count: int) -> Iterator[Rule]:
     # At most 1 / _TAIL sources can be this common, which bounds what is collected.
     common = curated.groupBy("source_system").count().dropna().where(F.col("count") >= bar_count * _TAIL)
@@ -99,4 +101,4 @@ def _widened(low: float, high: float) -> tuple[float, float]:
 
 
 def _rounded_out(low: float, high: float) -> tuple[float, float]:
-    return math.floor(low * 100) / 100, math.ceil(high * 100) / 100
+    return math.floor(round(low * 100, 6)) / 100, math.ceil(round(high * 100, 6)) / 100

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.operators.dedup import keep_latest
-from tickwarden.operators.joins import lookup, measure
+from tickwarden.operators.joins import Measured, lookup, measure
 from tickwarden.schemas import BAR_KEY, BAR_VERSION
-from tickwarden.session import cached, pin
+from tickwarden.session import cached
 
 # A claim's relative error counts up to this much, so that one spike can't ruin a source.
 MAX_ERROR = 0.05
@@ -48,21 +48,20 @@ def source_trust(claims: DataFrame, iterations: int = 10) -> DataFrame:
     close, weight = F.col("close_price"), F.col("weight")
     consensus = F.sum(weight * close).over(same_bar) / F.sum(weight).over(same_bar)
 
-    def judge(weighted: DataFrame) -> DataFrame:
+    def weigh(weighted: DataFrame) -> Measured:
         error = F.least(F.lit(MAX_ERROR), F.abs(close - F.col("consensus")) / F.col("consensus"))
         sources = (
             weighted.withColumn("consensus", consensus)
             .groupBy("source_system")
             .agg(F.count("*").alias("claim_count"), F.avg(error).alias("mean_error"))
         )
-        return pin(sources.withColumn("weight", 1 / (F.col("mean_error") + ERROR_FLOOR)))
+        return measure(sources.withColumn("weight", 1 / (F.col("mean_error") + ERROR_FLOOR)))
 
     rivalled = claims.withColumn("rivals", F.count("*").over(same_bar) - 1).where("rivals > 0").drop("rivals")
     # The cache keeps the claims partitioned and sorted by bar, so the iterations don't shuffle them.
     with cached(rivalled) as contested:
-        sources = measure(judge(contested.withColumn("weight", F.lit(1.0))))
+        sources = weigh(contested.withColumn("weight", F.lit(1.0)))
         for _ in range(iterations - 1):
-            # Every iteration yields the same sources, so the measured size stays true.
-            sources = sources._replace(table=judge(lookup(contested, sources, ["source_system"], "inner")))
+            sources = weigh(lookup(contested, sources, ["source_system"], "inner"))
     share = weight / sources.table.agg(F.sum(weight)).scalar()
     return sources.table.withColumn("trust_share", share).drop("weight")

@@ -42,7 +42,7 @@ def timeliness(ticks: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -
     # Ticks that landed together are ordered by event time, so they never put each other out of order.
     ordering = Ordering(["symbol", "source_system"], ["ingestion_timestamp", "event_time", "tick_id"])
     timed = ticks.dropna(subset=["symbol", "event_time"]).select(*ordering.keys, *ordering.order)
-    scanned = ordering.scan(ordering.cut(timed), newest_so_far=ordering.max_before("event_time"))
+    scanned = ordering.scan(ordering.cut_hot(timed), newest_so_far=ordering.max_before("event_time"))
     return (
         with_ingestion_date(scanned)
         .groupBy(*DAY_AND_SOURCE)

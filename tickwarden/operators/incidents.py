@@ -1,6 +1,8 @@
 """Grouping anomalous ticks into incidents, so that one glitch raises one alert."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import period_index, seconds_between
@@ -8,6 +10,8 @@ from tickwarden.functions.numeric import holds
 from tickwarden.operators.joins import Measured, lookup, measure
 from tickwarden.session import pin
 
+_CELL = ("lane", "shared", "period")
+
 
 def cluster_incidents(anomalies: DataFrame, symbol_gap_seconds: int = 300, source_gap_seconds: int = 5) -> DataFrame:
     """One row per largest set of anomalies chained by a shared symbol or source at close times.
@@ -16,10 +20,11 @@ def cluster_incidents(anomalies: DataFrame, symbol_gap_seconds: int = 300, sourc
     tick ties its two bursts together, and the incidents are the connected sets of bursts.
     """
     ticks = pin(anomalies.select("tick_id", "symbol", "source_system", "event_time"))
-    by_symbol = _bursts(ticks, "symbol", symbol_gap_seconds)
-    by_source = _bursts(ticks.where(F.isnotnull("source_system")), "source_system", source_gap_seconds)
-    ticks = _with_burst(ticks, by_symbol, "symbol", symbol_gap_seconds, "node")
-    ticks = pin(_with_burst(ticks, by_source, "source_system", source_gap_seconds, "neighbour"))
+    lanes = {"node": ("symbol", symbol_gap_seconds), "neighbour": ("source_system", source_gap_seconds)}
+    bursts = measure(reduce(DataFrame.union, (_bursts(ticks, *lane) for lane in lanes.values())))
+    for end, lane in lanes.items():
+        placed = lookup(ticks.withColumns(_cell(*lane)), bursts, _CELL)
+        ticks = placed.drop(*_CELL).withColumnRenamed("burst", end)
     return (
         label_components(ticks, ticks.select("node", "neighbour"))
         .groupBy("node")
@@ -43,24 +48,23 @@ def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     long chain takes few steps, and no component is ever gathered in one place.
     """
     merges = []
-    while (merge := measure(pin(_choose_representatives(edges, seed=len(merges))))).row_count:
+    while (links := measure(edges.where(F.col("node") != F.col("neighbour")).distinct())).row_count:
+        merge = measure(_choose_representatives(links.table, seed=len(merges)))
         merges.append(merge)
-        edges = _relabel(_relabel(edges, "node", merge), "neighbour", merge)
-        edges = pin(edges.where(F.col("node") != F.col("neighbour")).distinct())
+        edges = _relabel(_relabel(links.table, "node", merge), "neighbour", merge)
     # Later merges are smaller, so they are folded into the first before that meets the rows.
     while len(merges) > 1:
         later, earlier = merges.pop(), merges.pop()
-        merges.append(earlier._replace(table=pin(_relabel(earlier.table, "representative", later))))
+        merges.append(measure(_relabel(earlier.table, "representative", later)))
     return _relabel(rows, "node", merges[0]) if merges else rows
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    first_of_pair = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
+    lots = [F.struct(F.xxhash64(end, F.lit(str(seed))).alias("lot"), F.col(end).alias("id")) for end in edges.columns]
     return (
-        edges.where(F.col("node") != F.col("neighbour"))
-        .select(F.explode(F.array(*edges.columns)).alias("member"), first_of_pair.alias("choice"))
+        edges.select(F.explode(F.array(*edges.columns)).alias("member"), F.least(*lots).alias("choice"))
         .groupBy("member")
-        .agg(F.min("choice")["id"].alias("representative"))
+        .agg(F.min_by("choice.id", "choice.lot").alias("representative"))
     )
 
 
@@ -69,21 +73,23 @@ def _relabel(rows: DataFrame, column: str, merge: Measured) -> DataFrame:
     return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _bursts(ticks: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """For each key and period of `gap_seconds` with ticks, its burst, named after one of the burst's ticks.
+def _cell(column: str, gap_seconds: int) -> dict[str, Column]:
+    """A tick's place among those that share `column`. Ticks in the same cell are always linked."""
+    return dict(zip(_CELL, (F.lit(column), F.col(column), period_index("event_time", gap_seconds)), strict=True))
+
 
-    Ticks in the same period are always linked, so the window runs over periods, which time bounds.
+def _bursts(ticks: DataFrame, column: str, gap_seconds: int) -> DataFrame:
+    """For each cell with ticks, its `burst`, which is named after one of the burst's ticks.
+
+    The window runs over cells, not ticks, so time bounds it however many ticks share the value.
     """
-    in_time = Window.partitionBy(key).orderBy("_period")
+    in_time = Window.partitionBy("lane", "shared").orderBy("period")
     continues = holds(seconds_between(F.lag("latest").over(in_time), "earliest") <= gap_seconds)
     return (
-        ticks.groupBy(key, period_index("event_time", gap_seconds).alias("_period"))
+        ticks.where(F.isnotnull(column))
+        .withColumns(_cell(column, gap_seconds))
+        .groupBy(*_CELL)
         .agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"), F.min("tick_id").alias("tick"))
-        .withColumn("_burst", F.when(~continues, F.col("tick")))
-        .select(key, "_period", F.last("_burst", ignorenulls=True).over(in_time).alias("_burst"))
+        .withColumn("burst", F.when(~continues, F.col("tick")))
+        .select(*_CELL, F.last("burst", ignorenulls=True).over(in_time).alias("burst"))
     )
-
-
-def _with_burst(ticks: DataFrame, bursts: DataFrame, key: str, gap_seconds: int, name: str) -> DataFrame:
-    placed = ticks.withColumn("_period", period_index("event_time", gap_seconds))
-    return lookup(placed, bursts, [key, "_period"]).drop("_period").withColumnRenamed("_burst", name)

@@ -7,28 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from tickwarden.session import pin
+from tickwarden.session import pin_observed
 
 _BYTES_PER_FIELD = 8
-# The hot keys of a stream can not be counted in advance, so every key is spread this many ways.
+# Spark's broadcast threshold is meant for compressed files. A counted size may be this many times as large.
+_COMPRESSION_ALLOWANCE = 4
+# The hot keys of a stream can't be counted in advance, so every key is spread this many ways.
 _STREAM_WAYS = 16
+# Spark doesn't start a scan task for less than this many bytes of a file.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
 
 
 class Measured(NamedTuple):
-    """A table of scalar columns with its counted size."""
+    """A pinned table of scalar columns, with its counted size."""
 
     table: DataFrame
     row_count: int
     byte_count: int
 
 
-def measure(table: DataFrame) -> Measured:
-    """Count a table's rows and bytes. Pin it first unless it is cheap to compute twice."""
+def measure(table: DataFrame, among: Column | None = None) -> Measured:
+    """Pin a table, counting its rows and bytes on the way; with `among`, only those of the matching rows."""
     variable = [field.name for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
     fixed = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)).cast("long")
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in variable), fixed)
-    row_count, byte_count = table.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Measured(table, row_count, byte_count or 0)
+    counted = row_bytes if among is None else F.when(among, row_bytes)
+    pinned, size = pin_observed(table, row_count=F.count(counted), byte_count=F.sum(counted))
+    return Measured(pinned, size["row_count"], size["byte_count"] or 0)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,17 +42,17 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
     Tables of this kind (ticker lists, per-symbol statistics) grow with the data, so their size is
     checked against `spark.sql.autoBroadcastJoinThreshold`. One that fits is broadcast and `rows` stay
     where they are. Otherwise both sides are shuffled, with each hot key spread over several tasks.
-    `how` is "left", "inner", "semi" or "anti". `rows` may be a stream.
+    `how` is "left", "inner", "semi" or "anti"; for the last two, keys may repeat. `rows` may be a stream.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if isinstance(table, Measured):
-        table, _, size = table
-    elif (size := _estimated_bytes(table)) > limit:
+    if not isinstance(table, Measured):
+        if estimated_bytes(table) <= limit:
+            return join_on(rows, F.broadcast(table), keys, how)
         # Estimates take no credit for filters or grouping; only the result can tell that it's too big.
-        table, _, size = measure(pin(table))
-    if size <= limit:
-        return join_on(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+        table = measure(table.select(*keys).distinct() if how in ("semi", "anti") else table)
+    if table.byte_count <= limit * _COMPRESSION_ALLOWANCE:
+        return join_on(rows, F.broadcast(table.table), keys, how)
+    return _salted_join(rows, table.table, keys, how)
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -57,28 +62,43 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame | None:
+    """The keys with more rows than `min_rows` and than an even shuffle partition; None if there are none.
+
+    `_ways` says how many partitions a key would fill. There are always fewer such keys than partitions,
+    so the result is safe to broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes, seen = pin_observed(sizes, total=F.sum("_size"), largest=F.max("_size"))
+    fair_share = max((seen["total"] or 0) / partitions, min_rows, 1)
+    if (seen["largest"] or 0) <= fair_share:
+        return None
+    return sizes.where(F.col("_size") > fair_share).select(*keys, F.ceil(F.col("_size") / fair_share).alias("_ways"))
+
+
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before costly work on each row. A large one is spread already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_PER_SCAN_TASK:
+        return rows
+    return rows.repartition(cores)
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which rests on the size of its files."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Send the rows of a key `_ways` ways, and a copy of its table row down each."""
-    # A hash, not a random number: a task that is run again must send each row to the same place.
-    row_hash = F.xxhash64(*rows.columns)
     if rows.isStreaming:
         spread, copies = (side.withColumn("_ways", F.lit(_STREAM_WAYS)) for side in (rows, table))
+    elif (hot := hot_keys(rows, keys)) is not None:
+        spread, copies = (join_on(side, F.broadcast(hot), keys, "left").fillna({"_ways": 1}) for side in (rows, table))
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
-        spread, copies = (join_on(side, hot, keys, "left").fillna({"_ways": 1}) for side in (rows, table))
-    spread = spread.withColumn("_salt", F.pmod(row_hash, "_ways"))
+        return join_on(rows, table, keys, how)
+    # A hash, not a random number: a task that is run again must send each row to the same place.
+    spread = spread.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_ways"))
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return join_on(spread.drop("_ways"), copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that would overfill a shuffle partition. There are always fewer of them than partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = pin(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
-    fair_share = sizes.agg(F.sum("_size") / partitions).scalar()
-    ways = sizes.select(*keys, F.ceil(F.col("_size") / fair_share).alias("_ways"))
-    return ways.where(F.col("_ways") > 1)

@@ -51,15 +51,20 @@ def validity(validated: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def null_counts(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Aggregate: for each column, its `column_name`, `null_count` (NaN included) and `null_pct`."""
+
+    def of(name: str) -> Column:
+        missing = F.count_if(is_missing(rows, name))
+        share = percent(missing, F.count("*"))
+        return F.struct(F.lit(name).alias("column_name"), missing.alias("null_count"), share.alias("null_pct"))
+
+    return F.when(F.count("*") > 0, F.array(*map(of, columns)))
+
+
 def null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column, how many values are null or NaN, and their percentage. No rows give no profile."""
-    columns = list(columns or rows.columns)
-    counts = rows.agg(F.count("*").alias("_rows"), *(F.count_if(is_missing(rows, c)).alias(c) for c in columns))
-    return (
-        counts.where(F.col("_rows") > 0)
-        .unpivot("_rows", columns, "column_name", "null_count")
-        .select("column_name", "null_count", percent("null_count", "_rows").alias("null_pct"))
-    )
+    """`null_counts` as one row per column, by default for all. No rows give no profile."""
+    return rows.agg(null_counts(rows, columns or rows.columns).alias("_profile")).select(F.inline("_profile"))
 
 
 def completeness(rows: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:

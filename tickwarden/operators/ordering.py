@@ -10,13 +10,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import join_on
+from tickwarden.operators.joins import hot_keys, join_on
 from tickwarden.session import pin
 
 SLICE = "_slice"
+# The slice number of a group that is left in one piece. Real slices are numbered from 0.
+WHOLE = -1
+ROWS_PER_TASK_SETTING = "spark.tickwarden.rowsPerTask"
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The size up to which a group is never worth splitting."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
 
 
 def before(window: WindowSpec) -> WindowSpec:
@@ -44,6 +52,15 @@ class Ordering:
         """Number the slices. The cuts come from a sample, so they are pinned before anything reads them."""
         return pin(rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id()))
 
+    def cut_hot(self, rows: DataFrame) -> DataFrame:
+        """`cut` only the groups that would overfill a task, which spares the long tail a shuffle."""
+        whole = rows.withColumn(SLICE, F.lit(WHOLE))
+        hot = hot_keys(rows, self.keys, rows_per_task(rows.sparkSession))
+        if hot is None:
+            return whole
+        sliced = self.cut(join_on(rows, F.broadcast(hot), self.keys, "semi"))
+        return join_on(whole, F.broadcast(hot), self.keys, "anti").unionByName(sliced)
+
     @property
     def in_slice(self) -> WindowSpec:
         """The ordered rows of one group in one slice."""
@@ -91,8 +108,9 @@ class Ordering:
         )
 
     def scan(self, sliced: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan to rows that have been `cut`."""
-        summaries = sliced.groupBy(*self.keys, SLICE).agg(*(s.slice_summary.alias(name) for name, s in scans.items()))
+        """Add one column per scan to rows that have been cut."""
+        parts = [scan.slice_summary.alias(name) for name, scan in scans.items()]
+        summaries = sliced.where(F.col(SLICE) != WHOLE).groupBy(*self.keys, SLICE).agg(*parts)
         slice_count = F.count("*").over(Window.partitionBy(*self.keys))
         far = [scan.across_slices(name).alias(f"_far_{name}") for name, scan in scans.items()]
         # Each cut runs through at most one group, so this is at most two rows per slice: safe to broadcast.
@@ -109,7 +127,8 @@ class Ordering:
         others = [name for name in sliced.columns if name not in (*self.keys, *self.order, SLICE)]
         backwards = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, self.order))
         tails = (
-            sliced.withColumn("_from_end", F.row_number().over(backwards))
+            sliced.where(F.col(SLICE) != WHOLE)
+            .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= depth)
             .groupBy(*self.keys, SLICE)
             .agg(F.collect_list(F.struct(*self.order, *others)).alias("_tail"))

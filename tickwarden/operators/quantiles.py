@@ -3,23 +3,60 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import lookup
-from tickwarden.operators.ordering import Ordering
+from tickwarden.operators.joins import lookup, measure
+from tickwarden.operators.ordering import Ordering, rows_per_task
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 RANK_ERROR = 0.001
+# The share of a large group, on either side of a quartile, that is ranked exactly.
+_BRACKET = 0.002
 
 
 def exact_quartiles(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, `q1` and `q3`, interpolated linearly at the zero-based position `p * (n - 1)`.
 
-    Spark's `percentile` holds all distinct values of a group in one task's memory. Here equal values are
-    counted first, and a sliced running sum of the counts shows which values cover the wanted positions.
+    Spark's `percentile` holds all distinct values of a group in one task's memory, so it gets only the
+    groups that have been counted and found small. The others are searched without being gathered.
     """
+    sizes = rows.groupBy(key).count()
+    large = measure(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).select(key))
+    if not large.row_count:
+        return _in_memory(rows, key, value)
+    of_small = _in_memory(lookup(rows, large, [key], "anti"), key, value)
+    return of_small.unionByName(_by_search(lookup(rows, large, [key], "semi"), key, value))
+
+
+def sketched(value: Column | str, shares: list[float], rank_error: float = RANK_ERROR) -> Column:
+    """Aggregate: an array of quantiles whose ranks are off by at most `rank_error * n`."""
+    # Asking for half the error leaves room for the rounding of ranks in small groups.
+    return F.percentile_approx(value, shares, round(2 / rank_error))
+
+
+def _in_memory(rows: DataFrame, key: str, value: str) -> DataFrame:
+    both = F.percentile(value, list(QUARTILES.values()))
+    return rows.groupBy(key).agg(*(both[place].alias(name) for place, name in enumerate(QUARTILES)))
+
+
+def _by_search(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Bracket each quartile with a sketch, then rank only the values inside the brackets.
+
+    Every other value is moved to the edge of a bracket. That changes no position inside one, and lets the
+    tasks reduce nearly all rows to a few counts. A sliced running sum of the counts gives the positions.
+    """
+    edges = [share + side * _BRACKET for share in QUARTILES.values() for side in (-1, 1)]
+    estimates = sketched(value, edges, _BRACKET / 2)
+    names = ("_low1", "_high1", "_low3", "_high3")
+    brackets = measure(
+        rows.groupBy(key).agg(F.count("*").alias("_size"), *(estimates[at].alias(name) for at, name in enumerate(names)))
+    )
+    moved = F.when(F.col(value) <= F.col("_high1"), F.greatest(value, "_low1"))
+    moved = moved.otherwise(F.least(F.greatest(value, "_low3"), "_high3"))
+    # A bracket must span several ranks beyond the sketch's error to be sure of holding its quartile.
+    moved = F.when(F.col("_size") * _BRACKET >= 8, moved).otherwise(F.col(value))
+
     ordering = Ordering([key], [value])
-    counts = ordering.cut(rows.groupBy(key, value).agg(F.count("*").alias("_copies")))
-    placed = ordering.scan(counts, _first=ordering.sum_before("_copies"))
-    placed = lookup(placed, counts.groupBy(key).agg(F.sum("_copies").alias("_size")), [key])
+    counts = lookup(rows, brackets, [key]).groupBy(key, "_size", moved.alias(value)).agg(F.count("*").alias("_copies"))
+    placed = ordering.scan(ordering.cut(counts), _first=ordering.sum_before("_copies"))
 
     def value_at(position: Column) -> Column:
         covers = (F.col("_first") <= position) & (position < F.col("_first") + F.col("_copies"))
@@ -31,9 +68,3 @@ def exact_quartiles(rows: DataFrame, key: str, value: str) -> DataFrame:
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
     return placed.groupBy(key).agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
-
-
-def sketched(value: Column | str, shares: list[float], rank_error: float = RANK_ERROR) -> Column:
-    """Aggregate: an array of quantiles whose ranks are off by at most `rank_error * n`."""
-    # Asking for half the error leaves room for the rounding of ranks in small groups.
-    return F.percentile_approx(value, shares, round(2 / rank_error))

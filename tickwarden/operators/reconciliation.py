@@ -62,7 +62,7 @@ def revision_history(valid: DataFrame) -> DataFrame:
     """Every version of each bar and when it was current. A repeat with unchanged values is no version."""
     ordering = Ordering(BAR_KEY, BAR_VERSION)
     values = F.struct(*PRICES, "volume")
-    deliveries = ordering.cut(valid.select(*BAR_KEY, *BAR_VERSION, *PRICES, "volume"))
+    deliveries = ordering.cut_hot(valid.select(*BAR_KEY, *BAR_VERSION, *PRICES, "volume"))
     changes = ordering.scan(deliveries, last=ordering.previous(values)).where(~values.eqNullSafe(F.col("last")))
     versions = ordering.scan(
         changes, earlier=ordering.sum_before(F.lit(1)), valid_to=ordering.following("ingestion_timestamp")

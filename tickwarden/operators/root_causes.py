@@ -10,7 +10,7 @@ from tickwarden.operators.joins import join_on
 from tickwarden.operators.metrics import with_ingestion_date
 from tickwarden.operators.ordering import before
 from tickwarden.operators.rules import BAR_RULES
-from tickwarden.session import pin
+from tickwarden.session import pin_observed
 
 DIMENSIONS = ("source_system", "ticker", "ingestion_date", "batch_id")
 SCOPES = [*combinations(DIMENSIONS, 1), *combinations(DIMENSIONS, 2)]
@@ -33,8 +33,9 @@ def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct:
     if min_share_pct <= 0:
         raise ValueError("min_share_pct must be positive")
     first_broken = F.coalesce(*(F.when(~holds(rule.column), rule.name) for rule in BAR_RULES))
-    cells = pin(with_ingestion_date(validated).groupBy(*DIMENSIONS, first_broken.alias("rule_name")).count())
-    all_bars, all_failures = (total or 0 for total in cells.agg(F.sum("count"), _failures()).first())
+    cells = with_ingestion_date(validated).groupBy(*DIMENSIONS, first_broken.alias("rule_name")).count()
+    cells, totals = pin_observed(cells, bars=F.sum("count"), failures=_failures())
+    all_bars, all_failures = totals["bars"] or 0, totals["failures"] or 0
 
     suspects = (
         _in_segments(cells)

@@ -118,9 +118,10 @@ def failed(validated: DataFrame) -> DataFrame:
     return _without_outcomes(validated.where(~holds(VERDICT)).withColumn("failed_rules", names))
 
 
-def valid_bars(bars: DataFrame, listed: DataFrame | Sequence[str]) -> DataFrame:
-    """The bars that satisfy the business rules."""
-    return passed(validate_bars(bars, listed))
+def valid_bars(bars: DataFrame, listed: DataFrame) -> DataFrame:
+    """The bars that satisfy the business rules: `passed`, without first carrying the others along."""
+    is_listed = lookup(bars, listed.select("ticker"), ["ticker"], "semi").withColumn("is_valid_ticker", F.lit(True))
+    return passed(evaluate(is_listed, BAR_RULES))
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:

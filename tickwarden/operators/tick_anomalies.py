@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD
 from tickwarden.functions.numeric import finite
 from tickwarden.functions.outliers import fences, is_above, is_below, is_outside, reaches, spread, z_score
-from tickwarden.operators.joins import lookup, measure
+from tickwarden.operators.joins import Measured, lookup, measure
 from tickwarden.operators.quantiles import QUARTILES, RANK_ERROR, exact_quartiles, sketched
-from tickwarden.session import cached, pin
+from tickwarden.session import cached
 
 
 def price_baselines(ticks: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def iqr_outliers(ticks: DataFrame, multiplier: float = IQR_MULTIPLIER) -> DataFr
     """The ticks priced outside their symbol's exact interquartile fences, and on which `side`."""
     limits = _with_fences(exact_quartiles(ticks, "symbol", "price"), multiplier).drop(*QUARTILES)
     return (
-        lookup(ticks.select("tick_id", "symbol", "price"), limits, ["symbol"], "inner")
+        lookup(_prices(ticks), limits, ["symbol"], "inner")
         .where(is_outside("price", "lower_fence", "upper_fence"))
         .withColumn("side", F.when(F.col("price") < F.col("lower_fence"), "low").otherwise("high"))
     )
@@ -62,11 +62,11 @@ def sketched_fences(ticks: DataFrame, multiplier: float = IQR_MULTIPLIER, rank_e
         F.count("*").alias("tick_count"), estimates[0].alias("q1"), estimates[1].alias("q3")
     )
     # A sketch depends on the order of its merges. Pinning makes the counts refer to the reported fences.
-    limits = pin(_with_fences(quartiles, multiplier))
+    limits = measure(_with_fences(quartiles, multiplier))
     is_outlier = ~F.col("price").between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        lookup(ticks.select("symbol", "price"), measure(limits), ["symbol"], "inner")
-        .groupBy(*limits.columns)
+        lookup(_prices(ticks), limits, ["symbol"], "inner")
+        .groupBy(*limits.table.columns)
         .agg(F.count_if(is_outlier).alias("outlier_count"))
     )
 
@@ -85,7 +85,7 @@ def threshold_sweep(
     }
     by_iqr = {f"_iqr{number}": is_outside("price", *fences("q1", "q3", k)) for number, k in enumerate(iqr_multipliers)}
     patterns = (
-        lookup(ticks.select("symbol", "price"), statistics, ["symbol"], "inner")
+        lookup(_prices(ticks), statistics, ["symbol"], "inner")
         .withColumns(by_z | by_iqr)
         .groupBy(*by_z, *by_iqr)
         .count()
@@ -117,35 +117,38 @@ def clipped_baselines(ticks: DataFrame, threshold: float = Z_THRESHOLD, max_pass
     whose extremes are no outliers is finished. `rounds` counts the passes that removed something.
     """
 
-    def summarize(prices: DataFrame, tick_count: Column, passes: int) -> DataFrame:
+    def is_outlier(price: str) -> Column:
+        return reaches(z_score(price, "mean_price", "std_price"), threshold)
+
+    has_outliers = is_outlier("lowest") | is_outlier("highest")
+    is_kept = F.col("price").between(F.col("lowest"), F.col("highest")) & ~is_outlier("price")
+
+    def summarize(prices: DataFrame, tick_count: Column, passes: Column) -> Measured:
         summary = prices.groupBy("symbol").agg(
             tick_count.alias("tick_count"),
             F.count("*").alias("kept_count"),
+            passes.alias("rounds"),
             F.avg("price").alias("mean_price"),
             spread("price").alias("std_price"),
             F.min("price").alias("lowest"),
             F.max("price").alias("highest"),
         )
-        return pin(summary).withColumn("rounds", F.lit(passes))
-
-    def is_outlier(price: str) -> Column:
-        return reaches(z_score(price, "mean_price", "std_price"), threshold)
+        return measure(summary, among=has_outliers)
 
-    has_outliers = is_outlier("lowest") | is_outlier("highest")
-    is_kept = F.col("price").between(F.col("lowest"), F.col("highest")) & ~is_outlier("price")
     finished = []
-    with cached(ticks.select("symbol", "price")) as prices:
-        current = summarize(prices, F.count("*"), 0)
-        for passes in range(1, max_passes + 1):
-            unsettled = measure(current.where(has_outliers).drop("rounds"))
-            if not unsettled.row_count:
-                break
-            finished.append(current.where(~has_outliers))
+    with cached(_prices(ticks)) as prices:
+        current = summarize(prices, F.count("*"), F.lit(0))
+        while current.row_count and len(finished) < max_passes:
+            finished.append(current.table.where(~has_outliers))
+            unsettled = current._replace(table=current.table.where(has_outliers))
             kept = lookup(prices, unsettled, ["symbol"], "inner").where(is_kept)
-            current = summarize(kept, F.max("tick_count"), passes)
-    return reduce(DataFrame.unionByName, finished, current).select(
-        "symbol", "tick_count", "kept_count", "rounds", "mean_price", "std_price"
-    )
+            current = summarize(kept, F.max("tick_count"), F.max("rounds") + 1)
+    return reduce(DataFrame.unionByName, finished, current.table).drop("lowest", "highest")
+
+
+def _prices(ticks: DataFrame) -> DataFrame:
+    """The id stays even where it isn't needed, so that a lookup can spread equal prices of a hot symbol."""
+    return ticks.select("tick_id", "symbol", "price")
 
 
 def _with_fences(quartiles: DataFrame, multiplier: float) -> DataFrame:

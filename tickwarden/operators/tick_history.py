@@ -13,10 +13,11 @@ from tickwarden.functions.numeric import is_positive
 from tickwarden.functions.outliers import reaches, z_score
 from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.joins import lookup, measure
-from tickwarden.operators.ordering import SLICE, Ordering, before
-from tickwarden.session import pin
+from tickwarden.operators.ordering import SLICE, WHOLE, Ordering, before
 
 SYMBOL_MOMENTS = schemas.schema(symbol=schemas.TEXT, size=schemas.INTEGER, mean=schemas.NUMBER, squares=schemas.NUMBER)
+# The ticks of earlier batches count as one slice ahead of all others.
+_EARLIER = WHOLE - 1
 
 
 def price_moments(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -60,28 +61,28 @@ def running_anomalies(
     summary to pass in with the next ticks.
     """
     ordering = Ordering(["symbol"], schemas.TICK_ORDER)
-    sliced = ordering.cut(ticks.select("tick_id", "symbol", "price", "ingestion_timestamp"))
-    parts = price_moments(sliced, [SLICE]).unionByName(earlier.withColumn(SLICE, F.lit(-1)))
-    parts = pin(accumulate(parts, SLICE))
+    sliced = ordering.cut_hot(ticks.select("tick_id", "symbol", "price", "ingestion_timestamp"))
+    parts = price_moments(sliced, [SLICE]).unionByName(earlier.withColumn(SLICE, F.lit(_EARLIER)))
+    parts = measure(accumulate(parts, SLICE))
 
-    carried = parts.where((F.col(SLICE) >= 0) & (F.col("before_size") > 0)).drop(*Moments._fields)
+    carried = parts._replace(table=parts.table.where(F.col("before_size") > 0).drop(*Moments._fields))
     near = Moments.of_frame("price", before(ordering.in_slice))
     history = Moments.stored("before_").merge(Moments.stored("near_"))
     anomalies = (
-        lookup(sliced.select("*", *near.columns("near_")), measure(carried), ["symbol", SLICE])
+        lookup(sliced.select("*", *near.columns("near_")), carried, ["symbol", SLICE])
         .withColumns({"history_count": history.size, "_mean": history.mean, "_std": history.std})
         .withColumn("z_score", z_score("price", "_mean", "_std"))
         .where((F.col("history_count") >= min_history) & reaches("z_score", threshold))
         .select("tick_id", "symbol", "price", "history_count", "z_score", "ingestion_timestamp")
     )
-    through = parts.select("symbol", SLICE, *Moments.stored("before_").merge(Moments.stored()).columns())
+    through = parts.table.select("symbol", SLICE, *Moments.stored("before_").merge(Moments.stored()).columns())
     return anomalies, keep_latest(through, ["symbol"], [SLICE]).drop(SLICE)
 
 
 def rolling_anomalies(ticks: DataFrame, threshold: float = Z_THRESHOLD, depth: int = 20) -> DataFrame:
     """The ticks far from the `depth` ticks of their symbol just before them, by event time."""
     ordering = Ordering(["symbol"], ["event_time", "tick_id"])
-    sliced = ordering.cut(ticks.select("tick_id", "symbol", "event_time", "price"))
+    sliced = ordering.cut_hot(ticks.select("tick_id", "symbol", "event_time", "price"))
     recent = ordering.in_slice.rowsBetween(-depth, -1)
     baseline = {
         "baseline_mean": F.avg("price").over(recent),

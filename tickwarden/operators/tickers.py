@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.operators.joins import lookup
@@ -45,15 +45,14 @@ def suggest_corrections(bars: DataFrame, listed: DataFrame) -> DataFrame:
         .withColumn("longest", known.agg(F.max(F.length("ticker"))).scalar())
     )
     index = (
-        known.select("ticker", F.inline(_forms(F.col("ticker"), whole=[_EQUAL], shortened=_SHORTENED)))
+        _with_forms(known, "ticker", whole=[_EQUAL], shortened=_SHORTENED)
         .groupBy("kind", "text")
         .agg(F.count("*").alias("matches"), F.min("ticker").alias("first_match"))
     )
     cleaned = F.col("cleaned")
-    # A text two characters longer than any listed ticker can't have a candidate.
-    could_match = F.length(cleaned) <= F.col("longest") + 1
-    forms = F.when(could_match, _forms(cleaned, whole=[_EQUAL, _SHORTENED], shortened=_EQUAL))
-    probes = unknown.select("ticker", "bar_count", cleaned, F.inline_outer(forms))
+    # A text two characters longer than any listed ticker can't have a candidate, so it needs no forms.
+    searched = unknown.withColumn("cleaned", F.when(F.length(cleaned) <= F.col("longest") + 1, cleaned)).drop("longest")
+    probes = _with_forms(searched, "cleaned", whole=[_EQUAL, _SHORTENED], shortened=_EQUAL)
 
     is_exact = F.bool_or((F.col("kind") == _EQUAL) & (F.col("first_match") == cleaned))
     # A ticker equal to the cleaned text also matches it with any one character replaced.
@@ -70,20 +69,19 @@ def suggest_corrections(bars: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _forms(text: Column, whole: list[int], shortened: int) -> Column:
-    """The distinct (`kind`, `text`) forms of a text.
+def _with_forms(rows: DataFrame, column: str, whole: list[int], shortened: int) -> DataFrame:
+    """One row for each distinct (`kind`, `text`) form of a column's text; a null text has only null forms.
 
-    They are the text itself under each kind in `whole`, and the text without each of its characters,
+    The forms are the text itself under each kind in `whole`, and the text without each of its characters,
     both under that character's position and under the kind `shortened`.
     """
-
-    def form(kind: Column | int, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.alias("text"))
-
-    def without(position: Column) -> Column:
-        rest = F.overlay(text, F.lit(""), position, 1)
-        return F.array(form(position, rest), form(shortened, rest))
-
-    positions = F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
-    own = F.array(*(form(kind, text) for kind in whole))
-    return F.array_distinct(F.concat(own, F.flatten(F.transform(positions, without))))
+    text, position = F.col(column), F.col("_position")
+    # Leaving out either of two equal neighbours gives the same text, which must count once.
+    repeats = (position > 1) & (F.substr(text, position, F.lit(1)) == F.substr(text, position - 1, F.lit(1)))
+    kinds = F.when(position == 0, F.lit(whole)).when(repeats, F.array(position))
+    return (
+        rows.withColumn("_position", F.explode(F.sequence(F.lit(0), F.zeroifnull(F.length(text)))))
+        .withColumn("text", F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1)))
+        .withColumn("kind", F.explode(kinds.otherwise(F.array(position, F.lit(shortened)))))
+        .drop("_position")
+    )

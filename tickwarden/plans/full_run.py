@@ -95,7 +95,7 @@ def detect(spark: SparkSession, config: RunConfig, run_id: str) -> gold.Gold:
 
 def _unprocessed(spark: SparkSession, config: RunConfig, schema: StructType) -> DataFrame:
     landed = tables.read(spark, config.locations.bronze, schema)
-    done = silver.read_scores(spark, config.locations.metrics).agg(F.unix_micros(F.max("landed_until"))).first()[0]
+    done = silver.read_metrics(spark, config.locations.metrics).agg(F.unix_micros(F.max("landed_until"))).first()[0]
     if done is not None:
         mark = F.timestamp_micros(F.lit(done))
         landed = landed.where((F.col("ingestion_date") >= utc_date(mark)) & (F.col("ingestion_timestamp") > mark))

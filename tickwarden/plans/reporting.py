@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tickwarden.operators import metrics, reports
 from tickwarden.operators.alerts import check_limits
 from tickwarden.operators.bar_anomalies import flag_bars
 from tickwarden.operators.rules import VERDICT, validate_bars
-from tickwarden.session import pin
+from tickwarden.session import pin, together
 from tickwarden.sources import tables
 
 
@@ -47,8 +48,10 @@ def standard_reports(spark: SparkSession, as_of: date) -> Mapping[str, DataFrame
 def publish_reports(spark: SparkSession, layers: Layers, reports_path: str, as_of: date) -> DataFrame:
     """Expose the layers, replace each report's table, and return how many rows each now holds."""
     layers.expose()
-    stored = {name: tables.overwrite(rows, f"{reports_path}/{name}") for name, rows in standard_reports(spark, as_of).items()}
-    return metrics.stack("report_name", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in stored.items()})
+    named = standard_reports(spark, as_of)
+    stored = together(spark, *(partial(tables.overwrite, named[name], f"{reports_path}/{name}") for name in named))
+    counts = (rows.agg(F.count("*").alias("row_count")) for rows in stored)
+    return metrics.stack("report_name", dict(zip(named, counts, strict=True)))
 
 
 def judge_bars(bars: DataFrame, listed: DataFrame, z_threshold: float = Z_THRESHOLD) -> DataFrame:

@@ -6,26 +6,27 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickwarden import schemas
 from tickwarden.functions.clock import utc_date
+from tickwarden.functions.numeric import holds
 from tickwarden.operators import metrics
 from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.rules import VERDICT, passed, validate_bars, validate_ticks
 from tickwarden.plans import quarantine
-from tickwarden.session import cached
+from tickwarden.session import cached, together
 from tickwarden.sources import tables
 
-RUN_SCORES = schemas.schema(
+NULL_COUNT = schemas.schema(column_name=schemas.TEXT, null_count=schemas.INTEGER, null_pct=schemas.NUMBER)
+RUN_METRICS = schemas.schema(
     run_id=schemas.TEXT,
     total_records=schemas.INTEGER,
     valid_records=schemas.INTEGER,
     quarantined_count=schemas.INTEGER,
-    landed_until=schemas.INSTANT,
     dq_score=schemas.NUMBER,
-)
-NULL_PROFILES = schemas.schema(
-    run_id=schemas.TEXT, column_name=schemas.TEXT, null_count=schemas.INTEGER, null_pct=schemas.NUMBER
+    landed_until=schemas.INSTANT,
+    null_profile=ArrayType(NULL_COUNT),
 )
 SILVER_TICKS = schemas.schema(schemas.TICK, message_id=schemas.INTEGER, event_date=schemas.DATE)
 
@@ -65,23 +66,28 @@ def curate_bars(
 ) -> None:
     """Quarantine the failing bars, merge the others and record the metrics. Each step can be repeated."""
     with cached(validate_bars(bars, listed)) as validated:
-        quarantine.hold(validated, targets.quarantine, run_id, identity)
-        merge_bars(passed(validated), targets.silver, version)
-        record_profile(validated, targets.metrics, run_id, schemas.BAR_VALUES)
-        record_score(validated, targets.metrics, run_id)
+        together(
+            bars.sparkSession,
+            lambda: quarantine.hold(validated, targets.quarantine, run_id, identity),
+            lambda: merge_bars(passed(validated), targets.silver, version),
+        )
+        record_metrics(validated, targets.metrics, run_id, schemas.BAR_VALUES)
 
 
 def curate_ticks(landed: DataFrame, listed: DataFrame, targets: SilverTables, run_id: str) -> None:
     """The same for landed messages. Silver holds each event once, under whatever ids it came."""
     event = schemas.TICK.names
-    identity = ["message_id", "ingestion_timestamp"]
     with cached(validate_ticks(landed, listed)) as validated:
-        # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
-        quarantine.hold(validated.distinct(), targets.quarantine, run_id, identity)
         events = passed(validated).groupBy(*event).agg(F.min("message_id").alias("message_id"))
-        tables.append_new(events.withColumn("event_date", utc_date("event_time")), targets.silver, event, "event_date")
-        record_profile(validated, targets.metrics, run_id, event)
-        record_score(validated, targets.metrics, run_id)
+        events = events.withColumn("event_date", utc_date("event_time"))
+        # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
+        rejects = validated.where(~holds(VERDICT)).distinct()
+        together(
+            landed.sparkSession,
+            lambda: quarantine.hold(rejects, targets.quarantine, run_id, ["message_id", "ingestion_timestamp"]),
+            lambda: tables.append_new(events, targets.silver, event, "event_date"),
+        )
+        record_metrics(validated, targets.metrics, run_id, event)
 
 
 def import_bars(curated: DataFrame, silver_path: str) -> None:
@@ -98,28 +104,20 @@ def merge_bars(valid: DataFrame, silver_path: str, version: Sequence[str] = sche
     tables.upsert(latest, silver_path, schemas.BAR_KEY, "trade_date", version)
 
 
-def record_score(validated: DataFrame, metrics_path: str, run_id: str) -> None:
-    """Store a run's counts and score. This comes last, so it also says that the run is complete."""
-    score = metrics.dq_score(
-        validated, quarantined_count=F.count("*") - F.count_if(VERDICT), landed_until=F.max("ingestion_timestamp")
+def record_metrics(validated: DataFrame, metrics_path: str, run_id: str, profiled: Sequence[str]) -> None:
+    """Store a run's counts, score and null profile. This comes last, so it also says that the run is complete."""
+    summary = metrics.dq_score(
+        validated,
+        quarantined_count=F.count("*") - F.count_if(VERDICT),
+        landed_until=F.max("ingestion_timestamp"),
+        null_profile=metrics.null_counts(validated, profiled),
     )
-    tables.replace_partitions(score.withColumn("run_id", F.lit(run_id)), f"{metrics_path}/scores", "run_id")
+    tables.replace_partitions(summary.withColumn("run_id", F.lit(run_id)), f"{metrics_path}/runs", "run_id")
 
 
-def record_profile(rows: DataFrame, metrics_path: str, run_id: str, columns: Sequence[str]) -> None:
-    """Store a run's null profile."""
-    profile = metrics.null_profile(rows, columns).withColumn("run_id", F.lit(run_id))
-    tables.replace_partitions(profile, f"{metrics_path}/null_profiles", "run_id")
-
-
-def read_scores(spark: SparkSession, metrics_path: str) -> DataFrame:
+def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """One row per completed run."""
-    return tables.read(spark, f"{metrics_path}/scores", RUN_SCORES)
-
-
-def read_profiles(spark: SparkSession, metrics_path: str) -> DataFrame:
-    """One row per run and column."""
-    return tables.read(spark, f"{metrics_path}/null_profiles", NULL_PROFILES)
+    return tables.read(spark, f"{metrics_path}/runs", RUN_METRICS)
 
 
 def _fingerprint(bars: DataFrame) -> str:

@@ -11,7 +11,7 @@ from tickwarden.operators.metrics import quarantine_rate
 from tickwarden.operators.rules import passed, validate_bars
 from tickwarden.plans import quarantine
 from tickwarden.plans.silver import SilverTables, merge_bars
-from tickwarden.session import cached
+from tickwarden.session import cached, together
 from tickwarden.sources import files, tables
 
 SLOT_SECONDS = 6 * HOUR
@@ -45,17 +45,21 @@ def process_slots(
         return tables.read(spark, log_path, RUN_LOG)
 
     landed = F.col("ingestion_timestamp")
-    pending = spark.read.schema(schemas.BRONZE_BARS).parquet(bronze_path).where(landed < F.timestamp_seconds(F.lit(end)))
+    bronze = spark.read.schema(schemas.BRONZE_BARS).parquet(bronze_path).select(*schemas.BRONZE_BARS.names)
+    pending = bronze.where(landed < F.timestamp_seconds(F.lit(end)))
     if done is not None:
         pending = pending.where(landed >= F.timestamp_seconds(F.lit(done)))
     tables.recover(spark, targets.silver, "trade_date")
     silver = tables.read(spark, targets.silver, schemas.SILVER_BARS)
-    with cached(validate_bars(pending.select(*schemas.BRONZE_BARS.names), listed)) as validated:
+    with cached(validate_bars(pending, listed)) as validated:
         entries = _log_entries(validated, silver, tables.read(spark, log_path, RUN_LOG))
         # Four rows a day make one small file, which appears whole or not at all.
         tables.append(entries.coalesce(1), log_path)
-        quarantine.hold(validated, targets.quarantine, f"slots-until-{end}")
-        merge_bars(passed(validated), targets.silver)
+        together(
+            spark,
+            lambda: quarantine.hold(validated, targets.quarantine, f"slots-until-{end}"),
+            lambda: merge_bars(passed(validated), targets.silver),
+        )
     files.touch(spark, f"{done_path}/{end}")
     return tables.read(spark, log_path, RUN_LOG)
 

@@ -15,7 +15,7 @@ def validated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bars that pass, repeats included."""
-    return rules.passed(validated_bars(spark, data_dir))
+    return rules.valid_bars(load(spark, data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers"))
 
 
 def flagged_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tickwarden.queries.shared_sql import (
     tally,
     utc_day,
 )
-from tickwarden.session import new_workspace
+from tickwarden.session import new_workspace, together
 from tickwarden.sources import tables
 from tickwarden.sources.dataset import load, location
 
@@ -163,8 +163,11 @@ FROM checked WHERE NOT is_valid
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the quarantined bars that pass today into a copy of silver, and give each entry's outcome."""
     work = new_workspace(spark, "quarantine-replay")
-    quarantine.import_bars(load(spark, data_dir, "quarantined_bars"), f"{work}/quarantine")
-    silver.import_bars(load(spark, data_dir, "silver_bars"), f"{work}/silver")
+    together(
+        spark,
+        lambda: quarantine.import_bars(load(spark, data_dir, "quarantined_bars"), f"{work}/quarantine"),
+        lambda: silver.import_bars(load(spark, data_dir, "silver_bars"), f"{work}/silver"),
+    )
     listed = load(spark, data_dir, "listed_tickers")
     return replay_quarantine(spark, f"{work}/quarantine", listed, f"{work}/silver", f"{work}/audit").drop("bar_id")
 

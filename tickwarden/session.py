@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Results never depend on these settings; they only make the jobs cheaper.
 TUNING = {
     "spark.ui.enabled": "false",
     # The default timestamp encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, a stream that runs for weeks keeps every batch's pinned results.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a streaming job compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column operation is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,6 +54,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`pin`, and the values of a few small aggregates over the rows, taken in the same pass."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return pinned, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions; lost blocks are recomputed from their source."""
@@ -60,10 +73,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    previous = spark.conf.get(key)
+    """Change a session setting for the length of a block. Only the block that changed it restores it."""
+    previous = spark.conf.get(key, None)
+    if previous == value:
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent actions at once, so that small ones don't leave the cluster idle in turn.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickwarden import schemas
 from tickwarden.functions import csv_text
+from tickwarden.functions.parsing import once
 
 HEADER = ",".join(schemas.BAR.names)
 WIDTH_VIOLATION = "field_count"
@@ -49,22 +50,18 @@ def parse(lines: DataFrame) -> DataFrame:
     (`column_name`, `raw_value`) of each field that doesn't fit its type, and the number of fields if
     that isn't eight.
     """
-    texts = {name: csv_text.field_text("_fields", place) for place, name in enumerate(schemas.BAR.names)}
-    values = {field.name: csv_text.typed(F.col(f"_text_{field.name}"), field.dataType) for field in schemas.BAR}
+    texts = {f"_{name}": csv_text.field_text("_fields", place) for place, name in enumerate(schemas.BAR.names)}
+    values = [csv_text.typed(F.col(f"_{field.name}"), field.dataType).alias(field.name) for field in schemas.BAR]
+    checked = [field.name for field in schemas.BAR if field.dataType != schemas.TEXT]
+    found = [_violation(F.isnull(name) & F.isnotnull(f"_{name}"), name, F.col(f"_{name}")) for name in checked]
     width = F.size("_fields")
-    found = [
-        _violation(F.isnull(field.name) & F.isnotnull(f"_text_{field.name}"), field.name, F.col(f"_text_{field.name}"))
-        for field in schemas.BAR
-        if field.dataType != schemas.TEXT
-    ]
     found.append(_violation(width != len(schemas.BAR), WIDTH_VIOLATION, width.cast("string")))
     return (
         lines.where(~F.col("line_text").isin("", HEADER))
-        # Going through a generator keeps later filters from each splitting the line again.
-        .withColumn("_fields", F.explode(F.array(csv_text.split_fields(F.col("line_text")))))
-        .withColumns({f"_text_{name}": text for name, text in texts.items()})
-        .withColumns(values)
-        .select(*lines.columns, *values, F.concat(*found).alias("violations"))
+        .withColumn("_fields", once(csv_text.split_fields(F.col("line_text"))))
+        .withColumns(texts)
+        .select("*", *values)
+        .select(*lines.columns, *schemas.BAR.names, F.concat(*found).alias("violations"))
     )
 
 

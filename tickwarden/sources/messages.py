@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.functions import json_text
+from tickwarden.functions.parsing import once
+from tickwarden.operators.joins import fan_out
 
 REQUIRED_FIELDS = ("symbol", "event_time")
 ACCEPTED = "accepted"
@@ -36,8 +38,10 @@ def decode(messages: DataFrame, body: str = "body") -> DataFrame:
         .when(reduce(or_, map(F.isnull, REQUIRED_FIELDS)), "missing_required")
         .otherwise(ACCEPTED)
     )
-    parsed = json_text.with_fields(messages, body, schemas.TICK.names)
-    return parsed.withColumns(fields).select(*messages.columns, *fields, status.alias("status"))
+    parsed = json_text.with_fields(fan_out(messages), body, schemas.TICK.names)
+    tick = once(F.struct(*(value.alias(name) for name, value in fields.items())))
+    decoded = parsed.withColumn("_tick", tick).select("*", "_tick.*")
+    return decoded.select(*messages.columns, *fields, status.alias("status"))
 
 
 def count_deliveries(messages: DataFrame) -> DataFrame:
@@ -52,9 +56,9 @@ def field_usage(messages: DataFrame) -> DataFrame:
     is_expected = reduce(
         or_, ((F.col("field_name") == name) & (F.col("json_type") == kind) for name, kind in declared + optional)
     )
-    once = messages.select("message_id", "enqueued_time", "body").distinct()
+    distinct = messages.select("message_id", "enqueued_time", "body").distinct()
     return (
-        json_text.explode_fields(once, "body")
+        json_text.explode_fields(fan_out(distinct), "body")
         .groupBy("field_name", json_text.json_type(F.col("raw_value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),

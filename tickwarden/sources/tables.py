@@ -1,7 +1,7 @@
 """Writing plain Parquet tables so that a stopped job can simply be run again.
 
-Every function assumes one writer per partition at a time. Partition columns are days, months or run
-ids and never null, so the lists of partition values that are collected here stay short at any data volume.
+Every function assumes one writer per partition at a time. Partition columns are days, months or run ids and
+never null, so the lists of partition values that are collected here stay short at any data volume.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwarden.operators.joins import join_on
-from tickwarden.session import cached, pin
+from tickwarden.session import pin_observed, setting
 from tickwarden.sources import files
 
 _STAGING = "_staging"
 _PUBLISHED = "_PUBLISHED"
+# Spark's save mode and partition overwrite mode for each way of writing.
+_APPEND, _WHOLE_TABLE, _OWN_PARTITIONS = ("append", "static"), ("overwrite", "static"), ("overwrite", "dynamic")
 
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,47 +34,43 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def same_partitions(table: DataFrame, rows: DataFrame, partition_by: str) -> DataFrame:
     """The partitions of `table` that `rows` fall in; the others aren't read."""
-    return table.where(_among(partition_by, _partition_values(rows, partition_by)))
+    return table.where(_among(partition_by, rows.agg(_values(partition_by)).first()[0]))
 
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole table, and return it as read back."""
-    _laid_out(rows, partition_by).write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=list(partition_by)
-    )
+    _write(_laid_out(rows, partition_by), path, partition_by, _WHOLE_TABLE)
     return read(rows.sparkSession, path, rows.schema)
 
 
 def append(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add `rows` unconditionally."""
-    _laid_out(rows, partition_by).write.parquet(path, mode="append", partitionBy=list(partition_by))
+    _write(_laid_out(rows, partition_by), path, partition_by, _APPEND)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that `rows` fall in. If `rows` are read from the table, use `rewrite`."""
-    _publish(_laid_out(rows, partition_by), path, partition_by)
+    _write(_laid_out(rows, partition_by), path, partition_by, _OWN_PARTITIONS)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> int:
     """Append the rows whose key isn't stored yet, and return how many there were.
 
-    A retry therefore adds just what a stopped attempt left out. `rows` hold each key once, and a key
-    always falls in the same partition. The first key column must be a number or a text and never null:
-    only stored files that overlap its range are read.
+    A retry therefore adds just what a stopped attempt left out, and without new rows nothing is written.
+    `rows` hold each key once, and a key always falls in the same partition. The first key column must be a
+    number or a text and never null: only stored files that overlap its range are read.
     """
     spark = rows.sparkSession
     recover(spark, path, partition_by)
-    if files.exists(spark, path):
-        rows = pin(rows)
-        extent = rows.agg(F.collect_set(_as_text(partition_by)), F.min(keys[0]), F.max(keys[0]))
-        touched, lowest, highest = extent.first()
-        nearby = _among(partition_by, touched) & F.col(keys[0]).between(F.lit(lowest), F.lit(highest))
-        rows = join_on(rows, read(spark, path, rows.schema).where(nearby).select(*keys), keys, "anti")
-    with cached(_laid_out(rows, [partition_by])) as fresh:
-        count = fresh.count()
-        if count:
-            fresh.write.parquet(path, mode="append", partitionBy=partition_by)
-    return count
+    extent = {"partitions": _values(partition_by), "lowest": F.min(keys[0]), "highest": F.max(keys[0])}
+    rows, seen = pin_observed(rows, count=F.count("*"), **extent)
+    if seen["count"] and files.exists(spark, path):
+        in_range = F.col(keys[0]).between(seen["lowest"], seen["highest"])
+        stored = read(spark, path, rows.schema).where(_among(partition_by, seen["partitions"]) & in_range)
+        rows, seen = pin_observed(join_on(rows, stored.select(*keys), keys, "anti"), count=F.count("*"))
+    if seen["count"]:
+        append(rows, path, partition_by)
+    return seen["count"]
 
 
 def upsert(
@@ -96,20 +94,22 @@ def upsert(
         append(rows.where(insertable), path, partition_by)
         return
 
-    rows = pin(rows)
-    stored = same_partitions(read(spark, path, rows.schema), rows, partition_by)
+    rows, seen = pin_observed(rows, partitions=_values(partition_by))
+    stored = read(spark, path, rows.schema).where(_among(partition_by, seen["partitions"]))
     known = stored.select(*keys, F.struct(F.lit(True), *version).alias("_stored"))
     is_update = F.isnotnull("_stored")
     wanted = F.when(is_update, _is_newer(version, F.col("_stored"))).otherwise(insertable)
-    changes = pin(join_on(rows, known, keys, "left").where(wanted))
+    changes, seen = pin_observed(
+        join_on(rows, known, keys, "left").where(wanted),
+        changed=_values(partition_by),
+        updated=_values(F.when(is_update, F.col(partition_by))),
+    )
 
-    has_updates = dict(changes.groupBy(_as_text(partition_by)).agg(F.bool_or(is_update)).collect())
-    in_updated = _among(partition_by, [value for value, updated in has_updates.items() if updated])
-    changes = changes.drop("_stored")
-    if any(has_updates.values()):
+    changes, in_updated = changes.drop("_stored"), _among(partition_by, seen["updated"])
+    if seen["updated"]:
         unchanged = join_on(stored.where(in_updated), changes.where(in_updated).select(*keys), keys, "anti")
         rewrite(unchanged.unionByName(changes.where(in_updated)), path, partition_by)
-    if not all(has_updates.values()):
+    if len(seen["changed"]) > len(seen["updated"]):
         append(changes.where(~in_updated), path, partition_by)
 
 
@@ -117,14 +117,14 @@ def drop_rows(unwanted: DataFrame, path: str, schema: StructType, keys: Sequence
     """Rewrite the partitions that hold the keys of `unwanted` without them."""
     spark = unwanted.sparkSession
     recover(spark, path, partition_by)
-    touched = _partition_values(unwanted, partition_by)
+    touched = unwanted.agg(_values(partition_by)).first()[0]
     if not touched:
         return
     stored = read(spark, path, schema).where(_among(partition_by, touched))
-    remaining = pin(join_on(stored, unwanted.select(*keys), keys, "anti"))
+    remaining, seen = pin_observed(join_on(stored, unwanted.select(*keys), keys, "anti"), left=_values(partition_by))
     rewrite(remaining, path, partition_by)
     # Spark replaces only partitions that receive a row, so those left without any get an empty file.
-    for value in touched - _partition_values(remaining, partition_by):
+    for value in set(touched) - set(seen["left"]):
         overwrite(empty(spark, schema).drop(partition_by), f"{path}/{partition_by}={value}")
 
 
@@ -142,7 +142,7 @@ def rewrite(
     rows.write.parquet(staging.path)
     staging.seal()
     staged = spark.read.schema(rows.schema).parquet(staging.path)
-    _publish(arrange(staged) if arrange else _laid_out(staged, [partition_by]), path, [partition_by])
+    _write(arrange(staged) if arrange else _laid_out(staged, [partition_by]), path, [partition_by], _OWN_PARTITIONS)
     staging.remove()
 
 
@@ -160,23 +160,24 @@ def _laid_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _publish(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy=list(partition_by)
-    )
-
-
-def _as_text(partition_by: str) -> Column:
-    """A partition value as it stands in the name of its folder."""
-    return F.col(partition_by).cast("string")
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], how: tuple[str, str]) -> None:
+    mode, scope = how
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    # Creating a file takes time however small it is, so small partitions aren't merged into one task.
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k"):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
-def _partition_values(rows: DataFrame, partition_by: str) -> set[str]:
-    return {value for (value,) in rows.select(_as_text(partition_by)).distinct().collect()}
+def _values(partition: Column | str) -> Column:
+    """Aggregate: the partition values as they stand in the names of their folders."""
+    return F.collect_set(partition).cast("array<string>")
 
 
 def _among(partition_by: str, values: Collection[str]) -> Column:
-    return _as_text(partition_by).isin(list(values))
+    return F.col(partition_by).cast("string").isin(list(values))
 
 
 def _is_newer(version: Sequence[str], stored: Column) -> Column:
