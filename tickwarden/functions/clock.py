@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, whatever the time zone of the session."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday on or before the UTC day of an instant."""
+    return F.trunc(utc_date(instant), "week")
+
+
+def utc_month(instant: Column | str) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_date(instant), "month")
+
+
+def midnight(day: date) -> Column:
+    """The instant at which a UTC day starts."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
+
+
 def minutes_crossed(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries between two instants: 00:00:59 to 00:06:01 crosses six."""
     return period_index(end, MINUTE) - period_index(start, MINUTE)

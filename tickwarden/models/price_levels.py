@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import utc_date
+from tickwarden.functions.clock import utc_week
 from tickwarden.functions.numeric import is_positive, positive
 from tickwarden.operators.joins import Measured, lookup, measure
 
@@ -46,4 +46,4 @@ def with_deviations(ticks: DataFrame, levels: Measured) -> DataFrame:
 
 
 def _with_week(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("week", F.trunc(utc_date(F.coalesce("event_time", "ingestion_timestamp")), "week"))
+    return ticks.withColumn("week", utc_week(F.coalesce("event_time", "ingestion_timestamp")))

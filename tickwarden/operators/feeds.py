@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.config import LATE_AFTER_SECONDS
-from tickwarden.functions.clock import seconds_between, utc_date
+from tickwarden.functions.clock import seconds_between, utc_week
 from tickwarden.functions.numeric import is_finite
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.metrics import DAY_AND_SOURCE, with_ingestion_date
@@ -22,18 +22,31 @@ def lag_seconds() -> Column:
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:
-    """Each hole in a shard's sequence numbers, with the times of the messages on either side."""
-    ordering = Ordering(["shard_id"], ["sequence_number"])
-    seen = messages.groupBy("shard_id", "sequence_number").agg(F.min("enqueued_time").alias("enqueued_time"))
-    pairs = ordering.scan(ordering.cut(seen), last=ordering.previous(F.struct("sequence_number", "enqueued_time")))
-    number, last = F.col("sequence_number"), F.col("last.sequence_number")
-    return pairs.where(last + 1 < number).select(
+    """Each hole in a shard's sequence numbers, with the times of the messages on either side.
+
+    Every message is entered under its own number and under the next. A number with only one of the two
+    entries is where a hole starts or ends, and only those few need to be put in order.
+    """
+    number, enqueued = F.col("number"), F.col("enqueued_time")
+    entries = F.posexplode(F.array("sequence_number", F.try_add("sequence_number", F.lit(1))))
+    edges = (
+        messages.select("shard_id", enqueued, entries.alias("step", "number"))
+        .groupBy("shard_id", number)
+        .agg(
+            F.min(F.when(F.col("step") == 1, enqueued)).alias("before_time"),
+            F.min(F.when(F.col("step") == 0, enqueued)).alias("after_time"),
+        )
+        .where(number.isNotNull() & (F.isnull("before_time") | F.isnull("after_time")))
+    )
+    ordering = Ordering(["shard_id"], ["number"])
+    paired = ordering.scan(ordering.cut(edges), start=ordering.previous(F.struct(number, "before_time")))
+    return paired.where(F.isnotnull("start.before_time")).select(
         "shard_id",
-        (last + 1).alias("first_missing"),
+        F.col("start.number").alias("first_missing"),
         (number - 1).alias("last_missing"),
-        (number - last - 1).alias("missing_count"),
-        F.col("last.enqueued_time").alias("before_time"),
-        F.col("enqueued_time").alias("after_time"),
+        (number - F.col("start.number")).alias("missing_count"),
+        "start.before_time",
+        "after_time",
     )
 
 
@@ -67,13 +80,15 @@ def latency_percentiles(ticks: DataFrame, rank_error: float = RANK_ERROR) -> Dat
 def volume_drift(ticks: DataFrame) -> DataFrame:
     """Per source and week, the exact Kolmogorov-Smirnov distance of its volumes from the week before."""
     ordering = Ordering(["source_system", "week_start"], ["volume"])
-    monday = F.trunc(utc_date("ingestion_timestamp"), "week")
-    # Every tick counts twice: for its own week, and as the past of the following one.
+    # Every count is used twice: for its own week, and as the past of the following one.
+    uses = F.posexplode(F.array("monday", F.date_add("monday", 7))).alias("age", "week_start")
     counts = ordering.cut(
         ticks.where(is_finite("volume"))
-        .select("source_system", "volume", F.posexplode(F.array(monday, F.date_add(monday, 7))).alias("age", "week_start"))
+        .groupBy("source_system", utc_week("ingestion_timestamp").alias("monday"), "volume")
+        .count()
+        .select("*", uses)
         .groupBy(*ordering.keys, "volume")
-        .agg(F.count_if(F.col("age") == 0).alias("now"), F.count_if(F.col("age") == 1).alias("past"))
+        .agg(F.expr("sum(if(age = 0, count, 0))").alias("now"), F.expr("sum(if(age = 1, count, 0))").alias("past"))
     )
     totals = (
         counts.groupBy(*ordering.keys)
@@ -120,10 +135,6 @@ def heavy_symbols(ticks: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
 
     Tasks count before they shuffle, so exact counts cost little more than a sketch would.
     """
-    named = ticks.where(F.isnotnull("symbol"))
-    return (
-        named.groupBy("symbol")
-        .agg(F.count("*").alias("estimated_count"))
-        .withColumn("total_ticks", named.agg(F.count("*")).scalar())
-        .where(F.col("estimated_count") * 100 >= F.col("total_ticks") * min_share_pct)
-    )
+    counts = ticks.where(F.isnotnull("symbol")).groupBy("symbol").agg(F.count("*").alias("estimated_count"))
+    with_total = counts.withColumn("total_ticks", counts.agg(F.sum("estimated_count")).scalar())
+    return with_total.where(F.col("estimated_count") * 100 >= F.col("total_ticks") * min_share_pct)

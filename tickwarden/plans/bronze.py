@@ -8,6 +8,7 @@ from tickwarden.logs import StageLog, new_run_id
 from tickwarden.operators.metrics import with_ingestion_date
 from tickwarden.session import cached
 from tickwarden.sources import csv_bars, messages, streams, tables
+from tickwarden.sources.streams import DRAIN
 
 
 def with_lineage(rows: DataFrame, run_id: str) -> DataFrame:
@@ -26,24 +27,24 @@ def ingest_csv(
 
     With `archived`, `source` is instead a Parquet table that holds the files line by line. Either way it
     is drained as a stream, whose progress log, kept inside the table, remembers the files. A load that
-    was stopped is written again to the same partition.
+    was stopped is written again to the same partition. `bar_id` tells the bars of one load apart.
     """
     if not source:
         raise ValueError("a source is required")
     run_id = run_id or new_run_id()
-    drain = streams.Pace(rows_per_trigger=None, drain=True)
     if archived:
-        lines = streams.read_folder(spark, source, schemas.CSV_LINES, drain)
+        lines = streams.read_folder(spark, source, schemas.CSV_LINES, DRAIN)
     else:
         lines = csv_bars.read_text(streams.file_reader(spark), source)
 
     def land(batch: DataFrame, load_no: int) -> None:
         bars = csv_bars.parse(batch if archived else csv_bars.number_lines(batch))
-        landed = bars.select(*schemas.BRONZE_CSV_BARS.names, F.lit(load_no).alias("load_no"))
-        tables.replace_partitions(landed, bronze_path, "ingestion_date", "load_no")
+        numbered = bars.withColumns({"bar_id": F.monotonically_increasing_id(), "load_no": F.lit(load_no)})
+        landed = numbered.select(*schemas.BRONZE_CSV_BARS.names, "load_no")
+        tables.replace_partitions(landed, bronze_path, "ingestion_date", "load_no", gather=False)
         StageLog("bronze", run_id).info("stored load %d", load_no)
 
-    streams.start_batches(with_lineage(lines, run_id), land, f"{bronze_path}/_progress", drain).awaitTermination()
+    streams.start_batches(with_lineage(lines, run_id), land, f"{bronze_path}/_progress", DRAIN).awaitTermination()
     return tables.read(spark, bronze_path, schemas.BRONZE_CSV_BARS)
 
 
@@ -62,7 +63,9 @@ def enforce_message_schema(raw: DataFrame, accepted_path: str, dead_letter_path:
     Returns the status of every message, read back from the two tables.
     """
     is_accepted = F.col("status") == messages.ACCEPTED
-    with cached(messages.decode(messages.count_deliveries(raw))) as decoded:
+    # Only dead letters keep their body, so the bodies of all other messages are never shuffled.
+    deliveries = messages.decode(raw).withColumn("body", F.when(~is_accepted, F.col("body")))
+    with cached(messages.count_deliveries(deliveries)) as decoded:
         accepted = tables.overwrite(decoded.where(is_accepted).drop("body"), accepted_path)
         dead = tables.overwrite(decoded.where(~is_accepted).drop(*schemas.TICK.names), dead_letter_path)
     return accepted.unionByName(dead, allowMissingColumns=True).select("message_id", "delivery_count", "status")

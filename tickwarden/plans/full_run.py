@@ -23,9 +23,6 @@ Result = TypeVar("Result")
 NOTICES = schemas.schema(
     run_id=schemas.TEXT, status=schemas.TEXT, trigger_time=schemas.INSTANT, stage=schemas.TEXT, error=schemas.TEXT
 )
-# Line ids rise within a file only, and a corrected file may come again under the same name.
-CSV_IDENTITY = ("line_id", "file_name", "received_at", "ingestion_timestamp")
-CSV_VERSION = ("received_at", "line_id", "file_name")
 
 
 def run_all(spark: SparkSession, config: RunConfig, run_id: str | None = None) -> DataFrame:
@@ -79,7 +76,7 @@ def curate(spark: SparkSession, config: RunConfig, run_id: str) -> None:
     elif is_ticks:
         silver.curate_ticks(landed, listed, targets, run_id)
     else:
-        silver.curate_bars(landed, listed, targets, run_id, CSV_IDENTITY, CSV_VERSION)
+        silver.curate_bars(landed, listed, targets, run_id, schemas.DELIVERED_BARS)
 
 
 def detect(spark: SparkSession, config: RunConfig, run_id: str) -> gold.Gold:
@@ -99,4 +96,4 @@ def _unprocessed(spark: SparkSession, config: RunConfig, schema: StructType) ->
     if done is not None:
         mark = F.timestamp_micros(F.lit(done))
         landed = landed.where((F.col("ingestion_date") >= utc_date(mark)) & (F.col("ingestion_timestamp") > mark))
-    return landed.drop("ingestion_date", "record_quality")
+    return landed

@@ -1,6 +1,6 @@
 """Gold jobs: anomaly records and their scorecards."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD
-from tickwarden.functions.clock import utc_date
+from tickwarden.functions.clock import midnight, utc_date
 from tickwarden.operators import tick_history
 from tickwarden.operators.bar_anomalies import flag_bars
 from tickwarden.operators.bars_from_ticks import daily_bars
@@ -18,7 +18,7 @@ from tickwarden.operators.scorecards import bar_scorecard, tick_scorecard
 from tickwarden.operators.tick_anomalies import with_flags, zscore_flags
 from tickwarden.sources import tables
 
-DAILY_MOMENTS = schemas.schema(tick_history.SYMBOL_MOMENTS, load_date=schemas.DATE)
+DAILY_MOMENTS = schemas.schema(tick_history.SYMBOL_MOMENTS, load_date=schemas.DATE, load_month=schemas.DATE)
 
 
 class Gold(NamedTuple):
@@ -56,14 +56,19 @@ def score_curated_bars(
     iqr_multiplier: float = IQR_MULTIPLIER,
 ) -> Gold:
     """Flag curated bars by z-score and interquartile range, and overwrite both gold tables."""
-    return _publish_bars(flag_bars(curated, z_threshold, iqr_multiplier), records_path, scorecard_path)
+    records = tables.overwrite(_stamped(flag_bars(curated, z_threshold, iqr_multiplier)), records_path, "trade_date")
+    return Gold(records, tables.overwrite(bar_scorecard(records), scorecard_path))
 
 
 def score_landed_bars(
     bars: DataFrame, listed: DataFrame, records_path: str, scorecard_path: str, z_threshold: float = Z_THRESHOLD
 ) -> Gold:
-    """Flag every valid delivery by z-score, repeats included, so each source answers for what it sent."""
-    return _publish_bars(flag_bars(valid_bars(bars, listed), z_threshold), records_path, scorecard_path)
+    """Flag every valid delivery by z-score, repeats included, so each source answers for what it sent.
+
+    The records stay in landing order. That takes no shuffle, and file statistics still let a date filter skip most.
+    """
+    records = tables.overwrite(_stamped(flag_bars(valid_bars(bars, listed), z_threshold)), records_path)
+    return Gold(records, tables.overwrite(bar_scorecard(records), scorecard_path))
 
 
 def score_ticks(ticks: DataFrame, records_path: str, scorecard_path: str, z_threshold: float = Z_THRESHOLD) -> Gold:
@@ -85,35 +90,34 @@ def append_days(
     Only these days are replaced. Daily summaries of the prices are kept inside the table, so a run reads
     the ticks of earlier days only if no run has summarised them yet.
     """
-    spark = ticks.sparkSession
-    landed = F.col("ingestion_timestamp")
-    dated = priced_ticks(ticks).where(landed < _midnight(last_date + timedelta(days=1)))
-    dated = dated.withColumn("load_date", utc_date(landed))
-
-    moments_path = f"{gold_path}/_daily/moments"
-    tables.recover(spark, moments_path, "load_date")
-    summarised = tables.read(spark, moments_path, DAILY_MOMENTS).where(F.col("load_date") < first_date)
-    known_until = summarised.agg(F.max("load_date")).first()[0]
-    fresh = dated if known_until is None else dated.where(landed >= _midnight(known_until + timedelta(days=1)))
-    tables.rewrite(tick_history.price_moments(fresh, ["load_date"]), moments_path, "load_date")
-
-    daily = tables.read(spark, moments_path, DAILY_MOMENTS).where(F.col("load_date") <= last_date)
+    dated = priced_ticks(ticks).withColumn("load_date", utc_date("ingestion_timestamp"))
+    daily = _daily_moments(dated, f"{gold_path}/_daily/moments", first_date, last_date)
     baselines = tick_history.baselines_to_date(daily, "load_date").where(F.col("load_date") >= first_date)
-    scored = lookup(dated.where(landed >= _midnight(first_date)), baselines, ["symbol", "load_date"])
+    scored = lookup(dated.where(_landed_between(first_date, last_date)), baselines, ["symbol", "load_date"])
     records = _stamped(with_flags(scored, z_threshold))
     tables.replace_partitions(records, gold_path, "load_date")
-    return tables.read(spark, gold_path, records.schema)
+    return tables.read(ticks.sparkSession, gold_path, records.schema)
 
 
-def _publish_bars(flagged: DataFrame, records_path: str, scorecard_path: str) -> Gold:
-    records = tables.overwrite(_stamped(flagged), records_path, "trade_date")
-    return Gold(records, tables.overwrite(bar_scorecard(records), scorecard_path))
+def _daily_moments(dated: DataFrame, path: str, first_date: date, last_date: date) -> DataFrame:
+    """Summarise these days anew, and earlier ones that no run has; return all summaries up to `last_date`."""
+    spark, day = dated.sparkSession, F.col("load_date")
+    tables.recover(spark, path, "load_month")
+    stored = tables.read(spark, path, DAILY_MOMENTS)
+    known_until = stored.where(day < first_date).agg(F.max(day)).first()[0]
+    since = known_until + timedelta(days=1) if known_until else date.min
+    fresh = tick_history.price_moments(dated.where(_landed_between(since, last_date)), ["load_date"])
+    same_months = stored.where(F.col("load_month").between(since.replace(day=1).isoformat(), last_date))
+    kept = same_months.where(~day.between(since.isoformat(), last_date))
+    tables.rewrite(kept.unionByName(fresh.withColumn("load_month", F.trunc(day, "month"))), path, "load_month")
+    return tables.read(spark, path, DAILY_MOMENTS).where(day <= last_date).drop("load_month")
 
 
 def _stamped(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("anomaly_detected_ts", F.current_timestamp())
 
 
-def _midnight(day: date) -> Column:
-    """The start of a UTC day. A filter on it reaches the file scan; one on a computed date doesn't."""
-    return F.lit(datetime.combine(day, time(), UTC))
+def _landed_between(first_date: date, last_date: date) -> Column:
+    """As a range of instants, which reaches the file scan; a filter on a computed date doesn't."""
+    landed = F.col("ingestion_timestamp")
+    return (landed >= midnight(first_date)) & (landed < midnight(last_date + timedelta(days=1)))

@@ -1,44 +1,46 @@
 """The quarantine: holding failed rows with an audit trail."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden import schemas
-from tickwarden.functions.clock import utc_date
+from tickwarden.functions.clock import utc_month
 from tickwarden.logs import StageLog
 from tickwarden.operators.rules import failed
+from tickwarden.schemas import LANDED_BARS, BarLayout
 from tickwarden.sources import tables
 
 RULE_VIOLATION = "Business rule violation"
 PARTITION = "ingestion_month"
+# What tells held bars apart. Imported entries have an `entry_id`, those held by this library a `bar_id`.
+ENTRY = ("entry_id", "bar_id", "ingestion_timestamp")
 
-# Imported entries are identified by `entry_id`, those held by this library by `bar_id`.
-HELD_BARS = schemas.schema(
-    schemas.QUARANTINED_BARS,
-    bar_id=schemas.INTEGER,
+_AUDIT_TRAIL = schemas.schema(
+    entry_id=schemas.INTEGER,
+    quarantine_reason=schemas.TEXT,
+    quarantine_timestamp=schemas.INSTANT,
     failed_rules=schemas.TEXT,
     run_id=schemas.TEXT,
     ingestion_month=schemas.DATE,
 )
 
 
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
+def read_bars(spark: SparkSession, path: str, layout: BarLayout = LANDED_BARS) -> DataFrame:
     """The bars in a quarantine table."""
-    return tables.read(spark, path, HELD_BARS)
+    return tables.read(spark, path, schemas.schema(layout.schema, _AUDIT_TRAIL))
 
 
 def import_bars(entries: DataFrame, path: str) -> None:
     """Set up a quarantine table from entries that were held elsewhere."""
-    tables.overwrite(schemas.conform(entries, schemas.QUARANTINED_BARS).withColumn(PARTITION, _month()), path, PARTITION)
+    conforming = schemas.conform(entries, schemas.QUARANTINED_BARS)
+    tables.overwrite(conforming.withColumn(PARTITION, _month()), path, PARTITION)
 
 
-def hold(validated: DataFrame, path: str, run_id: str, identity: Sequence[str] = ("bar_id",)) -> int:
+def hold(validated: DataFrame, path: str, run_id: str, id_column: str = "bar_id") -> int:
     """Append the rows that didn't pass, with the rules they broke, and return how many were added.
 
-    Rows whose `identity` is held already are skipped, whichever run held them. If none is left, nothing
-    is written.
+    A row is known by its id and the time it landed. Rows that are held already are skipped, whichever run
+    held them. If no row fails, nothing is written.
     """
     stamps = {
         "quarantine_reason": F.lit(RULE_VIOLATION),
@@ -46,10 +48,11 @@ def hold(validated: DataFrame, path: str, run_id: str, identity: Sequence[str] =
         "run_id": F.lit(run_id),
         PARTITION: _month(),
     }
-    added = tables.append_new(failed(validated).withColumns(stamps), path, identity, PARTITION)
+    entries = failed(validated).withColumns(stamps)
+    added = tables.append_new(entries, path, [id_column, "ingestion_timestamp"], PARTITION)
     StageLog("silver", run_id).info("quarantined %d rows in %s", added, path)
     return added
 
 
 def _month() -> Column:
-    return F.trunc(utc_date("ingestion_timestamp"), "month")
+    return utc_month("ingestion_timestamp")

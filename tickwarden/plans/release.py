@@ -8,13 +8,14 @@ from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.joins import join_on
 from tickwarden.operators.rules import valid_bars
 from tickwarden.plans import quarantine
-from tickwarden.session import pin
+from tickwarden.schemas import BAR_KEY, LANDED_BARS, BarLayout
+from tickwarden.session import pin, pin_observed
 from tickwarden.sources import tables
 
-ENTRY = ("entry_id", "bar_id")
 AUDIT = schemas.schema(
     entry_id=schemas.INTEGER,
     bar_id=schemas.INTEGER,
+    ingestion_timestamp=schemas.INSTANT,
     ticker=schemas.TEXT,
     trade_date=schemas.DATE,
     outcome=schemas.TEXT,
@@ -24,36 +25,44 @@ AUDIT = schemas.schema(
 
 
 def replay_quarantine(
-    spark: SparkSession, quarantine_path: str, listed: DataFrame, silver_path: str, audit_path: str
+    spark: SparkSession,
+    quarantine_path: str,
+    listed: DataFrame,
+    silver_path: str,
+    audit_path: str,
+    layout: BarLayout = LANDED_BARS,
 ) -> DataFrame:
     """Move the entries that now pass out of quarantine, and return the outcome of every entry so far.
 
     The latest passing entry of a bar is "inserted" into silver, or "updated" if it is strictly newer than
-    the stored bar. Other passing entries are "superseded"; the rest stay as "still_invalid".
+    the stored bar. Other passing entries are "superseded"; the rest stay as "still_invalid". `layout` is that
+    of the job that fills both tables.
 
     The audit record is written first and the quarantine is changed last. A retry therefore finds the same
     entries, and keeps the outcomes that were decided before silver changed.
     """
     tables.recover(spark, quarantine_path, quarantine.PARTITION)
     tables.recover(spark, silver_path, "trade_date")
-    passing = valid_bars(quarantine.read_bars(spark, quarantine_path), listed)
-    leaving = pin(_with_outcome(passing, tables.read(spark, silver_path, schemas.SILVER_BARS)))
+    held = quarantine.read_bars(spark, quarantine_path, layout)
+    passing, seen = pin_observed(valid_bars(held, listed), days=tables.partition_values("trade_date"))
+    if seen["days"]:
+        silver = tables.read_partitions(spark, silver_path, layout.schema, "trade_date", seen["days"])
+        leaving = pin(_with_outcome(passing, silver, layout))
+        audited = leaving.withColumn("released_at", F.current_timestamp()).select(*AUDIT.names)
+        tables.append_new(audited, audit_path, ["ticker", *quarantine.ENTRY], quarantine.PARTITION)
+        released = leaving.where(F.col("outcome") != "superseded").select(*layout.schema.names)
+        tables.upsert(released, silver_path, BAR_KEY, "trade_date", layout.version)
+        tables.drop_rows(leaving, quarantine_path, held.schema, quarantine.ENTRY, quarantine.PARTITION)
 
-    audited = leaving.withColumn("released_at", F.current_timestamp()).select(*AUDIT.names)
-    tables.append_new(audited, audit_path, ["ticker", *ENTRY], quarantine.PARTITION)
-    released = leaving.where(F.col("outcome") != "superseded").select(*schemas.BRONZE_BARS.names)
-    tables.upsert(released, silver_path, schemas.BAR_KEY, "trade_date", ["ingestion_timestamp"])
-    tables.drop_rows(leaving, quarantine_path, quarantine.HELD_BARS, ENTRY, quarantine.PARTITION)
-
-    staying = quarantine.read_bars(spark, quarantine_path).withColumn("outcome", F.lit("still_invalid"))
+    staying = quarantine.read_bars(spark, quarantine_path, layout).withColumn("outcome", F.lit("still_invalid"))
     outcomes = tables.read(spark, audit_path, AUDIT).unionByName(staying, allowMissingColumns=True)
-    return outcomes.select(*ENTRY, *schemas.BAR_KEY, "outcome")
+    return outcomes.select(*quarantine.ENTRY, *BAR_KEY, "outcome")
 
 
-def _with_outcome(passing: DataFrame, silver: DataFrame) -> DataFrame:
-    version = ["ingestion_timestamp", *ENTRY]
-    candidates = keep_latest(passing.select(*schemas.BAR_KEY, *version), schemas.BAR_KEY, version)
-    stored = silver.select(*schemas.BAR_KEY, F.col("ingestion_timestamp").alias("stored_at"))
-    outcome = F.when(F.isnull("stored_at"), "inserted").when(F.col("ingestion_timestamp") > F.col("stored_at"), "updated")
-    decided = candidates.join(stored, list(schemas.BAR_KEY), "left").select(*ENTRY, outcome.alias("outcome"))
-    return join_on(passing, decided, ENTRY, "left").fillna({"outcome": "superseded"})
+def _with_outcome(passing: DataFrame, silver: DataFrame, layout: BarLayout) -> DataFrame:
+    order = list(dict.fromkeys([*layout.version, *quarantine.ENTRY]))
+    candidates = keep_latest(passing.select(*BAR_KEY, *order), BAR_KEY, order)
+    stored = silver.select(*BAR_KEY, F.struct(*layout.version).alias("stored"))
+    outcome = F.when(F.isnull("stored"), "inserted").when(tables.is_newer(layout.version, F.col("stored")), "updated")
+    decided = candidates.join(stored, list(BAR_KEY), "left").select(*quarantine.ENTRY, outcome.alias("outcome"))
+    return join_on(passing, decided, quarantine.ENTRY, "left").fillna({"outcome": "superseded"})

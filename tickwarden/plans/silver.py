@@ -1,6 +1,10 @@
-"""Silver jobs: validate landed rows, quarantine failures, merge the rest and record the score."""
+"""Silver jobs: validate landed rows, quarantine failures, merge the rest and record the score.
 
-from collections.abc import Sequence
+Validation is a lookup and a few comparisons, so each of the three steps reads the landed rows for itself,
+with only the columns it needs. That is cheaper than keeping a validated copy of a large table.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,11 +15,13 @@ from pyspark.sql.types import ArrayType
 from tickwarden import schemas
 from tickwarden.functions.clock import utc_date
 from tickwarden.functions.numeric import holds
+from tickwarden.logs import StageLog
 from tickwarden.operators import metrics
 from tickwarden.operators.dedup import keep_latest
-from tickwarden.operators.rules import VERDICT, passed, validate_bars, validate_ticks
+from tickwarden.operators.rules import BAR_RULES, VERDICT, Rule, passed, validate_bars, validate_ticks
 from tickwarden.plans import quarantine
-from tickwarden.session import cached, together
+from tickwarden.schemas import LANDED_BARS, BarLayout
+from tickwarden.session import pin_observed, together
 from tickwarden.sources import tables
 
 NULL_COUNT = schemas.schema(column_name=schemas.TEXT, null_count=schemas.INTEGER, null_pct=schemas.NUMBER)
@@ -28,7 +34,7 @@ RUN_METRICS = schemas.schema(
     landed_until=schemas.INSTANT,
     null_profile=ArrayType(NULL_COUNT),
 )
-SILVER_TICKS = schemas.schema(schemas.TICK, message_id=schemas.INTEGER, event_date=schemas.DATE)
+SILVER_TICKS = schemas.schema(schemas.TICK, tick_id=schemas.INTEGER, event_date=schemas.DATE)
 
 
 @dataclass(frozen=True)
@@ -45,14 +51,19 @@ class SilverTables:
 
 
 def run_silver(
-    spark: SparkSession, bronze_path: str, listed: DataFrame, targets: SilverTables, run_id: str | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    listed: DataFrame,
+    targets: SilverTables,
+    run_id: str | None = None,
+    rules: Sequence[Rule] = BAR_RULES,
 ) -> DataFrame:
-    """Curate a bronze table of bars, and return the silver table.
+    """Curate a bronze table of bars, and return the silver table. A table of another schema is refused.
 
     By default the run is named after the bars it reads, so that repeating it adds no second score.
     """
     bars = schemas.conform(spark.read.parquet(bronze_path), schemas.BRONZE_BARS)
-    curate_bars(bars, listed, targets, run_id or _fingerprint(bars))
+    curate_bars(bars, listed, targets, run_id or _fingerprint(bars), rules=rules)
     return tables.read(spark, targets.silver, schemas.BRONZE_BARS)
 
 
@@ -61,33 +72,33 @@ def curate_bars(
     listed: DataFrame,
     targets: SilverTables,
     run_id: str,
-    identity: Sequence[str] = ("bar_id",),
-    version: Sequence[str] = schemas.BAR_VERSION,
+    layout: BarLayout = LANDED_BARS,
+    rules: Sequence[Rule] = BAR_RULES,
 ) -> None:
     """Quarantine the failing bars, merge the others and record the metrics. Each step can be repeated."""
-    with cached(validate_bars(bars, listed)) as validated:
-        together(
-            bars.sparkSession,
-            lambda: quarantine.hold(validated, targets.quarantine, run_id, identity),
-            lambda: merge_bars(passed(validated), targets.silver, version),
-        )
-        record_metrics(validated, targets.metrics, run_id, schemas.BAR_VALUES)
+    validated = validate_bars(bars.select(*layout.schema.names), listed, rules)
+    _run_and_record(
+        run_metrics(validated, run_id, schemas.BAR_VALUES),
+        targets.metrics,
+        lambda: quarantine.hold(validated, targets.quarantine, run_id),
+        lambda: merge_bars(passed(validated), targets.silver, layout),
+    )
 
 
 def curate_ticks(landed: DataFrame, listed: DataFrame, targets: SilverTables, run_id: str) -> None:
-    """The same for landed messages. Silver holds each event once, under whatever ids it came."""
+    """The same for landed ticks. Silver holds each event once, under whatever ids it came."""
     event = schemas.TICK.names
-    with cached(validate_ticks(landed, listed)) as validated:
-        events = passed(validated).groupBy(*event).agg(F.min("message_id").alias("message_id"))
-        events = events.withColumn("event_date", utc_date("event_time"))
-        # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
-        rejects = validated.where(~holds(VERDICT)).distinct()
-        together(
-            landed.sparkSession,
-            lambda: quarantine.hold(rejects, targets.quarantine, run_id, ["message_id", "ingestion_timestamp"]),
-            lambda: tables.append_new(events, targets.silver, event, "event_date"),
-        )
-        record_metrics(validated, targets.metrics, run_id, event)
+    validated = validate_ticks(landed.select(*schemas.BRONZE_TICKS.names), listed)
+    events = passed(validated).groupBy(*event).agg(F.min("tick_id").alias("tick_id"))
+    events = events.withColumn("event_date", utc_date("event_time"))
+    # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
+    rejects = validated.where(~holds(VERDICT)).distinct()
+    _run_and_record(
+        run_metrics(validated, run_id, event),
+        targets.metrics,
+        lambda: quarantine.hold(rejects, targets.quarantine, run_id, "tick_id"),
+        lambda: tables.append_new(events, targets.silver, event, "event_date"),
+    )
 
 
 def import_bars(curated: DataFrame, silver_path: str) -> None:
@@ -95,24 +106,24 @@ def import_bars(curated: DataFrame, silver_path: str) -> None:
     tables.overwrite(schemas.conform(curated, schemas.SILVER_BARS), silver_path, "trade_date")
 
 
-def merge_bars(valid: DataFrame, silver_path: str, version: Sequence[str] = schemas.BAR_VERSION) -> None:
+def merge_bars(valid: DataFrame, silver_path: str, layout: BarLayout = LANDED_BARS) -> None:
     """Merge each ticker and day's latest bar into silver, unless the stored one is as new.
 
     Imported bars have no `bar_id`, so only a strictly later delivery replaces them.
     """
-    latest = keep_latest(valid, schemas.BAR_KEY, version)
-    tables.upsert(latest, silver_path, schemas.BAR_KEY, "trade_date", version)
+    latest = keep_latest(valid.select(*layout.schema.names), schemas.BAR_KEY, layout.version)
+    tables.upsert(latest, silver_path, schemas.BAR_KEY, "trade_date", layout.version)
 
 
-def record_metrics(validated: DataFrame, metrics_path: str, run_id: str, profiled: Sequence[str]) -> None:
-    """Store a run's counts, score and null profile. This comes last, so it also says that the run is complete."""
+def run_metrics(validated: DataFrame, run_id: str, profiled: Sequence[str]) -> DataFrame:
+    """One row with a run's counts, its score and the null profile of the `profiled` columns."""
     summary = metrics.dq_score(
         validated,
         quarantined_count=F.count("*") - F.count_if(VERDICT),
         landed_until=F.max("ingestion_timestamp"),
         null_profile=metrics.null_counts(validated, profiled),
     )
-    tables.replace_partitions(summary.withColumn("run_id", F.lit(run_id)), f"{metrics_path}/runs", "run_id")
+    return summary.withColumn("run_id", F.lit(run_id))
 
 
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
@@ -120,6 +131,19 @@ def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     return tables.read(spark, f"{metrics_path}/runs", RUN_METRICS)
 
 
+def read_null_profiles(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """One row per completed run and profiled column."""
+    return read_metrics(spark, metrics_path).select("run_id", F.inline("null_profile"))
+
+
+def _run_and_record(summary: DataFrame, metrics_path: str, *writes: Callable[[], object]) -> None:
+    """The metrics are taken alongside the writes but stored last, so they also say that the run is complete."""
+    shown = {name: F.first(name) for name in ("run_id", "dq_score", "total_records")}
+    (summary, run), *_ = together(summary.sparkSession, lambda: pin_observed(summary, **shown), *writes)
+    tables.replace_partitions(summary, f"{metrics_path}/runs", "run_id", gather=False)
+    StageLog("silver", run["run_id"]).info("scored %.2f on %d rows", run["dq_score"], run["total_records"])
+
+
 def _fingerprint(bars: DataFrame) -> str:
-    count, digest = bars.agg(F.count("*"), F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("bar_id"))))).first()
-    return f"bars-{count}-{digest}"
+    digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*schemas.BAR_VERSION))))
+    return "bars-{}-{}".format(*bars.agg(F.count("*"), digest).first())

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.functions.clock import HOUR, period_start
-from tickwarden.operators.metrics import quarantine_rate
-from tickwarden.operators.rules import passed, validate_bars
+from tickwarden.operators.rules import VERDICT, passed, validate_bars
 from tickwarden.plans import quarantine
 from tickwarden.plans.silver import SilverTables, merge_bars
-from tickwarden.session import cached, together
+from tickwarden.schemas import BAR_KEY
+from tickwarden.session import together
 from tickwarden.sources import files, tables
 
 SLOT_SECONDS = 6 * HOUR
@@ -40,7 +40,7 @@ def process_slots(
         raise ValueError("until must name its time zone")
     log_path, done_path = f"{targets.metrics}/slot_log", f"{targets.metrics}/slots_done"
     end = int(until.timestamp() // SLOT_SECONDS * SLOT_SECONDS)
-    done = max((int(mark.name) for mark in files.children(spark, done_path)), default=None)
+    done = max(map(int, files.names(spark, done_path)), default=None)
     if done is not None and done >= end:
         return tables.read(spark, log_path, RUN_LOG)
 
@@ -49,43 +49,51 @@ def process_slots(
     pending = bronze.where(landed < F.timestamp_seconds(F.lit(end)))
     if done is not None:
         pending = pending.where(landed >= F.timestamp_seconds(F.lit(done)))
-    tables.recover(spark, targets.silver, "trade_date")
-    silver = tables.read(spark, targets.silver, schemas.SILVER_BARS)
-    with cached(validate_bars(pending, listed)) as validated:
-        entries = _log_entries(validated, silver, tables.read(spark, log_path, RUN_LOG))
+    validated = validate_bars(pending, listed)
+
+    def log_and_merge() -> None:
+        tables.recover(spark, targets.silver, "trade_date")
+        days = pending.agg(tables.partition_values("trade_date")).first()[0]
+        stored = tables.read_partitions(spark, targets.silver, schemas.SILVER_BARS, "trade_date", days)
+        entries = _unlogged(slot_changes(validated, stored), log_path, targets.silver)
         # Four rows a day make one small file, which appears whole or not at all.
         tables.append(entries.coalesce(1), log_path)
-        together(
-            spark,
-            lambda: quarantine.hold(validated, targets.quarantine, f"slots-until-{end}"),
-            lambda: merge_bars(passed(validated), targets.silver),
-        )
+        merge_bars(passed(validated), targets.silver)
+
+    together(spark, log_and_merge, lambda: quarantine.hold(validated, targets.quarantine, f"slots-until-{end}"))
     files.touch(spark, f"{done_path}/{end}")
     return tables.read(spark, log_path, RUN_LOG)
 
 
-def _log_entries(validated: DataFrame, silver: DataFrame, log: DataFrame) -> DataFrame:
-    """What each slot that isn't in the log yet changes. A new key is inserted by its first slot."""
-    slotted = validated.withColumn("slot_start", period_start("ingestion_timestamp", SLOT_SECONDS))
-    deliveries = passed(slotted).select("slot_start", *schemas.BAR_KEY).distinct()
-    first_deliveries = deliveries.groupBy(*schemas.BAR_KEY).agg(F.min("slot_start").alias("slot_start"))
-    stored = tables.same_partitions(silver, deliveries, "trade_date")
-    inserts = first_deliveries.join(stored, list(schemas.BAR_KEY), "anti")
-
-    def per_slot(keys: DataFrame, name: str) -> DataFrame:
-        return keys.groupBy("slot_start").agg(F.count("*").alias(name))
-
-    size_before = log.agg(F.max("silver_rows")).first()[0]
-    size_before = silver.count() if size_before is None else size_before
+def slot_changes(validated: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each slot does to a silver table that holds `stored`. A new key is inserted by its first slot."""
+    # Bars are counted per slot and key first, all invalid ones under the null key. Time bounds the window.
+    keys = [F.when(F.col(VERDICT), F.col(name)).alias(name) for name in BAR_KEY]
+    is_valid = F.isnotnull("ticker")
+    is_first = F.col("slot_start") == F.min("slot_start").over(Window.partitionBy(*BAR_KEY))
     return (
-        quarantine_rate(slotted, ["slot_start"])
-        .join(log, "slot_start", "anti")
-        .join(per_slot(deliveries, "key_count"), "slot_start", "left")
-        .join(per_slot(inserts, "inserted_count"), "slot_start", "left")
-        .fillna(0)
-        .withColumnRenamed("total_records", "rows_read")
-        .withColumn("updated_count", F.col("key_count") - F.col("inserted_count"))
-        # This window has one row per slot, whatever the number of bars.
-        .withColumn("silver_rows", size_before + F.sum("inserted_count").over(Window.orderBy("slot_start")))
-        .select(*RUN_LOG.names)
+        validated.groupBy(period_start("ingestion_timestamp", SLOT_SECONDS).alias("slot_start"), *keys)
+        .count()
+        .join(stored.select(*BAR_KEY, F.lit(True).alias("is_stored")), list(BAR_KEY), "left")
+        .withColumn("is_new", F.isnull("is_stored") & is_first)
+        .groupBy("slot_start")
+        .agg(
+            F.sum("count").alias("rows_read"),
+            F.sum(F.when(is_valid, 0).otherwise(F.col("count"))).alias("quarantined_count"),
+            F.count_if(is_valid & F.col("is_new")).alias("inserted_count"),
+            F.count_if(is_valid & ~F.col("is_new")).alias("updated_count"),
+        )
     )
+
+
+def _unlogged(changes: DataFrame, log_path: str, silver_path: str) -> DataFrame:
+    """The log entries of the slots after the last logged one, with the size of silver carried on."""
+    spark = changes.sparkSession
+    log = tables.read(spark, log_path, RUN_LOG)
+    last_logged, size = log.agg(F.unix_seconds(F.max("slot_start")), F.max("silver_rows")).first()
+    if last_logged is None:
+        size = tables.read(spark, silver_path, schemas.SILVER_BARS).count()
+    else:
+        changes = changes.where(F.unix_seconds("slot_start") > last_logged)
+    # This window has one row per slot, whatever the number of bars.
+    return changes.withColumn("silver_rows", size + F.sum("inserted_count").over(Window.orderBy("slot_start")))

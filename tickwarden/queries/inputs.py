@@ -1,11 +1,14 @@
 """Prepared views of a dataset that several queries start from."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.operators import rules
 from tickwarden.operators.bar_anomalies import flag_bars
 from tickwarden.operators.tick_anomalies import zscore_flags
 from tickwarden.sources.dataset import load
+from tickwarden.streaming.replay import replay
 
 
 def validated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +34,10 @@ def priced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced ticks with their z-score flags."""
     return zscore_flags(priced_ticks(spark, data_dir))
+
+
+def deliveries(spark: SparkSession, data_dir: str, table: str, work: str, *columns: str) -> Iterator[str]:
+    """A `replay` of a table in arrival order; of `columns` only, if a job reads no others."""
+    arrived_at = "enqueued_time" if table == "hub_messages" else "ingestion_timestamp"
+    rows = load(spark, data_dir, table)
+    return replay(rows.select(arrived_at, *columns) if columns else rows, f"{work}/source", arrived_at)

@@ -119,7 +119,8 @@ def scheduled_silver_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = load(spark, data_dir, "bronze_bars").agg(F.max(F.unix_seconds("ingestion_timestamp"))).first()[0]
     until = datetime.fromtimestamp((newest or 0) + SLOT_SECONDS, UTC)
     targets = silver.SilverTables.under(new_workspace(spark, "silver-slots"))
-    return process_slots(spark, location(data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers"), targets, until)
+    listed = load(spark, data_dir, "listed_tickers")
+    return process_slots(spark, location(data_dir, "bronze_bars"), listed, targets, until)
 
 
 SCHEDULED_SILVER_RUNS_SQL = f"""
@@ -169,7 +170,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: silver.import_bars(load(spark, data_dir, "silver_bars"), f"{work}/silver"),
     )
     listed = load(spark, data_dir, "listed_tickers")
-    return replay_quarantine(spark, f"{work}/quarantine", listed, f"{work}/silver", f"{work}/audit").drop("bar_id")
+    outcomes = replay_quarantine(spark, f"{work}/quarantine", listed, f"{work}/silver", f"{work}/audit")
+    return outcomes.select("entry_id", *schemas.BAR_KEY, "outcome")
 
 
 QUARANTINE_REPLAY_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickwarden import schemas
 from tickwarden.config import AlertLimits
 from tickwarden.plans.silver import SilverTables
+from tickwarden.queries.inputs import deliveries
 from tickwarden.queries.reports import SLA_COMPLIANCE_SQL
 from tickwarden.queries.shared_sql import (
     BAR_OF_TICKS,
@@ -26,22 +27,16 @@ from tickwarden.queries.silver import SILVER_VALIDATION_RUN_SQL
 from tickwarden.session import new_workspace
 from tickwarden.sources import tables
 from tickwarden.sources.dataset import load, location
+from tickwarden.sources.streams import DRAIN
 from tickwarden.streaming import curation, ingest, monitors, scoring
-from tickwarden.streaming.replay import Replay, stage_replay
-
-_ARRIVAL_ORDER = {
-    "hub_messages": schemas.MESSAGE_ORDER,
-    "bronze_ticks": schemas.TICK_ORDER,
-    "bronze_bars": schemas.BAR_VERSION,
-}
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the landed bars batch by batch, and return the final silver table."""
     work = new_workspace(spark, "silver-stream")
-    source, pace = _replay(spark, data_dir, "bronze_bars", work)
     targets, tickers = SilverTables.under(work), location(data_dir, "listed_tickers")
-    curation.start_silver(spark, source, tickers, targets, f"{work}/progress", pace).awaitTermination()
+    for source in deliveries(spark, data_dir, "bronze_bars", work):
+        curation.start_silver(spark, source, tickers, targets, f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, targets.silver, schemas.BRONZE_BARS)
 
 
@@ -51,8 +46,8 @@ STREAM_SILVER_UPSERT_SQL = SILVER_VALIDATION_RUN_SQL
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message of the at-least-once stream exactly once, and list what was stored."""
     work = new_workspace(spark, "dedup-stream")
-    source, pace = _replay(spark, data_dir, "hub_messages", work)
-    ingest.start_dedup(spark, source, f"{work}/messages", f"{work}/progress", pace).awaitTermination()
+    for source in deliveries(spark, data_dir, "hub_messages", work):
+        ingest.start_dedup(spark, source, f"{work}/messages", f"{work}/progress", DRAIN).awaitTermination()
     stored = tables.read(spark, f"{work}/messages", schemas.MESSAGES)
     return stored.withColumn("body_bytes", F.octet_length("body").cast("long")).drop("body")
 
@@ -66,10 +61,10 @@ FROM hub_messages
 def stream_dq_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a daily quality score per source as the ticks arrive, and return its final state."""
     work = new_workspace(spark, "daily-score-stream")
-    source, pace = _replay(spark, data_dir, "bronze_ticks", work)
-    listed = load(spark, data_dir, "listed_tickers")
-    monitors.start_daily_scores(spark, source, listed, f"{work}/scores", f"{work}/progress", pace).awaitTermination()
-    return tables.read(spark, f"{work}/scores", monitors.DAILY_SCORES)
+    listed, scores = load(spark, data_dir, "listed_tickers"), f"{work}/scores"
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, *schemas.TICK.names):
+        monitors.start_daily_scores(spark, source, listed, scores, f"{work}/progress", DRAIN).awaitTermination()
+    return tables.read(spark, scores, monitors.DAILY_SCORES)
 
 
 STREAM_DQ_DAILY_SQL = f"""
@@ -83,9 +78,9 @@ FROM checked GROUP BY ALL
 def stream_quality_alerts(spark: SparkSession, data_dir: str, limits: AlertLimits = AlertLimits()) -> DataFrame:
     """Watch each source's hourly quarantine rate as the ticks arrive, and return the alerts that stand."""
     work = new_workspace(spark, "alert-stream")
-    source, pace = _replay(spark, data_dir, "bronze_ticks", work)
-    listed, alerts = load(spark, data_dir, "listed_tickers"), f"{work}/alerts"
-    monitors.start_quality_alerts(spark, source, listed, alerts, f"{work}/progress", pace, limits).awaitTermination()
+    listed, alerts, progress = load(spark, data_dir, "listed_tickers"), f"{work}/alerts", f"{work}/progress"
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, *schemas.TICK.names):
+        monitors.start_quality_alerts(spark, source, listed, alerts, progress, DRAIN, limits).awaitTermination()
     return monitors.active_alerts(spark, alerts)
 
 
@@ -102,8 +97,8 @@ FROM spread_out GROUP BY opens, source_system HAVING quarantine_rate_pct > 10
 def stream_sla_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's service-level compliance as the ticks arrive, and return its final state."""
     work = new_workspace(spark, "sla-stream")
-    source, pace = _replay(spark, data_dir, "bronze_ticks", work)
-    monitors.start_sla_monitor(spark, source, f"{work}/compliance", f"{work}/progress", pace).awaitTermination()
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, "batch_id"):
+        monitors.start_sla_monitor(spark, source, f"{work}/compliance", f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, f"{work}/compliance", monitors.COMPLIANCE)
 
 
@@ -117,8 +112,8 @@ FROM ({SLA_COMPLIANCE_SQL}) GROUP BY ALL
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each source's stretches of continuous delivery, and return them all."""
     work = new_workspace(spark, "session-stream")
-    source, pace = _replay(spark, data_dir, "bronze_ticks", work)
-    monitors.start_feed_sessions(spark, source, f"{work}/sessions", f"{work}/progress", pace).awaitTermination()
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, "source_system"):
+        monitors.start_feed_sessions(spark, source, f"{work}/sessions", f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, f"{work}/sessions", monitors.SESSIONS)
 
 
@@ -138,10 +133,11 @@ FROM numbered GROUP BY source_system, session_no
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one-minute bars from the on-time ticks as they arrive, and return the final bars."""
     work = new_workspace(spark, "minute-bar-stream")
-    source, pace = _replay(spark, data_dir, "bronze_ticks", work)
-    for query in curation.start_minute_bars(spark, source, f"{work}/bars", f"{work}/set_aside", f"{work}/progress", pace):
-        query.awaitTermination()
-    return tables.read(spark, f"{work}/bars", curation.MINUTE_BARS)
+    bars, set_aside = f"{work}/bars", f"{work}/set_aside"
+    for source in deliveries(spark, data_dir, "bronze_ticks", work):
+        for query in curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN):
+            query.awaitTermination()
+    return tables.read(spark, bars, curation.MINUTE_BARS)
 
 
 STREAM_MINUTE_BARS_SQL = f"""
@@ -156,8 +152,8 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "scoring-stream")
     baselines, gold = f"{work}/baselines", f"{work}/gold"
     scoring.store_baselines(load(spark, data_dir, "bronze_ticks"), baselines)
-    source, pace = _replay(spark, data_dir, "hub_messages", work)
-    scoring.start_baseline_scoring(spark, source, baselines, gold, f"{work}/progress", pace).awaitTermination()
+    for source in deliveries(spark, data_dir, "hub_messages", work):
+        scoring.start_baseline_scoring(spark, source, baselines, gold, f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, gold, scoring.SCORED_MESSAGES)
 
 
@@ -176,8 +172,8 @@ SELECT message_id, symbol, event_time, price, {snapped("z")} AS z_score, {extrem
 def stream_running_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each arriving tick against all earlier ones of its symbol, and return the alerts."""
     work = new_workspace(spark, "running-score-stream")
-    source, pace = _replay(spark, data_dir, "bronze_ticks", work)
-    scoring.start_running_zscore(spark, source, f"{work}/alerts", f"{work}/progress", pace).awaitTermination()
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, "tick_id", "symbol", "event_time", "price"):
+        scoring.start_running_zscore(spark, source, f"{work}/alerts", f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, f"{work}/alerts", scoring.PRICE_ALERTS)
 
 
@@ -189,7 +185,3 @@ WINDOW history AS (
     PARTITION BY symbol ORDER BY ingestion_timestamp, tick_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY history_count >= 20 AND {extreme("z_score")}
 """
-
-
-def _replay(spark: SparkSession, data_dir: str, table: str, work: str) -> Replay:
-    return stage_replay(load(spark, data_dir, table), f"{work}/source", _ARRIVAL_ORDER[table])

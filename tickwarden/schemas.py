@@ -1,5 +1,7 @@
 """Declared schemas of the deliveries and of the bronze, silver and quarantine tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,8 +34,7 @@ BAR_KEY = ("ticker", "trade_date")
 BAR_VALUES = (*BAR_KEY, *PRICES, "volume")
 # Of two deliveries of a bar, the one that is greater in these columns is the newer.
 BAR_VERSION = ("ingestion_timestamp", "bar_id")
-# The order in which messages and ticks arrive.
-MESSAGE_ORDER = ("enqueued_time", "message_id")
+# The order in which ticks arrive.
 TICK_ORDER = ("ingestion_timestamp", "tick_id")
 
 TICK = schema(symbol=TEXT, event_time=INSTANT, price=NUMBER, volume=NUMBER, source_system=TEXT)
@@ -46,14 +47,13 @@ MESSAGES = schema(
 LINE_ORIGIN = schema(line_id=INTEGER, file_name=TEXT, received_at=INSTANT)
 CSV_LINES = schema(LINE_ORIGIN, line_text=TEXT)
 
-BRONZE_MESSAGES = schema(schema(message_id=INTEGER), TICK, LINEAGE, record_quality=TEXT, ingestion_date=DATE)
-BRONZE_CSV_BARS = schema(LINE_ORIGIN, BAR, LINEAGE, record_quality=TEXT, ingestion_date=DATE)
 BRONZE_TICKS = schema(schema(tick_id=INTEGER), TICK, LINEAGE)
 BRONZE_BARS = schema(schema(bar_id=INTEGER), BAR, LINEAGE)
+# What the two ingest jobs store: the same, and where each row came from.
+BRONZE_MESSAGES = schema(BRONZE_TICKS, message_id=INTEGER, record_quality=TEXT, ingestion_date=DATE)
+BRONZE_CSV_BARS = schema(BRONZE_BARS, LINE_ORIGIN, record_quality=TEXT, ingestion_date=DATE)
 SILVER_BARS = schema(BAR, LINEAGE)
-QUARANTINED_BARS = schema(
-    schema(entry_id=INTEGER), BAR, LINEAGE, quarantine_reason=TEXT, quarantine_timestamp=INSTANT
-)
+QUARANTINED_BARS = schema(schema(entry_id=INTEGER), SILVER_BARS, quarantine_reason=TEXT, quarantine_timestamp=INSTANT)
 
 LISTED_TICKERS = schema(ticker=TEXT, venue=TEXT)
 TICK_REVIEWS = schema(review_id=INTEGER, tick_id=INTEGER, is_bad=FLAG, reviewed_at=INSTANT)
@@ -62,6 +62,18 @@ TRADING_DAYS = schema(trade_date=DATE, opens_at=INSTANT, closes_at=INSTANT)
 _LOSSLESS_CASTS = {(IntegerType(), INTEGER), (IntegerType(), NUMBER), (FloatType(), NUMBER)}
 
 
+class BarLayout(NamedTuple):
+    """The columns that silver and the quarantine keep of a bar, and those that say which delivery is newer."""
+
+    schema: StructType
+    version: tuple[str, ...]
+
+
+LANDED_BARS = BarLayout(BRONZE_BARS, BAR_VERSION)
+# One load may land many files, and an old file after a newer one, so the time of receipt decides here.
+DELIVERED_BARS = BarLayout(schema(BRONZE_BARS, LINE_ORIGIN), ("received_at", "line_id", "file_name"))
+
+
 class SchemaMismatch(ValueError):
     """The input lacks a declared column or holds it in another type."""
 

@@ -1,23 +1,15 @@
 """The few file-system calls that Spark's readers and writers don't offer.
 
 They go through Hadoop, so they work on every store that the session can read, and they touch names
-and times only, never table contents.
+only, never table contents.
 """
 
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder, as listed."""
-
-    path: str
-    name: str
-    modified_ms: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     store, target = _locate(spark, path)
@@ -30,13 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(target)
 
 
-def children(spark: SparkSession, folder: str) -> list[Entry]:
-    """What a folder holds, by name; nothing if it doesn't exist."""
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, in order; none if it doesn't exist."""
     store, target = _locate(spark, folder)
     if not store.exists(target):
         return []
-    found = [(status.getPath().getName(), status.getModificationTime()) for status in store.listStatus(target)]
-    return [Entry(f"{folder}/{name}", name, modified) for name, modified in sorted(found)]
+    return sorted(status.getPath().getName() for status in store.listStatus(target))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -45,12 +36,6 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(target)
 
 
-def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
-    """Set a file's modification time, where the store allows it."""
-    store, target = _locate(spark, path)
-    store.setTimes(target, modified_ms, -1)
-
-
 class StagingFolder:
     """A new, uniquely named folder. This is the only kind of path that the library removes."""
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ class Pace:
             raise ValueError("rows_per_trigger and rows_per_file must be at least 1")
 
 
+# Everything that is available in one batch, after which the stream ends.
+DRAIN = Pace(rows_per_trigger=None, drain=True)
+
+
 def file_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those dated over a week back."""
     return spark.readStream.option("maxFileAge", "36500d")
@@ -53,14 +57,19 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType, pace: Pace
     if files.is_file(spark, folder):
         # A file stream refuses a path that names a file, but takes a pattern that matches it.
         folder = f"{folder[:-1]}[{folder[-1]}]"
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*schema.names)
 
 
 def read_messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """Raw messages from a folder, or from `kafka://host:port/topic` if Spark has the Kafka connector."""
-    address = urlsplit(source or "")
-    if address.scheme != "kafka":
+    """Raw messages from a folder, or from a `kafka://` address if Spark has the Kafka connector."""
+    if urlsplit(source or "").scheme != "kafka":
         return read_folder(spark, source, schemas.MESSAGES, pace)
+    return from_kafka(spark.readStream.format("kafka").options(**kafka_options(source, pace)).load())
+
+
+def kafka_options(source: str, pace: Pace) -> dict[str, str]:
+    """The connector's options for `kafka://host:port/topic`. A query string adds more, such as the login."""
+    address = urlsplit(source)
     options = {
         "kafka.bootstrap.servers": address.netloc,
         "subscribe": address.path.lstrip("/"),
@@ -68,7 +77,7 @@ def read_messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     }
     if pace.rows_per_trigger:
         options["maxOffsetsPerTrigger"] = str(pace.rows_per_trigger)
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    return options | dict(parse_qsl(address.query))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ never null, so the lists of partition values that are collected here stay short
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,50 +27,62 @@ def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer recognises and plans around."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition_by: str, values: Collection[str]
+) -> DataFrame:
+    """Those partitions of a table. Unlike a filter on `read`, this doesn't even list the files of the others."""
+    folders = _stored_folders(spark, path, partition_by, values)
+    if not folders:
+        return empty(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def partition_values(partition: Column | str) -> Column:
+    """Aggregate: the days or months that rows fall in, as they stand in the names of their folders."""
+    return F.collect_set(partition).cast("array<string>")
 
 
-def same_partitions(table: DataFrame, rows: DataFrame, partition_by: str) -> DataFrame:
-    """The partitions of `table` that `rows` fall in; the others aren't read."""
-    return table.where(_among(partition_by, rows.agg(_values(partition_by)).first()[0]))
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises and plans around."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole table, and return it as read back."""
-    _write(_laid_out(rows, partition_by), path, partition_by, _WHOLE_TABLE)
+    _write(_gathered(rows, partition_by), path, partition_by, _WHOLE_TABLE)
     return read(rows.sparkSession, path, rows.schema)
 
 
-def append(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Add `rows` unconditionally."""
-    _write(_laid_out(rows, partition_by), path, partition_by, _APPEND)
+def append(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
+    """Add `rows` unconditionally. If they all fall in one partition, `gather=False` spares a shuffle."""
+    _write(_gathered(rows, partition_by) if gather else rows, path, partition_by, _APPEND)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
     """Replace the partitions that `rows` fall in. If `rows` are read from the table, use `rewrite`."""
-    _write(_laid_out(rows, partition_by), path, partition_by, _OWN_PARTITIONS)
+    _write(_gathered(rows, partition_by) if gather else rows, path, partition_by, _OWN_PARTITIONS)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> int:
     """Append the rows whose key isn't stored yet, and return how many there were.
 
-    A retry therefore adds just what a stopped attempt left out, and without new rows nothing is written.
-    `rows` hold each key once, and a key always falls in the same partition. The first key column must be a
-    number or a text and never null: only stored files that overlap its range are read.
+    A retry therefore adds just what a stopped attempt left out, and without rows nothing is written. A key
+    always falls in the same partition. The first key column must be a number or a text and never null: only
+    stored files that overlap its range are read.
     """
     spark = rows.sparkSession
     recover(spark, path, partition_by)
-    extent = {"partitions": _values(partition_by), "lowest": F.min(keys[0]), "highest": F.max(keys[0])}
-    rows, seen = pin_observed(rows, count=F.count("*"), **extent)
-    if seen["count"] and files.exists(spark, path):
-        in_range = F.col(keys[0]).between(seen["lowest"], seen["highest"])
-        stored = read(spark, path, rows.schema).where(_among(partition_by, seen["partitions"]) & in_range)
-        rows, seen = pin_observed(join_on(rows, stored.select(*keys), keys, "anti"), count=F.count("*"))
-    if seen["count"]:
-        append(rows, path, partition_by)
-    return seen["count"]
+    extent = {"partitions": partition_values(partition_by), "lowest": F.min(keys[0]), "highest": F.max(keys[0])}
+    rows, seen = pin_observed(rows, **extent)
+    if not seen["partitions"]:
+        return 0
+    stored = read_partitions(spark, path, rows.schema, partition_by, seen["partitions"])
+    known = stored.where(F.col(keys[0]).between(seen["lowest"], seen["highest"])).select(*keys)
+    # Counted after the shuffle, in the writing tasks, where a task that is run again doesn't count twice.
+    added = Observation()
+    new = _gathered(join_on(rows, known, keys, "anti"), [partition_by]).observe(added, F.count("*").alias("rows"))
+    _write(new, path, [partition_by], _APPEND)
+    return added.get["rows"]
 
 
 def upsert(
@@ -81,31 +93,31 @@ def upsert(
     version: Sequence[str] = (),
     insert_if: Column | None = None,
 ) -> None:
-    """Insert new keys and replace the rows of known ones. A key always falls in the same partition.
+    """Insert new keys and replace the rows of known ones. `rows` hold each key once, and all stored columns.
 
-    With `version` columns, a row replaces the stored one only if it is strictly newer by them, so
-    replayed and stale rows write nothing. `insert_if` limits which new keys are stored. Partitions that
-    only gain keys are appended to; just those in which a row changes are rewritten.
+    A key always falls in the same partition. With `version` columns, a row replaces the stored one only if it
+    is strictly newer by them, so replayed and stale rows write nothing. `insert_if` limits which new keys are
+    stored. Partitions that only gain keys are appended to; just those in which a row changes are rewritten.
     """
     spark = rows.sparkSession
     insertable = F.lit(True) if insert_if is None else insert_if
-    recover(spark, path, partition_by)
     if not files.exists(spark, path):
         append(rows.where(insertable), path, partition_by)
         return
 
-    rows, seen = pin_observed(rows, partitions=_values(partition_by))
-    stored = read(spark, path, rows.schema).where(_among(partition_by, seen["partitions"]))
+    recover(spark, path, partition_by)
+    rows, seen = pin_observed(rows, partitions=partition_values(partition_by))
+    stored = read_partitions(spark, path, rows.schema, partition_by, seen["partitions"])
     known = stored.select(*keys, F.struct(F.lit(True), *version).alias("_stored"))
     is_update = F.isnotnull("_stored")
-    wanted = F.when(is_update, _is_newer(version, F.col("_stored"))).otherwise(insertable)
+    wanted = F.when(is_update, is_newer(version, F.col("_stored"))).otherwise(insertable)
     changes, seen = pin_observed(
         join_on(rows, known, keys, "left").where(wanted),
-        changed=_values(partition_by),
-        updated=_values(F.when(is_update, F.col(partition_by))),
+        changed=partition_values(partition_by),
+        updated=partition_values(F.when(is_update, F.col(partition_by))),
     )
 
-    changes, in_updated = changes.drop("_stored"), _among(partition_by, seen["updated"])
+    changes, in_updated = changes.drop("_stored"), F.col(partition_by).cast("string").isin(list(seen["updated"]))
     if seen["updated"]:
         unchanged = join_on(stored.where(in_updated), changes.where(in_updated).select(*keys), keys, "anti")
         rewrite(unchanged.unionByName(changes.where(in_updated)), path, partition_by)
@@ -117,15 +129,17 @@ def drop_rows(unwanted: DataFrame, path: str, schema: StructType, keys: Sequence
     """Rewrite the partitions that hold the keys of `unwanted` without them."""
     spark = unwanted.sparkSession
     recover(spark, path, partition_by)
-    touched = unwanted.agg(_values(partition_by)).first()[0]
+    touched = unwanted.agg(partition_values(partition_by)).first()[0]
     if not touched:
         return
-    stored = read(spark, path, schema).where(_among(partition_by, touched))
-    remaining, seen = pin_observed(join_on(stored, unwanted.select(*keys), keys, "anti"), left=_values(partition_by))
-    rewrite(remaining, path, partition_by)
+    stored = read_partitions(spark, path, schema, partition_by, touched)
+    remaining = join_on(stored, unwanted.select(*keys), keys, "anti")
+    remaining, seen = pin_observed(remaining, partitions=partition_values(partition_by))
+    if seen["partitions"]:
+        rewrite(remaining, path, partition_by)
     # Spark replaces only partitions that receive a row, so those left without any get an empty file.
-    for value in set(touched) - set(seen["left"]):
-        overwrite(empty(spark, schema).drop(partition_by), f"{path}/{partition_by}={value}")
+    for folder in _stored_folders(spark, path, partition_by, set(touched) - set(seen["partitions"])):
+        overwrite(empty(spark, schema).drop(partition_by), folder)
 
 
 def rewrite(
@@ -142,20 +156,35 @@ def rewrite(
     rows.write.parquet(staging.path)
     staging.seal()
     staged = spark.read.schema(rows.schema).parquet(staging.path)
-    _write(arrange(staged) if arrange else _laid_out(staged, [partition_by]), path, [partition_by], _OWN_PARTITIONS)
+    replace_partitions(arrange(staged) if arrange else staged, path, partition_by, gather=arrange is None)
     staging.remove()
 
 
 def recover(spark: SparkSession, path: str, partition_by: str) -> None:
     """Finish a `rewrite` that was stopped. Call it before reading a table in order to change it."""
-    for folder in files.children(spark, f"{path}/{_STAGING}"):
-        is_complete = files.exists(spark, f"{folder.path}/{files.StagingFolder.SEAL}")
-        if is_complete and not files.exists(spark, f"{folder.path}/{_PUBLISHED}"):
-            replace_partitions(spark.read.parquet(folder.path), path, partition_by)
-            files.touch(spark, f"{folder.path}/{_PUBLISHED}")
+    for name in files.names(spark, f"{path}/{_STAGING}"):
+        folder = f"{path}/{_STAGING}/{name}"
+        is_complete = files.exists(spark, f"{folder}/{files.StagingFolder.SEAL}")
+        if is_complete and not files.exists(spark, f"{folder}/{_PUBLISHED}"):
+            replace_partitions(spark.read.parquet(folder), path, partition_by)
+            files.touch(spark, f"{folder}/{_PUBLISHED}")
 
 
-def _laid_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def is_newer(version: Sequence[str], stored: Column) -> Column:
+    """Whether a row's `version` columns exceed those in a struct, in order. A stored null leaves it undecided."""
+    if not version:
+        return F.lit(True)
+    name, *rest = version
+    newer = F.col(name) > stored[name]
+    return newer | ((F.col(name) == stored[name]) & is_newer(rest, stored)) if rest else newer
+
+
+def _stored_folders(spark: SparkSession, path: str, partition_by: str, values: Collection[str]) -> list[str]:
+    wanted = {f"{partition_by}={value}" for value in values}
+    return [f"{path}/{name}" for name in files.names(spark, path) if name in wanted]
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition into few files. Unlike `repartition`, rebalancing splits a huge one."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
@@ -169,21 +198,3 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], how: tuple[s
     # Creating a file takes time however small it is, so small partitions aren't merged into one task.
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k"):
         writer.partitionBy(*partition_by).parquet(path)
-
-
-def _values(partition: Column | str) -> Column:
-    """Aggregate: the partition values as they stand in the names of their folders."""
-    return F.collect_set(partition).cast("array<string>")
-
-
-def _among(partition_by: str, values: Collection[str]) -> Column:
-    return F.col(partition_by).cast("string").isin(list(values))
-
-
-def _is_newer(version: Sequence[str], stored: Column) -> Column:
-    """Compare column by column. A stored null decides nothing, so the stored row stays."""
-    if not version:
-        return F.lit(True)
-    name, *rest = version
-    newer = F.col(name) > stored[name]
-    return newer | ((F.col(name) == stored[name]) & _is_newer(rest, stored)) if rest else newer

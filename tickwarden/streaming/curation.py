@@ -11,6 +11,7 @@ from tickwarden.operators.bars_from_ticks import bar_aggregates
 from tickwarden.operators.feeds import lag_seconds
 from tickwarden.operators.rules import priced_ticks
 from tickwarden.plans.silver import SilverTables, curate_bars
+from tickwarden.session import cached
 from tickwarden.sources import streams, tables
 from tickwarden.sources.streams import Pace
 
@@ -36,7 +37,8 @@ def start_silver(
         session = batch.sparkSession
         stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         listed = session.read.schema(schemas.LISTED_TICKERS).parquet(tickers_path)
-        curate_bars(batch, listed, targets, f"{stream_id}-{batch_no}")
+        with cached(batch) as bars:
+            curate_bars(bars, listed, targets, f"{stream_id}-{batch_no}")
 
     return streams.start_batches(streams.read_folder(spark, source, schemas.BRONZE_BARS, pace), curate, progress, pace)
 

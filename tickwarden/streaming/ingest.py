@@ -17,21 +17,25 @@ def start_ingest(
 ) -> StreamingQuery:
     """Decode every delivery and append it to bronze with its lineage, exactly once across restarts.
 
+    A tick takes its message's id as its `tick_id`, so the tick jobs can read the table as it stands.
+
     Spark's own file sink would tie the table to a log of its files, which rules out compaction. So
     batches are appended as plain files, and the one batch that a restart can repeat is checked first.
     """
     run_id = run_id or new_run_id()
-    raw = streams.read_messages(spark, source, pace)
+    raw = streams.read_messages(spark, source, pace).select("message_id", "body")
     may_be_repeat = True
 
     def land(batch: DataFrame, batch_no: int) -> None:
         nonlocal may_be_repeat
-        tables.append(_not_yet_stored(batch, bronze_path) if may_be_repeat else batch, bronze_path, "ingestion_date")
+        ticks = messages.decode(batch).withColumn("tick_id", F.col("message_id")).select(*schemas.BRONZE_MESSAGES.names)
+        if may_be_repeat and (stored := _stored_earlier(batch, bronze_path)) is not None:
+            ticks = ticks.exceptAll(stored.withColumn("batch_id", F.lit(run_id)))
+        tables.append(ticks, bronze_path, "ingestion_date", gather=False)
         may_be_repeat = False
         StageLog("bronze", run_id).info("stored batch %d", batch_no)
 
-    landed = with_lineage(messages.decode(raw), run_id).select(*schemas.BRONZE_MESSAGES.names)
-    return streams.start_batches(landed, land, progress, pace)
+    return streams.start_batches(with_lineage(raw, run_id), land, progress, pace)
 
 
 def start_dedup(
@@ -51,15 +55,15 @@ def start_dedup(
     return streams.start_batches(streams.read_messages(spark, source, pace), store, progress, pace)
 
 
-def _not_yet_stored(batch: DataFrame, bronze_path: str) -> DataFrame:
-    """What an earlier attempt at this batch left out. Its rows carry the same ingestion time."""
+def _stored_earlier(batch: DataFrame, bronze_path: str) -> DataFrame | None:
+    """What an earlier attempt at this batch stored, if anything. Its rows carry the same ingestion time."""
     spark = batch.sparkSession
     if not files.exists(spark, bronze_path):
-        return batch
-    stamp = batch.select("ingestion_date", F.unix_micros("ingestion_timestamp"), "batch_id").first()
+        return None
+    stamp = batch.select("ingestion_date", F.unix_micros("ingestion_timestamp")).first()
     if stamp is None:
-        return batch
-    day, micros, run_id = map(F.lit, stamp)
-    same_batch = (F.col("ingestion_date") == day) & (F.col("ingestion_timestamp") == F.timestamp_micros(micros))
-    stored = tables.read(spark, bronze_path, batch.schema).where(same_batch)
-    return batch.exceptAll(stored.withColumn("batch_id", run_id))
+        return None
+    day, micros = stamp
+    same_day = tables.read_partitions(spark, bronze_path, schemas.BRONZE_MESSAGES, "ingestion_date", [str(day)])
+    stored = same_day.where(F.col("ingestion_timestamp") == F.timestamp_micros(F.lit(micros)))
+    return None if stored.isEmpty() else stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.config import SLA_MINUTES, AlertLimits
-from tickwarden.functions.clock import utc_date
+from tickwarden.functions.clock import utc_date, utc_month
 from tickwarden.functions.numeric import percent
 from tickwarden.operators.metrics import dq_score, quarantine_rate
 from tickwarden.operators.reports import batch_durations
@@ -19,7 +19,9 @@ from tickwarden.session import setting
 from tickwarden.sources import streams, tables
 from tickwarden.sources.streams import Pace
 
-DAILY_SCORES = schema(report_date=DATE, source_system=TEXT, total_records=INTEGER, valid_records=INTEGER, dq_score=NUMBER)
+DAILY_SCORES = schema(
+    report_date=DATE, source_system=TEXT, total_records=INTEGER, valid_records=INTEGER, dq_score=NUMBER
+)
 ALERTS = schema(
     window_start=INSTANT,
     window_end=INSTANT,
@@ -71,7 +73,7 @@ def start_quality_alerts(
             "invalid_records": F.col("quarantined_count"),
             "score_breached": rate > round(100 - limits.min_dq_score, 10),
             "is_active": rate > limits.max_quarantine_rate_pct,
-            "month": F.trunc(utc_date("window.start"), "month"),
+            "month": utc_month("window.start"),
         }
     )
 

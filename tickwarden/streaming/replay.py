@@ -1,50 +1,38 @@
 """Playing a stored table back as a stream, to backfill a streaming job or to try one on history."""
 
-import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickwarden.sources import files
-from tickwarden.sources.streams import Pace
+from tickwarden.sources import tables
 
-_FEWEST_ROWS_PER_FILE = 25_000
-_MOST_ROWS_PER_FILE = 5_000_000
 
+def replay(rows: DataFrame, folder: str, arrived_at: str, deliveries: int = 3) -> Iterator[str]:
+    """Deliver `rows` to a new `folder` in order of the instant `arrived_at`, yielding it after each delivery.
 
-class Replay(NamedTuple):
-    """A folder to use as a job's source, and the pace that drains it in the planned batches."""
+    Drain the folder each time. The job resumes from its progress log and takes the delivery as its next batch::
 
-    source: str
-    pace: Pace
+        for source in replay(ticks, folder, "ingestion_timestamp"):
+            start_sla_monitor(spark, source, compliance_path, progress, DRAIN).awaitTermination()
 
-
-def stage_replay(rows: DataFrame, folder: str, order: Sequence[str], batches: int = 3) -> Replay:
-    """Write `rows` to a new `folder` from which a file stream delivers them in `order`.
-
-    Each batch is made of enough files to keep the cluster busy. End `order` with an id, so that rows
-    with the same time can be divided among files.
+    Deliveries are time ranges of about equal size. Nothing is shuffled, and nothing depends on file times,
+    which object stores don't let a writer choose.
     """
-    spark = rows.sparkSession
-    rows_per_batch = max(1, math.ceil(rows.count() / batches))
-    files_per_batch = max(
-        min(spark.sparkContext.defaultParallelism, math.ceil(rows_per_batch / _FEWEST_ROWS_PER_FILE)),
-        math.ceil(rows_per_batch / _MOST_ROWS_PER_FILE),
-    )
-    rows.repartitionByRange(batches * files_per_batch, *order).write.option("maxRecordsPerFile", 0).parquet(folder)
-
-    def in_order() -> list[files.Entry]:
-        parts = [entry for entry in files.children(spark, folder) if entry.name.startswith("part-")]
-        return sorted(parts, key=lambda entry: int(entry.name.split("-")[1]))
-
-    # A file stream goes by modification time, and the tasks finished in any order.
-    parts = in_order()
-    times = [(parts[0].modified_ms // 1000 - len(parts) + place) * 1000 for place in range(len(parts))]
-    for part, modified_ms in zip(parts, times, strict=True):
-        files.set_modified(spark, part.path, modified_ms)
-    if [part.modified_ms for part in in_order()] != times:
-        raise OSError(f"the store at {folder} can't set file times, so it can't replay rows in order")
-
-    rows_per_file = math.ceil(rows_per_batch / files_per_batch)
-    return Replay(folder, Pace(rows_per_trigger=rows_per_file * files_per_batch, rows_per_file=rows_per_file, drain=True))
+    if deliveries < 1:
+        raise ValueError("there must be at least one delivery")
+    for in_range in _time_ranges(rows, F.col(arrived_at), deliveries):
+        tables.append(rows.where(in_range), folder)
+        yield folder
+
+
+def _time_ranges(rows: DataFrame, instant: Column, count: int) -> list[Column]:
+    """Up to `count` conditions, oldest first, of which every row satisfies exactly one."""
+    shares = [number / count for number in range(1, count)]
+    micros = rows.agg(F.percentile_approx(F.unix_micros(instant), shares, 10 * count)).first()[0] if shares else None
+    if not micros:
+        return [F.lit(True)]
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(micros))]
+    inner = [(instant > start) & (instant <= end) for start, end in pairwise(cuts)]
+    return [instant.isNull() | (instant <= cuts[0]), *inner, instant > cuts[-1]]

@@ -1,21 +1,23 @@
 """Streams that score prices as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.config import Z_THRESHOLD
-from tickwarden.functions.clock import utc_date
+from tickwarden.functions.clock import utc_date, utc_month
 from tickwarden.functions.numeric import is_positive
 from tickwarden.operators.rules import priced_ticks
 from tickwarden.operators.tick_anomalies import price_baselines, zscore_flags
 from tickwarden.operators.tick_history import SYMBOL_MOMENTS, running_anomalies
-from tickwarden.schemas import BRONZE_TICKS, FLAG, INSTANT, INTEGER, NUMBER, TEXT, schema
+from tickwarden.schemas import BRONZE_TICKS, FLAG, INSTANT, INTEGER, NUMBER, TEXT, TICK_ORDER, schema
+from tickwarden.session import together
 from tickwarden.sources import messages, streams, tables
 from tickwarden.sources.streams import Pace
 
 BASELINES = schema(symbol=TEXT, price_count=INTEGER, mean_price=NUMBER, std_price=NUMBER)
-SCORED_MESSAGES = schema(message_id=INTEGER, symbol=TEXT, event_time=INSTANT, price=NUMBER, z_score=NUMBER, is_anomaly=FLAG)
+SCORED_MESSAGES = schema(
+    message_id=INTEGER, symbol=TEXT, event_time=INSTANT, price=NUMBER, z_score=NUMBER, is_anomaly=FLAG
+)
 PRICE_ALERTS = schema(tick_id=INTEGER, symbol=TEXT, price=NUMBER, history_count=INTEGER, z_score=NUMBER)
 
 
@@ -34,16 +36,16 @@ def start_baseline_scoring(
     z_threshold: float = Z_THRESHOLD,
 ) -> StreamingQuery:
     """Score each priced message once against the stored baselines, whenever and however often it comes."""
+    day = "enqueued_date"
 
     def score(batch: DataFrame, _: int) -> None:
         baselines = batch.sparkSession.read.schema(BASELINES).parquet(baselines_path)
-        scored = zscore_flags(batch.distinct(), z_threshold, baselines)
-        tables.append_new(scored.select(*SCORED_MESSAGES.names, "enqueued_date"), gold_path, ["message_id"], "enqueued_date")
+        ticks = priced_ticks(messages.decode(batch)).select("message_id", "symbol", "event_time", "price", day)
+        scored = zscore_flags(ticks.distinct(), z_threshold, baselines)
+        tables.append_new(scored.select(*SCORED_MESSAGES.names, day), gold_path, ["message_id"], day)
 
-    ticks = priced_ticks(messages.decode(streams.read_messages(spark, source, pace))).select(
-        "message_id", "symbol", "event_time", "price", utc_date("enqueued_time").alias("enqueued_date")
-    )
-    return streams.start_batches(ticks, score, progress, pace)
+    raw = streams.read_messages(spark, source, pace).select("message_id", "body", utc_date("enqueued_time").alias(day))
+    return streams.start_batches(raw, score, progress, pace)
 
 
 def start_running_zscore(
@@ -72,9 +74,12 @@ def start_running_zscore(
         else:
             earlier = tables.empty(session, SYMBOL_MOMENTS)
         alerts, statistics = running_anomalies(batch, earlier, z_threshold, min_history)
-        month = F.trunc(utc_date("ingestion_timestamp"), "month")
-        tables.append_new(alerts.withColumn("month", month), alerts_path, ["tick_id"], "month")
-        tables.overwrite(statistics, statistics_after(batch_no))
+        alerts = alerts.withColumn("month", utc_month("ingestion_timestamp"))
+        together(
+            session,
+            lambda: tables.append_new(alerts, alerts_path, ["tick_id", "ingestion_timestamp"], "month"),
+            lambda: tables.overwrite(statistics, statistics_after(batch_no)),
+        )
 
     ticks = priced_ticks(streams.read_folder(spark, source, BRONZE_TICKS, pace))
-    return streams.start_batches(ticks.select("tick_id", "symbol", "price", "ingestion_timestamp"), judge, progress, pace)
+    return streams.start_batches(ticks.select("symbol", "price", *TICK_ORDER), judge, progress, pace)
