@@ -2,7 +2,7 @@
 
 Left alone, `from_json` is too forgiving for schema enforcement. It reads the number 12 and the
 string "12" alike into a string column, and it ignores whatever follows the first value. So strings
-get a mark before parsing, and the body is parsed as the first of two elements of an array.
+get a leading space before parsing, and the body is parsed as the first of two elements of an array.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.parsing import once
+from tickwarden.functions.evaluation import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_MARK = "="
+_MARK = " "
 _SEAL = "seal"
 
 _TO_MINUTES = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"
@@ -67,7 +67,7 @@ def as_string(raw: Column) -> Column:
 def as_number(raw: Column) -> Column:
     """The value of a JSON number; null for any other type, a quoted number included."""
     # A number beyond the range of a double comes back from the parser as a quoted "Infinity".
-    return F.btrim(raw, F.lit('"')).try_cast("double")
+    return F.when(~raw.startswith(_MARK), F.btrim(raw, F.lit('"')).try_cast("double"))
 
 
 def as_instant(raw: Column) -> Column:
@@ -85,7 +85,9 @@ def as_instant(raw: Column) -> Column:
 def _with_object(rows: DataFrame, body: str, layout: str) -> DataFrame:
     """Add `_object`: the parsed body, null unless it is exactly one well-formed UTF-8 JSON object."""
     text = F.try_validate_utf8(F.col(body).cast("string"))
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1"')
+    # A space after a closing quote means nothing, so only escaped quotes call for the slower pattern.
+    marked = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1"'))
+    marked = marked.otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
     # The second element holds the body's own hash, so a body can't close the array and imitate it.
     seal = F.xxhash64(body).cast("string")
     document = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))

@@ -17,11 +17,11 @@ def price_levels(ticks: DataFrame) -> Measured:
 
     The ticks are aggregated once. The window after that sees one row per week.
     """
-    step = F.floor(F.log(positive("price")) / _STEP + 0.5)
     weeks = (
         _with_week(ticks.where(is_positive("price")))
+        .withColumn("step", F.rint(F.log("price") / _STEP))
         .groupBy("symbol", "week")
-        .agg((F.median(step) * _STEP).alias("median"), F.count("*").alias("ticks"))
+        .agg((F.median("step") * _STEP).alias("median"), F.count("*").alias("ticks"))
     )
     of_symbol = Window.partitionBy("symbol")
     quartiles = F.percentile("median", [0.25, 0.5, 0.75], F.col("ticks")).over(of_symbol)

@@ -1,16 +1,17 @@
 """Learning candidate validation rules from curated bars, and trying them on landed ones."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.numeric import exact_percent, finite, holds
+from tickwarden.functions.numeric import exact_percent, holds, is_finite
 from tickwarden.operators.metrics import with_ingestion_date
 from tickwarden.operators.rules import Rule, count_outcomes, evaluate
 from tickwarden.schemas import BAR, PRICES
+from tickwarden.session import together
 
 # Quantities whose usual range becomes a rule. Sizes get room to grow; shapes and counts don't.
 SIZES = {name: name for name in (*PRICES, "volume")}
@@ -30,20 +31,20 @@ _TAIL = 0.001
 def propose_rules(curated: DataFrame) -> list[Rule]:
     """Candidates for presence, ranges, relations between prices, ticker spelling and known sources."""
     quantities = SIZES | SHAPES
-    ranges = [_usual_range(formula).alias(name) for name, formula in quantities.items()]
-    spelled = F.array(*(F.avg(F.expr(_spelled_in(alphabet)).cast("int")) for alphabet in ALPHABETS))
-    profile = with_ingestion_date(curated).agg(F.count("*").alias("bars"), spelled.alias("spelled"), *ranges).first()
+    ranges, (bar_count, spelled) = together(
+        curated.sparkSession, lambda: _usual_ranges(curated, quantities), lambda: _spellings(curated)
+    )
 
     rules = [Rule(f"{name}_present", f"{name} IS NOT NULL") for name in BAR.names]
     rules += [Rule(f"{low}_at_most_{high}", f"{low} <= {high}") for low, high in permutations(PRICES, 2)]
     for name, formula in quantities.items():
-        if profile[name]:
-            low, high = _widened(*profile[name]) if name in SIZES else _rounded_out(*profile[name])
+        if name in ranges:
+            low, high = _widened(*ranges[name]) if name in SIZES else _rounded_out(*ranges[name])
             rules.append(Rule(f"{name}_in_range", f"{formula} BETWEEN {low:.12g} AND {high:.12g}"))
-    fitting = (alphabet for alphabet, share in zip(ALPHABETS, profile["spelled"]) if (share or 0) >= 1 - _TAIL)
+    fitting = (alphabet for alphabet, count in zip(ALPHABETS, spelled) if count and count >= bar_count * (1 - _TAIL))
     if alphabet := next(fitting, None):
         rules.append(Rule("ticker_spelling", _spelled_in(alphabet)))
-    return rules + list(_known_sources(curated, profile["bars"]))
+    return rules + list(_known_sources(curated, bar_count))
 
 
 def try_rules(rules: Sequence[Rule], curated: DataFrame, landed: DataFrame, max_fail_pct: float = 3.0) -> DataFrame:
@@ -74,11 +75,26 @@ def try_rules(rules: Sequence[Rule], curated: DataFrame, landed: DataFrame, max_
     )
 
 
-def _usual_range(formula: str) -> Column:
-    """Aggregate: the two tail quantiles. Values are cut to three digits first, so few distinct ones are held."""
-    value = finite(F.expr(formula).cast("double"))
-    unit = F.pow(10.0, F.floor(F.log10(F.abs(value))) - 2)
-    return F.percentile(F.when(value == 0, 0.0).otherwise(F.rint(F.try_divide(value, unit)) * unit), [_TAIL, 1 - _TAIL])
+def _usual_ranges(curated: DataFrame, quantities: Mapping[str, str]) -> dict[str, list[float]]:
+    """The two tail quantiles of each quantity that has values, from a histogram with three significant digits."""
+    values = F.array(*(F.expr(formula).cast("double") for formula in quantities.values()))
+    histogram = (
+        with_ingestion_date(curated)
+        .select(F.posexplode(values).alias("quantity", "value"))
+        .where(is_finite("value"))
+        .withColumn("power", F.zeroifnull(F.floor(F.log10(F.abs("value")))) - 2)
+        .groupBy("quantity", "power", F.rint(F.col("value") * F.exp(F.col("power") * -math.log(10))).alias("digits"))
+        .count()
+    )
+    tails = F.percentile(F.col("digits") * F.pow(10.0, "power"), [_TAIL, 1 - _TAIL], F.col("count"))
+    names = list(quantities)
+    return {names[place]: ends for place, ends in histogram.groupBy("quantity").agg(tails).collect()}
+
+
+def _spellings(curated: DataFrame) -> tuple[int, list[int | None]]:
+    """The number of bars, and for each alphabet those whose ticker is spelled in it."""
+    spelled = [F.sum(F.when(F.expr(_spelled_in(alphabet)), F.col("count"))) for alphabet in ALPHABETS]
+    return curated.groupBy("ticker").count().agg(F.zeroifnull(F.sum("count")), F.array(*spelled)).first()
 
 
 def _known_sources(curated: DataFrame, bar_count: int) -> Iterator[Rule]:

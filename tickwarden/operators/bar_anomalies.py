@@ -29,28 +29,32 @@ def flag_bars(
     tests; pass it only for deduplicated bars, of which a ticker has at most one per day, because their
     exact quartiles are worked out in memory. Rows outside `among` neither shape a baseline nor get flags.
     """
-    statistics, scores, tests = [], {}, {measure: {} for measure in MEASURES}
-    for measure, name in MEASURES.items():
-        value = finite(F.col(name).cast("double"))
-        value = value if among is None else F.when(among, value)
-        mean, std, quartiles = f"_{measure}_mean", f"_{measure}_std", [f"_{measure}_{q}" for q in QUARTILES]
+    usable = F.lit(True) if among is None else among
+    values = {f"_{measure}": F.when(usable, finite(F.col(name).cast("double"))) for measure, name in MEASURES.items()}
+    measured = bars.withColumns(values)
+
+    statistics, scores, tests = [], {}, {}
+    for measure, value in zip(MEASURES, values, strict=True):
+        mean, std, quartiles = f"{value}_mean", f"{value}_std", [f"{value}_{name}" for name in QUARTILES]
         statistics += [F.avg(value).alias(mean), spread(value).alias(std)]
         scores[f"{measure}_z"] = z_score(value, mean, std)
-        tests[measure]["zscore"] = reaches(f"{measure}_z", z_threshold)
+        tests[f"{measure}_zscore"] = reaches(f"{measure}_z", z_threshold)
         if iqr_multiplier is not None:
             exact = F.percentile(value, list(QUARTILES.values()))
             statistics += [exact[place].alias(quartile) for place, quartile in enumerate(quartiles)]
-            tests[measure]["iqr"] = is_outside(value, *fences(*quartiles, iqr_multiplier))
+            tests[f"{measure}_iqr"] = is_outside(value, *fences(*quartiles, iqr_multiplier))
+
+    def any_fired(prefix: str = "") -> Column:
+        return reduce(or_, (F.col(test) for test in tests if test.startswith(prefix)))
 
-    flags = {f"is_{measure}_anomaly": reduce(or_, fired.values()) for measure, fired in tests.items()}
-    is_anomaly = reduce(or_, flags.values())
-    reasons = [F.when(fires, f"{measure}_{test}") for measure in tests for test, fires in tests[measure].items()]
-    verdict = {"is_anomaly": is_anomaly, "anomaly_reason": F.when(is_anomaly, F.concat_ws(",", *reasons))}
+    flags = {f"is_{measure}_anomaly": any_fired(measure) for measure in MEASURES} | {"is_anomaly": any_fired()}
+    reason = F.when(F.col("is_anomaly"), F.concat_ws(",", *(F.when(F.col(test), test) for test in tests)))
     return (
-        lookup(bars, bars.groupBy("ticker").agg(*statistics), ["ticker"])
+        lookup(measured, measured.groupBy("ticker").agg(*statistics), ["ticker"])
         .withColumns(scores)
-        .withColumns(flags | verdict)
-        .select(*bars.columns, *scores, *flags, *verdict)
+        .withColumns(tests)
+        .withColumns(flags)
+        .select(*bars.columns, *scores, *flags, reason.alias("anomaly_reason"))
     )
 
 

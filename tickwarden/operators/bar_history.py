@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.config import Z_THRESHOLD
-from tickwarden.functions.numeric import finite, holds, is_finite
+from tickwarden.functions.numeric import finite, holds, is_finite, is_positive
 from tickwarden.operators.ordering import before
 
 
@@ -45,6 +45,28 @@ def frozen_runs(curated: DataFrame, min_bars: int = 3) -> DataFrame:
     )
 
 
+def level_shifts(curated: DataFrame, bars: int = 3, min_ratio: float = 1.5) -> DataFrame:
+    """The bars from which a ticker's close stays at another level, as after a split; a spike comes back.
+
+    The closes of that bar and the next, `bars` in all, must each lie `min_ratio` times above, or below, each of
+    the `bars` before. Baselines that span such a date mistake one of the two levels for outliers.
+    """
+    earlier, later = by_date().rowsBetween(-bars, -1), by_date().rowsBetween(0, bars - 1)
+    close = F.col("close_price")
+
+    def towers_over(upper: WindowSpec, lower: WindowSpec) -> Column:
+        return F.min(close).over(upper) >= F.max(close).over(lower) * min_ratio
+
+    is_surrounded = F.count("*").over(earlier) + F.count("*").over(later) == 2 * bars
+    return (
+        curated.where(is_positive(close))
+        .withColumn("previous_close", F.lag(close).over(by_date()))
+        .withColumn("_shifts", is_surrounded & (towers_over(earlier, later) | towers_over(later, earlier)))
+        .where("_shifts")
+        .select("ticker", "trade_date", "previous_close", close, (F.col("previous_close") / close).alias("split_ratio"))
+    )
+
+
 def calendar_gaps(curated: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Stretches of trading days, between a ticker's first and last bar, on which it has none."""
     calendar = trading_days.agg(F.sort_array(F.collect_set("trade_date"))).scalar()

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the `version` columns. Null keys are equal.
 
-    This is an aggregate rather than a ranking window, so each task reduces a key to one row before
-    the shuffle, however many copies it has. End `version` with an id to make ties repeatable.
+    Spark plans a filter on the first row number as a group limit on both sides of the shuffle. Each task
+    therefore sends one row per key, however many copies it read. End `version` with an id to make ties repeatable.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.config import LATE_AFTER_SECONDS
-from tickwarden.functions.clock import seconds_between, utc_week
+from tickwarden.functions.clock import seconds_between, utc_date, utc_week
 from tickwarden.functions.numeric import is_finite
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.metrics import DAY_AND_SOURCE, with_ingestion_date
 from tickwarden.operators.ordering import Ordering
 from tickwarden.operators.quantiles import RANK_ERROR, sketched
+from tickwarden.schemas import TICK
 
 LATENCY_PERCENTILES = (50, 95, 99)
 # A sketch of 2**14 registers counts distinct symbols with a standard error under 1 %.
@@ -69,11 +70,60 @@ def timeliness(ticks: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -
     )
 
 
+def outside_sessions(ticks: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Per event day and source, the ticks timed when the market was shut, which points to a wrong clock or zone."""
+    timed = ticks.where(F.isnotnull("event_time"))
+    dated = timed.select("tick_id", "source_system", "event_time", utc_date("event_time").alias("trade_date"))
+    return (
+        lookup(dated, trading_days, ["trade_date"])
+        .groupBy("trade_date", "source_system")
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.count_if(F.isnull("opens_at")).alias("no_session_count"),
+            F.count_if(F.col("event_time") < F.col("opens_at")).alias("before_open_count"),
+            F.count_if(F.col("event_time") > F.col("closes_at")).alias("after_close_count"),
+        )
+    )
+
+
+def repeated_messages(decoded: DataFrame) -> DataFrame:
+    """Per day and source, the repeats that the broker caused and those that the producer did.
+
+    A redelivery has the id of an earlier message; a resend is the same event under a new id. An event counts
+    on the day on which it was first enqueued.
+    """
+    return (
+        decoded.groupBy(*TICK.names, "message_id")
+        .agg(F.count("*").alias("deliveries"), F.min("enqueued_time").alias("enqueued"))
+        .groupBy(*TICK.names)
+        .agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("ids"), F.min("enqueued").alias("enqueued"))
+        .groupBy(utc_date("enqueued").alias("enqueued_date"), "source_system")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum(F.col("ids") - 1).alias("resent_count"),
+            F.sum(F.col("deliveries") - F.col("ids")).alias("redelivered_count"),
+        )
+    )
+
+
+def source_spellings(rows: DataFrame) -> DataFrame:
+    """The source names that differ from a more common one only in case or padding, and so split its scores."""
+    spellings = (
+        rows.where(F.isnotnull("source_system"))
+        .groupBy("source_system")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.lower(F.trim("source_system")))
+    )
+    most_common = F.max_by("source_system", F.struct("row_count", "source_system"))
+    usual = spellings.groupBy("folded").agg(most_common.alias("usual_spelling"))
+    return spellings.join(usual, "folded").where("source_system != usual_spelling").drop("folded")
+
+
 def latency_percentiles(ticks: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
     """Per day and source, sketched percentiles of the delay from event to landing."""
-    estimates = sketched(lag_seconds(), [percentile / 100 for percentile in LATENCY_PERCENTILES], rank_error)
+    estimates = sketched("lag", [percentile / 100 for percentile in LATENCY_PERCENTILES], rank_error)
     columns = [estimates[place].alias(f"p{percentile}_seconds") for place, percentile in enumerate(LATENCY_PERCENTILES)]
-    timed = with_ingestion_date(ticks.where(F.isnotnull("event_time")))
+    timed = with_ingestion_date(ticks.where(F.isnotnull("event_time"))).withColumn("lag", lag_seconds())
     return timed.groupBy(*DAY_AND_SOURCE).agg(F.count("*").alias("tick_count"), *columns)
 
 

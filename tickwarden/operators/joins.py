@@ -1,14 +1,21 @@
 """Attaching one row per key to a large table in which a few keys may hold most rows."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tickwarden.session import pin_observed
 
+ROWS_PER_TASK_SETTING = "spark.tickwarden.rowsPerTask"
+
+# Hashing puts several groups in one shuffle partition, so a group should fill only a part of one.
+_PIECES_PER_PARTITION = 4
+# How many rows of the smallest hot key are looked at to estimate its size, which is then good to a tenth.
+_PROBES_PER_HOT_KEY = 100
 _BYTES_PER_FIELD = 8
 # Spark's broadcast threshold is meant for compressed files. A counted size may be this many times as large.
 _COMPRESSION_ALLOWANCE = 4
@@ -44,7 +51,7 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
     where they are. Otherwise both sides are shuffled, with each hot key spread over several tasks.
     `how` is "left", "inner", "semi" or "anti"; for the last two, keys may repeat. `rows` may be a stream.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows.sparkSession)
     if not isinstance(table, Measured):
         if estimated_bytes(table) <= limit:
             return join_on(rows, F.broadcast(table), keys, how)
@@ -62,19 +69,30 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame | None:
-    """The keys with more rows than `min_rows` and than an even shuffle partition; None if there are none.
+def rows_per_task(spark: SparkSession) -> int:
+    """The size up to which a group is never worth splitting."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "50000"))
+
+
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces to divide rows so that they load the shuffle partitions evenly."""
+    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    `_ways` says how many partitions a key would fill. There are always fewer such keys than partitions,
-    so the result is safe to broadcast.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that are worth splitting, and as `_ways` into how many pieces; None if there are none.
+
+    There are always fewer than `piece_count` of them, so the result is safe to broadcast. Sizes are estimated,
+    as in Spark's own range partitioning: they decide where rows are processed, never which rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    spark = rows.sparkSession
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / rows_per_task(spark))
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
     sizes, seen = pin_observed(sizes, total=F.sum("_size"), largest=F.max("_size"))
-    fair_share = max((seen["total"] or 0) / partitions, min_rows, 1)
-    if (seen["largest"] or 0) <= fair_share:
+    piece = max((seen["total"] or 0) / piece_count(spark), rows_per_task(spark) * fraction)
+    if (seen["largest"] or 0) <= piece:
         return None
-    return sizes.where(F.col("_size") > fair_share).select(*keys, F.ceil(F.col("_size") / fair_share).alias("_ways"))
+    return sizes.where(F.col("_size") > piece).select(*keys, F.ceil(F.col("_size") / piece).alias("_ways"))
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
@@ -90,6 +108,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Send the rows of a key `_ways` ways, and a copy of its table row down each."""
     if rows.isStreaming:

@@ -10,21 +10,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import hot_keys, join_on
+from tickwarden.operators.joins import hot_keys, join_on, piece_count
 from tickwarden.session import pin
 
 SLICE = "_slice"
 # The slice number of a group that is left in one piece. Real slices are numbered from 0.
 WHOLE = -1
-ROWS_PER_TASK_SETTING = "spark.tickwarden.rowsPerTask"
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """The size up to which a group is never worth splitting."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
 
 
 def before(window: WindowSpec) -> WindowSpec:
@@ -48,17 +42,19 @@ class Ordering:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Number the slices. The cuts come from a sample, so they are pinned before anything reads them."""
-        return pin(rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id()))
+    def cut(self, rows: DataFrame, slices: int | None = None) -> DataFrame:
+        """Number the slices. Spark may place the cuts differently each time, so they are pinned before use."""
+        columns = [*self.keys, *self.order]
+        ranged = rows.repartitionByRange(slices, *columns) if slices else rows.repartitionByRange(*columns)
+        return pin(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def cut_hot(self, rows: DataFrame) -> DataFrame:
         """`cut` only the groups that would overfill a task, which spares the long tail a shuffle."""
         whole = rows.withColumn(SLICE, F.lit(WHOLE))
-        hot = hot_keys(rows, self.keys, rows_per_task(rows.sparkSession))
+        hot = hot_keys(rows, self.keys)
         if hot is None:
             return whole
-        sliced = self.cut(join_on(rows, F.broadcast(hot), self.keys, "semi"))
+        sliced = self.cut(join_on(rows, F.broadcast(hot), self.keys, "semi"), piece_count(rows.sparkSession))
         return join_on(whole, F.broadcast(hot), self.keys, "anti").unionByName(sliced)
 
     @property

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import lookup, measure
-from tickwarden.operators.ordering import Ordering, rows_per_task
+from tickwarden.operators.joins import lookup, measure, rows_per_task
+from tickwarden.operators.ordering import Ordering
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 RANK_ERROR = 0.001
@@ -45,10 +45,8 @@ def _by_search(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     edges = [share + side * _BRACKET for share in QUARTILES.values() for side in (-1, 1)]
     estimates = sketched(value, edges, _BRACKET / 2)
-    names = ("_low1", "_high1", "_low3", "_high3")
-    brackets = measure(
-        rows.groupBy(key).agg(F.count("*").alias("_size"), *(estimates[at].alias(name) for at, name in enumerate(names)))
-    )
+    limits = [estimates[place].alias(name) for place, name in enumerate(("_low1", "_high1", "_low3", "_high3"))]
+    brackets = measure(rows.groupBy(key).agg(F.count("*").alias("_size"), *limits))
     moved = F.when(F.col(value) <= F.col("_high1"), F.greatest(value, "_low1"))
     moved = moved.otherwise(F.least(F.greatest(value, "_low3"), "_high3"))
     # A bracket must span several ranks beyond the sketch's error to be sure of holding its quartile.

@@ -35,7 +35,8 @@ def account_for_bars(validated: DataFrame) -> DataFrame:
 def ticks_against_bars(ticks: DataFrame, curated: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """Per ticker and day of the period, the ticks outside the bar's range, or which side is missing."""
     in_period = F.col("trade_date").between(first_date, last_date)
-    ranges = curated.where(in_period).select(*BAR_KEY, finite("low_price").alias("low"), finite("high_price").alias("high"))
+    bounds = finite("low_price").alias("low"), finite("high_price").alias("high")
+    ranges = curated.where(in_period).select(*BAR_KEY, *bounds)
     prices = ticks.select(F.col("symbol").alias("ticker"), utc_date("event_time").alias("trade_date"), "price")
     checked = (
         lookup(prices.where(in_period), ranges, BAR_KEY)

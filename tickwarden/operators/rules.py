@@ -95,7 +95,9 @@ def validate_bars(
     return evaluate(_with_listing(bars, "ticker", listed), rules, literal)
 
 
-def validate_ticks(ticks: DataFrame, listed: DataFrame | Sequence[str], rules: Sequence[Rule] = TICK_RULES) -> DataFrame:
+def validate_ticks(
+    ticks: DataFrame, listed: DataFrame | Sequence[str], rules: Sequence[Rule] = TICK_RULES
+) -> DataFrame:
     """Judge ticks by the rules and the ticker list."""
     return evaluate(_with_listing(ticks, "symbol", listed), rules)
 
@@ -111,11 +113,14 @@ def passed(validated: DataFrame) -> DataFrame:
     return _without_outcomes(validated.where(VERDICT))
 
 
-def failed(validated: DataFrame) -> DataFrame:
-    """All rows that `passed` leaves, undecided ones included, with the `failed_rules` of each."""
-    outcomes = [name for name in validated.columns if name.startswith("rule_")]
-    names = F.concat_ws(",", *(F.when(~holds(name), name.removeprefix("rule_")) for name in outcomes))
-    return _without_outcomes(validated.where(~holds(VERDICT)).withColumn("failed_rules", names))
+def failed(validated: DataFrame, undecided: bool = True) -> DataFrame:
+    """All rows that `passed` leaves, with the `failed_rules` of each; without `undecided`, only proven failures."""
+
+    def fails(outcome: str) -> Column:
+        return ~holds(outcome) if undecided else ~F.col(outcome)
+
+    names = F.concat_ws(",", *(F.when(fails(name), name.removeprefix("rule_")) for name in _outcomes(validated)))
+    return _without_outcomes(validated.where(fails(VERDICT)).withColumn("failed_rules", names))
 
 
 def valid_bars(bars: DataFrame, listed: DataFrame) -> DataFrame:
@@ -148,6 +153,9 @@ def _with_listing(rows: DataFrame, column: str, listed: DataFrame | Sequence[str
     return with_membership(rows, column, tickers, "is_valid_ticker")
 
 
+def _outcomes(validated: DataFrame) -> list[str]:
+    return [name for name in validated.columns if name.startswith("rule_")]
+
+
 def _without_outcomes(validated: DataFrame) -> DataFrame:
-    outcomes = [name for name in validated.columns if name.startswith("rule_")]
-    return validated.drop(*outcomes, "is_valid_ticker", VERDICT)
+    return validated.drop(*_outcomes(validated), "is_valid_ticker", VERDICT)

@@ -9,7 +9,9 @@ from tickwarden.operators.joins import join_on
 from tickwarden.operators.ordering import SLICE, Ordering
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], id_column: str, size: int = 20, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], id_column: str, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Draw `size` ids from every stratum, or all of a smaller one.
 
     The draws are the ids with the least seeded hash, so they don't depend on the order of the rows, and

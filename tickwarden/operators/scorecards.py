@@ -52,7 +52,8 @@ def score_trend(scorecard: DataFrame) -> DataFrame:
     day, ticker, source = SCORECARD_KEY
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("total_records", "anomaly_count")]
     grain = F.when(F.grouping(ticker) == 0, "day_ticker").when(F.grouping(source) == 0, "day_source").otherwise("day")
-    daily = scorecard.groupingSets([[day], [day, ticker], [day, source]], *SCORECARD_KEY).agg(grain.alias("grain"), *totals)
+    grains = [[day], [day, ticker], [day, source]]
+    daily = scorecard.groupingSets(grains, *SCORECARD_KEY).agg(grain.alias("grain"), *totals)
     # Unlike an empty grouping set, a plain aggregate gives its row even without input.
     overall = scorecard.agg(F.lit("all").alias("grain"), *totals)
     score = percent(F.col("total_records") - F.col("anomaly_count"), "total_records")

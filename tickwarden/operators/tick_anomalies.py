@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD
-from tickwarden.functions.numeric import finite
+from tickwarden.functions.numeric import finite, percent
 from tickwarden.functions.outliers import fences, is_above, is_below, is_outside, reaches, spread, z_score
 from tickwarden.operators.joins import Measured, lookup, measure
 from tickwarden.operators.quantiles import QUARTILES, RANK_ERROR, exact_quartiles, sketched
@@ -45,6 +45,19 @@ def zscore_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD, baselines: Da
     return with_flags(lookup(ticks, baselines, ["symbol"]), threshold)
 
 
+def literal_zscore_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """The flags that unguarded SQL gives, for comparing with tables that were built that way.
+
+    One NaN price makes every score of its symbol NaN, and Spark counts NaN as beyond any threshold.
+    """
+    baselines = ticks.groupBy("symbol").agg(F.avg("price").alias("mean_price"), spread("price").alias("std_price"))
+    return (
+        lookup(ticks, baselines, ["symbol"])
+        .withColumn("z_score", F.try_divide(F.col("price") - F.col("mean_price"), "std_price"))
+        .withColumn("is_anomaly", reaches("z_score", threshold))
+    )
+
+
 def iqr_outliers(ticks: DataFrame, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The ticks priced outside their symbol's exact interquartile fences, and on which `side`."""
     limits = _with_fences(exact_quartiles(ticks, "symbol", "price"), multiplier).drop(*QUARTILES)
@@ -77,7 +90,6 @@ def threshold_sweep(
     iqr_multipliers: Sequence[float] = (1.5, 3.0),
 ) -> DataFrame:
     """For each pair of settings, how many ticks both detectors flag, one of them, or neither."""
-    statistics = exact_quartiles(ticks, "symbol", "price").join(price_baselines(ticks), "symbol")
     mean, std = F.col("mean_price"), F.col("std_price")
     by_z = {
         f"_z{number}": (std > 0) & ~(is_above("price", mean - std * z) & is_below("price", mean + std * z))
@@ -85,7 +97,7 @@ def threshold_sweep(
     }
     by_iqr = {f"_iqr{number}": is_outside("price", *fences("q1", "q3", k)) for number, k in enumerate(iqr_multipliers)}
     patterns = (
-        lookup(_prices(ticks), statistics, ["symbol"], "inner")
+        lookup(_prices(ticks), _statistics(ticks), ["symbol"], "inner")
         .withColumns(by_z | by_iqr)
         .groupBy(*by_z, *by_iqr)
         .count()
@@ -109,6 +121,32 @@ def threshold_sweep(
     return patterns.agg(F.array(*settings).alias("_settings")).select(F.inline("_settings"))
 
 
+def detector_accuracy(
+    ticks: DataFrame, labels: DataFrame, z_threshold: float = Z_THRESHOLD, multiplier: float = IQR_MULTIPLIER
+) -> DataFrame:
+    """How well the z-score and the interquartile test find the ticks whose `label` says that they are bad."""
+    labelled = _prices(ticks).join(labels, "tick_id")
+    flags = {
+        "zscore": reaches(z_score("price", "mean_price", "std_price"), z_threshold),
+        "iqr": is_outside("price", *fences("q1", "q3", multiplier)),
+    }
+    flagged, bad = F.col("flagged"), F.col("label")
+    return (
+        lookup(labelled, _statistics(ticks), ["symbol"], "inner")
+        .withColumns(flags)
+        .unpivot("label", list(flags), "detector", "flagged")
+        .groupBy("detector")
+        .agg(
+            F.count("*").alias("labelled_count"),
+            F.count_if(flagged & bad).alias("caught_count"),
+            F.count_if(~flagged & bad).alias("missed_count"),
+            F.count_if(flagged & ~bad).alias("false_alarm_count"),
+            percent(F.count_if(flagged & bad), F.count_if(flagged)).alias("precision_pct"),
+            percent(F.count_if(flagged & bad), F.count_if(bad)).alias("recall_pct"),
+        )
+    )
+
+
 def clipped_baselines(ticks: DataFrame, threshold: float = Z_THRESHOLD, max_passes: int = 10) -> DataFrame:
     """Per symbol, mean and spread after removing z-score outliers again and again.
 
@@ -146,6 +184,10 @@ def clipped_baselines(ticks: DataFrame, threshold: float = Z_THRESHOLD, max_pass
     return reduce(DataFrame.unionByName, finished, current.table).drop("lowest", "highest")
 
 
+def _statistics(ticks: DataFrame) -> DataFrame:
+    return exact_quartiles(ticks, "symbol", "price").join(price_baselines(ticks), "symbol")
+
+
 def _prices(ticks: DataFrame) -> DataFrame:
     """The id stays even where it isn't needed, so that a lookup can spread equal prices of a hot symbol."""
     return ticks.select("tick_id", "symbol", "price")

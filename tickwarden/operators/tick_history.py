@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwarden import schemas
 from tickwarden.config import Z_THRESHOLD
 from tickwarden.functions.clock import utc_date
+from tickwarden.functions.evaluation import once
 from tickwarden.functions.moments import Moments
 from tickwarden.functions.numeric import is_positive
 from tickwarden.functions.outliers import reaches, z_score
@@ -70,8 +71,9 @@ def running_anomalies(
     history = Moments.stored("before_").merge(Moments.stored("near_"))
     anomalies = (
         lookup(sliced.select("*", *near.columns("near_")), carried, ["symbol", SLICE])
-        .withColumns({"history_count": history.size, "_mean": history.mean, "_std": history.std})
-        .withColumn("z_score", z_score("price", "_mean", "_std"))
+        .withColumn("_history", once(F.struct(*history.columns(), history.std.alias("std"))))
+        .withColumn("history_count", F.col("_history.size"))
+        .withColumn("z_score", z_score("price", "_history.mean", "_history.std"))
         .where((F.col("history_count") >= min_history) & reaches("z_score", threshold))
         .select("tick_id", "symbol", "price", "history_count", "z_score", "ingestion_timestamp")
     )

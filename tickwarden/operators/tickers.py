@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import lookup
+from tickwarden.operators.joins import lookup, measure
 
 # Kinds of match that aren't a replaced character; those are named by their position, from 1.
 _EQUAL, _SHORTENED = 0, -1
@@ -58,7 +58,7 @@ def suggest_corrections(bars: DataFrame, listed: DataFrame) -> DataFrame:
     # A ticker equal to the cleaned text also matches it with any one character replaced.
     counted_again = F.when(is_exact, F.length(cleaned)).otherwise(0)
     return (
-        lookup(probes, index, ["kind", "text"])
+        lookup(probes, measure(index), ["kind", "text"])
         .groupBy("ticker", "bar_count", "cleaned")
         .agg(
             (F.zeroifnull(F.sum("matches")) - counted_again).alias("candidate_count"),

@@ -14,7 +14,10 @@ _log = logging.getLogger(__name__)
 
 
 def compact(
-    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES, partition_by: str = "ingestion_date",
+    spark: SparkSession,
+    path: str,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    partition_by: str = "ingestion_date",
     open_from: str | None = None,
 ) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for. No row changes.
@@ -42,7 +45,8 @@ def file_counts(spark: SparkSession, path: str, partition_by: str) -> DataFrame:
     """Per partition value, as text, the number of `files` and their `bytes`. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     value = F.regexp_extract("path", rf"/{partition_by}=([^/]+)/[^/]+\z", 1)
-    checked = F.when(value == "", F.raise_error(f"the table must be partitioned by {partition_by} alone")).otherwise(value)
+    refusal = F.raise_error(f"the table must be partitioned by {partition_by} alone")
+    checked = F.when(value == "", refusal).otherwise(value)
     return listing.groupBy(checked.alias(partition_by)).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

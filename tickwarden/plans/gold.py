@@ -96,6 +96,9 @@ def append_days(
     scored = lookup(dated.where(_landed_between(first_date, last_date)), baselines, ["symbol", "load_date"])
     records = _stamped(with_flags(scored, z_threshold))
     tables.replace_partitions(records, gold_path, "load_date")
+    with_ticks = daily.agg(tables.partition_values("load_date")).first()[0]
+    without_ticks = set(map(str, _days(first_date, last_date))).difference(with_ticks)
+    tables.clear_partitions(ticks.sparkSession, gold_path, records.schema, "load_date", without_ticks)
     return tables.read(ticks.sparkSession, gold_path, records.schema)
 
 
@@ -109,10 +112,16 @@ def _daily_moments(dated: DataFrame, path: str, first_date: date, last_date: dat
     fresh = tick_history.price_moments(dated.where(_landed_between(since, last_date)), ["load_date"])
     same_months = stored.where(F.col("load_month").between(since.replace(day=1).isoformat(), last_date))
     kept = same_months.where(~day.between(since.isoformat(), last_date))
-    tables.rewrite(kept.unionByName(fresh.withColumn("load_month", F.trunc(day, "month"))), path, "load_month")
+    filled = tables.rewrite(kept.unionByName(fresh.withColumn("load_month", F.trunc(day, "month"))), path, "load_month")
+    months = {str(each.replace(day=1)) for each in _days(first_date, last_date)}
+    tables.clear_partitions(spark, path, DAILY_MOMENTS, "load_month", months - filled)
     return tables.read(spark, path, DAILY_MOMENTS).where(day <= last_date).drop("load_month")
 
 
+def _days(first_date: date, last_date: date) -> list[date]:
+    return [first_date + timedelta(days=number) for number in range((last_date - first_date).days + 1)]
+
+
 def _stamped(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("anomaly_detected_ts", F.current_timestamp())
 

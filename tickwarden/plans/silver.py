@@ -56,15 +56,16 @@ def run_silver(
     listed: DataFrame,
     targets: SilverTables,
     run_id: str | None = None,
+    layout: BarLayout = LANDED_BARS,
     rules: Sequence[Rule] = BAR_RULES,
 ) -> DataFrame:
     """Curate a bronze table of bars, and return the silver table. A table of another schema is refused.
 
     By default the run is named after the bars it reads, so that repeating it adds no second score.
     """
-    bars = schemas.conform(spark.read.parquet(bronze_path), schemas.BRONZE_BARS)
-    curate_bars(bars, listed, targets, run_id or _fingerprint(bars), rules=rules)
-    return tables.read(spark, targets.silver, schemas.BRONZE_BARS)
+    bars = schemas.conform(spark.read.parquet(bronze_path), layout.schema)
+    curate_bars(bars, listed, targets, run_id or _fingerprint(bars), layout, rules)
+    return tables.read(spark, targets.silver, layout.schema)
 
 
 def curate_bars(

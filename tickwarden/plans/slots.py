@@ -10,7 +10,7 @@ from tickwarden.functions.clock import HOUR, period_start
 from tickwarden.operators.rules import VERDICT, passed, validate_bars
 from tickwarden.plans import quarantine
 from tickwarden.plans.silver import SilverTables, merge_bars
-from tickwarden.schemas import BAR_KEY
+from tickwarden.schemas import BAR_KEY, LANDED_BARS, BarLayout
 from tickwarden.session import together
 from tickwarden.sources import files, tables
 
@@ -26,7 +26,12 @@ RUN_LOG = schemas.schema(
 
 
 def process_slots(
-    spark: SparkSession, bronze_path: str, listed: DataFrame, targets: SilverTables, until: datetime
+    spark: SparkSession,
+    bronze_path: str,
+    listed: DataFrame,
+    targets: SilverTables,
+    until: datetime,
+    layout: BarLayout = LANDED_BARS,
 ) -> DataFrame:
     """Process the slots that have ended by `until` and aren't done yet, and return the run log.
 
@@ -45,7 +50,7 @@ def process_slots(
         return tables.read(spark, log_path, RUN_LOG)
 
     landed = F.col("ingestion_timestamp")
-    bronze = spark.read.schema(schemas.BRONZE_BARS).parquet(bronze_path).select(*schemas.BRONZE_BARS.names)
+    bronze = spark.read.schema(layout.schema).parquet(bronze_path).select(*layout.schema.names)
     pending = bronze.where(landed < F.timestamp_seconds(F.lit(end)))
     if done is not None:
         pending = pending.where(landed >= F.timestamp_seconds(F.lit(done)))
@@ -58,7 +63,7 @@ def process_slots(
         entries = _unlogged(slot_changes(validated, stored), log_path, targets.silver)
         # Four rows a day make one small file, which appears whole or not at all.
         tables.append(entries.coalesce(1), log_path)
-        merge_bars(passed(validated), targets.silver)
+        merge_bars(passed(validated), targets.silver, layout)
 
     together(spark, log_and_merge, lambda: quarantine.hold(validated, targets.quarantine, f"slots-until-{end}"))
     files.touch(spark, f"{done_path}/{end}")

@@ -47,7 +47,8 @@ BAR_REVISION_HISTORY_SQL = f"""
 WITH {CHECKED_BARS},
 changes AS (
     SELECT *, (open_price, close_price, high_price, low_price, volume) AS content FROM checked WHERE is_valid
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY ticker, trade_date ORDER BY ingestion_timestamp, bar_id))
+    QUALIFY content IS DISTINCT FROM
+        lag(content) OVER (PARTITION BY ticker, trade_date ORDER BY ingestion_timestamp, bar_id))
 SELECT ticker, trade_date, row_number() OVER in_order AS version_no, bar_id, close_price, volume,
     ingestion_timestamp AS valid_from, lead(ingestion_timestamp) OVER in_order AS valid_to,
     valid_to IS NULL AS is_current

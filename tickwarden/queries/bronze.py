@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden import schemas
 from tickwarden.plans.bronze import enforce_csv_schema, enforce_message_schema
 from tickwarden.queries.inputs import deliveries
-from tickwarden.queries.shared_sql import DECODED_MESSAGES, PARSED_LINES
+from tickwarden.queries.shared_sql import DECODED_MESSAGES, MESSAGE_STATUS, PARSED_LINES
 from tickwarden.session import new_workspace
 from tickwarden.sources import messages, tables
 from tickwarden.sources.dataset import load
@@ -36,17 +36,7 @@ def message_schema_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MESSAGE_SCHEMA_ENFORCE_SQL = f"""
 WITH {DECODED_MESSAGES}
-SELECT message_id, count(*) AS delivery_count, any_value(CASE
-    WHEN coalesce(octet_length(body), 0) = 0 THEN 'empty'
-    WHEN doc IS NULL THEN 'malformed'
-    WHEN symbol IS NULL AND json_type(doc, 'symbol') <> 'NULL'
-      OR event_time IS NULL AND json_type(doc, 'event_time') <> 'NULL'
-      OR price IS NULL AND json_type(doc, 'price') <> 'NULL'
-      OR volume IS NULL AND json_type(doc, 'volume') <> 'NULL'
-      OR source_system IS NULL AND json_type(doc, 'source_system') <> 'NULL' THEN 'wrong_type'
-    WHEN symbol IS NULL OR event_time IS NULL THEN 'missing_required'
-    ELSE 'accepted' END) AS status
-FROM decoded GROUP BY message_id
+SELECT message_id, count(*) AS delivery_count, any_value({MESSAGE_STATUS}) AS status FROM decoded GROUP BY message_id
 """
 
 
@@ -80,7 +70,8 @@ CSV_SCHEMA_ENFORCE_SQL = f"""
 WITH {PARSED_LINES},
 checks AS (
     SELECT line_id, file_name,
-        unnest(['open_price', 'close_price', 'high_price', 'low_price', 'volume', 'trade_date', 'field_count']) AS column_name,
+        unnest(['open_price', 'close_price', 'high_price', 'low_price', 'volume', 'trade_date', 'field_count'])
+            AS column_name,
         unnest([fields[2], fields[3], fields[4], fields[5], fields[6], fields[7], len(fields)::VARCHAR]) AS raw_value,
         unnest([open_price IS NULL, close_price IS NULL, high_price IS NULL, low_price IS NULL,
                 volume IS NULL, trade_date IS NULL, len(fields) <> 8]) AS is_unfit

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.config import IQR_MULTIPLIER
+from tickwarden.models.bad_ticks import latest_labels
 from tickwarden.operators import bar_anomalies, bar_history, tick_anomalies, tick_history
 from tickwarden.operators.incidents import cluster_incidents
 from tickwarden.queries.inputs import flagged_ticks, priced_ticks
@@ -14,6 +15,7 @@ from tickwarden.queries.shared_sql import (
     beyond_fences,
     extreme,
     finite,
+    pct,
     spread,
     tally,
     utc_day,
@@ -62,6 +64,28 @@ DETECTOR_THRESHOLD_SWEEP_SQL = f"WITH {_WITH_QUARTILES} " + " UNION ALL ".join(
 )
 
 
+def detector_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the z-score and interquartile flags on the ticks that analysts have judged."""
+    labels = latest_labels(load(spark, data_dir, "tick_reviews"))
+    return tick_anomalies.detector_accuracy(priced_ticks(spark, data_dir), labels)
+
+
+DETECTOR_LABEL_AGREEMENT_SQL = f"""
+WITH {_WITH_QUARTILES},
+verdicts AS (
+    SELECT tick_id, last(is_bad ORDER BY reviewed_at, review_id) AS bad FROM tick_reviews
+    WHERE is_bad IS NOT NULL GROUP BY ALL),
+tried AS (
+    SELECT bad, unnest(['zscore', 'iqr']) AS detector,
+        unnest([{extreme("z")}, {beyond_fences("price", "q1", "q3")}]) AS fired
+    FROM placed JOIN verdicts USING (tick_id))
+SELECT detector, count(*) AS labelled_count, {tally("fired AND bad")} AS caught_count,
+    {tally("bad AND NOT fired")} AS missed_count, {tally("fired AND NOT bad")} AS false_alarm_count,
+    {pct("caught_count", tally("fired"))} AS precision_pct, {pct("caught_count", tally("bad"))} AS recall_pct
+FROM tried GROUP BY detector
+"""
+
+
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks far from the 20 before them, which slow drift and splits can't hide."""
     return tick_history.rolling_anomalies(priced_ticks(spark, data_dir))
@@ -195,3 +219,18 @@ WITH numbered AS (
 SELECT ticker, min(trade_date) AS run_start, max(trade_date) AS run_end, count(*) AS bar_count, close_price
 FROM numbered WHERE isfinite(close_price) GROUP BY ticker, close_price, run HAVING count(*) >= 3
 """
+
+
+def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated bars from which a ticker's close stays at another level, which suggests a split."""
+    return bar_history.level_shifts(load(spark, data_dir, "silver_bars"))
+
+
+PRICE_LEVEL_SHIFTS_SQL = """
+WITH framed AS (
+    SELECT *, list(close_price) OVER around AS closes FROM silver_bars WHERE isfinite(close_price) AND close_price > 0
+    WINDOW around AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 3 PRECEDING AND 2 FOLLOWING))
+SELECT ticker, trade_date, closes[3] AS previous_close, close_price, closes[3] / close_price AS split_ratio
+FROM framed WHERE len(closes) = 6
+    AND (list_min(closes[:3]) >= 1.5 * list_max(closes[4:]) OR list_min(closes[4:]) >= 1.5 * list_max(closes[:3]))
+"""

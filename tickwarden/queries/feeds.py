@@ -1,9 +1,11 @@
 """The health of the feeds: lost messages, delays, drift, coverage and unknown symbols."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwarden.operators import feeds, tickers
-from tickwarden.queries.shared_sql import tally, utc_day
+from tickwarden.queries.shared_sql import DECODED_MESSAGES, MESSAGE_STATUS, tally, utc_day
+from tickwarden.sources import messages
 from tickwarden.sources.dataset import load
 
 
@@ -38,6 +40,52 @@ FROM timed GROUP BY ALL
 """
 
 
+def off_session_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source, the ticks that claim to have happened while the market was shut."""
+    return feeds.outside_sessions(load(spark, data_dir, "bronze_ticks"), load(spark, data_dir, "trading_days"))
+
+
+OFF_SESSION_TICKS_SQL = f"""
+WITH dated AS (SELECT *, {utc_day("event_time")} AS trade_date FROM bronze_ticks WHERE event_time IS NOT NULL)
+SELECT trade_date, source_system, count(*) AS tick_count, count(*) - count(opens_at) AS no_session_count,
+    {tally("event_time < opens_at")} AS before_open_count, {tally("event_time > closes_at")} AS after_close_count
+FROM dated LEFT JOIN trading_days USING (trade_date) GROUP BY ALL
+"""
+
+
+def message_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source, how many accepted messages the broker delivered again or the producer sent again."""
+    decoded = messages.decode(load(spark, data_dir, "hub_messages"))
+    return feeds.repeated_messages(decoded.where(F.col("status") == messages.ACCEPTED))
+
+
+MESSAGE_REPEAT_CAUSES_SQL = f"""
+WITH {DECODED_MESSAGES},
+accepted AS (
+    SELECT *, min(enqueued_time) OVER (PARTITION BY symbol, event_time, price, volume, source_system) AS first_enqueued
+    FROM decoded WHERE {MESSAGE_STATUS} = 'accepted')
+SELECT {utc_day("first_enqueued")} AS enqueued_date, source_system,
+    count(DISTINCT (symbol, event_time, price, volume)) AS event_count,
+    count(DISTINCT message_id) - event_count AS resent_count, count(*) - count(DISTINCT message_id) AS redelivered_count
+FROM accepted GROUP BY 1, 2
+"""
+
+
+def source_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source names in ticks and bars that are another spelling of a more common one."""
+    ticks, bars = (load(spark, data_dir, table).select("source_system") for table in ("bronze_ticks", "bronze_bars"))
+    return feeds.source_spellings(ticks.union(bars))
+
+
+SOURCE_NAME_VARIANTS_SQL = """
+SELECT source_system, count(*) AS row_count,
+    first(source_system) OVER (PARTITION BY lower(trim(source_system, ' ')) ORDER BY count(*) DESC, source_system DESC)
+        AS usual_spelling
+FROM (SELECT source_system FROM bronze_ticks UNION ALL SELECT source_system FROM bronze_bars)
+GROUP BY source_system QUALIFY source_system <> usual_spelling
+"""
+
+
 def source_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's tick volumes moved from one week to the next, which shows a changed unit."""
     return feeds.volume_drift(load(spark, data_dir, "bronze_ticks"))

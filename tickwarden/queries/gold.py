@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.config import Locations, RunConfig
 from tickwarden.functions.clock import utc_date
+from tickwarden.operators.tick_anomalies import literal_zscore_flags
 from tickwarden.plans import gold
 from tickwarden.plans.full_run import run_all
 from tickwarden.queries import AS_OF
@@ -51,10 +52,25 @@ FROM scored
 """
 
 
+def zscore_price_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick's flag when NaN and infinite prices aren't kept out of the baselines, and whether one spoiled it."""
+    scored = literal_zscore_flags(load(spark, data_dir, "bronze_ticks").select("tick_id", "symbol", "price"))
+    return scored.select("tick_id", "symbol", "price", "is_anomaly", F.isnan("z_score").alias("is_spoiled"))
+
+
+ZSCORE_PRICE_STRICT_SQL = f"""
+WITH marked AS (
+    SELECT *, {z_score(finite("price"), BY_SYMBOL)} AS z, price IS NOT NULL AND bool_or(NOT isfinite(price)) {BY_SYMBOL}
+        AND min(price) {BY_SYMBOL} <> max(price) {BY_SYMBOL} AS is_spoiled
+    FROM bronze_ticks)
+SELECT tick_id, symbol, price, is_spoiled OR {extreme("z")} AS is_anomaly, is_spoiled FROM marked
+"""
+
+
 def gold_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated bars with their four outlier tests, and their scorecard; return the bars."""
-    work = new_workspace(spark, "gold-bars")
-    written = gold.detect_bar_anomalies(spark, location(data_dir, "silver_bars"), f"{work}/records", f"{work}/scorecard")
+    work, silver = new_workspace(spark, "gold-bars"), location(data_dir, "silver_bars")
+    written = gold.detect_bar_anomalies(spark, silver, f"{work}/records", f"{work}/scorecard")
     copied = ("ticker", "trade_date", "source_system", "close_price", "volume")
     return written.records.select(
         *copied, "price_z", "volume_z", "is_price_anomaly", "is_volume_anomaly", "is_anomaly", "anomaly_reason"

@@ -23,8 +23,8 @@ def bad_tick_classifier(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
 
 def expected_volume_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn volumes from the bars before `cutoff`, and flag later bars far from what is expected."""
-    work = new_workspace(spark, "expected-volume")
-    return expected_volume.train_and_score(load(spark, data_dir, "silver_bars"), cutoff, f"{work}/model", f"{work}/quality")
+    work, curated = new_workspace(spark, "expected-volume"), load(spark, data_dir, "silver_bars")
+    return expected_volume.train_and_score(curated, cutoff, f"{work}/model", f"{work}/quality")
 
 
 def joint_price_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ FROM ({_POINTS.format(table="bronze_bars")}) LEFT JOIN models USING (ticker)
 
 def ticker_quality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the listed tickers into four groups by their shares of missing, repeated and late bars."""
-    shares = quality_clusters.problem_shares(load(spark, data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers"))
-    assigned = quality_clusters.assign_clusters(shares)
+    bars, listed = load(spark, data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers")
+    assigned = quality_clusters.assign_clusters(quality_clusters.problem_shares(bars, listed))
     tables.overwrite(quality_clusters.describe_clusters(assigned), new_workspace(spark, "cluster-report"))
     return assigned
 

@@ -63,8 +63,11 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINE_SUMMARY_SQL = """
-WITH held AS (SELECT batch_id, quarantine_reason, list_sort(list(quarantine_timestamp)) AS times FROM quarantined_bars GROUP BY ALL)
-SELECT batch_id, quarantine_reason, len(times) AS quarantine_count, times[1] AS first_seen, times[-1] AS last_seen FROM held
+WITH held AS (
+    SELECT batch_id, quarantine_reason, list_sort(list(quarantine_timestamp)) AS times
+    FROM quarantined_bars GROUP BY ALL)
+SELECT batch_id, quarantine_reason, len(times) AS quarantine_count, times[1] AS first_seen, times[-1] AS last_seen
+FROM held
 """
 
 
@@ -119,7 +122,9 @@ def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLA_COMPLIANCE_SQL = f"""
-WITH landed AS (SELECT batch_id, ingestion_timestamp AS landed_at, {period_no("ingestion_timestamp", 60)} AS minute_no FROM bronze_ticks)
+WITH landed AS (
+    SELECT batch_id, ingestion_timestamp AS landed_at, {period_no("ingestion_timestamp", 60)} AS minute_no
+    FROM bronze_ticks)
 SELECT batch_id, min(landed_at) AS batch_start, max(landed_at) AS batch_end,
     max(minute_no) - min(minute_no) AS duration_minutes, count(*) AS records_processed,
     if(duration_minutes <= 5, 'PASS', 'FAIL') AS sla_status
@@ -179,7 +184,8 @@ def anomaly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANOMALY_HEATMAP_SQL = f"""
 WITH flags AS (
-    SELECT ticker, {extreme(z_score(finite("close_price"), BY_TICKER))} AS p, {extreme(z_score("volume", BY_TICKER))} AS v
+    SELECT ticker, {extreme(z_score(finite("close_price"), BY_TICKER))} AS p,
+        {extreme(z_score("volume", BY_TICKER))} AS v
     FROM silver_bars)
 SELECT ticker, {tally("p AND v")} AS both_count, {tally("p AND NOT v")} AS price_only_count,
     {tally("v AND NOT p")} AS volume_only_count, {tally("NOT (p OR v)")} AS neither_count

@@ -100,16 +100,28 @@ def _json_number(name: str) -> str:
 
 
 DECODED_MESSAGES = rf"""texts AS (SELECT *, try(decode(body)) AS text FROM hub_messages),
-objects AS (SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*[{{]') THEN text::JSON END AS doc FROM texts),
+objects AS (
+    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*[{{]') THEN text::JSON END AS doc FROM texts),
 timed AS (SELECT *, {_json_text("event_time")} AS written FROM objects),
 decoded AS (
     SELECT message_id, enqueued_time, body, doc, {_json_text("symbol")} AS symbol,
         CASE WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\dT[\d:.]+') THEN try_cast(written || 'Z' AS TIMESTAMPTZ)
-             WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)') THEN try_cast(written AS TIMESTAMPTZ)
+             WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
+             THEN try_cast(written AS TIMESTAMPTZ)
         END AS event_time,
         {_json_number("price")} AS price, {_json_number("volume")} AS volume,
         {_json_text("source_system")} AS source_system
     FROM timed)"""
+MESSAGE_STATUS = """CASE
+    WHEN coalesce(octet_length(body), 0) = 0 THEN 'empty'
+    WHEN doc IS NULL THEN 'malformed'
+    WHEN symbol IS NULL AND json_type(doc, 'symbol') <> 'NULL'
+      OR event_time IS NULL AND json_type(doc, 'event_time') <> 'NULL'
+      OR price IS NULL AND json_type(doc, 'price') <> 'NULL'
+      OR volume IS NULL AND json_type(doc, 'volume') <> 'NULL'
+      OR source_system IS NULL AND json_type(doc, 'source_system') <> 'NULL' THEN 'wrong_type'
+    WHEN symbol IS NULL OR event_time IS NULL THEN 'missing_required'
+    ELSE 'accepted' END"""
 
 
 def _csv_field(place: int, pattern: str, kind: str) -> str:

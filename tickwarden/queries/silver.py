@@ -49,6 +49,22 @@ FROM marked
 """
 
 
+def quarantine_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a literal reading of the rules proves wrong. It misses those with null or NaN values."""
+    bars, listed = load(spark, data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers")
+    return rules.failed(rules.validate_bars(bars, listed, literal=True), undecided=False)
+
+
+QUARANTINE_STRICT_SQL = f"""
+SELECT bar_id, {BAR_COLUMNS},
+    concat_ws(',',
+        if(NOT rule_price_positive, 'price_positive', NULL), if(NOT rule_volume_positive, 'volume_positive', NULL),
+        if(NOT rule_high_gte_low, 'high_gte_low', NULL), if(NOT rule_no_null_ticker, 'no_null_ticker', NULL),
+        if(NOT rule_no_null_date, 'no_null_date', NULL), if(NOT is_valid_ticker, 'valid_ticker', NULL)) AS failed_rules
+FROM bronze_bars JOIN ({RECORD_VERDICTS_SQL}) USING (bar_id) WHERE NOT is_valid_record
+"""
+
+
 def custom_rule_checks(
     spark: SparkSession, data_dir: str, checks: tuple[rules.Rule, ...] = rules.PLAUSIBILITY_RULES
 ) -> DataFrame:

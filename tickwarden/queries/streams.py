@@ -27,7 +27,7 @@ from tickwarden.queries.silver import SILVER_VALIDATION_RUN_SQL
 from tickwarden.session import new_workspace
 from tickwarden.sources import tables
 from tickwarden.sources.dataset import load, location
-from tickwarden.sources.streams import DRAIN
+from tickwarden.sources.streams import DRAIN, await_all
 from tickwarden.streaming import curation, ingest, monitors, scoring
 
 
@@ -118,9 +118,11 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_FEED_SESSIONS_SQL = """
-WITH landings AS (SELECT source_system, ingestion_timestamp AS landed_at, count(*) AS ticks FROM bronze_ticks GROUP BY ALL),
+WITH landings AS (
+    SELECT source_system, ingestion_timestamp AS landed_at, count(*) AS ticks FROM bronze_ticks GROUP BY ALL),
 spaced AS (
-    SELECT *, epoch_us(landed_at) - lag(epoch_us(landed_at)) OVER (PARTITION BY source_system ORDER BY landed_at) AS silence
+    SELECT *,
+        epoch_us(landed_at) - lag(epoch_us(landed_at)) OVER (PARTITION BY source_system ORDER BY landed_at) AS silence
     FROM landings),
 numbered AS (
     SELECT *, count(*) FILTER (silence > 300e6) OVER (PARTITION BY source_system ORDER BY landed_at) AS session_no
@@ -135,8 +137,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "minute-bar-stream")
     bars, set_aside = f"{work}/bars", f"{work}/set_aside"
     for source in deliveries(spark, data_dir, "bronze_ticks", work):
-        for query in curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN):
-            query.awaitTermination()
+        await_all(curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN))
     return tables.read(spark, bars, curation.MINUTE_BARS)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickwarden import schemas
 from tickwarden.functions import csv_text
-from tickwarden.functions.parsing import once
+from tickwarden.functions.evaluation import once
+from tickwarden.operators.joins import fan_out
 
 HEADER = ",".join(schemas.BAR.names)
 WIDTH_VIOLATION = "field_count"
@@ -57,7 +58,8 @@ def parse(lines: DataFrame) -> DataFrame:
     width = F.size("_fields")
     found.append(_violation(width != len(schemas.BAR), WIDTH_VIOLATION, width.cast("string")))
     return (
-        lines.where(~F.col("line_text").isin("", HEADER))
+        fan_out(lines)
+        .where(~F.col("line_text").isin("", HEADER))
         .withColumn("_fields", once(csv_text.split_fields(F.col("line_text"))))
         .withColumns(texts)
         .select("*", *values)

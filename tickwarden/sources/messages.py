@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.functions import json_text
-from tickwarden.functions.parsing import once
+from tickwarden.functions.evaluation import once
 from tickwarden.operators.joins import fan_out
 
 REQUIRED_FIELDS = ("symbol", "event_time")

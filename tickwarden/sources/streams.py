@@ -1,6 +1,6 @@
 """Where streams come from, and how fast they are taken."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
@@ -18,6 +18,7 @@ from tickwarden.sources import files
 REORDERING_SECONDS = 3_600
 # Bits of a message id that hold the offset; the bits above hold the broker's partition.
 _OFFSET_BITS = 48
+_POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -112,3 +113,14 @@ def start_updates(
     # A batch without data changes no aggregate, and expired state can wait for the next one with data.
     with setting(aggregates.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         return start_batches(aggregates, handle, progress, pace, "update")
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()

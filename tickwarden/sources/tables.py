@@ -133,19 +133,22 @@ def drop_rows(unwanted: DataFrame, path: str, schema: StructType, keys: Sequence
     if not touched:
         return
     stored = read_partitions(spark, path, schema, partition_by, touched)
-    remaining = join_on(stored, unwanted.select(*keys), keys, "anti")
-    remaining, seen = pin_observed(remaining, partitions=partition_values(partition_by))
-    if seen["partitions"]:
-        rewrite(remaining, path, partition_by)
-    # Spark replaces only partitions that receive a row, so those left without any get an empty file.
-    for folder in _stored_folders(spark, path, partition_by, set(touched) - set(seen["partitions"])):
+    still_filled = rewrite(join_on(stored, unwanted.select(*keys), keys, "anti"), path, partition_by)
+    clear_partitions(spark, path, schema, partition_by, set(touched) - still_filled)
+
+
+def clear_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition_by: str, values: Collection[str]
+) -> None:
+    """Replace those partitions with no rows. Spark itself replaces only partitions that receive one."""
+    for folder in _stored_folders(spark, path, partition_by, values):
         overwrite(empty(spark, schema).drop(partition_by), folder)
 
 
 def rewrite(
     rows: DataFrame, path: str, partition_by: str, arrange: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    """Replace partitions with `rows` that are computed from those same partitions.
+) -> set[str]:
+    """Replace partitions with `rows` that are computed from those same partitions, and return their values.
 
     Spark deletes a partition just before it moves the new one in, and a stop between the two would lose
     the only copy. So the rows are staged in full first, and `recover` can finish from there. `arrange`
@@ -153,11 +156,13 @@ def rewrite(
     """
     spark = rows.sparkSession
     staging = files.StagingFolder(spark, f"{path}/{_STAGING}")
-    rows.write.parquet(staging.path)
+    seen = Observation()
+    rows.observe(seen, partition_values(partition_by).alias("partitions")).write.parquet(staging.path)
     staging.seal()
     staged = spark.read.schema(rows.schema).parquet(staging.path)
     replace_partitions(arrange(staged) if arrange else staged, path, partition_by, gather=arrange is None)
     staging.remove()
+    return set(seen.get["partitions"])
 
 
 def recover(spark: SparkSession, path: str, partition_by: str) -> None:
@@ -181,7 +186,7 @@ def is_newer(version: Sequence[str], stored: Column) -> Column:
 
 def _stored_folders(spark: SparkSession, path: str, partition_by: str, values: Collection[str]) -> list[str]:
     wanted = {f"{partition_by}={value}" for value in values}
-    return [f"{path}/{name}" for name in files.names(spark, path) if name in wanted]
+    return [f"{path}/{name}" for name in files.names(spark, path) if name in wanted] if wanted else []
 
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -38,6 +38,27 @@ COMPLIANCE = schema(
 SESSIONS = schema(source_system=TEXT, session_start=INSTANT, session_end=INSTANT, tick_count=INTEGER)
 
 
+def start_all(
+    spark: SparkSession,
+    source: str,
+    listed: DataFrame,
+    root: str,
+    pace: Pace = Pace(),
+    limits: AlertLimits = AlertLimits(),
+) -> list[StreamingQuery]:
+    """Start all four monitors, each with a table and a progress log of its own under `root`."""
+
+    def places(name: str) -> tuple[str, str]:
+        return f"{root}/{name}", f"{root}/progress/{name}"
+
+    return [
+        start_daily_scores(spark, source, listed, *places("scores"), pace),
+        start_quality_alerts(spark, source, listed, *places("alerts"), pace, limits),
+        start_sla_monitor(spark, source, *places("compliance"), pace),
+        start_feed_sessions(spark, source, *places("sessions"), pace),
+    ]
+
+
 def start_daily_scores(
     spark: SparkSession, source: str, listed: DataFrame, scores_path: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
