@@ -63,10 +63,12 @@ def test_later_runs_take_only_new_files_and_the_latest_received_bar_wins(spark,
     assert_rows(curated, [(day(0), 11.0), (day(1), 12.0)])
     assert spark.read.parquet(config.locations.quarantine).count() == 1
     assert_rows(silver.read_metrics(spark, config.locations.metrics).select("dq_score"), [(75.0,), (100.0,)])
+    breaches = spark.read.parquet(config.locations.run_alerts).select("metric", "metric_value")
+    assert_rows(breaches, [("dq_score", 75.0), ("quarantine_rate_pct", 25.0)])
 
 
 def test_a_failed_stage_leaves_a_notice_and_the_next_run_finishes(spark, tmp_path, config):
-    config = replace(config, source_mode="messages")
+    config = replace(config, source_mode="messages", tickers=["AAA"])
     sent = [message(1), message(1), message(2), message(3, body(price=11)), message(4, b"")]
     deliver(tmp_path / "source", schemas.MESSAGES, *sent)
     with stopped_at(tables, "replace_partitions"):

@@ -114,5 +114,5 @@ def test_root_causes_name_planted_faults_and_count_no_failure_twice():
     causes = root_causes(validate_bars(bars(*landed), [f"T{ticker}" for ticker in range(1, 60)]), coverage_pct=100)
     first, second = causes.orderBy("cause_rank").collect()
     assert (first.source_system, first.ingestion_date, first.rule_name) == ("b", day(3), "volume_positive")
-    assert (second.scope, second.ticker, second.rule_name) == ("ticker", "T0", "valid_ticker")
+    assert (second.cause, second.ticker, second.rule_name) == ("ticker=T0", "T0", "valid_ticker")
     assert (first.failure_count, second.failure_count, second.cumulative_share_pct) == (60, 23, 100.0)

@@ -137,7 +137,7 @@ def test_a_replay_delivers_every_row_once_and_oldest_first(spark, tmp_path):
     rows = ticks(*reversed(series([1.0] * 90)), tick(-1, ingestion_timestamp=None))
     extents = [
         spark.read.parquet(source).agg(F.count("*"), F.max("tick_id")).first()
-        for source in replay(rows, f"{tmp_path}/source", "ingestion_timestamp")
+        for source in replay(rows, f"{tmp_path}/source", "ingestion_timestamp", rows_per_delivery=40)
     ]
     assert len(set(extents)) == 3 and all(count == newest + 2 for count, newest in extents)
     assert_rows(spark.read.parquet(f"{tmp_path}/source"), rows)

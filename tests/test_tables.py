@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import day, stopped_at, table
+from tests.builders import day, deliver, stopped_at, table
 from tests.compare import assert_rows
 from tickwarden.sources import tables
 
@@ -39,6 +39,14 @@ def test_appending_again_adds_only_what_is_missing(spark, folder):
     assert_rows(stored(spark, folder), rows(("a", 1, 0), ("b", 1, 1)))
 
 
+def test_files_that_a_killed_write_left_behind_never_enter_the_table(spark, folder):
+    # A process that is killed can't clean up, so the output of its finished tasks stays in Hadoop's work folder.
+    finished_task = folder / "_temporary" / "0" / "task_202401080000_0001_m_000000" / f"day={day(0)}"
+    deliver(finished_task, rows().drop("day").schema, {"key": "a", "version": 1})
+    tables.append_new(rows(("a", 1, 0)), str(folder), ["key"], "day")
+    assert_rows(stored(spark, folder), rows(("a", 1, 0)))
+
+
 def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, folder):
     upsert(folder, ("a", 1, 0), (None, 1, 0), ("b", 5, 1))
     untouched = set(folder.glob(f"day={day(1)}/*.parquet"))

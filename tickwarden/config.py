@@ -2,7 +2,7 @@
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from string import Template
@@ -66,6 +66,7 @@ class Locations:
     metrics: str
     anomalies: str
     scorecard: str
+    run_alerts: str
     notices: str
     progress: str
 
@@ -81,15 +82,17 @@ class RunConfig:
 
     `source_mode` says what `source` is: "csv" for a folder of CSV files, "csv_lines" for a table
     that holds such files line by line, "messages" for a message folder or a kafka:// address.
-    Waiting messages are landed in one batch unless `rows_per_trigger` limits it.
+    Waiting messages are landed in one batch unless `rows_per_trigger` limits it. `tickers` is the location
+    of a table with a `ticker` column, or the list of valid tickers itself.
     """
 
     source_mode: str
     source: str
-    tickers: str
+    tickers: str | Sequence[str]
     locations: Locations
     z_threshold: float = Z_THRESHOLD
     iqr_multiplier: float = IQR_MULTIPLIER
+    limits: AlertLimits = AlertLimits()
     rows_per_trigger: int | None = None
     retries: Mapping[str, Retry] = field(default_factory=STAGE_RETRIES.copy)
 
@@ -107,11 +110,11 @@ def load_config(path: str) -> RunConfig:
     values = _expand(_read_toml(path)["run"])
     retries = {stage: Retry(**policy) for stage, policy in values.pop("retries", {}).items()}
     locations = Locations.under(**values.pop("locations"))
-    return RunConfig(locations=locations, retries=STAGE_RETRIES | retries, **values)
+    return RunConfig(locations=locations, limits=load_limits(path), retries=STAGE_RETRIES | retries, **values)
 
 
 def load_limits(path: str) -> AlertLimits:
-    """Read the `[limits]` section of the same file."""
+    """Read just the `[limits]` section of such a file."""
     return AlertLimits(**_read_toml(path).get("limits", {}))
 
 

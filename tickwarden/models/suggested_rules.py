@@ -13,24 +13,25 @@ from tickwarden.operators.rules import Rule, count_outcomes, evaluate
 from tickwarden.schemas import BAR, PRICES
 from tickwarden.session import together
 
-# Quantities whose usual range becomes a rule. Sizes get room to grow; shapes and counts don't.
+# Quantities whose usual range becomes a rule. Sizes get room to grow, ratios some slack, and counts none.
 SIZES = {name: name for name in (*PRICES, "volume")}
-SHAPES = {
-    "close_to_open": "try_divide(close_price, open_price)",
-    "high_to_low": "try_divide(high_price, low_price)",
+RATIOS = {"close_to_open": "try_divide(close_price, open_price)", "high_to_low": "try_divide(high_price, low_price)"}
+COUNTS = {
     "ticker_length": "length(ticker)",
     "weekday": "weekday(trade_date)",
     "days_to_land": "datediff(ingestion_date, trade_date)",
 }
 # Character sets for tickers, narrowest first.
 ALPHABETS = ("A-Z", "A-Z0-9", "A-Z0-9.-", "A-Za-z0-9._-")
-# The share of curated values that a range may leave out at either end, or a list of values altogether.
-_TAIL = 0.001
+# The share of curated values that a usual range leaves out at either end; curated bars hold some spikes too.
+_TAIL = 0.005
+# A source or a spelling with less than this share of the curated bars is taken for a mistake.
+_RARE = 0.001
 
 
 def propose_rules(curated: DataFrame) -> list[Rule]:
     """Candidates for presence, ranges, relations between prices, ticker spelling and known sources."""
-    quantities = SIZES | SHAPES
+    quantities = SIZES | RATIOS | COUNTS
     ranges, (bar_count, spelled) = together(
         curated.sparkSession, lambda: _usual_ranges(curated, quantities), lambda: _spellings(curated)
     )
@@ -39,9 +40,9 @@ def propose_rules(curated: DataFrame) -> list[Rule]:
     rules += [Rule(f"{low}_at_most_{high}", f"{low} <= {high}") for low, high in permutations(PRICES, 2)]
     for name, formula in quantities.items():
         if name in ranges:
-            low, high = _widened(*ranges[name]) if name in SIZES else _rounded_out(*ranges[name])
+            low, high = _allowed_range(name, *ranges[name])
             rules.append(Rule(f"{name}_in_range", f"{formula} BETWEEN {low:.12g} AND {high:.12g}"))
-    fitting = (alphabet for alphabet, count in zip(ALPHABETS, spelled) if count and count >= bar_count * (1 - _TAIL))
+    fitting = (alphabet for alphabet, count in zip(ALPHABETS, spelled) if count and count >= bar_count * (1 - _RARE))
     if alphabet := next(fitting, None):
         rules.append(Rule("ticker_spelling", _spelled_in(alphabet)))
     return rules + list(_known_sources(curated, bar_count))
@@ -98,8 +99,8 @@ def _spellings(curated: DataFrame) -> tuple[int, list[int | None]]:
 
 
 def _known_sources(curated: DataFrame, bar_count: int) -> Iterator[Rule]:
-    # At most 1 / _TAIL sources can be this common, which bounds what is collected.
-    common = curated.groupBy("source_system").count().dropna().where(F.col("count") >= bar_count * _TAIL)
+    # At most 1 / _RARE sources can be this common, which bounds what is collected.
+    common = curated.groupBy("source_system").count().dropna().where(F.col("count") >= bar_count * _RARE)
     names = sorted(row.source_system.replace("\\", "\\\\").replace("'", "\\'") for row in common.collect())
     if names:
         yield Rule("known_source", "source_system IN ('" + "', '".join(names) + "')")
@@ -109,12 +110,9 @@ def _spelled_in(alphabet: str) -> str:
     return f"ticker RLIKE '^[{alphabet}]+$'"
 
 
-def _widened(low: float, high: float) -> tuple[float, float]:
-    """The powers of ten that leave at least a factor of two on either side, for positive ranges."""
-    if low <= 0:
-        return _rounded_out(2 * low - high, 2 * high - low)
-    return 10.0 ** math.floor(math.log10(low / 2)), 10.0 ** math.ceil(math.log10(high * 2))
-
-
-def _rounded_out(low: float, high: float) -> tuple[float, float]:
-    return math.floor(round(low * 100, 6)) / 100, math.ceil(round(high * 100, 6)) / 100
+def _allowed_range(name: str, low: float, high: float) -> tuple[float, float]:
+    """Round limits around a usual range: for sizes, the powers of ten at least a factor of two beyond it."""
+    if name in SIZES and low > 0:
+        return 10.0 ** math.floor(math.log10(low / 2)), 10.0 ** math.ceil(math.log10(high * 2))
+    slack = 0 if name in COUNTS else high - low
+    return math.floor(round((low - slack) * 100, 6)) / 100, math.ceil(round((high + slack) * 100, 6)) / 100

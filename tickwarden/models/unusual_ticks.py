@@ -5,20 +5,24 @@ each value is common, such as one feed's usual delay on another feed. Fitting is
 model's size depends on the number of sources, not of ticks.
 """
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import mul
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numeric import positive
 from tickwarden.models.price_levels import with_deviations
 from tickwarden.operators.feeds import lag_seconds
 from tickwarden.operators.joins import Measured, lookup
+from tickwarden.session import pin
 
-# Each trait, and the column that holds its bin. An unusable value has the null bin.
-TRAITS = {"price": "price_bin", "volume": "volume_bin", "delay": "delay_bin", "source": "source_system"}
-CELL = tuple(TRAITS.values())
+# Each measured trait, and the column that holds its bin. An unusable value has the null bin.
+BINS = {"price": "price_bin", "volume": "volume_bin", "delay": "delay_bin"}
+CELL = (*BINS.values(), "source_system")
 # How many ticks' worth of weight a cell gets from assuming that its traits are independent.
 _PRIOR_TICKS = 100
 
@@ -43,22 +47,25 @@ def fit(binned: DataFrame) -> DataFrame:
     `rarity` is the share of ticks that are at least as surprising. The main factor is the trait with the
     rarest value, or "combination" if the traits are rarer together than that one is alone.
     """
-    ticks, total = F.col("count"), F.col("total")
-    shares = {trait: F.sum(ticks).over(Window.partitionBy(column)) / total for trait, column in TRAITS.items()}
-    independent = reduce(mul, map(F.col, TRAITS))
+    cells = pin(binned.groupBy(*CELL).count())
+    ticks = F.col("count")
+    # The fixed number of bins bounds this. Sources aren't bounded, so their shares stay on the cluster.
+    counts = cells.groupBy(*BINS.values()).agg(F.sum(ticks).alias("ticks")).collect()
+    total = sum(row.ticks for row in counts) or 1
+    shares = {trait: _share_of_bin(column, counts, total) for trait, column in BINS.items()}
+    shares["source"] = F.sum(ticks).over(Window.partitionBy("source_system")) / total
+
+    independent = reduce(mul, map(F.col, shares))
     # The tick itself is left out, so that cells with a single tick still differ by their traits.
     likelihood = (ticks - 1 + _PRIOR_TICKS * independent) / (total - 1 + _PRIOR_TICKS)
-    factors = {**{trait: F.col(trait) for trait in TRAITS}, "combination": ticks / total / independent}
+    factors = {**{trait: F.col(trait) for trait in shares}, "combination": ticks / total / independent}
     rarest = F.least(*(F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in factors.items()))
-    return (
-        binned.groupBy(*CELL)
-        .count()
-        .withColumn("total", F.sum(ticks).over(Window.partitionBy()))
-        .withColumns(shares)
-        .withColumns({"surprise_bits": -F.log2(likelihood), "main_factor": rarest["name"]})
-        .withColumn("rarity", F.sum(ticks).over(Window.orderBy(F.desc("surprise_bits"))) / total)
-        .select(*CELL, "surprise_bits", "rarity", "main_factor")
+    rated = pin(
+        cells.withColumns(shares).select(
+            *CELL, ticks, F.round(-F.log2(likelihood), 1).alias("surprise_bits"), rarest["name"].alias("main_factor")
+        )
     )
+    return rated.select(*CELL, "surprise_bits", _rarity(rated, total).alias("rarity"), "main_factor")
 
 
 def score(binned: DataFrame, model: DataFrame, outlier_share: float = 0.02) -> DataFrame:
@@ -75,3 +82,22 @@ def _bin(value: Column, unit: float, growth: float, outermost: int) -> Column:
     """0 within `unit` of zero, then one step further out for every factor of `growth`, keeping the sign."""
     steps = F.ceil(F.log(float(growth), F.greatest(F.abs(value) / unit, F.lit(1.0))))
     return (F.signum(value) * F.least(steps, F.lit(outermost))).cast("int")
+
+
+def _share_of_bin(column: str, counts: Sequence[Row], total: int) -> Column:
+    ticks = Counter()
+    for row in counts:
+        ticks[row[column]] += row.ticks
+    unusable = ticks.pop(None, 0)
+    return F.coalesce(_mapped(column, ticks), F.lit(unusable)) / total
+
+
+def _rarity(rated: DataFrame, total: int) -> Column:
+    """Surprise comes in tenths of a bit, so its histogram has at most a few thousand rows."""
+    steps = dict(sorted(rated.groupBy("surprise_bits").agg(F.sum("count")).collect(), reverse=True))
+    return _mapped("surprise_bits", dict(zip(steps, accumulate(steps.values()), strict=True))) / total
+
+
+def _mapped(column: str, counts: Mapping[float, int]) -> Column:
+    pairs = ", ".join(f"double({key}), {count}" for key, count in counts.items())
+    return F.expr(f"cast(map({pairs}) AS map<double, bigint>)[{column}]")

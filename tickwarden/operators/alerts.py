@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 from tickwarden.config import AlertLimits
 from tickwarden.functions.numeric import holds, percent
 from tickwarden.operators.metrics import DAY_AND_SOURCE, dq_score, with_ingestion_date
+from tickwarden.operators.rules import VERDICT
 
 
 def check_limits(judged: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
     """Per batch of validated and flagged rows, one row for each limit and whether it is `breached`."""
-    totals = dq_score(judged, ["batch_id"], anomaly_count=F.count_if("is_anomaly"))
-    score = F.col("dq_score")
-    anomalies = percent("anomaly_count", "valid_records")
+    rate = percent(F.count_if("is_anomaly"), F.count_if(VERDICT))
+    return compare_with_limits(dq_score(judged, ["batch_id"], anomaly_rate_pct=rate), "batch_id", limits)
+
+
+def compare_with_limits(scores: DataFrame, key: str, limits: AlertLimits = AlertLimits()) -> DataFrame:
+    """The same for each `key` of a `dq_score` result that also has an `anomaly_rate_pct`."""
     quarantined = percent(F.col("total_records") - F.col("valid_records"), "total_records")
     checks = F.array(
-        _check("dq_score", score, lt, limits.min_dq_score),
-        _check("anomaly_rate_pct", anomalies, gt, limits.max_anomaly_rate_pct),
+        _check("dq_score", F.col("dq_score"), lt, limits.min_dq_score),
+        _check("anomaly_rate_pct", F.col("anomaly_rate_pct"), gt, limits.max_anomaly_rate_pct),
         _check("quarantine_rate_pct", quarantined, gt, limits.max_quarantine_rate_pct),
     )
-    return totals.select("batch_id", F.inline(checks))
+    return scores.select(key, F.inline(checks))
 
 
 def breach_streaks(validated: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:

@@ -68,6 +68,7 @@ def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct:
     return (
         causes.select(
             F.row_number().over(ranking).alias("cause_rank"),
+            _described().alias("cause"),
             *SEGMENT,
             "main.rule_name",
             percent("main.count", "failure_count").alias("rule_share_pct"),
@@ -79,6 +80,7 @@ def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct:
         )
         .where(F.col("_ahead") * 100 < all_failures * coverage_pct)
         .drop("_ahead")
+        .orderBy("cause_rank")
     )
 
 
@@ -86,6 +88,15 @@ def _failures() -> Column:
     return F.sum(F.when(F.isnotnull("rule_name"), F.col("count")))
 
 
+def _described() -> Column:
+    """A segment in words, such as "source_system=north, ticker=(null)"."""
+    terms = (
+        F.when(F.col("scope").contains(name), F.concat(F.lit(f"{name}="), F.expr(f"nvl(string({name}), '(null)')")))
+        for name in DIMENSIONS
+    )
+    return F.when(F.col("scope") == EVERYWHERE, EVERYWHERE).otherwise(F.concat_ws(", ", *terms))
+
+
 def _in_segments(cells: DataFrame) -> DataFrame:
     """One copy of each cell per scope, with the dimensions outside the scope blanked."""
     scoped = cells.withColumn("scope", F.explode(F.lit(["+".join(scope) for scope in SCOPES])))

@@ -13,6 +13,8 @@ from tickwarden.functions.numeric import finite, float_columns, holds, is_positi
 from tickwarden.operators.joins import lookup
 
 VERDICT = "is_valid_record"
+# The valid tickers: a table with a `ticker` column, or a short list.
+TickerList = DataFrame | Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -89,15 +91,13 @@ def with_membership(rows: DataFrame, column: str, allowed: DataFrame | Sequence[
 
 
 def validate_bars(
-    bars: DataFrame, listed: DataFrame | Sequence[str], rules: Sequence[Rule] = BAR_RULES, literal: bool = False
+    bars: DataFrame, listed: TickerList, rules: Sequence[Rule] = BAR_RULES, literal: bool = False
 ) -> DataFrame:
-    """Judge bars by the rules and the ticker list (a table with a `ticker` column, or a list)."""
+    """Judge bars by the rules and the ticker list."""
     return evaluate(_with_listing(bars, "ticker", listed), rules, literal)
 
 
-def validate_ticks(
-    ticks: DataFrame, listed: DataFrame | Sequence[str], rules: Sequence[Rule] = TICK_RULES
-) -> DataFrame:
+def validate_ticks(ticks: DataFrame, listed: TickerList, rules: Sequence[Rule] = TICK_RULES) -> DataFrame:
     """Judge ticks by the rules and the ticker list."""
     return evaluate(_with_listing(ticks, "symbol", listed), rules)
 
@@ -137,18 +137,16 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
 def count_outcomes(validated: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Per group and `rule_name`, how many rows pass, fail or are undecided. All rules share one scan."""
     counts = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.count_if(rule.column).alias("pass_count"),
-            F.count_if(~F.col(rule.column)).alias("fail_count"),
-            F.count_if(F.isnull(rule.column)).alias("unknown_count"),
+        F.expr(
+            f"struct('{rule.name}' AS rule_name, count_if(`{rule.column}`) AS pass_count, "
+            f"count_if(NOT `{rule.column}`) AS fail_count, count_if(`{rule.column}` IS NULL) AS unknown_count)"
         )
         for rule in rules
     ]
     return validated.groupBy(*by).agg(F.array(*counts).alias("_counts")).select(*by, F.inline("_counts"))
 
 
-def _with_listing(rows: DataFrame, column: str, listed: DataFrame | Sequence[str]) -> DataFrame:
+def _with_listing(rows: DataFrame, column: str, listed: TickerList) -> DataFrame:
     tickers = listed.select("ticker") if isinstance(listed, DataFrame) else listed
     return with_membership(rows, column, tickers, "is_valid_ticker")
 

@@ -11,9 +11,9 @@ from tickwarden.functions.numeric import percent
 SCORECARD_KEY = ("report_date", "ticker", "source_system")
 
 
-def bar_scorecard(flagged: DataFrame) -> DataFrame:
+def bar_scorecard(flagged: DataFrame, by: Sequence[str] = SCORECARD_KEY) -> DataFrame:
     """Total, anomalous and clean bars, and the percentage clean, by trade date, ticker and source."""
-    return _scorecard(flagged.withColumnRenamed("trade_date", "report_date"), SCORECARD_KEY)
+    return _scorecard(flagged.withColumnRenamed("trade_date", "report_date"), by)
 
 
 def tick_scorecard(flagged: DataFrame, by: Sequence[str] = SCORECARD_KEY) -> DataFrame:

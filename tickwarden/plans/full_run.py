@@ -1,4 +1,4 @@
-"""One run from the source through bronze, silver and gold, with retries and a failure notice."""
+"""One run from the source through bronze, silver and gold, with retries, alerts and a failure notice."""
 
 import time
 from collections.abc import Callable
@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from tickwarden import schemas
 from tickwarden.config import RunConfig
 from tickwarden.functions.clock import utc_date
+from tickwarden.functions.numeric import percent
 from tickwarden.logs import StageLog, new_run_id
+from tickwarden.operators.alerts import compare_with_limits
 from tickwarden.plans import bronze, gold, silver
 from tickwarden.sources import tables
 from tickwarden.sources.streams import Pace
@@ -70,7 +72,9 @@ def curate(spark: SparkSession, config: RunConfig, run_id: str) -> None:
     targets = silver.SilverTables(places.silver, places.quarantine, places.metrics)
     is_ticks = config.source_mode == "messages"
     landed = _unprocessed(spark, config, schemas.BRONZE_MESSAGES if is_ticks else schemas.BRONZE_CSV_BARS)
-    listed = spark.read.schema(schemas.LISTED_TICKERS).parquet(config.tickers)
+    listed = config.tickers
+    if isinstance(listed, str):
+        listed = spark.read.schema(schemas.LISTED_TICKERS).parquet(listed)
     if landed.isEmpty():
         StageLog("silver", run_id).info("nothing new in bronze")
     elif is_ticks:
@@ -83,11 +87,23 @@ def detect(spark: SparkSession, config: RunConfig, run_id: str) -> gold.Gold:
     """The gold stage. New rows move the baselines, so all of silver is judged again."""
     places = config.locations
     StageLog("gold", run_id).info("scoring %s", places.silver)
+    outputs = places.anomalies, places.scorecard
     if config.source_mode == "messages":
         ticks = tables.read(spark, places.silver, silver.SILVER_TICKS)
-        return gold.score_ticks(ticks, places.anomalies, places.scorecard, config.z_threshold)
-    bars = tables.read(spark, places.silver, schemas.SILVER_BARS)
-    return gold.score_curated_bars(bars, places.anomalies, places.scorecard, config.z_threshold, config.iqr_multiplier)
+        written = gold.score_ticks(ticks, *outputs, config.z_threshold)
+    else:
+        bars = tables.read(spark, places.silver, schemas.SILVER_BARS)
+        written = gold.score_curated_bars(bars, *outputs, config.z_threshold, config.iqr_multiplier)
+    _store_breaches(spark, config, written.scorecard)
+    return written
+
+
+def _store_breaches(spark: SparkSession, config: RunConfig, scorecard: DataFrame) -> None:
+    """Check the rows that were curated last, and the anomaly rate of the whole scorecard, against the limits."""
+    latest = silver.read_metrics(spark, config.locations.metrics).orderBy(F.desc("landed_until")).limit(1)
+    anomaly_rate = scorecard.agg(percent(F.sum("anomaly_count"), F.sum("total_records"))).scalar()
+    checks = compare_with_limits(latest.withColumn("anomaly_rate_pct", anomaly_rate), "run_id", config.limits)
+    tables.replace_partitions(checks.where("breached"), config.locations.run_alerts, "run_id", gather=False)
 
 
 def _unprocessed(spark: SparkSession, config: RunConfig, schema: StructType) -> DataFrame:

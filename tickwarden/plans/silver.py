@@ -18,7 +18,7 @@ from tickwarden.functions.numeric import holds
 from tickwarden.logs import StageLog
 from tickwarden.operators import metrics
 from tickwarden.operators.dedup import keep_latest
-from tickwarden.operators.rules import BAR_RULES, VERDICT, Rule, passed, validate_bars, validate_ticks
+from tickwarden.operators.rules import BAR_RULES, VERDICT, Rule, TickerList, passed, validate_bars, validate_ticks
 from tickwarden.plans import quarantine
 from tickwarden.schemas import LANDED_BARS, BarLayout
 from tickwarden.session import pin_observed, together
@@ -53,7 +53,7 @@ class SilverTables:
 def run_silver(
     spark: SparkSession,
     bronze_path: str,
-    listed: DataFrame,
+    listed: TickerList,
     targets: SilverTables,
     run_id: str | None = None,
     layout: BarLayout = LANDED_BARS,
@@ -70,7 +70,7 @@ def run_silver(
 
 def curate_bars(
     bars: DataFrame,
-    listed: DataFrame,
+    listed: TickerList,
     targets: SilverTables,
     run_id: str,
     layout: BarLayout = LANDED_BARS,
@@ -86,7 +86,7 @@ def curate_bars(
     )
 
 
-def curate_ticks(landed: DataFrame, listed: DataFrame, targets: SilverTables, run_id: str) -> None:
+def curate_ticks(landed: DataFrame, listed: TickerList, targets: SilverTables, run_id: str) -> None:
     """The same for landed ticks. Silver holds each event once, under whatever ids it came."""
     event = schemas.TICK.names
     validated = validate_ticks(landed.select(*schemas.BRONZE_TICKS.names), listed)

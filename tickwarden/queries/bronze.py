@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden import schemas
 from tickwarden.plans.bronze import enforce_csv_schema, enforce_message_schema
-from tickwarden.queries.inputs import deliveries
 from tickwarden.queries.shared_sql import DECODED_MESSAGES, MESSAGE_STATUS, PARSED_LINES
 from tickwarden.session import new_workspace
 from tickwarden.sources import messages, tables
-from tickwarden.sources.dataset import load
+from tickwarden.sources.dataset import load, location
 from tickwarden.sources.streams import DRAIN
 from tickwarden.streaming.ingest import start_ingest
 
@@ -16,8 +15,8 @@ from tickwarden.streaming.ingest import start_ingest
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into a bronze table: one decoded row per delivery, nothing filtered."""
     work = new_workspace(spark, "message-ingest")
-    for source in deliveries(spark, data_dir, "hub_messages", work):
-        start_ingest(spark, source, f"{work}/bronze", f"{work}/progress", DRAIN).awaitTermination()
+    source = location(data_dir, "hub_messages")
+    start_ingest(spark, source, f"{work}/bronze", f"{work}/progress", DRAIN).awaitTermination()
     bronze = tables.read(spark, f"{work}/bronze", schemas.BRONZE_MESSAGES)
     return bronze.select("message_id", *schemas.TICK.names, "record_quality")
 

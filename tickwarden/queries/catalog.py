@@ -1,6 +1,6 @@
 """The queries by name, and the DuckDB SQL that states their results."""
 
-from inspect import isfunction
+from inspect import getmodule, isfunction
 
 from tickwarden.queries import audits, bronze, detectors, feeds, gold, learned, metrics, reports, silver, streams
 
@@ -12,4 +12,6 @@ QUERIES = {
     for name, member in vars(module).items()
     if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
-QUERY_SQL = {name: sql for name, query in QUERIES.items() if (sql := query.__globals__.get(f"{name.upper()}_SQL"))}
+QUERY_SQL = {
+    name: sql for name, query in QUERIES.items() if (sql := getattr(getmodule(query), f"{name.upper()}_SQL", None))
+}

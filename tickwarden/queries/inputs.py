@@ -36,8 +36,10 @@ def flagged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return zscore_flags(priced_ticks(spark, data_dir))
 
 
-def deliveries(spark: SparkSession, data_dir: str, table: str, work: str, *columns: str) -> Iterator[str]:
+def deliveries(
+    spark: SparkSession, data_dir: str, table: str, work: str, *columns: str, at_least: int = 2
+) -> Iterator[str]:
     """A `replay` of a table in arrival order; of `columns` only, if a job reads no others."""
     arrived_at = "enqueued_time" if table == "hub_messages" else "ingestion_timestamp"
     rows = load(spark, data_dir, table)
-    return replay(rows.select(arrived_at, *columns) if columns else rows, f"{work}/source", arrived_at)
+    return replay(rows.select(arrived_at, *columns) if columns else rows, f"{work}/source", arrived_at, at_least)

@@ -32,7 +32,8 @@ from tickwarden.sources.dataset import load
 
 def overall_dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each date and source, newest first."""
-    return reports.overall_dq_score(scorecards.bar_scorecard(flagged_bars(spark, data_dir)))
+    scorecard = scorecards.bar_scorecard(flagged_bars(spark, data_dir), by=["report_date", "source_system"])
+    return reports.overall_dq_score(scorecard)
 
 
 OVERALL_DQ_SCORE_SQL = f"""

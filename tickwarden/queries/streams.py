@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a replay of a stored table until it is drained."""
+"""The streaming jobs, each run over a stored table until it is drained; most restart between deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the landed bars batch by batch, and return the final silver table."""
     work = new_workspace(spark, "silver-stream")
     targets, tickers = SilverTables.under(work), location(data_dir, "listed_tickers")
-    for source in deliveries(spark, data_dir, "bronze_bars", work):
+    for source in deliveries(spark, data_dir, "bronze_bars", work, at_least=3):
         curation.start_silver(spark, source, tickers, targets, f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, targets.silver, schemas.BRONZE_BARS)
 
@@ -151,10 +151,9 @@ FROM priced WHERE epoch_us(ingestion_timestamp) - epoch_us(event_time) BETWEEN 0
 def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live messages against baselines from the landed ticks, and return the scored messages."""
     work = new_workspace(spark, "scoring-stream")
-    baselines, gold = f"{work}/baselines", f"{work}/gold"
+    source, baselines, gold = location(data_dir, "hub_messages"), f"{work}/baselines", f"{work}/gold"
     scoring.store_baselines(load(spark, data_dir, "bronze_ticks"), baselines)
-    for source in deliveries(spark, data_dir, "hub_messages", work):
-        scoring.start_baseline_scoring(spark, source, baselines, gold, f"{work}/progress", DRAIN).awaitTermination()
+    scoring.start_baseline_scoring(spark, source, baselines, gold, f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, gold, scoring.SCORED_MESSAGES)
 
 

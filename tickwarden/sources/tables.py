@@ -4,6 +4,7 @@ Every function assumes one writer per partition at a time. Partition columns are
 never null, so the lists of partition values that are collected here stay short at any data volume.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -196,7 +197,10 @@ def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], how: tuple[str, str]) -> None:
     mode, scope = how
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+    # Writes to a table share one work folder unless they differ in this number. A commit would then also
+    # publish the finished tasks of an earlier write that was killed.
+    own_work_folder = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    writer = rows.write.mode(mode).options(partitionOverwriteMode=scope, **own_work_folder)
     if not partition_by:
         writer.parquet(path)
         return

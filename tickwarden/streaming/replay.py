@@ -1,5 +1,6 @@
 """Playing a stored table back as a stream, to backfill a streaming job or to try one on history."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from tickwarden.sources import tables
 
 
-def replay(rows: DataFrame, folder: str, arrived_at: str, deliveries: int = 3) -> Iterator[str]:
+def replay(
+    rows: DataFrame, folder: str, arrived_at: str, min_deliveries: int = 2, rows_per_delivery: int = 10**9
+) -> Iterator[str]:
     """Deliver `rows` to a new `folder` in order of the instant `arrived_at`, yielding it after each delivery.
 
     Drain the folder each time. The job resumes from its progress log and takes the delivery as its next batch::
@@ -17,11 +20,10 @@ def replay(rows: DataFrame, folder: str, arrived_at: str, deliveries: int = 3) -
         for source in replay(ticks, folder, "ingestion_timestamp"):
             start_sla_monitor(spark, source, compliance_path, progress, DRAIN).awaitTermination()
 
-    Deliveries are time ranges of about equal size. Nothing is shuffled, and nothing depends on file times,
-    which object stores don't let a writer choose.
+    Deliveries are time ranges of about equal size; rows of the same instant stay together. Nothing is shuffled,
+    and nothing depends on file times, which object stores don't let a writer choose.
     """
-    if deliveries < 1:
-        raise ValueError("there must be at least one delivery")
+    deliveries = max(min_deliveries, math.ceil(rows.count() / rows_per_delivery))
     for in_range in _time_ranges(rows, F.col(arrived_at), deliveries):
         tables.append(rows.where(in_range), folder)
         yield folder
