@@ -9,6 +9,7 @@ import pytest
 from tests.builders import INF, NAN, at, bar, bars, day, history, series, table, tick, ticks
 from tests.compare import assert_rows, rows_of
 from tickwarden.operators import bar_anomalies, bar_history, tick_anomalies, tick_history
+from tickwarden.operators.clipping import clipped_baselines
 from tickwarden.operators.incidents import cluster_incidents
 from tickwarden.operators.quantiles import exact_quartiles
 from tickwarden.sources import tables
@@ -57,11 +58,13 @@ def test_a_spike_in_a_short_history_is_found_by_quartiles_and_median_only():
     assert rows_of(bar_anomalies.median_outliers(curated), "close_price", "median_close", "mad") == [(500.0, 55.0, 5.0)]
 
 
-def test_clipping_uncovers_smaller_errors_until_the_last_pass():
-    landed = ticks(*series([9.0, 11.0] * 15 + [1e3, 1e6, 1e9]), *series([2.0, 2.0], "FLAT", 50))
-    flat = ("FLAT", 2, 2, 0, 2.0, 0.0)
-    assert_rows(tick_anomalies.clipped_baselines(landed), [("AAA", 33, 30, 3, 10.0, 1.0), flat])
-    assert_rows(tick_anomalies.clipped_baselines(landed, max_passes=2).select("kept_count"), [(31,), (2,)])
+def test_clipping_uncovers_smaller_errors_in_small_and_large_groups_alike(as_if_huge):
+    errors = [1e3, 1e6, 1e9]
+    prices = {"FEW": [9.0, 11.0] * 10 + errors, "MANY": [9.0, 11.0] * 50 + errors, "FLAT": [0.1] * 7}
+    landed = ticks(*(row for symbol in prices for row in series(prices[symbol], symbol)))
+    expected = [("FEW", 23, 20, 3, 10.0, 1.0), ("MANY", 103, 100, 3, 10.0, 1.0), ("FLAT", 7, 7, 0, 0.1, 0.0)]
+    assert_rows(clipped_baselines(landed), expected)
+    assert_rows(clipped_baselines(landed, max_passes=2).select("kept_count"), [(21,), (101,), (7,)])
 
 
 @pytest.mark.parametrize("smoothing", [0.25, 0.9])

@@ -10,7 +10,7 @@ from tests.builders import body, day, deliver, message, stopped_at
 from tests.compare import assert_rows, rows_of
 from tickwarden import cli, schemas
 from tickwarden.config import STAGE_RETRIES, AlertLimits, Locations, Retry, RunConfig, load_config, load_limits
-from tickwarden.plans import full_run, silver
+from tickwarden.plans import full_run, quarantine, silver
 from tickwarden.plans.bronze import ingest_csv
 from tickwarden.session import setting
 from tickwarden.sources import csv_bars, tables
@@ -80,7 +80,8 @@ def test_a_failed_stage_leaves_a_notice_and_the_next_run_finishes(spark, tmp_pat
     deliver(tmp_path / "source", schemas.MESSAGES, message(5))
     assert_rows(full_run.run_all(spark, config), [(day(0), "AAA", "north", 2, 0, 2, 100.0)])
     assert spark.read.parquet(config.locations.bronze).count() == 6
-    assert rows_of(spark.read.parquet(config.locations.quarantine), "tick_id") == [(4,)]
+    held = rows_of(spark.read.parquet(config.locations.quarantine), "tick_id", "status", "quarantine_reason")
+    assert held == [(4, "empty", quarantine.SCHEMA_VIOLATION)]
 
 
 def test_a_stage_that_succeeds_on_its_retry_leaves_no_notice(spark, tmp_path, config, monkeypatch):

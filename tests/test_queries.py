@@ -27,7 +27,9 @@ SPLITTING_HOT_GROUPS = {
     "iqr_price_outliers",
     "late_arrival_report",
     "rolling_zscore_anomalies",
+    "sigma_clipped_baselines",
     "source_volume_drift",
+    "stream_minute_bars",
     "ticker_correction_suggestions",
 }
 ANSWERING_WITHOUT_INPUT = {

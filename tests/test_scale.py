@@ -50,7 +50,8 @@ def test_the_counted_size_of_a_table_decides_whether_it_is_broadcast(spark, lops
     keys = lopsided.select("key").distinct()
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2k"):
         assert "BroadcastHashJoin" in plan_of(lookup(lopsided, keys.withColumn("note", F.lit("x")), ["key"]))
-        assert "Broadcast" not in plan_of(lookup(lopsided, keys.withColumn("note", F.lit("x" * 999)), ["key"]))
+        assert "ShuffledHashJoin" in plan_of(lookup(lopsided, keys.withColumn("note", F.lit("x" * 99)), ["key"]))
+        assert "SortMergeJoin" in plan_of(lookup(lopsided, keys.withColumn("note", F.lit("x" * 999)), ["key"]))
 
 
 def test_sliced_scans_equal_plain_windows_though_no_slice_is_large(lopsided, as_if_huge):
@@ -88,6 +89,15 @@ def test_tick_scores_need_no_window_and_read_only_their_columns(spark, data_dir)
     assert "GreaterThan(price,0.0)" in plan
 
 
+def test_salting_reads_one_more_column_and_not_all(spark, data_dir, as_if_huge):
+    plan = plan_of(QUERIES["anomaly_rate"](spark, data_dir))
+    assert "ReadSchema: struct<tick_id:bigint,symbol:string,event_time:timestamp,price:double>" in plan
+
+
+def test_a_period_reaches_the_scan_of_the_ticks(spark, data_dir):
+    assert "GreaterThanOrEqual(event_time," in plan_of(QUERIES["tick_bar_reconciliation"](spark, data_dir))
+
+
 @pytest.mark.parametrize("name", ["rule_violations", "completeness_check", "record_completeness"])
 def test_all_rules_and_columns_share_one_scan(spark, data_dir, name):
     assert plan_of(QUERIES[name](spark, data_dir)).count("ReadSchema") == 1

@@ -102,11 +102,14 @@ def test_monitors_revise_their_tables_after_a_restart(spark, tmp_path):
 def test_a_minute_bar_grows_across_a_stop_and_untimely_ticks_are_set_aside(spark, tmp_path):
     places = f"{tmp_path}/source", f"{tmp_path}/bars", f"{tmp_path}/aside", f"{tmp_path}/progress"
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, landing(30, 31, price=12.0), landing(40, 39, price=99.0))
-    with stopped_at(tables, "upsert", after=True):
+    with stopped_at(tables, "append", after=True):
         await_all(curation.start_minute_bars(spark, *places, DRAIN))
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, landing(5, 305, volume=None), landing(6, 307, price=1.0))
     await_all(curation.start_minute_bars(spark, *places, DRAIN))
-    assert_rows(tables.read(spark, places[1], curation.MINUTE_BARS), [("AAA", at(), 10.0, 12.0, 12.0, 10.0, 5.0, 2)])
+    expected = [("AAA", at(), 10.0, 12.0, 12.0, 10.0, 5.0, 2)]
+    assert_rows(curation.read_minute_bars(spark, places[1]), expected)
+    curation.settle_minute_bars(spark, places[1], day(0))
+    assert_rows(spark.read.parquet(places[1]).drop("trade_date"), expected)
     assert_rows(spark.read.parquet(places[2]).select("tick_id"), [(6,), (40,)])
 
 
@@ -126,7 +129,7 @@ def test_a_repeated_batch_enters_the_running_statistics_once(spark, tmp_path):
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, *series([9.0, 11.0] * 10))
     scoring.start_running_zscore(spark, *places, DRAIN).awaitTermination()
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, tick(20, price=14.0))
-    with stopped_at(tables, "overwrite", after=True):
+    with stopped_at(tables, "replace", after=True):
         scoring.start_running_zscore(spark, *places, DRAIN).awaitTermination()
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, tick(21, price=99.0))
     scoring.start_running_zscore(spark, *places, DRAIN).awaitTermination()

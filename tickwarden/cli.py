@@ -158,7 +158,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
         raise SystemExit(f"there is no query {name!r}; choose from {', '.join(sorted(QUERIES))}")
     result = QUERIES[name](spark, data_dir)
     if output:
-        tables.overwrite(result, output)
+        tables.replace(result, output)
     else:
         result.show()
 

@@ -34,9 +34,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
-def midnight(day: date) -> Column:
-    """The instant at which a UTC day starts."""
-    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
+def falls_between(instant: str, first_date: date, last_date: date) -> Column:
+    """Whether an instant lies on one of these UTC days. Unlike a filter on `utc_date`, this reaches the file scan."""
+    first, last = ((day - date(1970, 1, 1)).days * DAY for day in (first_date, last_date))
+    start, end = F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last + DAY))
+    return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
 def minutes_crossed(start: Column | str, end: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Keeping a costly expression from being evaluated more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     for each condition on its fields. It doesn't move filters past a generator.
     """
     return F.explode(F.array(value))
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value worked out once, also inside an array function, where no column can hold it."""
+    return F.transform(F.array(value), use)[0]

@@ -73,7 +73,7 @@ def train_and_score(
     model = train(lookup(ticks.where(is_past), labels, ["tick_id"], "inner"), levels)
     held_out = lookup(ticks.where(~is_past), labels, ["tick_id"])
     quality = ranking_quality(score(held_out.where(F.isnotnull("label")), levels, model))
-    together(spark, lambda: model.save(spark, model_path), lambda: tables.overwrite(quality, quality_path))
+    together(spark, lambda: model.save(spark, model_path), lambda: tables.replace(quality, quality_path))
     return score(held_out, levels, model).select("tick_id", "label", "bad_probability")
 
 

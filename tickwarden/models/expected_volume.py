@@ -82,7 +82,7 @@ def train_and_score(curated: DataFrame, cutoff: date, model_path: str, quality_p
     model = train(features.where(is_past))
     model.save(curated.sparkSession, model_path)
     scored = score(features.where(~is_past), model)
-    tables.overwrite(prediction_quality(scored), quality_path)
+    tables.replace(prediction_quality(scored), quality_path)
     return scored.select("ticker", "trade_date", "log_volume", "predicted_log_volume", "is_volume_anomaly")
 
 

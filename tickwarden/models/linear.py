@@ -42,7 +42,7 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str) -> None:
         values = {"intercept": self.intercept, **self.weights}
         row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-        tables.overwrite(row, path)
+        tables.replace(row, path)
 
     def predict(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))

@@ -1,19 +1,22 @@
-"""Attaching one row per key to a large table in which a few keys may hold most rows."""
+"""Joining and grouping a large table in which a few keys may hold most rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from tickwarden.schemas import ROW_IDS
 from tickwarden.session import pin_observed
 
 ROWS_PER_TASK_SETTING = "spark.tickwarden.rowsPerTask"
 
 # Hashing puts several groups in one shuffle partition, so a group should fill only a part of one.
 _PIECES_PER_PARTITION = 4
+# A salt costs only one copy of a table row, so hot keys are spread more finely still.
+_SALTS_PER_PIECE = 4
 # How many rows of the smallest hot key are looked at to estimate its size, which is then good to a tenth.
 _PROBES_PER_HOT_KEY = 100
 _BYTES_PER_FIELD = 8
@@ -59,7 +62,9 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
         table = measure(table.select(*keys).distinct() if how in ("semi", "anti") else table)
     if table.byte_count <= limit * _COMPRESSION_ALLOWANCE:
         return join_on(rows, F.broadcast(table.table), keys, how)
-    return _salted_join(rows, table.table, keys, how)
+    # If each partition's share of the table is that small, hashing it spares `rows` a sort.
+    fits_in_parts = table.byte_count <= limit * _COMPRESSION_ALLOWANCE * _shuffle_partitions(rows.sparkSession)
+    return _salted_join(rows, table.table, keys, how, "shuffle_hash" if fits_in_parts else "merge")
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -76,11 +81,11 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces to divide rows so that they load the shuffle partitions evenly."""
-    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _PIECES_PER_PARTITION * _shuffle_partitions(spark)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that are worth splitting, and as `_ways` into how many pieces; None if there are none.
+    """The keys that are worth splitting, and as `_ways` over how many salts; None if there are none.
 
     There are always fewer than `piece_count` of them, so the result is safe to broadcast. Sizes are estimated,
     as in Spark's own range partitioning: they decide where rows are processed, never which rows.
@@ -92,7 +97,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     piece = max((seen["total"] or 0) / piece_count(spark), rows_per_task(spark) * fraction)
     if (seen["largest"] or 0) <= piece:
         return None
-    return sizes.where(F.col("_size") > piece).select(*keys, F.ceil(F.col("_size") / piece).alias("_ways"))
+    ways = F.ceil(F.col("_size") / piece * _SALTS_PER_PIECE)
+    return sizes.where(F.col("_size") > piece).select(*keys, ways.alias("_ways"))
+
+
+def by_group_size(
+    rows: DataFrame, key: str, small: Callable[[DataFrame], DataFrame], large: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `small` to the groups that are counted at no more than `rows_per_task`, and `large` to the others."""
+    sizes = rows.groupBy(key).count()
+    oversized = measure(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).select(key))
+    if not oversized.row_count:
+        return small(rows)
+    return small(lookup(rows, oversized, [key], "anti")).unionByName(large(lookup(rows, oversized, [key], "semi")))
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
@@ -108,21 +125,26 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
     """Send the rows of a key `_ways` ways, and a copy of its table row down each."""
     if rows.isStreaming:
         spread, copies = (side.withColumn("_ways", F.lit(_STREAM_WAYS)) for side in (rows, table))
     elif (hot := hot_keys(rows, keys)) is not None:
         spread, copies = (join_on(side, F.broadcast(hot), keys, "left").fillna({"_ways": 1}) for side in (rows, table))
     else:
-        return join_on(rows, table, keys, how)
+        return join_on(rows, table.hint(strategy), keys, how)
     # A hash, not a random number: a task that is run again must send each row to the same place.
-    spread = spread.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_ways"))
+    identity = [name for name in ROW_IDS if name in rows.columns] or rows.columns
+    spread = spread.withColumn("_salt", F.pmod(F.xxhash64(*identity), "_ways"))
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return join_on(spread.drop("_ways"), copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    return join_on(spread.drop("_ways"), copies.drop("_ways").hint(strategy), [*keys, "_salt"], how).drop("_salt")

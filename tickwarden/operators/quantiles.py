@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import lookup, measure, rows_per_task
+from tickwarden.operators.joins import by_group_size, lookup, measure
 from tickwarden.operators.ordering import Ordering
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -18,12 +18,9 @@ def exact_quartiles(rows: DataFrame, key: str, value: str) -> DataFrame:
     Spark's `percentile` holds all distinct values of a group in one task's memory, so it gets only the
     groups that have been counted and found small. The others are searched without being gathered.
     """
-    sizes = rows.groupBy(key).count()
-    large = measure(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).select(key))
-    if not large.row_count:
-        return _in_memory(rows, key, value)
-    of_small = _in_memory(lookup(rows, large, [key], "anti"), key, value)
-    return of_small.unionByName(_by_search(lookup(rows, large, [key], "semi"), key, value))
+    return by_group_size(
+        rows, key, small=lambda part: _in_memory(part, key, value), large=lambda part: _by_search(part, key, value)
+    )
 
 
 def sketched(value: Column | str, shares: list[float], rank_error: float = RANK_ERROR) -> Column:

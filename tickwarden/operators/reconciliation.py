@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import utc_date
+from tickwarden.functions.clock import falls_between, utc_date
 from tickwarden.functions.numeric import finite
 from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.joins import lookup
@@ -34,12 +34,13 @@ def account_for_bars(validated: DataFrame) -> DataFrame:
 
 def ticks_against_bars(ticks: DataFrame, curated: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """Per ticker and day of the period, the ticks outside the bar's range, or which side is missing."""
-    in_period = F.col("trade_date").between(first_date, last_date)
     bounds = finite("low_price").alias("low"), finite("high_price").alias("high")
-    ranges = curated.where(in_period).select(*BAR_KEY, *bounds)
-    prices = ticks.select(F.col("symbol").alias("ticker"), utc_date("event_time").alias("trade_date"), "price")
+    ranges = curated.where(F.col("trade_date").between(first_date, last_date)).select(*BAR_KEY, *bounds)
+    prices = ticks.where(falls_between("event_time", first_date, last_date)).select(
+        "tick_id", F.col("symbol").alias("ticker"), utc_date("event_time").alias("trade_date"), "price"
+    )
     checked = (
-        lookup(prices.where(in_period), ranges, BAR_KEY)
+        lookup(prices, ranges, BAR_KEY)
         # Each bar joins in as a row without a price, which keeps the days that have no ticks.
         .unionByName(ranges, allowMissingColumns=True)
         .groupBy(*BAR_KEY)

@@ -52,7 +52,7 @@ def enforce_csv_schema(lines: DataFrame, bars_path: str, quarantine_path: str) -
     """Write conforming lines as typed bars and the others, raw, to quarantine. Returns the violations."""
     conforms = F.size("violations") == 0
     with cached(csv_bars.parse(lines)) as parsed:
-        tables.overwrite(parsed.where(conforms).drop("line_text", "violations"), bars_path)
+        tables.replace(parsed.where(conforms).drop("line_text", "violations"), bars_path)
         rejected = tables.overwrite(parsed.where(~conforms).drop(*schemas.BAR.names), quarantine_path)
     return rejected.select("line_id", "file_name", F.inline("violations"))
 

@@ -3,12 +3,12 @@
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD
-from tickwarden.functions.clock import midnight, utc_date
+from tickwarden.functions.clock import falls_between, utc_date
 from tickwarden.operators import tick_history
 from tickwarden.operators.bar_anomalies import flag_bars
 from tickwarden.operators.bars_from_ticks import daily_bars
@@ -93,8 +93,8 @@ def append_days(
     dated = priced_ticks(ticks).withColumn("load_date", utc_date("ingestion_timestamp"))
     daily = _daily_moments(dated, f"{gold_path}/_daily/moments", first_date, last_date)
     baselines = tick_history.baselines_to_date(daily, "load_date").where(F.col("load_date") >= first_date)
-    scored = lookup(dated.where(_landed_between(first_date, last_date)), baselines, ["symbol", "load_date"])
-    records = _stamped(with_flags(scored, z_threshold))
+    landed = dated.where(falls_between("ingestion_timestamp", first_date, last_date))
+    records = _stamped(with_flags(lookup(landed, baselines, ["symbol", "load_date"]), z_threshold))
     tables.replace_partitions(records, gold_path, "load_date")
     with_ticks = daily.agg(tables.partition_values("load_date")).first()[0]
     without_ticks = set(map(str, _days(first_date, last_date))).difference(with_ticks)
@@ -109,7 +109,8 @@ def _daily_moments(dated: DataFrame, path: str, first_date: date, last_date: dat
     stored = tables.read(spark, path, DAILY_MOMENTS)
     known_until = stored.where(day < first_date).agg(F.max(day)).first()[0]
     since = known_until + timedelta(days=1) if known_until else date.min
-    fresh = tick_history.price_moments(dated.where(_landed_between(since, last_date)), ["load_date"])
+    unsummarised = dated.where(falls_between("ingestion_timestamp", since, last_date))
+    fresh = tick_history.price_moments(unsummarised, ["load_date"])
     same_months = stored.where(F.col("load_month").between(since.replace(day=1).isoformat(), last_date))
     kept = same_months.where(~day.between(since.isoformat(), last_date))
     filled = tables.rewrite(kept.unionByName(fresh.withColumn("load_month", F.trunc(day, "month"))), path, "load_month")
@@ -124,9 +125,3 @@ def _days(first_date: date, last_date: date) -> list[date]:
 
 def _stamped(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("anomaly_detected_ts", F.current_timestamp())
-
-
-def _landed_between(first_date: date, last_date: date) -> Column:
-    """As a range of instants, which reaches the file scan; a filter on a computed date doesn't."""
-    landed = F.col("ingestion_timestamp")
-    return (landed >= midnight(first_date)) & (landed < midnight(last_date + timedelta(days=1)))

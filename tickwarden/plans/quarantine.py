@@ -11,6 +11,7 @@ from tickwarden.schemas import LANDED_BARS, BarLayout
 from tickwarden.sources import tables
 
 RULE_VIOLATION = "Business rule violation"
+SCHEMA_VIOLATION = "Message doesn't fit the schema"
 PARTITION = "ingestion_month"
 # What tells held bars apart. Imported entries have an `entry_id`, those held by this library a `bar_id`.
 ENTRY = ("entry_id", "bar_id", "ingestion_timestamp")
@@ -33,17 +34,19 @@ def read_bars(spark: SparkSession, path: str, layout: BarLayout = LANDED_BARS) -
 def import_bars(entries: DataFrame, path: str) -> None:
     """Set up a quarantine table from entries that were held elsewhere."""
     conforming = schemas.conform(entries, schemas.QUARANTINED_BARS)
-    tables.overwrite(conforming.withColumn(PARTITION, _month()), path, PARTITION)
+    tables.replace(conforming.withColumn(PARTITION, _month()), path, PARTITION)
 
 
-def hold(validated: DataFrame, path: str, run_id: str, id_column: str = "bar_id") -> int:
+def hold(
+    validated: DataFrame, path: str, run_id: str, id_column: str = "bar_id", reason: Column | str = RULE_VIOLATION
+) -> int:
     """Append the rows that didn't pass, with the rules they broke, and return how many were added.
 
     A row is known by its id and the time it landed. Rows that are held already are skipped, whichever run
     held them. If no row fails, nothing is written.
     """
     stamps = {
-        "quarantine_reason": F.lit(RULE_VIOLATION),
+        "quarantine_reason": F.lit(reason),
         "quarantine_timestamp": F.current_timestamp(),
         "run_id": F.lit(run_id),
         PARTITION: _month(),

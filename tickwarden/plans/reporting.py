@@ -64,5 +64,5 @@ def raise_alerts(
 ) -> DataFrame:
     """Check every batch against the limits, store the breaches, and return all checks."""
     checks = pin(check_limits(judge_bars(bars, listed), limits))
-    tables.overwrite(checks.where("breached"), alerts_path)
+    tables.replace(checks.where("breached"), alerts_path)
     return checks

@@ -23,6 +23,7 @@ from tickwarden.plans import quarantine
 from tickwarden.schemas import LANDED_BARS, BarLayout
 from tickwarden.session import pin_observed, together
 from tickwarden.sources import tables
+from tickwarden.sources.messages import ACCEPTED
 
 NULL_COUNT = schemas.schema(column_name=schemas.TEXT, null_count=schemas.INTEGER, null_pct=schemas.NUMBER)
 RUN_METRICS = schemas.schema(
@@ -87,24 +88,25 @@ def curate_bars(
 
 
 def curate_ticks(landed: DataFrame, listed: TickerList, targets: SilverTables, run_id: str) -> None:
-    """The same for landed ticks. Silver holds each event once, under whatever ids it came."""
+    """The same for landed messages. Silver holds each event once, under whatever ids it came."""
     event = schemas.TICK.names
-    validated = validate_ticks(landed.select(*schemas.BRONZE_TICKS.names), listed)
+    validated = validate_ticks(landed.select(*schemas.BRONZE_TICKS.names, "status"), listed)
     events = passed(validated).groupBy(*event).agg(F.min("tick_id").alias("tick_id"))
     events = events.withColumn("event_date", utc_date("event_time"))
     # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
     rejects = validated.where(~holds(VERDICT)).distinct()
+    reason = F.when(F.col("status") == ACCEPTED, quarantine.RULE_VIOLATION).otherwise(quarantine.SCHEMA_VIOLATION)
     _run_and_record(
         run_metrics(validated, run_id, event),
         targets.metrics,
-        lambda: quarantine.hold(rejects, targets.quarantine, run_id, "tick_id"),
+        lambda: quarantine.hold(rejects, targets.quarantine, run_id, "tick_id", reason),
         lambda: tables.append_new(events, targets.silver, event, "event_date"),
     )
 
 
 def import_bars(curated: DataFrame, silver_path: str) -> None:
     """Set up a silver table from bars that were curated elsewhere."""
-    tables.overwrite(schemas.conform(curated, schemas.SILVER_BARS), silver_path, "trade_date")
+    tables.replace(schemas.conform(curated, schemas.SILVER_BARS), silver_path, "trade_date")
 
 
 def merge_bars(valid: DataFrame, silver_path: str, layout: BarLayout = LANDED_BARS) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden.config import IQR_MULTIPLIER
 from tickwarden.models.bad_ticks import latest_labels
 from tickwarden.operators import bar_anomalies, bar_history, tick_anomalies, tick_history
+from tickwarden.operators.clipping import clipped_baselines
 from tickwarden.operators.incidents import cluster_incidents
 from tickwarden.queries.inputs import flagged_ticks, priced_ticks
 from tickwarden.queries.shared_sql import (
@@ -118,7 +119,7 @@ WHERE abs(change_pct) > 20
 
 def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mean and spread after its outliers have been removed repeatedly."""
-    return tick_anomalies.clipped_baselines(priced_ticks(spark, data_dir))
+    return clipped_baselines(priced_ticks(spark, data_dir))
 
 
 _CLIPPING_PASSES = ", ".join(

@@ -53,7 +53,7 @@ def ticker_quality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the listed tickers into four groups by their shares of missing, repeated and late bars."""
     bars, listed = load(spark, data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers")
     assigned = quality_clusters.assign_clusters(quality_clusters.problem_shares(bars, listed))
-    tables.overwrite(quality_clusters.describe_clusters(assigned), new_workspace(spark, "cluster-report"))
+    tables.replace(quality_clusters.describe_clusters(assigned), new_workspace(spark, "cluster-report"))
     return assigned
 
 

@@ -138,7 +138,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     bars, set_aside = f"{work}/bars", f"{work}/set_aside"
     for source in deliveries(spark, data_dir, "bronze_ticks", work):
         await_all(curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN))
-    return tables.read(spark, bars, curation.MINUTE_BARS)
+    return curation.read_minute_bars(spark, bars)
 
 
 STREAM_MINUTE_BARS_SQL = f"""

@@ -29,6 +29,7 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+ROW_IDS = ("tick_id", "bar_id", "entry_id", "message_id")
 PRICES = ("open_price", "close_price", "high_price", "low_price")
 BAR_KEY = ("ticker", "trade_date")
 BAR_VALUES = (*BAR_KEY, *PRICES, "volume")
@@ -50,7 +51,7 @@ CSV_LINES = schema(LINE_ORIGIN, line_text=TEXT)
 BRONZE_TICKS = schema(schema(tick_id=INTEGER), TICK, LINEAGE)
 BRONZE_BARS = schema(schema(bar_id=INTEGER), BAR, LINEAGE)
 # What the two ingest jobs store: the same, and where each row came from.
-BRONZE_MESSAGES = schema(BRONZE_TICKS, message_id=INTEGER, record_quality=TEXT, ingestion_date=DATE)
+BRONZE_MESSAGES = schema(BRONZE_TICKS, message_id=INTEGER, status=TEXT, record_quality=TEXT, ingestion_date=DATE)
 BRONZE_CSV_BARS = schema(BRONZE_BARS, LINE_ORIGIN, record_quality=TEXT, ingestion_date=DATE)
 SILVER_BARS = schema(BAR, LINEAGE)
 QUARANTINED_BARS = schema(schema(entry_id=INTEGER), SILVER_BARS, quarantine_reason=TEXT, quarantine_timestamp=INSTANT)

@@ -16,6 +16,8 @@ from tickwarden.operators.joins import fan_out
 
 HEADER = ",".join(schemas.BAR.names)
 WIDTH_VIOLATION = "field_count"
+# What Spark puts in a folder's name for an empty text.
+_UNNAMED_EXPORT = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -26,9 +28,10 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     """
     path = _unescape(F.col("_metadata.file_path"))
     exported_as = _unescape(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1))
+    file_name = F.when(exported_as == _UNNAMED_EXPORT, "").when(exported_as != "", exported_as)
     return reader.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_block_start").alias("line_id"),
-        F.when(exported_as != "", exported_as).otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
+        file_name.otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line_text"),
     )

@@ -103,7 +103,13 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each batch and its number to `handle`. After a stop, the last batch may be handed over again."""
-    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), progress, pace)
+
+    def adaptively(batch: DataFrame, batch_no: int) -> None:
+        # Spark turns this off for streams with state, but what is done with a batch is an ordinary query.
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            handle(batch, batch_no)
+
+    return start(stream.writeStream.outputMode(mode).foreachBatch(adaptively), progress, pace)
 
 
 def start_updates(

@@ -6,13 +6,14 @@ never null, so the lists of partition values that are collected here stay short
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwarden.operators.joins import join_on
-from tickwarden.session import pin_observed, setting
+from tickwarden.session import pin_observed, setting, together
 from tickwarden.sources import files
 
 _STAGING = "_staging"
@@ -48,9 +49,14 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Make `rows` the whole table, and return it as read back."""
+def replace(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Make `rows` the whole table."""
     _write(_gathered(rows, partition_by), path, partition_by, _WHOLE_TABLE)
+
+
+def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """`replace` the table, and return it as read back."""
+    replace(rows, path, *partition_by)
     return read(rows.sparkSession, path, rows.schema)
 
 
@@ -119,11 +125,14 @@ def upsert(
     )
 
     changes, in_updated = changes.drop("_stored"), F.col(partition_by).cast("string").isin(list(seen["updated"]))
+    writes = []
     if seen["updated"]:
         unchanged = join_on(stored.where(in_updated), changes.where(in_updated).select(*keys), keys, "anti")
-        rewrite(unchanged.unionByName(changes.where(in_updated)), path, partition_by)
+        writes.append(lambda: rewrite(unchanged.unionByName(changes.where(in_updated)), path, partition_by))
     if len(seen["changed"]) > len(seen["updated"]):
-        append(changes.where(~in_updated), path, partition_by)
+        writes.append(lambda: append(changes.where(~in_updated), path, partition_by))
+    with _spread_over_tasks(spark):
+        together(spark, *writes)
 
 
 def drop_rows(unwanted: DataFrame, path: str, schema: StructType, keys: Sequence[str], partition_by: str) -> None:
@@ -143,7 +152,7 @@ def clear_partitions(
 ) -> None:
     """Replace those partitions with no rows. Spark itself replaces only partitions that receive one."""
     for folder in _stored_folders(spark, path, partition_by, values):
-        overwrite(empty(spark, schema).drop(partition_by), folder)
+        replace(empty(spark, schema).drop(partition_by), folder)
 
 
 def rewrite(
@@ -204,6 +213,10 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], how: tuple[s
     if not partition_by:
         writer.parquet(path)
         return
-    # Creating a file takes time however small it is, so small partitions aren't merged into one task.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k"):
+    with _spread_over_tasks(rows.sparkSession):
         writer.partitionBy(*partition_by).parquet(path)
+
+
+def _spread_over_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Creating a file takes time however small it is, so small partitions shouldn't be merged into one task."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")

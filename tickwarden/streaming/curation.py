@@ -1,5 +1,7 @@
 """Streams that build curated tables: silver bars, and minute bars from ticks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from tickwarden import schemas
 from tickwarden.config import LATE_AFTER_SECONDS
 from tickwarden.functions.clock import utc_date
 from tickwarden.operators.bars_from_ticks import bar_aggregates
+from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.feeds import lag_seconds
 from tickwarden.operators.rules import priced_ticks
 from tickwarden.plans.silver import SilverTables, curate_bars
@@ -56,7 +59,9 @@ def start_minute_bars(
 
     Lateness is judged by a tick's own landing time, not by the batch it happens to come in. As ticks come
     in landing order, the watermark never drops an on-time tick; it only frees the state of closed bars.
-    Open bars are written too, and replaced as they grow.
+
+    Each batch appends the bars that it changed, open ones included, so its cost doesn't grow with the table.
+    `read_minute_bars` picks the current version of each, and `settle_minute_bars` drops the others for good.
     """
     ticks = priced_ticks(streams.read_folder(spark, source, schemas.BRONZE_TICKS, pace))
     is_on_time = lag_seconds().between(0, late_after_seconds)
@@ -70,10 +75,28 @@ def start_minute_bars(
     )
 
     def store(changed: DataFrame, _: int) -> None:
-        tables.upsert(changed, bars_path, ["symbol", "minute_start"], "trade_date")
+        tables.append(changed, bars_path, "trade_date")
 
     set_aside = ticks.where(~is_on_time).writeStream.format("parquet").option("path", set_aside_path)
     return (
         streams.start_updates(bars, store, f"{progress}/bars", pace),
         streams.start(set_aside, f"{progress}/set_aside", pace),
     )
+
+
+def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    """The minute bars as they stand."""
+    return _current(tables.read(spark, bars_path, MINUTE_BARS))
+
+
+def settle_minute_bars(spark: SparkSession, bars_path: str, day: date) -> None:
+    """Rewrite a day that the stream has left behind with one row per bar."""
+    tables.recover(spark, bars_path, "trade_date")
+    stored = schemas.schema(MINUTE_BARS, trade_date=schemas.DATE)
+    versions = tables.read_partitions(spark, bars_path, stored, "trade_date", [str(day)])
+    tables.rewrite(_current(versions), bars_path, "trade_date")
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """A bar only ever gains ticks, so their count orders its versions."""
+    return keep_latest(versions, ["symbol", "minute_start"], ["tick_count"])

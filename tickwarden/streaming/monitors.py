@@ -130,7 +130,7 @@ def start_sla_monitor(
             F.max("duration_minutes").alias("max_duration_minutes"),
             percent(F.count_if(has_passed), F.count("*")).alias("compliance_pct"),
         )
-        tables.overwrite(days, compliance_path)
+        tables.replace(days, compliance_path)
 
     batches = batch_durations(streams.read_folder(spark, source, BRONZE_TICKS, pace), limit_minutes)
     return streams.start_batches(batches, summarize, progress, pace, "complete")
@@ -157,4 +157,4 @@ def start_feed_sessions(
 
 def _show(rows: DataFrame, path: str) -> None:
     """Replace a dashboard table, in few files instead of one per partition of the state."""
-    tables.overwrite(rows.hint("rebalance"), path)
+    tables.replace(rows.hint("rebalance"), path)

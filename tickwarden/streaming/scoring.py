@@ -78,7 +78,7 @@ def start_running_zscore(
         together(
             session,
             lambda: tables.append_new(alerts, alerts_path, ["tick_id", "ingestion_timestamp"], "month"),
-            lambda: tables.overwrite(statistics, statistics_after(batch_no)),
+            lambda: tables.replace(statistics, statistics_after(batch_no)),
         )
 
     ticks = priced_ticks(streams.read_folder(spark, source, BRONZE_TICKS, pace))
