@@ -80,7 +80,7 @@ def test_a_failed_stage_leaves_a_notice_and_the_next_run_finishes(spark, tmp_pat
     deliver(tmp_path / "source", schemas.MESSAGES, message(5))
     assert_rows(full_run.run_all(spark, config), [(day(0), "AAA", "north", 2, 0, 2, 100.0)])
     assert spark.read.parquet(config.locations.bronze).count() == 6
-    held = rows_of(spark.read.parquet(config.locations.quarantine), "tick_id", "status", "quarantine_reason")
+    held = rows_of(spark.read.parquet(config.locations.quarantine), "message_id", "status", "quarantine_reason")
     assert held == [(4, "empty", quarantine.SCHEMA_VIOLATION)]
 
 

@@ -46,6 +46,12 @@ def test_a_shuffled_lookup_spreads_the_hot_key_over_the_tasks(lopsided, as_if_hu
     assert largest(joined.withColumn("task", F.spark_partition_id()), "task") < 900
 
 
+def test_a_shuffled_lookup_spreads_even_exact_copies(spark, as_if_huge):
+    copies = spark.range(3_000, numPartitions=40).select((F.col("id") * 0).alias("key"))
+    joined = lookup(copies, table("key long, name string", (0, "same")), ["key"])
+    assert largest(joined.withColumn("task", F.spark_partition_id()), "task") < 1_200
+
+
 def test_the_counted_size_of_a_table_decides_whether_it_is_broadcast(spark, lopsided):
     keys = lopsided.select("key").distinct()
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2k"):

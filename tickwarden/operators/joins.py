@@ -143,8 +143,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         spread, copies = (join_on(side, F.broadcast(hot), keys, "left").fillna({"_ways": 1}) for side in (rows, table))
     else:
         return join_on(rows, table.hint(strategy), keys, how)
-    # A hash, not a random number: a task that is run again must send each row to the same place.
-    identity = [name for name in ROW_IDS if name in rows.columns] or rows.columns
+    # A hash, not a random number: a task that is run again must send each row to the same place. Rows
+    # without an id may be exact copies, which only the task that holds them tells apart.
+    identity = [name for name in ROW_IDS if name in rows.columns] or [*rows.columns, F.spark_partition_id()]
     spread = spread.withColumn("_salt", F.pmod(F.xxhash64(*identity), "_ways"))
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return join_on(spread.drop("_ways"), copies.drop("_ways").hint(strategy), [*keys, "_salt"], how).drop("_salt")

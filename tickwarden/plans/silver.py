@@ -90,8 +90,8 @@ def curate_bars(
 def curate_ticks(landed: DataFrame, listed: TickerList, targets: SilverTables, run_id: str) -> None:
     """The same for landed messages. Silver holds each event once, under whatever ids it came."""
     event = schemas.TICK.names
-    validated = validate_ticks(landed.select(*schemas.BRONZE_TICKS.names, "status"), listed)
-    events = passed(validated).groupBy(*event).agg(F.min("tick_id").alias("tick_id"))
+    validated = validate_ticks(landed.select("message_id", *event, *schemas.LINEAGE.names, "status"), listed)
+    events = passed(validated).groupBy(*event).agg(F.min("message_id").alias("tick_id"))
     events = events.withColumn("event_date", utc_date("event_time"))
     # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
     rejects = validated.where(~holds(VERDICT)).distinct()
@@ -99,7 +99,7 @@ def curate_ticks(landed: DataFrame, listed: TickerList, targets: SilverTables, r
     _run_and_record(
         run_metrics(validated, run_id, event),
         targets.metrics,
-        lambda: quarantine.hold(rejects, targets.quarantine, run_id, "tick_id", reason),
+        lambda: quarantine.hold(rejects, targets.quarantine, run_id, "message_id", reason),
         lambda: tables.append_new(events, targets.silver, event, "event_date"),
     )
 

@@ -62,7 +62,7 @@ def stream_dq_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a daily quality score per source as the ticks arrive, and return its final state."""
     work = new_workspace(spark, "daily-score-stream")
     listed, scores = load(spark, data_dir, "listed_tickers"), f"{work}/scores"
-    for source in deliveries(spark, data_dir, "bronze_ticks", work, *schemas.TICK.names):
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, "tick_id", *schemas.TICK.names):
         monitors.start_daily_scores(spark, source, listed, scores, f"{work}/progress", DRAIN).awaitTermination()
     return tables.read(spark, scores, monitors.DAILY_SCORES)
 
@@ -79,7 +79,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str, limits: AlertLimit
     """Watch each source's hourly quarantine rate as the ticks arrive, and return the alerts that stand."""
     work = new_workspace(spark, "alert-stream")
     listed, alerts, progress = load(spark, data_dir, "listed_tickers"), f"{work}/alerts", f"{work}/progress"
-    for source in deliveries(spark, data_dir, "bronze_ticks", work, *schemas.TICK.names):
+    for source in deliveries(spark, data_dir, "bronze_ticks", work, "tick_id", *schemas.TICK.names):
         monitors.start_quality_alerts(spark, source, listed, alerts, progress, DRAIN, limits).awaitTermination()
     return monitors.active_alerts(spark, alerts)
 

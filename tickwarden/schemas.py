@@ -29,7 +29,8 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
-ROW_IDS = ("tick_id", "bar_id", "entry_id", "message_id")
+# Columns that tell rows apart. A message's id doesn't, because the message may be delivered again.
+ROW_IDS = ("tick_id", "bar_id", "entry_id")
 PRICES = ("open_price", "close_price", "high_price", "low_price")
 BAR_KEY = ("ticker", "trade_date")
 BAR_VALUES = (*BAR_KEY, *PRICES, "volume")
