@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import assert_rows, rows_of
-from tickwarden.operators.joins import hot_keys, join_on, lookup
+from tickwarden.operators.incidents import label_components
+from tickwarden.operators.joins import estimated_bytes, hot_keys, join_on, lookup
 from tickwarden.operators.ordering import SLICE, Ordering, before
 from tickwarden.queries.catalog import QUERIES
 from tickwarden.session import new_workspace, setting, shared_folder, together
@@ -84,6 +85,13 @@ def test_a_lead_in_reaches_across_several_slices(lopsided, as_if_huge):
     assert_rows(sums.where("NOT is_lead_in").select("id", "sum"), lopsided.select("id", plain))
 
 
+def test_size_estimates_do_not_compound_over_the_steps_of_a_contraction(spark):
+    chain = spark.range(60).selectExpr("id AS node", "id + 1 AS neighbour")
+    labelled = label_components(chain, chain)
+    assert labelled.select("node").distinct().count() == 1
+    assert estimated_bytes(labelled) < 10**100
+
+
 def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, data_dir):
     assert "row_number(), 1, Partial" in plan_of(QUERIES["dedup_latest"](spark, data_dir))
 

@@ -11,7 +11,7 @@ from tickwarden.models.price_levels import price_levels, with_deviations
 from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.joins import Measured, lookup, measure
 from tickwarden.operators.ordering import before
-from tickwarden.session import together
+from tickwarden.session import pin, together
 from tickwarden.sources import tables
 
 # Distances are capped because a price off by a factor of 100 is no surer a mistake than one off by 2.
@@ -72,9 +72,10 @@ def train_and_score(
 
     model = train(lookup(ticks.where(is_past), labels, ["tick_id"], "inner"), levels)
     held_out = lookup(ticks.where(~is_past), labels, ["tick_id"])
-    quality = ranking_quality(score(held_out.where(F.isnotnull("label")), levels, model))
+    scored = pin(score(held_out, levels, model).select("tick_id", "label", "bad_probability"))
+    quality = ranking_quality(scored)
     together(spark, lambda: model.save(spark, model_path), lambda: tables.replace(quality, quality_path))
-    return score(held_out, levels, model).select("tick_id", "label", "bad_probability")
+    return scored
 
 
 def _with_features(ticks: DataFrame, levels: Measured) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import period_index, seconds_between
 from tickwarden.functions.numeric import holds
 from tickwarden.operators.joins import Measured, lookup, measure
-from tickwarden.session import pin
+from tickwarden.session import pin, pin_as_table
 
 _CELL = ("lane", "shared", "period")
 
@@ -48,10 +48,13 @@ def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     long chain takes few steps, and no component is ever gathered in one place.
     """
     merges = []
-    while (links := measure(edges.where(F.col("node") != F.col("neighbour")).distinct())).row_count:
-        merge = measure(_choose_representatives(links.table, seed=len(merges)))
+    while True:
+        links = pin_as_table(edges.where(F.col("node") != F.col("neighbour")).distinct())
+        merge = measure(_choose_representatives(links, seed=len(merges)))
+        if not merge.row_count:
+            break
         merges.append(merge)
-        edges = _relabel(_relabel(links.table, "node", merge), "neighbour", merge)
+        edges = _relabel(_relabel(links, "node", merge), "neighbour", merge)
     # Later merges are smaller, so they are folded into the first before that meets the rows.
     while len(merges) > 1:
         later, earlier = merges.pop(), merges.pop()

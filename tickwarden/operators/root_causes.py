@@ -34,23 +34,28 @@ def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct:
         raise ValueError("min_share_pct must be positive")
     first_broken = F.coalesce(*(F.when(~holds(rule.column), rule.name) for rule in BAR_RULES))
     cells = with_ingestion_date(validated).groupBy(*DIMENSIONS, first_broken.alias("rule_name")).count()
-    cells, totals = pin_observed(cells, bars=F.sum("count"), failures=_failures())
+    failures = F.sum(F.when(F.isnotnull("rule_name"), F.col("count")))
+    cells, totals = pin_observed(cells, bars=F.sum("count"), failures=failures)
     all_bars, all_failures = totals["bars"] or 0, totals["failures"] or 0
 
-    suspects = (
-        _in_segments(cells)
-        .groupBy(*SEGMENT)
-        .agg(F.sum("count").alias("bars"), _failures().alias("failures"))
+    failed = _in_segments(cells.where(F.isnotnull("rule_name")).withColumn("cell", F.struct(*DIMENSIONS)))
+    # Each scope has at most 100 / min_share_pct such segments, which bounds both broadcasts and the ranking.
+    frequent = (
+        failed.groupBy(*SEGMENT)
+        .agg(F.sum("count").alias("failures"))
         .where(F.col("failures") * 100 >= all_failures * min_share_pct)
+    )
+    suspects = (
+        join_on(_in_segments(cells), F.broadcast(frequent), SEGMENT, "inner")
+        .groupBy(*frequent.columns)
+        .agg(F.sum("count").alias("bars"))
         .withColumn("reliability", _lower_bound(F.col("failures"), F.col("bars")))
         .where(F.col("reliability") * all_bars > all_failures)
         .select(*SEGMENT, "reliability", percent("failures", "bars").alias("segment_fail_pct"))
     )
-    failed = cells.where(F.isnotnull("rule_name")).withColumn("cell", F.struct(*DIMENSIONS))
     blame = F.struct("reliability", -F.length("scope"), *SEGMENT, "segment_fail_pct")
-    # Each scope has at most 100 / min_share_pct suspects, which bounds this broadcast and the ranking.
     blamed = (
-        join_on(_in_segments(failed), F.broadcast(suspects), SEGMENT, "left")
+        join_on(failed, F.broadcast(suspects), SEGMENT, "left")
         .groupBy("cell", "rule_name", "count")
         .agg(F.max(F.when(F.isnotnull("reliability"), blame)).alias("blame"))
         .select("blame.*", "rule_name", "count")
@@ -84,10 +89,6 @@ def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct:
     )
 
 
-def _failures() -> Column:
-    return F.sum(F.when(F.isnotnull("rule_name"), F.col("count")))
-
-
 def _described() -> Column:
     """A segment in words, such as "source_system=north, ticker=(null)"."""
     terms = (

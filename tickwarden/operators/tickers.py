@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import lookup, measure
+from tickwarden.operators.joins import fan_out, lookup, measure
 
 # Kinds of match that aren't a replaced character; those are named by their position, from 1.
 _EQUAL, _SHORTENED = 0, -1
@@ -45,7 +45,7 @@ def suggest_corrections(bars: DataFrame, listed: DataFrame) -> DataFrame:
         .withColumn("longest", known.agg(F.max(F.length("ticker"))).scalar())
     )
     index = (
-        _with_forms(known, "ticker", whole=[_EQUAL], shortened=_SHORTENED)
+        _with_forms(fan_out(known), "ticker", whole=[_EQUAL], shortened=_SHORTENED)
         .groupBy("kind", "text")
         .agg(F.count("*").alias("matches"), F.min("ticker").alias("first_match"))
     )

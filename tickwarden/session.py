@@ -54,6 +54,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """`pin` for rows that a loop joins with themselves.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. After a dozen steps that
+    number has millions of digits, and planning takes minutes. A table starts again from its real size.
+    """
+    path = new_workspace(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pin_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`pin`, and the values of a few small aggregates over the rows, taken in the same pass."""
     observation = Observation()
