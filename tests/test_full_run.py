@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import body, day, deliver, message, stopped_at
+from tests.builders import at, bar, body, day, deliver, message, stopped_at, tick
 from tests.compare import assert_rows, rows_of
 from tickwarden import cli, schemas
 from tickwarden.config import STAGE_RETRIES, AlertLimits, Locations, Retry, RunConfig, load_config, load_limits
@@ -134,6 +134,15 @@ def test_commands_for_ticks_read_what_ingest_has_landed(spark, tmp_path, config)
     assert_rows(spark.read.parquet(config.locations.anomalies).select("tick_id", "is_anomaly"), [(1, True), (2, True)])
 
 
+def test_commands_take_dates_and_times(spark, tmp_path, config):
+    deliver(tmp_path / "bronze", schemas.BRONZE_BARS, bar(1), bar(2, ingestion_timestamp=at(days=1)))
+    command(tmp_path, "curate-slots", "bronze tickers silver quarantine metrics", "--until", at(days=1).isoformat())
+    assert rows_of(spark.read.parquet(config.locations.silver), "bar_id") == [(1,)]
+    deliver(tmp_path / "ticks", schemas.BRONZE_TICKS, tick(1), tick(2, ingestion_timestamp=at(days=1)))
+    command(tmp_path, "score-days", "ticks anomalies", "--first-date", str(day(1)), "--last-date", str(day(1)))
+    assert rows_of(spark.read.parquet(config.locations.anomalies), "tick_id", "history_count") == [(2, 2)]
+
+
 def test_the_query_command_runs_a_query_by_name(skewed_dir, capsys):
     cli.main(["query", "--name", "heavy_symbols", "--data-dir", skewed_dir])
     assert "HOT" in capsys.readouterr().out

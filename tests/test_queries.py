@@ -1,6 +1,7 @@
 """Every query against its DuckDB SQL: on the market data, on skewed odd data, and on empty tables."""
 
 from collections.abc import Collection
+from pathlib import Path
 
 import pytest
 
@@ -59,6 +60,11 @@ def test_only_open_ended_queries_lack_sql():
     assert QUERIES.keys() - QUERY_SQL.keys() == WITHOUT_SQL
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in documented] == []
+
+
 @pytest.mark.parametrize("name", QUERY_SQL)
 def test_on_market_data(spark, data_dir, name):
     check(spark, name, data_dir)

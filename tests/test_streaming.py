@@ -7,6 +7,7 @@ from tests.builders import at, bar, body, day, deliver, listing, message, series
 from tests.compare import assert_rows, rows_of
 from tickwarden import schemas
 from tickwarden.plans import silver
+from tickwarden.session import setting
 from tickwarden.sources import tables
 from tickwarden.sources.streams import DRAIN, Pace, await_all
 from tickwarden.streaming import curation, ingest, monitors, scoring
@@ -99,6 +100,14 @@ def test_monitors_revise_their_tables_after_a_restart(spark, tmp_path):
     assert_rows(shown("alerts").select("quarantine_rate_pct", "is_active"), [(10.0, False)] * 4)
 
 
+def test_a_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    source = deliver(tmp_path / "source", schemas.BRONZE_TICKS, tick(1))
+    with setting(spark, "spark.sql.shuffle.partitions", "5000"):
+        monitors.start_sla_monitor(spark, source, f"{tmp_path}/sla", f"{tmp_path}/progress", DRAIN).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_minute_bar_grows_across_a_stop_and_untimely_ticks_are_set_aside(spark, tmp_path):
     places = f"{tmp_path}/source", f"{tmp_path}/bars", f"{tmp_path}/aside", f"{tmp_path}/progress"
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, landing(30, 31, price=12.0), landing(40, 39, price=99.0))

@@ -75,7 +75,9 @@ def pin_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions; lost blocks are recomputed from their source."""
-    rows.persist()
+    # By default a cached shuffle keeps all of its partitions, and every later task or file would be as small.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,6 +1,7 @@
 """Where streams come from, and how fast they are taken."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
@@ -99,6 +100,15 @@ def start(writer: DataStreamWriter, progress: str, pace: Pace) -> StreamingQuery
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in this block get at most one state partition per core.
+
+    Every partition writes files on every trigger, however little it holds, and Spark never merges them.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return setting(spark, "spark.sql.shuffle.partitions", str(partitions))
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:

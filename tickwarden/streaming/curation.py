@@ -78,10 +78,11 @@ def start_minute_bars(
         tables.append(changed, bars_path, "trade_date")
 
     set_aside = ticks.where(~is_on_time).writeStream.format("parquet").option("path", set_aside_path)
-    return (
-        streams.start_updates(bars, store, f"{progress}/bars", pace),
-        streams.start(set_aside, f"{progress}/set_aside", pace),
-    )
+    with streams.state_per_core(spark):
+        return (
+            streams.start_updates(bars, store, f"{progress}/bars", pace),
+            streams.start(set_aside, f"{progress}/set_aside", pace),
+        )
 
 
 def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:

@@ -4,6 +4,8 @@ Each task aggregates its ticks before they reach the state, so a dominant source
 holds one row per day, period, session or ingestion batch: it grows with time, not with the ticks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +68,7 @@ def start_daily_scores(
     ticks = validate_ticks(streams.read_folder(spark, source, BRONZE_TICKS, pace), listed)
     day = utc_date(F.coalesce("event_time", "ingestion_timestamp")).alias("report_date")
     scores = dq_score(ticks, [day, "source_system"])
-    return streams.start_batches(scores, lambda rows, _: _show(rows, scores_path), progress, pace, "complete")
+    return _keep_current(scores, scores_path, progress, pace)
 
 
 def start_quality_alerts(
@@ -101,7 +103,8 @@ def start_quality_alerts(
     def store(changed: DataFrame, _: int) -> None:
         tables.upsert(changed, alerts_path, ["window_start", "source_system"], "month", insert_if=F.col("is_active"))
 
-    return streams.start_updates(periods.select(*ALERTS.names, "month"), store, progress, pace)
+    with streams.state_per_core(spark):
+        return streams.start_updates(periods.select(*ALERTS.names, "month"), store, progress, pace)
 
 
 def active_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
@@ -122,18 +125,17 @@ def start_sla_monitor(
     Nothing says when a batch is over, and any later row can turn a pass into a failure, so all stay open.
     """
 
-    def summarize(batches: DataFrame, _: int) -> None:
+    def by_day(batches: DataFrame) -> DataFrame:
         has_passed = F.col("sla_status") == "PASS"
-        days = batches.groupBy(utc_date("batch_start").alias("start_date")).agg(
+        return batches.groupBy(utc_date("batch_start").alias("start_date")).agg(
             F.count("*").alias("batch_count"),
             F.count_if(~has_passed).alias("failed_count"),
             F.max("duration_minutes").alias("max_duration_minutes"),
             percent(F.count_if(has_passed), F.count("*")).alias("compliance_pct"),
         )
-        tables.replace(days, compliance_path)
 
     batches = batch_durations(streams.read_folder(spark, source, BRONZE_TICKS, pace), limit_minutes)
-    return streams.start_batches(batches, summarize, progress, pace, "complete")
+    return _keep_current(batches, compliance_path, progress, pace, by_day)
 
 
 def start_feed_sessions(
@@ -152,9 +154,20 @@ def start_feed_sessions(
     )
     # Without this, Spark sends every tick of a source to one task. A stream keeps the settings it starts with.
     with setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        return streams.start_batches(sessions, lambda rows, _: _show(rows, sessions_path), progress, pace, "complete")
+        return _keep_current(sessions, sessions_path, progress, pace)
+
+
+def _keep_current(
+    aggregates: DataFrame,
+    path: str,
+    progress: str,
+    pace: Pace,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """After each batch, replace a dashboard table with all the aggregates in few files, or with their summary."""
 
+    def store(rows: DataFrame, _: int) -> None:
+        tables.replace(summarize(rows) if summarize else rows.hint("rebalance"), path)
 
-def _show(rows: DataFrame, path: str) -> None:
-    """Replace a dashboard table, in few files instead of one per partition of the state."""
-    tables.replace(rows.hint("rebalance"), path)
+    with streams.state_per_core(aggregates.sparkSession):
+        return streams.start_batches(aggregates, store, progress, pace, "complete")
