@@ -1,7 +1,6 @@
 """The few file-system calls that Spark's readers and writers don't offer.
 
-They go through Hadoop, so they work on every store that the session can read, and they touch names
-only, never table contents.
+They go through Hadoop, so they work on every store that the session can read. They never touch table contents.
 """
 
 import uuid
@@ -36,6 +35,16 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(target)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that doesn't exist yet."""
+    store, target = _locate(spark, path)
+    stream = store.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class StagingFolder:
     """A new, uniquely named folder. This is the only kind of path that the library removes."""
 
