@@ -44,7 +44,7 @@ def odd_documents() -> list[Document]:
         (9007, "a " + prose(907, 40)),
         (9007, "b " + prose(908, 40)),
         (9007, None),
-        (9008, "﻿😀 no break wide \x00nul\x1c  İß <|endoftext|> it's\n\n 3.14 "),
+        (9008, "\ufeff😀 no\u00a0break\u2003wide \x00nul\x1c  İß <|endoftext|> it's\n\n 3.14 "),
         (None, prose(909, 40)),
         (2**63 - 1, prose(901, 30)),
     ]

@@ -19,7 +19,7 @@ from tickwarden.llm.bit_packing import TokenReader, TokenWriter, bits_for, pack,
 from tickwarden.llm.token_files import read_manifest, read_token_files, write_token_files
 from tickwarden.session import setting
 
-AWKWARD = [*"ab Z1.,!'\n\t\x1c\x85\xa0é語😀    　", "'s", "'ll", "  ", "<|endoftext|>"]
+AWKWARD = [*"ab Z1.,!'\n\t\x1c\x85\xa0é語😀\u1680\u2003\u2028\u205f\u3000", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

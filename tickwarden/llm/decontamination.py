@@ -71,7 +71,8 @@ def find_contamination(
     hits = passes[0] if len(passes) == 1 else _merge_passes(reduce(DataFrame.union, passes))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     enough = F.col("n_hit") * limit.denominator >= F.col("n_words") * limit.numerator
-    counted = hits.withColumns({"item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))), "n_hit": n_hit})
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    counted = hits.withColumns({"item_ids": item_ids, "n_hit": n_hit})
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
@@ -102,8 +103,8 @@ def _phrases(items: pa.Table, window: int) -> Phrases:
         code = words.codes[starts + np.minimum(step, lengths - 1)]
         _, example, phrase = np.unique(phrase * len(words.vocabulary) + code, return_index=True, return_inverse=True)
     bounds, holders = _distinct_by_row(phrase, item, len(example))
-    ends = (starts + lengths)[example]
-    return Phrases(words.vocabulary, words.codes, ends, lengths[example], bounds, holders, items["item_id"].combine_chunks())
+    ends, item_ids = (starts + lengths)[example], items["item_id"].combine_chunks()
+    return Phrases(words.vocabulary, words.codes, ends, lengths[example], bounds, holders, item_ids)
 
 
 def _search(block: Broadcast, shard: pa.RecordBatch) -> Iterator[Columns]:

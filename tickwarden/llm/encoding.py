@@ -7,7 +7,6 @@ on their surroundings. Other kinds of tokenizer get each text whole.
 
 import os
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,7 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _MEMO_BYTES = 12 * 2**20
-_BYTES_PER_CALL = 2**14
+_BYTES_PER_CALL = 2**11
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _STOPS = b".,;:!?"
 _SPACE_OR_STOP = bytes(byte in b" " + _STOPS for byte in range(256))
@@ -87,9 +86,9 @@ class Encoder:
         lengths, ids = [self._lengths], [self._ids]
         for part in by_weight(np.diff(ragged.from_binary(new)[1]), _BYTES_PER_CALL):
             strings = new[part].to_numpy(zero_copy_only=False).tolist()
-            found = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int32))
-            ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
+            found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings)).astype(np.int32))
+            ids.append(np.array(found.ids, ID_TYPE))
         self._known, self._lengths, self._ids = coded.dictionary, np.concatenate(lengths), np.concatenate(ids)
         return coded.indices.to_numpy()[known:]
 

@@ -54,7 +54,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, linked: Comparison)
 
 
 def _link_block(linked: Comparison, block: pa.RecordBatch) -> Columns:
-    group, blocks, number, weight, ids = (block[name].to_numpy() for name in ("group", "blocks", "block", "weight", "id"))
+    copied = ("group", "blocks", "block", "weight", "id")
+    group, blocks, number, weight, ids = (block[name].to_numpy() for name in copied)
     adjacent = linked(block["payload"])
     other = _smallest_id(smallest_reachable(adjacent), ids)
     stray = np.zeros(len(ids), bool)

@@ -2,17 +2,34 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.llm import pii, pii_labelers, url_filter
+from tickwarden.llm.crf import Tagger
 from tickwarden.llm.decontamination import find_contamination
 from tickwarden.llm.minhash import MinHash
 from tickwarden.llm.near_dedup import near_duplicate_groups
+from tickwarden.llm.packing import cut_pieces, pack_pieces
+from tickwarden.llm.spans import placeholders
 from tickwarden.llm.substring_dedup import remove_repeats
+from tickwarden.llm.tables import store
+from tickwarden.llm.token_counts import apply_edits, index_tokens
 from tickwarden.llm.token_files import read_token_files, write_token_files
+from tickwarden.llm.top_k import quantize, top_inner_products
+from tickwarden.llm.toxicity import score_toxicity, train_toxicity
 from tickwarden.session import new_workspace
 from tickwarden.sources.dataset import location
 
+SEQUENCE_TOKENS, SEQUENCE_END_ID = 1024, 2
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
@@ -55,6 +72,24 @@ def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending offsets, and whether its label was held out of training."""
+    docs = load(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_tagger(docs, load(spark, data_dir, "labels")))
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+    )
+
+
+def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
+    """A tagger that has never seen a fifth of the labels, on which it can therefore be judged."""
+    return train_toxicity(docs, labels.where(~_held_out()))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in 13-word passages of the benchmark, and the items that they come from."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
@@ -100,3 +135,79 @@ def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 between sets of three-word shingles."""
     scheme = MinHash(shingle_words=3, threshold=Fraction(85, 100))
     return near_duplicate_groups(load(spark, data_dir, "documents"), scheme)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under `URL_RULES`. A page that no rule fits is allowed."""
+    return url_filter.judge_urls(load(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, url_filter.RULES))
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules (verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
+def top_k_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, at eight fractional bits."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+TOP_K_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, CAST(list_inner_product(q.vector, v.vector) AS BIGINT) AS score
+    FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND q.vec_id != v.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
+
+def redaction_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What redacting emails, IP addresses, cards and phone numbers does to each document's token count."""
+    index = store(index_tokens(load(spark, data_dir, "documents")))
+    edited = apply_edits(index, placeholders(pii.trusted_spans(F.col("text"))))
+    return edited.select("doc_id", "n_tokens_before", "n_edits", "n_reencoded", "n_tokens")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(load(spark, data_dir, "documents"), SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    return pack_pieces(store(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), SEQUENCE_TOKENS)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of the spans that the trusted patterns find, and all spans."""
+    docs = load(spark, data_dir, "documents")
+    trusted = F.filter("spans", lambda span: ~span.learned)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(trusted, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(docs, pii.train_classifier(docs)).select(
+        "doc_id",
+        *map(count, pii_labelers.TRUSTED),
+        F.sha2(_listed(trusted, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
