@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickwarden.llm import ragged
+from tickwarden.llm.tasks import by_weight
 from tickwarden.llm.words import Words, hash_values, mix
 
 PREFIX_LENGTHS = (5, 7)
@@ -21,6 +22,8 @@ SUFFIX_LENGTHS = (5,)
 
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 _LARGEST_EXPONENT = 40.0
+# Whole texts are chained up to about this length, at which the working arrays still fit the processor's cache.
+_WORDS_PER_CHAIN = 2**15
 
 
 class Tagger(NamedTuple):
@@ -51,6 +54,16 @@ def word_features(words: Words) -> np.ndarray:
 
 def forward_backward(emissions: np.ndarray, bounds: np.ndarray, cohesion: float) -> tuple[np.ndarray, float, float]:
     """Over all texts: each word's marginal, the expected number of cohering pairs, and the log partition sum."""
+    marginals, pairs, log_sum = np.zeros(len(emissions)), 0.0, 0.0
+    for texts in by_weight(np.diff(bounds), _WORDS_PER_CHAIN):
+        own = bounds[texts.start : texts.stop + 1]
+        words = slice(own[0], own[-1])
+        marginals[words], more_pairs, more_log_sum = _along_one_chain(emissions[words], own - own[0], cohesion)
+        pairs, log_sum = pairs + more_pairs, log_sum + more_log_sum
+    return marginals, pairs, log_sum
+
+
+def _along_one_chain(emissions: np.ndarray, bounds: np.ndarray, cohesion: float) -> tuple[np.ndarray, float, float]:
     places = np.arange(len(emissions)) + ragged.owners(bounds) + 1
     # A word that can't be inside stands before each text, and makes the texts independent parts of one chain.
     odds = np.zeros(len(emissions) + len(bounds))
@@ -59,7 +72,7 @@ def forward_backward(emissions: np.ndarray, bounds: np.ndarray, cohesion: float)
     forward, backward = (_iterate(bond * side, side, np.ones(len(side))) for side in (odds, odds[::-1]))
     both = forward[places] * backward[::-1][places] / odds[places]
     marginals, pull = both / (1 + both), bond * forward[places - 1]
-    return marginals, float(marginals @ (pull / (1 + pull))), float(np.log1p(forward).sum())
+    return marginals, float((marginals * pull / (1 + pull)).sum()), float(np.log1p(forward).sum())
 
 
 def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
