@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.llm import ragged
 from tickwarden.llm.tables import one_per_id, store, store_observed
 from tickwarden.llm.tasks import Columns, map_groups, map_partitions
 
