@@ -47,7 +47,7 @@ def test_quartiles_of_large_groups_are_exact(as_if_huge):
     }
     rows = table("key string, value double", *((key, value) for key, values in groups.items() for value in values))
     expected = [(key, *np.quantile(values, [0.25, 0.75])) for key, values in groups.items()]
-    assert_rows(exact_quartiles(rows, "key", "value"), expected)
+    assert_rows(exact_quartiles(rows, "key", "value").select("key", "q1", "q3"), expected)
 
 
 def test_a_spike_in_a_short_history_is_found_by_quartiles_and_median_only():

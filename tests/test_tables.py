@@ -77,7 +77,7 @@ def test_rows_that_were_not_fully_staged_are_ignored(spark, folder):
     upsert(folder, ("a", 1, 0))
     with stopped_at(tables.files.StagingFolder, "seal"):
         upsert(folder, ("a", 2, 0))
-    tables.recover(spark, str(folder), "day")
+    tables.recover(spark, str(folder))
     assert_rows(stored(spark, folder), rows(("a", 1, 0)))
 
 

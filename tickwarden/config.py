@@ -14,8 +14,9 @@ SLA_MINUTES = 5
 LATE_AFTER_SECONDS = 300
 TRIGGER_INTERVAL = "30 seconds"
 ROWS_PER_TRIGGER = 10_000
+ROWS_PER_FILE = 1_000
 
-SOURCE_MODES = ("csv", "csv_lines", "messages")
+SOURCE_MODES = ("csv", "csv_lines", "bars", "messages")
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,7 @@ class Locations:
     metrics: str
     anomalies: str
     scorecard: str
+    dashboard: str
     run_alerts: str
     notices: str
     progress: str
@@ -81,9 +83,11 @@ class RunConfig:
     """Everything that a full run needs to know.
 
     `source_mode` says what `source` is: "csv" for a folder of CSV files, "csv_lines" for a table
-    that holds such files line by line, "messages" for a message folder or a kafka:// address.
-    Waiting messages are landed in one batch unless `rows_per_trigger` limits it. `tickers` is the location
-    of a table with a `ticker` column, or the list of valid tickers itself.
+    that holds such files line by line, "bars" for a table of landed bars that serves as bronze itself, "messages"
+    for a message folder or a kafka:// address. Waiting messages are landed in one batch unless `rows_per_trigger` or
+    `bytes_per_trigger` limits it. `tickers` is the location of a table with a `ticker` column, or the list of valid
+    tickers itself. `rules` are SQL conditions, by name, that a row must satisfy besides the business rules. Without
+    an `iqr_multiplier`, bars are judged by z-score alone.
     """
 
     source_mode: str
@@ -91,9 +95,13 @@ class RunConfig:
     tickers: str | Sequence[str]
     locations: Locations
     z_threshold: float = Z_THRESHOLD
-    iqr_multiplier: float = IQR_MULTIPLIER
+    iqr_multiplier: float | None = IQR_MULTIPLIER
     limits: AlertLimits = AlertLimits()
+    rules: Mapping[str, str] = field(default_factory=dict)
+    dashboard: bool = True
     rows_per_trigger: int | None = None
+    rows_per_file: int = ROWS_PER_FILE
+    bytes_per_trigger: int | None = None
     retries: Mapping[str, Retry] = field(default_factory=STAGE_RETRIES.copy)
 
     def __post_init__(self) -> None:

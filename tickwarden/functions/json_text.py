@@ -5,7 +5,8 @@ string "12" alike into a string column, and it ignores whatever follows the firs
 get a leading space before parsing, and the body is parsed as the first of two elements of an array.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ _SECONDS = r":\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
 
-def with_fields(rows: DataFrame, body: str, names: Sequence[str]) -> DataFrame:
+def with_fields(
+    rows: DataFrame, body: str, names: Sequence[str], aliases: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Add `is_object` and, as `raw_<name>`, the last top-level value of each name in the body.
 
-    Raw values are meant for `json_type` and the `as_*` functions below.
+    A name that is absent or null takes the first value among its `aliases`. Raw values are meant for `json_type`
+    and the `as_*` functions below.
     """
-    layout = ", ".join(f"`{_MARK}{name}`: string" for name in names)
+    spellings = {name: [name, *(aliases or {}).get(name, ())] for name in names}
+    read = list(dict.fromkeys(chain.from_iterable(spellings.values())))
+    layout = ", ".join(f"`{_MARK}{name.replace('`', '``')}`: string" for name in read)
     parsed = _with_object(rows, body, f"struct<{layout}, {_SEAL}: string>")
-    raw = {f"raw_{name}": F.col("_object")[_MARK + name] for name in names}
+    # Spark can't pick between fields whose names differ only in case, so they are taken by position.
+    numbered = F.col("_object").cast(f"struct<{', '.join(f'f{place}: string' for place in range(len(read) + 1))}>")
+    raw = {f"raw_{name}": F.coalesce(*(numbered[f"f{read.index(one)}"] for one in spellings[name])) for name in names}
     return parsed.withColumns({"is_object": F.isnotnull("_object"), **raw}).drop("_object")
 
 

@@ -7,8 +7,8 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.clock import DAY
 from tickwarden.functions.numeric import exact_percent, holds, is_finite
-from tickwarden.operators.metrics import with_ingestion_date
 from tickwarden.operators.rules import Rule, count_outcomes, evaluate
 from tickwarden.schemas import BAR, PRICES
 from tickwarden.session import together
@@ -19,7 +19,7 @@ RATIOS = {"close_to_open": "try_divide(close_price, open_price)", "high_to_low":
 COUNTS = {
     "ticker_length": "length(ticker)",
     "weekday": "weekday(trade_date)",
-    "days_to_land": "datediff(ingestion_date, trade_date)",
+    "days_to_land": f"floor(unix_seconds(ingestion_timestamp) / {DAY}) - unix_date(trade_date)",
 }
 # Character sets for tickers, narrowest first.
 ALPHABETS = ("A-Z", "A-Z0-9", "A-Z0-9.-", "A-Za-z0-9._-")
@@ -57,7 +57,7 @@ def try_rules(rules: Sequence[Rule], curated: DataFrame, landed: DataFrame, max_
     """
 
     def outcomes(bars: DataFrame) -> DataFrame:
-        counts = count_outcomes(evaluate(with_ingestion_date(bars), rules), rules)
+        counts = count_outcomes(evaluate(bars, rules), rules)
         return counts.withColumn("bars", F.expr("pass_count + fail_count + unknown_count"))
 
     failures = F.col("fail_count")
@@ -80,8 +80,7 @@ def _usual_ranges(curated: DataFrame, quantities: Mapping[str, str]) -> dict[str
     """The two tail quantiles of each quantity that has values, from a histogram with three significant digits."""
     values = F.array(*(F.expr(formula).cast("double") for formula in quantities.values()))
     histogram = (
-        with_ingestion_date(curated)
-        .select(F.posexplode(values).alias("quantity", "value"))
+        curated.select(F.posexplode(values).alias("quantity", "value"))
         .where(is_finite("value"))
         .withColumn("power", F.zeroifnull(F.floor(F.log10(F.abs("value")))) - 2)
         .groupBy("quantity", "power", F.rint(F.col("value") * F.exp(F.col("power") * -math.log(10))).alias("digits"))

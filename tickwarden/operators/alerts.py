@@ -1,13 +1,15 @@
 """Comparing quality metrics with their limits."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from operator import gt, lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.config import AlertLimits
+from tickwarden.functions.clock import utc_date
 from tickwarden.functions.numeric import holds, percent
+from tickwarden.operators.joins import join_on
 from tickwarden.operators.metrics import DAY_AND_SOURCE, dq_score, with_ingestion_date
 from tickwarden.operators.rules import VERDICT
 
@@ -15,18 +17,26 @@ from tickwarden.operators.rules import VERDICT
 def check_limits(judged: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
     """Per batch of validated and flagged rows, one row for each limit and whether it is `breached`."""
     rate = percent(F.count_if("is_anomaly"), F.count_if(VERDICT))
-    return compare_with_limits(dq_score(judged, ["batch_id"], anomaly_rate_pct=rate), "batch_id", limits)
+    return compare_with_limits(dq_score(judged, ["batch_id"], anomaly_rate_pct=rate), ["batch_id"], limits)
 
 
-def compare_with_limits(scores: DataFrame, key: str, limits: AlertLimits = AlertLimits()) -> DataFrame:
-    """The same for each `key` of a `dq_score` result that also has an `anomaly_rate_pct`."""
+def check_feed_limits(validated: DataFrame, flagged: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
+    """The same per day of enqueuing and source, for validated messages and the flagged ticks that came of them."""
+    day, by = utc_date("enqueued_time").alias("enqueued_date"), ["enqueued_date", "source_system"]
+    rate = percent(F.count_if("is_anomaly"), F.count("*")).alias("anomaly_rate_pct")
+    scores = join_on(dq_score(validated, [day, by[1]]), flagged.groupBy(day, by[1]).agg(rate), by, "left")
+    return compare_with_limits(scores, [*by, "total_records", "valid_records"], limits)
+
+
+def compare_with_limits(scores: DataFrame, kept: Sequence[str], limits: AlertLimits = AlertLimits()) -> DataFrame:
+    """The same for each row of a `dq_score` result that also has an `anomaly_rate_pct`, with its `kept` columns."""
     quarantined = percent(F.col("total_records") - F.col("valid_records"), "total_records")
     checks = F.array(
         _check("dq_score", F.col("dq_score"), lt, limits.min_dq_score),
         _check("anomaly_rate_pct", F.col("anomaly_rate_pct"), gt, limits.max_anomaly_rate_pct),
         _check("quarantine_rate_pct", quarantined, gt, limits.max_quarantine_rate_pct),
     )
-    return scores.select(key, F.inline(checks))
+    return scores.select(*kept, F.inline(checks))
 
 
 def breach_streaks(validated: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.config import Z_THRESHOLD
-from tickwarden.functions.numeric import finite, is_finite
+from tickwarden.functions.numeric import finite, holds, is_finite
 from tickwarden.functions.outliers import fences, is_outside, reaches, spread, z_score
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.quantiles import QUARTILES
+from tickwarden.operators.rules import BAR_RULES, VERDICT, TickerList, evaluate_unlisted, passed, with_listing
+from tickwarden.session import pin
 
 MEASURES = {"price": "close_price", "volume": "volume"}
 # Scales a deviation in median deviations to a z-score (Iglewicz and Hoaglin, 1993).
@@ -22,12 +24,16 @@ def flag_bars(
     z_threshold: float = Z_THRESHOLD,
     iqr_multiplier: float | None = None,
     among: Column | None = None,
+    listed: TickerList | None = None,
 ) -> DataFrame:
     """Add `price_z`, `volume_z`, a flag per measure, `is_anomaly` and the tests that fired.
 
     The z-score tests take any bars, however many a ticker has. `iqr_multiplier` adds the interquartile
     tests; pass it only for deduplicated bars, of which a ticker has at most one per day, because their
     exact quartiles are worked out in memory. Rows outside `among` neither shape a baseline nor get flags.
+
+    With `listed`, bars also get `is_valid_ticker`, and flags only where that holds. The list is joined to the
+    baselines, so the bars themselves still pass through a single lookup.
     """
     usable = F.lit(True) if among is None else among
     values = {f"_{measure}": F.when(usable, finite(F.col(name).cast("double"))) for measure, name in MEASURES.items()}
@@ -49,15 +55,31 @@ def flag_bars(
 
     flags = {f"is_{measure}_anomaly": any_fired(measure) for measure in MEASURES} | {"is_anomaly": any_fired()}
     reason = F.when(F.col("is_anomaly"), F.concat_ws(",", *(F.when(F.col(test), test) for test in tests)))
+    baselines, kept = measured.groupBy("ticker").agg(F.count("*").alias("_bars"), *statistics), bars.columns
+    if listed is not None:
+        baselines, kept = with_listing(pin(baselines), "ticker", listed), [*kept, "is_valid_ticker"]
+        tests = {name: fired & holds("is_valid_ticker") for name, fired in tests.items()}
     return (
-        lookup(measured, measured.groupBy("ticker").agg(*statistics), ["ticker"])
+        lookup(measured, baselines, ["ticker"], size="_bars")
         .withColumns(scores)
         .withColumns(tests)
         .withColumns(flags)
-        .select(*bars.columns, *scores, *flags, reason.alias("anomaly_reason"))
+        .select(*kept, *scores, *flags, reason.alias("anomaly_reason"))
     )
 
 
+def flag_valid_bars(bars: DataFrame, listed: TickerList, z_threshold: float = Z_THRESHOLD) -> DataFrame:
+    """The bars that satisfy the business rules, repeats included, with their z-score flags."""
+    flagged = flag_bars(passed(evaluate_unlisted(bars, BAR_RULES)), z_threshold, listed=listed)
+    return flagged.where("is_valid_ticker").drop("is_valid_ticker")
+
+
+def judge_bars(bars: DataFrame, listed: TickerList, z_threshold: float = Z_THRESHOLD) -> DataFrame:
+    """Every landed bar with its verdict, and the valid ones with their z-score flags as well."""
+    flagged = flag_bars(evaluate_unlisted(bars, BAR_RULES), z_threshold, among=F.col(VERDICT), listed=listed)
+    return flagged.withColumn(VERDICT, F.col(VERDICT) & F.col("is_valid_ticker"))
+
+
 def flag_combinations(flagged: DataFrame) -> DataFrame:
     """Per ticker, how often price and volume flags come together, alone or not at all."""
     price, volume = F.col("is_price_anomaly"), F.col("is_volume_anomaly")

@@ -21,6 +21,23 @@ def bar_aggregates() -> list[Column]:
     ]
 
 
+def partial_bar_aggregates() -> list[Column]:
+    """`bar_aggregates`, and which ticks opened and closed the bar, so that it can be merged with its other parts."""
+    in_order = F.struct("event_time", "tick_id")
+    return [*bar_aggregates(), F.min(in_order).alias("opening_tick"), F.max(in_order).alias("closing_tick")]
+
+
+def merged_bar_aggregates() -> list[Column]:
+    """The same columns, as aggregates over the parts of a bar."""
+    return [
+        F.min_by("open_price", "opening_tick").alias("open_price"),
+        F.max_by("close_price", "closing_tick").alias("close_price"),
+        *(F.max(name).alias(name) for name in ("high_price", "closing_tick")),
+        *(F.min(name).alias(name) for name in ("low_price", "opening_tick")),
+        *(F.sum(name).alias(name) for name in ("volume", "tick_count")),
+    ]
+
+
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol, UTC day and source. An event that landed several times counts once."""
     events = ticks.groupBy(*schemas.TICK.names).agg(F.min("tick_id").alias("tick_id"))

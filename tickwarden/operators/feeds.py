@@ -11,6 +11,7 @@ from tickwarden.operators.metrics import DAY_AND_SOURCE, with_ingestion_date
 from tickwarden.operators.ordering import Ordering
 from tickwarden.operators.quantiles import RANK_ERROR, sketched
 from tickwarden.schemas import TICK
+from tickwarden.sources.messages import ACCEPTED
 
 LATENCY_PERCENTILES = (50, 95, 99)
 # A sketch of 2**14 registers counts distinct symbols with a standard error under 1 %.
@@ -89,17 +90,18 @@ def outside_sessions(ticks: DataFrame, trading_days: DataFrame) -> DataFrame:
 def repeated_messages(decoded: DataFrame) -> DataFrame:
     """Per day and source, the repeats that the broker caused and those that the producer did.
 
-    A redelivery has the id of an earlier message; a resend is the same event under a new id. An event counts
-    on the day on which it was first enqueued.
+    A redelivery has the id of an earlier message, whatever its body. A resend is the same event under a new id, which
+    only accepted messages can be. An event counts on the day on which it was first enqueued.
     """
+    no_event = F.when(F.col("status") != ACCEPTED, F.col("message_id")).alias("no_event")
     return (
-        decoded.groupBy(*TICK.names, "message_id")
+        decoded.groupBy(*TICK.names, no_event, "message_id")
         .agg(F.count("*").alias("deliveries"), F.min("enqueued_time").alias("enqueued"))
-        .groupBy(*TICK.names)
+        .groupBy(*TICK.names, "no_event")
         .agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("ids"), F.min("enqueued").alias("enqueued"))
         .groupBy(utc_date("enqueued").alias("enqueued_date"), "source_system")
         .agg(
-            F.count("*").alias("event_count"),
+            F.count_if(F.isnull("no_event")).alias("event_count"),
             F.sum(F.col("ids") - 1).alias("resent_count"),
             F.sum(F.col("deliveries") - F.col("ids")).alias("redelivered_count"),
         )

@@ -22,8 +22,6 @@ _PROBES_PER_HOT_KEY = 100
 _BYTES_PER_FIELD = 8
 # Spark's broadcast threshold is meant for compressed files. A counted size may be this many times as large.
 _COMPRESSION_ALLOWANCE = 4
-# The hot keys of a stream can't be counted in advance, so every key is spread this many ways.
-_STREAM_WAYS = 16
 # Spark doesn't start a scan task for less than this many bytes of a file.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 
@@ -46,13 +44,16 @@ def measure(table: DataFrame, among: Column | None = None) -> Measured:
     return Measured(pinned, size["row_count"], size["byte_count"] or 0)
 
 
-def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left", size: str | None = None
+) -> DataFrame:
     """Join `rows` to `table`, which holds at most one row per key. Null keys match each other.
 
     Tables of this kind (ticker lists, per-symbol statistics) grow with the data, so their size is
     checked against `spark.sql.autoBroadcastJoinThreshold`. One that fits is broadcast and `rows` stay
     where they are. Otherwise both sides are shuffled, with each hot key spread over several tasks.
-    `how` is "left", "inner", "semi" or "anti"; for the last two, keys may repeat. `rows` may be a stream.
+    `how` is "left", "inner", "semi" or "anti"; for the last two, keys may repeat. If the table has counted the
+    rows of each key, name that column as `size`: the hot keys are then known without another pass over `rows`.
     """
     limit = _broadcast_limit(rows.sparkSession)
     if not isinstance(table, Measured):
@@ -64,7 +65,8 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
         return join_on(rows, F.broadcast(table.table), keys, how)
     # If each partition's share of the table is that small, hashing it spares `rows` a sort.
     fits_in_parts = table.byte_count <= limit * _COMPRESSION_ALLOWANCE * _shuffle_partitions(rows.sparkSession)
-    return _salted_join(rows, table.table, keys, how, "shuffle_hash" if fits_in_parts else "merge")
+    hot = _oversized(table.table, keys, size) if size else hot_keys(rows, keys)
+    return _salted_join(rows, table.table, keys, hot, how, "shuffle_hash" if fits_in_parts else "merge")
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -90,15 +92,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There are always fewer than `piece_count` of them, so the result is safe to broadcast. Sizes are estimated,
     as in Spark's own range partitioning: they decide where rows are processed, never which rows.
     """
-    spark = rows.sparkSession
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / rows_per_task(spark))
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / rows_per_task(rows.sparkSession))
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
-    sizes, seen = pin_observed(sizes, total=F.sum("_size"), largest=F.max("_size"))
-    piece = max((seen["total"] or 0) / piece_count(spark), rows_per_task(spark) * fraction)
-    if (seen["largest"] or 0) <= piece:
-        return None
-    ways = F.ceil(F.col("_size") / piece * _SALTS_PER_PIECE)
-    return sizes.where(F.col("_size") > piece).select(*keys, ways.alias("_ways"))
+    return _oversized(sizes, keys, "_size", fraction)
 
 
 def by_group_size(
@@ -135,14 +131,24 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
-    """Send the rows of a key `_ways` ways, and a copy of its table row down each."""
-    if rows.isStreaming:
-        spread, copies = (side.withColumn("_ways", F.lit(_STREAM_WAYS)) for side in (rows, table))
-    elif (hot := hot_keys(rows, keys)) is not None:
-        spread, copies = (join_on(side, F.broadcast(hot), keys, "left").fillna({"_ways": 1}) for side in (rows, table))
-    else:
+def _oversized(sizes: DataFrame, keys: Sequence[str], size: str, fraction: float = 1.0) -> DataFrame | None:
+    """`hot_keys` from each key's number of rows in a `fraction` of the table."""
+    spark = sizes.sparkSession
+    sizes, seen = pin_observed(sizes.select(*keys, size), total=F.sum(size), largest=F.max(size))
+    piece = max((seen["total"] or 0) / piece_count(spark), rows_per_task(spark) * fraction)
+    if (seen["largest"] or 0) <= piece:
+        return None
+    ways = F.ceil(F.col(size) / piece * _SALTS_PER_PIECE)
+    return sizes.where(F.col(size) > piece).select(*keys, ways.alias("_ways"))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str, strategy: str
+) -> DataFrame:
+    """Send the rows of a hot key `_ways` ways, and a copy of its table row down each."""
+    if hot is None:
         return join_on(rows, table.hint(strategy), keys, how)
+    spread, copies = (join_on(side, F.broadcast(hot), keys, "left").fillna({"_ways": 1}) for side in (rows, table))
     # A hash, not a random number: a task that is run again must send each row to the same place. Rows
     # without an id may be exact copies, which only the task that holds them tells apart.
     identity = [name for name in ROW_IDS if name in rows.columns] or [*rows.columns, F.spark_partition_id()]

@@ -3,24 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import by_group_size, lookup, measure
+from tickwarden.operators.joins import join_on, lookup, measure, rows_per_task
 from tickwarden.operators.ordering import Ordering
+from tickwarden.session import pin
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 RANK_ERROR = 0.001
 # The share of a large group, on either side of a quartile, that is ranked exactly.
 _BRACKET = 0.002
+_LIMITS = ("_low1", "_high1", "_low3", "_high3")
 
 
-def exact_quartiles(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, `q1` and `q3`, interpolated linearly at the zero-based position `p * (n - 1)`.
+def exact_quartiles(rows: DataFrame, key: str, value: str, **more: Column) -> DataFrame:
+    """Per key: `group_count`, `more` aggregates, and `q1` and `q3`, interpolated linearly at position `p * (n - 1)`.
 
-    Spark's `percentile` holds all distinct values of a group in one task's memory, so it gets only the
-    groups that have been counted and found small. The others are searched without being gathered.
+    Spark's `percentile` holds all distinct values of a group in one task's memory, so one pass counts the groups.
+    The next takes the quartiles of the small ones and sketches the others. A third is needed only for those.
     """
-    return by_group_size(
-        rows, key, small=lambda part: _in_memory(part, key, value), large=lambda part: _by_search(part, key, value)
-    )
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+    large = measure(sizes.where(F.col("_size") > rows_per_task(rows.sparkSession)))
+    others = [F.count("*").alias("group_count"), *(aggregate.alias(name) for name, aggregate in more.items())]
+    if not large.row_count:
+        return rows.groupBy(key).agg(*others, *_in_memory(F.col(value)))
+
+    edges = [share + side * _BRACKET for share in QUARTILES.values() for side in (-1, 1)]
+    estimates = sketched(F.when(F.isnotnull("_size"), F.col(value)), edges, _BRACKET / 2)
+    limits = [estimates[place].alias(name) for place, name in enumerate(_LIMITS)]
+    groups = lookup(rows, large, [key], size="_size").groupBy(key)
+    summary = pin(groups.agg(*others, *_in_memory(F.when(F.isnull("_size"), F.col(value))), *limits))
+    bracketed = summary.where(F.isnull("q1")).drop(*QUARTILES)
+    searched = _by_search(rows, bracketed.select(key, F.col("group_count").alias("_size"), *_LIMITS), key, value)
+    return summary.where(F.isnotnull("q1")).unionByName(join_on(bracketed, searched, [key], "inner")).drop(*_LIMITS)
 
 
 def sketched(value: Column | str, shares: list[float], rank_error: float = RANK_ERROR) -> Column:
@@ -29,28 +42,25 @@ def sketched(value: Column | str, shares: list[float], rank_error: float = RANK_
     return F.percentile_approx(value, shares, round(2 / rank_error))
 
 
-def _in_memory(rows: DataFrame, key: str, value: str) -> DataFrame:
+def _in_memory(value: Column) -> list[Column]:
     both = F.percentile(value, list(QUARTILES.values()))
-    return rows.groupBy(key).agg(*(both[place].alias(name) for place, name in enumerate(QUARTILES)))
+    return [both[place].alias(name) for place, name in enumerate(QUARTILES)]
 
 
-def _by_search(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Bracket each quartile with a sketch, then rank only the values inside the brackets.
+def _by_search(rows: DataFrame, brackets: DataFrame, key: str, value: str) -> DataFrame:
+    """The quartiles of the groups in `brackets`, by ranking only the values inside the brackets.
 
     Every other value is moved to the edge of a bracket. That changes no position inside one, and lets the
     tasks reduce nearly all rows to a few counts. A sliced running sum of the counts gives the positions.
     """
-    edges = [share + side * _BRACKET for share in QUARTILES.values() for side in (-1, 1)]
-    estimates = sketched(value, edges, _BRACKET / 2)
-    limits = [estimates[place].alias(name) for place, name in enumerate(("_low1", "_high1", "_low3", "_high3"))]
-    brackets = measure(rows.groupBy(key).agg(F.count("*").alias("_size"), *limits))
     moved = F.when(F.col(value) <= F.col("_high1"), F.greatest(value, "_low1"))
     moved = moved.otherwise(F.least(F.greatest(value, "_low3"), "_high3"))
     # A bracket must span several ranks beyond the sketch's error to be sure of holding its quartile.
     moved = F.when(F.col("_size") * _BRACKET >= 8, moved).otherwise(F.col(value))
 
     ordering = Ordering([key], [value])
-    counts = lookup(rows, brackets, [key]).groupBy(key, "_size", moved.alias(value)).agg(F.count("*").alias("_copies"))
+    members = lookup(rows, brackets, [key], "inner", size="_size")
+    counts = pin(members.groupBy(key, "_size", moved.alias(value)).agg(F.count("*").alias("_copies")))
     placed = ordering.scan(ordering.cut(counts), _first=ordering.sum_before("_copies"))
 
     def value_at(position: Column) -> Column:

@@ -1,5 +1,6 @@
 """The seven standard quality reports, each in the order in which it is read."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import and_
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from tickwarden.config import SLA_MINUTES
 from tickwarden.functions.clock import minutes_crossed
 from tickwarden.functions.numeric import percent
-from tickwarden.operators.rules import BAR_RULES, count_outcomes, evaluate
+from tickwarden.operators.rules import BAR_RULES, MESSAGE_RULES, Rule, count_outcomes, evaluate
 from tickwarden.operators.scorecards import anomaly_rates
-from tickwarden.schemas import BAR_VALUES
+from tickwarden.schemas import BAR_VALUES, TICK
 
 # How the violation report names the rules that it covers.
 VIOLATION_LABELS = {
@@ -58,23 +59,22 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 
 def completeness_check(bars: DataFrame) -> DataFrame:
     """One row: the nulls in the main columns, and the percentage of complete bars. NaN is present here."""
-    is_complete = reduce(and_, map(F.isnotnull, NEEDED_FOR_COMPLETE))
-    return bars.agg(
-        F.count("*").alias("total_records"),
-        *(F.count_if(F.isnull(name)).alias(f"null_{name}") for name in NULL_CHECKED),
-        percent(F.count_if(is_complete), F.count("*")).alias("completeness_score_pct"),
-    )
+    return _completeness(bars, NULL_CHECKED, NEEDED_FOR_COMPLETE).drop("complete_records")
+
+
+def message_completeness(messages: DataFrame) -> DataFrame:
+    """The same for decoded messages, which are complete if they lack at most their source."""
+    return _completeness(messages, TICK.names, [name for name in TICK.names if name != "source_system"])
 
 
 def rule_violations(bars: DataFrame) -> DataFrame:
     """Per rule, read literally, the bars that break it and those it can't decide; most broken first."""
-    rules = [rule for rule in BAR_RULES if rule.name in VIOLATION_LABELS]
-    return (
-        count_outcomes(evaluate(bars.select(*BAR_VALUES), rules, literal=True), rules)
-        .replace(VIOLATION_LABELS, subset="rule_name")
-        .select("rule_name", F.col("fail_count").alias("violation_count"), "unknown_count")
-        .orderBy(F.desc("violation_count"), "rule_name")
-    )
+    return _violations(bars.select(*BAR_VALUES), BAR_RULES).drop("total_records")
+
+
+def message_violations(messages: DataFrame) -> DataFrame:
+    """The same for decoded messages, with their number."""
+    return _violations(messages.select(*TICK.names), MESSAGE_RULES)
 
 
 def rolling_dq_score(scorecard: DataFrame, rows: int = 7) -> DataFrame:
@@ -82,8 +82,9 @@ def rolling_dq_score(scorecard: DataFrame, rows: int = 7) -> DataFrame:
     frame = Window.partitionBy("ticker").orderBy("report_date", "source_system").rowsBetween(1 - rows, 0)
     return (
         scorecard.select("report_date", "ticker", "source_system", "dq_score")
+        .repartitionByRange("ticker")
         .withColumn("rolling_7d_avg_dq_score", F.avg("dq_score").over(frame))
-        .orderBy("ticker", F.desc("report_date"), "source_system")
+        .sortWithinPartitions("ticker", F.desc("report_date"), "source_system")
     )
 
 
@@ -102,3 +103,24 @@ def batch_durations(landed: DataFrame, limit_minutes: int = SLA_MINUTES) -> Data
 def sla_compliance(landed: DataFrame, limit_minutes: int = SLA_MINUTES) -> DataFrame:
     """`batch_durations`, latest batch first."""
     return batch_durations(landed, limit_minutes).orderBy(F.desc("batch_start"), "batch_id")
+
+
+def _completeness(rows: DataFrame, checked: Sequence[str], needed: Sequence[str]) -> DataFrame:
+    complete = F.count_if(reduce(and_, map(F.isnotnull, needed)))
+    return rows.agg(
+        F.count("*").alias("total_records"),
+        *(F.count_if(F.isnull(name)).alias(f"null_{name}") for name in checked),
+        complete.alias("complete_records"),
+        percent(complete, F.count("*")).alias("completeness_score_pct"),
+    )
+
+
+def _violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    covered = [rule for rule in rules if rule.name in VIOLATION_LABELS]
+    total = F.expr("pass_count + fail_count + unknown_count").alias("total_records")
+    return (
+        count_outcomes(evaluate(rows, covered, literal=True), covered)
+        .replace(VIOLATION_LABELS, subset="rule_name")
+        .select("rule_name", F.col("fail_count").alias("violation_count"), "unknown_count", total)
+        .orderBy(F.desc("violation_count"), "rule_name")
+    )

@@ -15,20 +15,20 @@ from tickwarden.session import pin_observed
 DIMENSIONS = ("source_system", "ticker", "ingestion_date", "batch_id")
 SCOPES = [*combinations(DIMENSIONS, 1), *combinations(DIMENSIONS, 2)]
 SEGMENT = ("scope", *DIMENSIONS)
+CAUSE = (*SEGMENT, "rule_name")
 EVERYWHERE = "everywhere"
 
 
 def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct: float = 90.0) -> DataFrame:
     """The largest causes that together account for `coverage_pct` of the failed bars.
 
-    A segment fixes one or two of source, ticker, landing date and batch; `scope` names which, since a
-    value may itself be null. It is suspect if it holds `min_share_pct` of the failures and fails clearly
-    more often than the data as a whole. Each failure is put down to the suspect segment around it that
-    fails most reliably, so overlapping segments never count it twice. Failures in no suspect segment are
-    background, and are grouped by rule under the scope "everywhere".
+    A cause is a rule, the first that a bar breaks, in a segment. A segment fixes one or two of source, ticker,
+    landing date and batch; `scope` names which, since a value may itself be null. A cause is suspect if it holds
+    `min_share_pct` of the failures, and its segment breaks the rule clearly more often than the data as a whole.
+    Each failure is put down to the suspect around it that fails most reliably, so overlapping segments never count
+    it twice. A rule's other failures are background, under the scope "everywhere".
 
-    `rule_name` is the rule that the cause's bars most often break first, and `score_points` what the
-    overall score would gain without the cause.
+    `score_points` is what the overall score would gain without the cause.
     """
     if min_share_pct <= 0:
         raise ValueError("min_share_pct must be positive")
@@ -39,44 +39,37 @@ def root_causes(validated: DataFrame, min_share_pct: float = 1.0, coverage_pct:
     all_bars, all_failures = totals["bars"] or 0, totals["failures"] or 0
 
     failed = _in_segments(cells.where(F.isnotnull("rule_name")).withColumn("cell", F.struct(*DIMENSIONS)))
-    # Each scope has at most 100 / min_share_pct such segments, which bounds both broadcasts and the ranking.
+    # Each scope has at most 100 / min_share_pct such causes, which bounds both broadcasts and the ranking.
     frequent = (
-        failed.groupBy(*SEGMENT)
+        failed.groupBy(*CAUSE)
         .agg(F.sum("count").alias("failures"))
         .where(F.col("failures") * 100 >= all_failures * min_share_pct)
     )
+    in_frequent = join_on(_in_segments(cells), F.broadcast(frequent.select(*SEGMENT)), SEGMENT, "semi")
     suspects = (
-        join_on(_in_segments(cells), F.broadcast(frequent), SEGMENT, "inner")
-        .groupBy(*frequent.columns)
-        .agg(F.sum("count").alias("bars"))
+        join_on(frequent, in_frequent.groupBy(*SEGMENT).agg(F.sum("count").alias("bars")), SEGMENT, "inner")
+        .join(cells.groupBy("rule_name").agg(F.sum("count").alias("rule_failures")), "rule_name")
         .withColumn("reliability", _lower_bound(F.col("failures"), F.col("bars")))
-        .where(F.col("reliability") * all_bars > all_failures)
-        .select(*SEGMENT, "reliability", percent("failures", "bars").alias("segment_fail_pct"))
+        .where(F.col("reliability") * all_bars > F.col("rule_failures"))
+        .select(*CAUSE, "reliability", percent("failures", "bars").alias("segment_fail_pct"))
     )
     blame = F.struct("reliability", -F.length("scope"), *SEGMENT, "segment_fail_pct")
-    blamed = (
-        join_on(failed, F.broadcast(suspects), SEGMENT, "left")
+    causes = (
+        join_on(failed, F.broadcast(suspects), CAUSE, "left")
         .groupBy("cell", "rule_name", "count")
         .agg(F.max(F.when(F.isnotnull("reliability"), blame)).alias("blame"))
         .select("blame.*", "rule_name", "count")
         .fillna({"scope": EVERYWHERE})
+        .groupBy(*CAUSE, "segment_fail_pct")
+        .agg(F.sum("count").alias("failure_count"))
     )
-    background_rule = F.when(F.col("scope") == EVERYWHERE, F.col("rule_name"))
-    causes = (
-        blamed.groupBy(*SEGMENT, "segment_fail_pct", "rule_name")
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*SEGMENT, "segment_fail_pct", background_rule)
-        .agg(F.max(F.struct("count", "rule_name")).alias("main"), F.sum("count").alias("failure_count"))
-    )
-    ranking = Window.orderBy(F.desc("failure_count"), *SEGMENT, "main")
+    ranking = Window.orderBy(F.desc("failure_count"), *CAUSE)
     ahead = F.zeroifnull(F.sum("failure_count").over(before(ranking)))
     return (
         causes.select(
             F.row_number().over(ranking).alias("cause_rank"),
             _described().alias("cause"),
-            *SEGMENT,
-            "main.rule_name",
-            percent("main.count", "failure_count").alias("rule_share_pct"),
+            *CAUSE,
             "segment_fail_pct",
             "failure_count",
             percent("failure_count", F.lit(all_bars)).alias("score_points"),

@@ -42,13 +42,16 @@ class Rule:
         return F.expr(f"CASE WHEN {decidable} THEN ({self.condition}) END")
 
 
+# The one rule that a row can't answer by itself. Jobs that sum up by ticker apply it to their sums instead.
+LISTED = Rule("valid_ticker", "is_valid_ticker")
+
 BAR_RULES = (
     Rule("price_positive", "open_price > 0 AND close_price > 0"),
     Rule("volume_positive", "volume > 0"),
     Rule("high_gte_low", "high_price >= low_price"),
     Rule("no_null_ticker", "ticker IS NOT NULL"),
     Rule("no_null_date", "trade_date IS NOT NULL"),
-    Rule("valid_ticker", "is_valid_ticker"),
+    LISTED,
 )
 
 TICK_RULES = (
@@ -56,7 +59,16 @@ TICK_RULES = (
     Rule("volume_positive", "volume > 0"),
     Rule("no_null_symbol", "symbol IS NOT NULL"),
     Rule("no_null_time", "event_time IS NOT NULL"),
-    Rule("valid_ticker", "is_valid_ticker"),
+    LISTED,
+)
+
+MESSAGE_RULES = (
+    Rule("decodable", "status NOT IN ('empty', 'malformed')"),
+    Rule("price_positive", "price > 0"),
+    Rule("volume_positive", "volume > 0"),
+    Rule("no_null_ticker", "symbol IS NOT NULL"),
+    Rule("no_null_date", "event_time IS NOT NULL"),
+    LISTED,
 )
 
 # Faults that a bar can have and still be valid. They use the columns of `with_calendar`.
@@ -90,16 +102,27 @@ def with_membership(rows: DataFrame, column: str, allowed: DataFrame | Sequence[
     return lookup(rows, members, [column]).withColumn(result, F.when(F.isnotnull(column), F.isnotnull(result)))
 
 
+def with_listing(rows: DataFrame, column: str, listed: TickerList) -> DataFrame:
+    """Add `is_valid_ticker`: whether `column` is in the ticker list."""
+    tickers = listed.select("ticker") if isinstance(listed, DataFrame) else listed
+    return with_membership(rows, column, tickers, "is_valid_ticker")
+
+
+def evaluate_unlisted(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`evaluate` all rules but `LISTED`."""
+    return evaluate(rows, [rule for rule in rules if rule != LISTED])
+
+
 def validate_bars(
     bars: DataFrame, listed: TickerList, rules: Sequence[Rule] = BAR_RULES, literal: bool = False
 ) -> DataFrame:
     """Judge bars by the rules and the ticker list."""
-    return evaluate(_with_listing(bars, "ticker", listed), rules, literal)
+    return evaluate(with_listing(bars, "ticker", listed), rules, literal)
 
 
 def validate_ticks(ticks: DataFrame, listed: TickerList, rules: Sequence[Rule] = TICK_RULES) -> DataFrame:
     """Judge ticks by the rules and the ticker list."""
-    return evaluate(_with_listing(ticks, "symbol", listed), rules)
+    return evaluate(with_listing(ticks, "symbol", listed), rules)
 
 
 def with_calendar(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
@@ -146,11 +169,6 @@ def count_outcomes(validated: DataFrame, rules: Sequence[Rule], by: Sequence[str
     return validated.groupBy(*by).agg(F.array(*counts).alias("_counts")).select(*by, F.inline("_counts"))
 
 
-def _with_listing(rows: DataFrame, column: str, listed: TickerList) -> DataFrame:
-    tickers = listed.select("ticker") if isinstance(listed, DataFrame) else listed
-    return with_membership(rows, column, tickers, "is_valid_ticker")
-
-
 def _outcomes(validated: DataFrame) -> list[str]:
     return [name for name in validated.columns if name.startswith("rule_")]
 

@@ -1,4 +1,4 @@
-"""Detectors that judge a tick's price against all prices of its symbol.
+"""Detectors that judge a tick's price against all prices of its symbol, or any other value against its group.
 
 Statistics are aggregated per symbol and looked up, never taken from a window over the symbol, so a
 symbol with a third of all ticks is spread over the cluster like any other.
@@ -11,44 +11,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD
-from tickwarden.functions.numeric import finite, percent
+from tickwarden.functions.numeric import finite, is_finite, percent
 from tickwarden.functions.outliers import fences, is_above, is_below, is_outside, reaches, spread, z_score
 from tickwarden.operators.joins import lookup, measure
 from tickwarden.operators.quantiles import QUARTILES, RANK_ERROR, exact_quartiles, sketched
 
 
-def price_baselines(ticks: DataFrame) -> DataFrame:
-    """Per symbol, `price_count`, `mean_price` and `std_price` of its finite prices.
+def price_baselines(ticks: DataFrame, key: str = "symbol", value: str = "price") -> DataFrame:
+    """Per `key`, the count, mean and spread of the finite values: `price_count`, `mean_price` and `std_price`.
 
-    No score can exceed `sqrt(price_count - 1)`, so under ten prices nothing reaches 3.
+    For another `value`, its name stands for "price". No score can exceed `sqrt(price_count - 1)`, so under ten
+    values nothing reaches 3.
     """
-    price = finite("price")
-    return ticks.groupBy("symbol").agg(
-        F.count(price).alias("price_count"), F.avg(price).alias("mean_price"), spread(price).alias("std_price")
-    )
+    usable = finite(F.col(value).cast("double"))
+    statistics = {f"{value}_count": F.count(usable), f"mean_{value}": F.avg(usable), f"std_{value}": spread(usable)}
+    return ticks.groupBy(key).agg(*(statistic.alias(name) for name, statistic in statistics.items()))
 
 
-def with_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Add `z_score`, `is_anomaly` and `anomaly_reason` to ticks that carry `mean_price` and `std_price`."""
+def with_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD, value: str = "price") -> DataFrame:
+    """Add `z_score`, `is_anomaly` and `anomaly_reason` to ticks that carry their `price_baselines`."""
     return (
-        ticks.withColumn("z_score", z_score("price", "mean_price", "std_price"))
+        ticks.withColumn("z_score", z_score(value, f"mean_{value}", f"std_{value}"))
         .withColumn("is_anomaly", reaches("z_score", threshold))
-        .withColumn("anomaly_reason", F.when(F.col("is_anomaly"), "price_zscore"))
+        .withColumn("anomaly_reason", F.when(F.col("is_anomaly"), f"{value}_zscore"))
     )
 
 
-def zscore_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD, baselines: DataFrame | None = None) -> DataFrame:
-    """Score every tick against `baselines`, by default those of the ticks themselves."""
-    baselines = price_baselines(ticks) if baselines is None else baselines
-    return with_flags(lookup(ticks, baselines, ["symbol"]), threshold)
+def zscore_flags(
+    ticks: DataFrame,
+    threshold: float = Z_THRESHOLD,
+    baselines: DataFrame | None = None,
+    key: str = "symbol",
+    value: str = "price",
+) -> DataFrame:
+    """Score every row's `value` against the `baselines` of its `key`, by default those of the rows themselves."""
+    baselines = price_baselines(ticks, key, value) if baselines is None else baselines
+    return with_flags(lookup(ticks, baselines, [key]), threshold, value)
 
 
 def literal_zscore_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """The flags that unguarded SQL gives, for comparing with tables that were built that way.
 
-    One NaN price makes every score of its symbol NaN, and Spark counts NaN as beyond any threshold.
+    One NaN or infinite price makes every score of its symbol NaN, and Spark counts NaN as beyond any threshold.
     """
-    baselines = ticks.groupBy("symbol").agg(F.avg("price").alias("mean_price"), spread("price").alias("std_price"))
+    std = F.when(F.bool_and(is_finite("price")), spread("price")).otherwise(F.stddev_pop("price"))
+    baselines = ticks.groupBy("symbol").agg(F.avg("price").alias("mean_price"), std.alias("std_price"))
     return (
         lookup(ticks, baselines, ["symbol"])
         .withColumn("z_score", F.try_divide(F.col("price") - F.col("mean_price"), "std_price"))
@@ -56,13 +63,21 @@ def literal_zscore_flags(ticks: DataFrame, threshold: float = Z_THRESHOLD) -> Da
     )
 
 
-def iqr_outliers(ticks: DataFrame, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
-    """The ticks priced outside their symbol's exact interquartile fences, and on which `side`."""
-    limits = _with_fences(exact_quartiles(ticks, "symbol", "price"), multiplier).drop(*QUARTILES)
+def iqr_outliers(
+    ticks: DataFrame,
+    multiplier: float = IQR_MULTIPLIER,
+    key: str = "symbol",
+    value: str = "price",
+    id_column: str = "tick_id",
+) -> DataFrame:
+    """The rows whose finite `value` lies outside the exact interquartile fences of its `key`, and on which `side`."""
+    values = ticks.select(id_column, key, value).where(is_finite(value))
+    limits = _with_fences(exact_quartiles(values, key, value), multiplier).drop(*QUARTILES)
     return (
-        lookup(_prices(ticks), limits, ["symbol"], "inner")
-        .where(is_outside("price", "lower_fence", "upper_fence"))
-        .withColumn("side", F.when(F.col("price") < F.col("lower_fence"), "low").otherwise("high"))
+        lookup(values, limits, [key], "inner", size="group_count")
+        .where(is_outside(value, "lower_fence", "upper_fence"))
+        .withColumn("side", F.when(F.col(value) < F.col("lower_fence"), "low").otherwise("high"))
+        .drop("group_count")
     )
 
 
@@ -95,7 +110,7 @@ def threshold_sweep(
     }
     by_iqr = {f"_iqr{number}": is_outside("price", *fences("q1", "q3", k)) for number, k in enumerate(iqr_multipliers)}
     patterns = (
-        lookup(_prices(ticks), _statistics(ticks), ["symbol"], "inner")
+        lookup(_prices(ticks), _statistics(ticks), ["symbol"], "inner", size="group_count")
         .withColumns(by_z | by_iqr)
         .groupBy(*by_z, *by_iqr)
         .count()
@@ -130,7 +145,7 @@ def detector_accuracy(
     }
     flagged, bad = F.col("flagged"), F.col("label")
     return (
-        lookup(labelled, _statistics(ticks), ["symbol"], "inner")
+        lookup(labelled, _statistics(ticks), ["symbol"], "inner", size="group_count")
         .withColumns(flags)
         .unpivot("label", list(flags), "detector", "flagged")
         .groupBy("detector")
@@ -146,7 +161,7 @@ def detector_accuracy(
 
 
 def _statistics(ticks: DataFrame) -> DataFrame:
-    return exact_quartiles(ticks, "symbol", "price").join(price_baselines(ticks), "symbol")
+    return exact_quartiles(ticks, "symbol", "price", mean_price=F.avg("price"), std_price=spread("price"))
 
 
 def _prices(ticks: DataFrame) -> DataFrame:

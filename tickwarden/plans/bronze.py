@@ -1,4 +1,4 @@
-"""Bronze jobs on files: landing CSV deliveries, and enforcing the declared schemas."""
+"""Bronze jobs on files: landing CSV deliveries, and enforcing their declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from tickwarden import schemas
 from tickwarden.logs import StageLog, new_run_id
 from tickwarden.operators.metrics import with_ingestion_date
 from tickwarden.session import cached
-from tickwarden.sources import csv_bars, messages, streams, tables
+from tickwarden.sources import csv_bars, streams, tables
 from tickwarden.sources.streams import DRAIN
 
 
@@ -41,6 +41,7 @@ def ingest_csv(
         bars = csv_bars.parse(batch if archived else csv_bars.number_lines(batch))
         numbered = bars.withColumns({"bar_id": F.monotonically_increasing_id(), "load_no": F.lit(load_no)})
         landed = numbered.select(*schemas.BRONZE_CSV_BARS.names, "load_no")
+        tables.recover(batch.sparkSession, bronze_path)
         tables.replace_partitions(landed, bronze_path, "ingestion_date", "load_no", gather=False)
         StageLog("bronze", run_id).info("stored load %d", load_no)
 
@@ -55,17 +56,3 @@ def enforce_csv_schema(lines: DataFrame, bars_path: str, quarantine_path: str) -
         tables.replace(parsed.where(conforms).drop("line_text", "violations"), bars_path)
         rejected = tables.overwrite(parsed.where(~conforms).drop(*schemas.BAR.names), quarantine_path)
     return rejected.select("line_id", "file_name", F.inline("violations"))
-
-
-def enforce_message_schema(raw: DataFrame, accepted_path: str, dead_letter_path: str) -> DataFrame:
-    """Write each message once: decoded if it conforms, else with its body and status as a dead letter.
-
-    Returns the status of every message, read back from the two tables.
-    """
-    is_accepted = F.col("status") == messages.ACCEPTED
-    # Only dead letters keep their body, so the bodies of all other messages are never shuffled.
-    deliveries = messages.decode(raw).withColumn("body", F.when(~is_accepted, F.col("body")))
-    with cached(messages.count_deliveries(deliveries)) as decoded:
-        accepted = tables.overwrite(decoded.where(is_accepted).drop("body"), accepted_path)
-        dead = tables.overwrite(decoded.where(~is_accepted).drop(*schemas.TICK.names), dead_letter_path)
-    return accepted.unionByName(dead, allowMissingColumns=True).select("message_id", "delivery_count", "status")

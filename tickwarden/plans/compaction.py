@@ -1,13 +1,14 @@
 """Rewriting the many small files that frequent appends leave into few large ones."""
 
 import logging
+from datetime import UTC, datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.session import pin
-from tickwarden.sources import tables
+from tickwarden.sources import streams, tables
 
 TARGET_FILE_BYTES = 256 * 2**20
 _log = logging.getLogger(__name__)
@@ -19,42 +20,56 @@ def compact(
     target_file_bytes: int = TARGET_FILE_BYTES,
     partition_by: str = "ingestion_date",
     open_from: str | None = None,
+    despite_streams: bool = False,
 ) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for. No row changes.
 
-    Partitions from `open_from` on are left alone; name the current day while a stream appends to it.
-    Returns `files_before` and `files_after` per partition.
+    Partitions from `open_from` on are left alone; by default that is the current UTC day, to which a job may be
+    appending. A day that is divided further, as by the loads of CSV files, keeps its parts. Returns `files_before`
+    and `files_after` per day.
+
+    A stream takes every new file for new rows, so a table that a stream has read is refused. Pass `despite_streams`
+    once those streams are retired, or are to start afresh.
     """
     if target_file_bytes < 1:
         raise ValueError("target_file_bytes must be positive")
-    tables.recover(spark, path, partition_by)
+    if streams.is_followed(spark, path) and not despite_streams:
+        raise ValueError(f"a stream reads {path}, and would count the compacted rows again")
+    tables.recover(spark, path)
     before = pin(file_counts(spark, path, partition_by))
-    closed = before if open_from is None else before.where(F.col(partition_by) < open_from)
+    closed = before.where(F.col(partition_by) < (open_from or datetime.now(UTC).date().isoformat()))
     wanted = F.greatest(F.lit(1), F.round(F.col("bytes") / target_file_bytes)).cast("int")
-    plan = dict(closed.where(F.col("files") > wanted).select(partition_by, wanted).collect())
+    plan = dict(closed.where(F.col("files") > wanted).select("folder", wanted).collect())
     if plan:
-        rows = spark.read.option("mergeSchema", True).parquet(path)
-        crowded = rows.where(F.col(partition_by).cast("string").isin(list(plan)))
-        tables.rewrite(crowded, path, partition_by, lambda staged: _deal(staged, partition_by, plan))
+        levels = [level.partition("=")[0] for level in next(iter(plan)).split("/")]
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in levels))
+        crowded = spark.read.options(mergeSchema=True, basePath=path).parquet(*(f"{path}/{name}" for name in plan))
+        tables.rewrite(crowded, path, *levels, arrange=lambda staged: _deal(staged, folder, plan))
     _log.info("compacted %d partitions of %s into %d files", len(plan), path, sum(plan.values()))
-    after = file_counts(spark, path, partition_by).select(partition_by, F.col("files").alias("files_after"))
-    return before.select(partition_by, F.col("files").alias("files_before")).join(after, partition_by)
+
+    def by_day(counts: DataFrame, name: str) -> DataFrame:
+        return counts.groupBy(partition_by).agg(F.sum("files").alias(name))
+
+    after = file_counts(spark, path, partition_by)
+    return by_day(before, "files_before").join(by_day(after, "files_after"), partition_by)
 
 
 def file_counts(spark: SparkSession, path: str, partition_by: str) -> DataFrame:
-    """Per partition value, as text, the number of `files` and their `bytes`. No file is opened."""
+    """Per innermost `folder`: its partition value as text, its `files` and their `bytes`. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    value = F.regexp_extract("path", rf"/{partition_by}=([^/]+)/[^/]+\z", 1)
-    refusal = F.raise_error(f"the table must be partitioned by {partition_by} alone")
-    checked = F.when(value == "", refusal).otherwise(value)
-    return listing.groupBy(checked.alias(partition_by)).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    layout = rf"/({partition_by}=([^/]+)(?:/\w+=\d+)*)/[^/]+\z"
+    folder, value = (F.regexp_extract("path", layout, group) for group in (1, 2))
+    refusal = F.raise_error(f"the table must be partitioned by {partition_by}, and below that only by numbers")
+    return listing.groupBy(F.when(folder == "", refusal).otherwise(folder).alias("folder")).agg(
+        F.first(value).alias(partition_by), F.count("*").alias("files"), F.sum("length").alias("bytes")
+    )
 
 
-def _deal(staged: DataFrame, partition_by: str, plan: dict[str, int]) -> DataFrame:
+def _deal(staged: DataFrame, folder: Column, plan: dict[str, int]) -> DataFrame:
     """One task per planned file, with each partition's rows dealt evenly among its files."""
     firsts = accumulate(plan.values(), initial=0)
     slots = F.lit([[first, count] for first, count in zip(firsts, plan.values())])
-    slot = F.map_from_arrays(F.lit(list(plan)), slots)[F.col(partition_by).cast("string")]
+    slot = F.map_from_arrays(F.lit(list(plan)), slots)[folder]
     turn = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
     numbered = staged.withColumn("_file", (slot[0] + F.pmod(turn, slot[1])).cast("int"))
     return numbered.repartitionById(sum(plan.values()), "_file").drop("_file")

@@ -7,7 +7,6 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickwarden import schemas
 from tickwarden.config import RunConfig
@@ -15,7 +14,9 @@ from tickwarden.functions.clock import utc_date
 from tickwarden.functions.numeric import percent
 from tickwarden.logs import StageLog, new_run_id
 from tickwarden.operators.alerts import compare_with_limits
-from tickwarden.plans import bronze, gold, silver
+from tickwarden.operators.metrics import with_ingestion_date
+from tickwarden.operators.rules import BAR_RULES, MESSAGE_RULES, Rule
+from tickwarden.plans import bronze, dashboard, gold, quarantine, silver
 from tickwarden.sources import tables
 from tickwarden.sources.streams import Pace
 from tickwarden.streaming.ingest import start_ingest
@@ -53,16 +54,20 @@ def run_all(spark: SparkSession, config: RunConfig, run_id: str | None = None) -
 
     attempt("bronze", land)
     attempt("silver", curate)
-    return attempt("gold", detect).scorecard
+    written = attempt("gold", detect)
+    if config.dashboard:
+        attempt("gold", lambda *_: publish(spark, config, written))
+    return written.scorecard
 
 
 def land(spark: SparkSession, config: RunConfig, run_id: str) -> None:
     """The bronze stage: store everything that is available now, then end."""
     places = config.locations
     if config.source_mode == "messages":
-        pace = Pace(rows_per_trigger=config.rows_per_trigger, drain=True)
+        limits = {name: getattr(config, name) for name in ("rows_per_trigger", "rows_per_file", "bytes_per_trigger")}
+        pace = Pace(drain=True, **limits)
         start_ingest(spark, config.source, places.bronze, places.progress, pace, run_id).awaitTermination()
-    else:
+    elif config.source_mode != "bars":
         bronze.ingest_csv(spark, config.source, places.bronze, run_id, archived=config.source_mode == "csv_lines")
 
 
@@ -70,17 +75,17 @@ def curate(spark: SparkSession, config: RunConfig, run_id: str) -> None:
     """The silver stage, on the bronze rows that no completed run has seen."""
     places = config.locations
     targets = silver.SilverTables(places.silver, places.quarantine, places.metrics)
-    is_ticks = config.source_mode == "messages"
-    landed = _unprocessed(spark, config, schemas.BRONZE_MESSAGES if is_ticks else schemas.BRONZE_CSV_BARS)
+    landed, own_rules = _unprocessed(spark, config), [Rule(*rule) for rule in config.rules.items()]
     listed = config.tickers
     if isinstance(listed, str):
         listed = spark.read.schema(schemas.LISTED_TICKERS).parquet(listed)
     if landed.isEmpty():
         StageLog("silver", run_id).info("nothing new in bronze")
-    elif is_ticks:
-        silver.curate_ticks(landed, listed, targets, run_id)
+    elif config.source_mode == "messages":
+        silver.curate_ticks(landed, listed, targets, run_id, [*MESSAGE_RULES, *own_rules])
     else:
-        silver.curate_bars(landed, listed, targets, run_id, schemas.DELIVERED_BARS)
+        layout = schemas.LANDED_BARS if config.source_mode == "bars" else schemas.DELIVERED_BARS
+        silver.curate_bars(landed, listed, targets, run_id, layout, [*BAR_RULES, *own_rules])
 
 
 def detect(spark: SparkSession, config: RunConfig, run_id: str) -> gold.Gold:
@@ -98,16 +103,34 @@ def detect(spark: SparkSession, config: RunConfig, run_id: str) -> gold.Gold:
     return written
 
 
+def publish(spark: SparkSession, config: RunConfig, written: gold.Gold) -> None:
+    """Replace the rolling statistics and the dashboard's tables, from the run's stored layers."""
+    places, landed = config.locations, _bronze(spark, config)
+    if config.source_mode == "messages":
+        held = quarantine.read_messages(spark, places.quarantine)
+        tiles = dashboard.of_messages(landed, held, written, config.z_threshold)
+    else:
+        tiles = dashboard.of_bars(landed, quarantine.read_bars(spark, places.quarantine), written)
+    dashboard.publish(tiles, places.dashboard)
+
+
 def _store_breaches(spark: SparkSession, config: RunConfig, scorecard: DataFrame) -> None:
     """Check the rows that were curated last, and the anomaly rate of the whole scorecard, against the limits."""
     latest = silver.read_metrics(spark, config.locations.metrics).orderBy(F.desc("landed_until")).limit(1)
     anomaly_rate = scorecard.agg(percent(F.sum("anomaly_count"), F.sum("total_records"))).scalar()
-    checks = compare_with_limits(latest.withColumn("anomaly_rate_pct", anomaly_rate), "run_id", config.limits)
+    checks = compare_with_limits(latest.withColumn("anomaly_rate_pct", anomaly_rate), ["run_id"], config.limits)
     tables.replace_partitions(checks.where("breached"), config.locations.run_alerts, "run_id", gather=False)
 
 
-def _unprocessed(spark: SparkSession, config: RunConfig, schema: StructType) -> DataFrame:
-    landed = tables.read(spark, config.locations.bronze, schema)
+def _bronze(spark: SparkSession, config: RunConfig) -> DataFrame:
+    if config.source_mode == "bars":
+        return with_ingestion_date(schemas.conform(spark.read.parquet(config.source), schemas.BRONZE_BARS))
+    schema = schemas.BRONZE_MESSAGES if config.source_mode == "messages" else schemas.BRONZE_CSV_BARS
+    return tables.read(spark, config.locations.bronze, schema)
+
+
+def _unprocessed(spark: SparkSession, config: RunConfig) -> DataFrame:
+    landed = _bronze(spark, config)
     done = silver.read_metrics(spark, config.locations.metrics).agg(F.unix_micros(F.max("landed_until"))).first()[0]
     if done is not None:
         mark = F.timestamp_micros(F.lit(done))

@@ -10,15 +10,26 @@ from tickwarden import schemas
 from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD
 from tickwarden.functions.clock import falls_between, utc_date
 from tickwarden.operators import tick_history
-from tickwarden.operators.bar_anomalies import flag_bars
+from tickwarden.operators.bar_anomalies import flag_bars, flag_valid_bars
 from tickwarden.operators.bars_from_ticks import daily_bars
 from tickwarden.operators.joins import lookup
-from tickwarden.operators.rules import priced_ticks, valid_bars
+from tickwarden.operators.rules import priced_ticks
 from tickwarden.operators.scorecards import bar_scorecard, tick_scorecard
 from tickwarden.operators.tick_anomalies import with_flags, zscore_flags
+from tickwarden.plans.silver import SILVER_TICKS
 from tickwarden.sources import tables
 
 DAILY_MOMENTS = schemas.schema(tick_history.SYMBOL_MOMENTS, load_date=schemas.DATE, load_month=schemas.DATE)
+_VERDICT = schemas.schema(is_anomaly=schemas.FLAG, anomaly_reason=schemas.TEXT, anomaly_detected_ts=schemas.INSTANT)
+TICK_RECORDS = schemas.schema(
+    SILVER_TICKS, _VERDICT, **dict.fromkeys(("mean_price", "std_price", "z_score"), schemas.NUMBER)
+)
+BAR_RECORDS = schemas.schema(
+    schemas.SILVER_BARS,
+    _VERDICT,
+    **dict.fromkeys(("price_z", "volume_z"), schemas.NUMBER),
+    **dict.fromkeys(("is_price_anomaly", "is_volume_anomaly"), schemas.FLAG),
+)
 
 
 class Gold(NamedTuple):
@@ -53,9 +64,9 @@ def score_curated_bars(
     records_path: str,
     scorecard_path: str,
     z_threshold: float = Z_THRESHOLD,
-    iqr_multiplier: float = IQR_MULTIPLIER,
+    iqr_multiplier: float | None = IQR_MULTIPLIER,
 ) -> Gold:
-    """Flag curated bars by z-score and interquartile range, and overwrite both gold tables."""
+    """Flag curated bars by z-score and, given a multiplier, by interquartile range, and overwrite both gold tables."""
     records = tables.overwrite(_stamped(flag_bars(curated, z_threshold, iqr_multiplier)), records_path, "trade_date")
     return Gold(records, tables.overwrite(bar_scorecard(records), scorecard_path))
 
@@ -67,7 +78,7 @@ def score_landed_bars(
 
     The records stay in landing order. That takes no shuffle, and file statistics still let a date filter skip most.
     """
-    records = tables.overwrite(_stamped(flag_bars(valid_bars(bars, listed), z_threshold)), records_path)
+    records = tables.overwrite(_stamped(flag_valid_bars(bars, listed, z_threshold)), records_path)
     return Gold(records, tables.overwrite(bar_scorecard(records), scorecard_path))
 
 
@@ -105,7 +116,7 @@ def append_days(
 def _daily_moments(dated: DataFrame, path: str, first_date: date, last_date: date) -> DataFrame:
     """Summarise these days anew, and earlier ones that no run has; return all summaries up to `last_date`."""
     spark, day = dated.sparkSession, F.col("load_date")
-    tables.recover(spark, path, "load_month")
+    tables.recover(spark, path)
     stored = tables.read(spark, path, DAILY_MOMENTS)
     known_until = stored.where(day < first_date).agg(F.max(day)).first()[0]
     since = known_until + timedelta(days=1) if known_until else date.min
@@ -113,9 +124,9 @@ def _daily_moments(dated: DataFrame, path: str, first_date: date, last_date: dat
     fresh = tick_history.price_moments(unsummarised, ["load_date"])
     same_months = stored.where(F.col("load_month").between(since.replace(day=1).isoformat(), last_date))
     kept = same_months.where(~day.between(since.isoformat(), last_date))
-    filled = tables.rewrite(kept.unionByName(fresh.withColumn("load_month", F.trunc(day, "month"))), path, "load_month")
     months = {str(each.replace(day=1)) for each in _days(first_date, last_date)}
-    tables.clear_partitions(spark, path, DAILY_MOMENTS, "load_month", months - filled)
+    summaries = kept.unionByName(fresh.withColumn("load_month", F.trunc(day, "month")))
+    tables.rewrite(summaries, path, "load_month", covering=months)
     return tables.read(spark, path, DAILY_MOMENTS).where(day <= last_date).drop("load_month")
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tickwarden import schemas
 from tickwarden.functions.clock import utc_month
 from tickwarden.logs import StageLog
+from tickwarden.operators.dedup import keep_latest
 from tickwarden.operators.rules import failed
 from tickwarden.schemas import LANDED_BARS, BarLayout
+from tickwarden.session import pin_observed
 from tickwarden.sources import tables
+from tickwarden.sources.messages import ACCEPTED
 
 RULE_VIOLATION = "Business rule violation"
 SCHEMA_VIOLATION = "Message doesn't fit the schema"
@@ -16,14 +19,11 @@ PARTITION = "ingestion_month"
 # What tells held bars apart. Imported entries have an `entry_id`, those held by this library a `bar_id`.
 ENTRY = ("entry_id", "bar_id", "ingestion_timestamp")
 
-_AUDIT_TRAIL = schemas.schema(
-    entry_id=schemas.INTEGER,
-    quarantine_reason=schemas.TEXT,
-    quarantine_timestamp=schemas.INSTANT,
-    failed_rules=schemas.TEXT,
-    run_id=schemas.TEXT,
-    ingestion_month=schemas.DATE,
+_MESSAGE_PARTITION = "enqueued_month"
+_STAMPS = schemas.schema(
+    quarantine_reason=schemas.TEXT, quarantine_timestamp=schemas.INSTANT, failed_rules=schemas.TEXT, run_id=schemas.TEXT
 )
+_AUDIT_TRAIL = schemas.schema(schemas.schema(entry_id=schemas.INTEGER), _STAMPS, ingestion_month=schemas.DATE)
 
 
 def read_bars(spark: SparkSession, path: str, layout: BarLayout = LANDED_BARS) -> DataFrame:
@@ -37,25 +37,50 @@ def import_bars(entries: DataFrame, path: str) -> None:
     tables.replace(conforming.withColumn(PARTITION, _month()), path, PARTITION)
 
 
-def hold(
-    validated: DataFrame, path: str, run_id: str, id_column: str = "bar_id", reason: Column | str = RULE_VIOLATION
-) -> int:
-    """Append the rows that didn't pass, with the rules they broke, and return how many were added.
+def hold(validated: DataFrame, path: str, run_id: str) -> int:
+    """Append the bars that didn't pass, with the rules they broke, and return how many were added.
 
-    A row is known by its id and the time it landed. Rows that are held already are skipped, whichever run
-    held them. If no row fails, nothing is written.
+    A bar is known by its id and the time it landed. Bars that are held already are skipped, whichever run
+    held them. If no bar fails, nothing is written.
     """
-    stamps = {
-        "quarantine_reason": F.lit(reason),
-        "quarantine_timestamp": F.current_timestamp(),
-        "run_id": F.lit(run_id),
-        PARTITION: _month(),
-    }
-    entries = failed(validated).withColumns(stamps)
-    added = tables.append_new(entries, path, [id_column, "ingestion_timestamp"], PARTITION)
-    StageLog("silver", run_id).info("quarantined %d rows in %s", added, path)
+    entries = _stamped(failed(validated), run_id, F.lit(RULE_VIOLATION)).withColumn(PARTITION, _month())
+    added = tables.append_new(entries, path, ["bar_id", "ingestion_timestamp"], PARTITION)
+    StageLog("silver", run_id).info("quarantined %d bars in %s", added, path)
     return added
 
 
+def hold_messages(validated: DataFrame, path: str, run_id: str) -> int:
+    """Hold each failing message once, with its raw body, however often and however late it is delivered.
+
+    Returns how many rows of the quarantine stem from these deliveries, including any that a stopped attempt stored.
+    Over all runs, these counts therefore add up to the rows of the table.
+    """
+    reason = F.when(F.col("status") == ACCEPTED, RULE_VIOLATION).otherwise(SCHEMA_VIOLATION)
+    rejects = failed(validated).withColumn(_MESSAGE_PARTITION, utc_month("enqueued_time"))
+    once, seen = pin_observed(
+        keep_latest(rejects, ["message_id"], ["ingestion_timestamp"]),
+        count=F.count("*"),
+        months=tables.partition_values(_MESSAGE_PARTITION),
+    )
+    held = tables.append_new(_stamped(once, run_id, reason), path, ["message_id"], _MESSAGE_PARTITION)
+    if held < seen["count"]:
+        delivery = ["message_id", "ingestion_timestamp"]
+        stored = tables.read_partitions(once.sparkSession, path, once.schema, _MESSAGE_PARTITION, seen["months"])
+        held = stored.select(*delivery).join(rejects.select(*delivery).distinct(), delivery, "semi").count()
+    StageLog("silver", run_id).info("quarantined %d messages in %s", held, path)
+    return held
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages in a quarantine table."""
+    layout = schemas.schema(schemas.MESSAGE_ORIGIN, schemas.TICK, schemas.LINEAGE, _STAMPS, status=schemas.TEXT)
+    return tables.read(spark, path, layout)
+
+
+def _stamped(rejects: DataFrame, run_id: str, reason: Column) -> DataFrame:
+    stamps = {"quarantine_reason": reason, "quarantine_timestamp": F.current_timestamp(), "run_id": F.lit(run_id)}
+    return rejects.withColumns(stamps)
+
+
 def _month() -> Column:
     return utc_month("ingestion_timestamp")

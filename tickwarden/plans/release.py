@@ -41,8 +41,8 @@ def replay_quarantine(
     The audit record is written first and the quarantine is changed last. A retry therefore finds the same
     entries, and keeps the outcomes that were decided before silver changed.
     """
-    tables.recover(spark, quarantine_path, quarantine.PARTITION)
-    tables.recover(spark, silver_path, "trade_date")
+    tables.recover(spark, quarantine_path)
+    tables.recover(spark, silver_path)
     held = quarantine.read_bars(spark, quarantine_path, layout)
     passing, seen = pin_observed(valid_bars(held, listed), days=tables.partition_values("trade_date"))
     if seen["days"]:

@@ -8,12 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.config import Z_THRESHOLD, AlertLimits
+from tickwarden import schemas
+from tickwarden.config import AlertLimits, Locations
 from tickwarden.operators import metrics, reports
-from tickwarden.operators.alerts import check_limits
-from tickwarden.operators.bar_anomalies import flag_bars
-from tickwarden.operators.rules import VERDICT, validate_bars
-from tickwarden.session import pin, together
+from tickwarden.operators.alerts import check_feed_limits, check_limits
+from tickwarden.operators.bar_anomalies import judge_bars
+from tickwarden.operators.rules import VERDICT
+from tickwarden.plans import gold, quarantine
+from tickwarden.session import cached, pin, together
 from tickwarden.sources import tables
 
 
@@ -32,14 +34,37 @@ class Layers(NamedTuple):
             rows.createOrReplaceTempView(name)
 
 
+def message_layers(
+    spark: SparkSession, bronze_path: str, quarantine_path: str, records_path: str, scorecard_path: str
+) -> Layers:
+    """The layers of a lake that was filled from messages. `silver_validated` has each message once."""
+    bronze = spark.read.schema(schemas.BRONZE_MESSAGES).parquet(bronze_path)
+    held = quarantine.read_messages(spark, quarantine_path)
+    messages = bronze.select("message_id", "enqueued_time", *schemas.TICK.names, "status").distinct()
+    judged = messages.join(held.select("message_id", "failed_rules"), "message_id", "left")
+    records = tables.read(spark, records_path, gold.TICK_RECORDS)
+    return Layers(
+        bronze_raw=bronze,
+        silver_validated=judged.withColumn(VERDICT, F.isnull("failed_rules")),
+        silver_quarantine=held,
+        gold_anomaly_records=records.withColumns({"ticker": F.col("symbol"), "trade_date": F.col("event_date")}),
+        gold_dq_scorecard=spark.read.parquet(scorecard_path),
+    )
+
+
 def standard_reports(spark: SparkSession, as_of: date) -> Mapping[str, DataFrame]:
-    """The seven reports over the exposed layers."""
+    """The seven reports over the exposed layers, whether these hold bars or messages."""
+    validated = spark.table("silver_validated")
+    if "message_id" in validated.columns:
+        completeness, violations = reports.message_completeness(validated), reports.message_violations(validated)
+    else:
+        completeness, violations = reports.completeness_check(validated), reports.rule_violations(validated)
     return {
         "overall_dq_score": reports.overall_dq_score(spark.table("gold_dq_scorecard")),
         "ticker_anomaly_rate": reports.ticker_anomaly_rate(spark.table("gold_anomaly_records"), as_of),
         "quarantine_summary": reports.quarantine_summary(spark.table("silver_quarantine")),
-        "completeness_check": reports.completeness_check(spark.table("silver_validated")),
-        "rule_violations": reports.rule_violations(spark.table("silver_validated")),
+        "completeness_check": completeness,
+        "rule_violations": violations,
         "rolling_dq_7rows": reports.rolling_dq_score(spark.table("gold_dq_scorecard")),
         "sla_compliance": reports.sla_compliance(spark.table("bronze_raw")),
     }
@@ -54,11 +79,6 @@ def publish_reports(spark: SparkSession, layers: Layers, reports_path: str, as_o
     return metrics.stack("report_name", dict(zip(named, counts, strict=True)))
 
 
-def judge_bars(bars: DataFrame, listed: DataFrame, z_threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Every landed bar with its verdict, and the valid ones with their z-score flags as well."""
-    return flag_bars(validate_bars(bars, listed), z_threshold, among=F.col(VERDICT))
-
-
 def raise_alerts(
     bars: DataFrame, listed: DataFrame, alerts_path: str, limits: AlertLimits = AlertLimits()
 ) -> DataFrame:
@@ -66,3 +86,19 @@ def raise_alerts(
     checks = pin(check_limits(judge_bars(bars, listed), limits))
     tables.replace(checks.where("breached"), alerts_path)
     return checks
+
+
+def raise_feed_alerts(layers: Layers, alerts_path: str, limits: AlertLimits = AlertLimits()) -> DataFrame:
+    """Check each day and source of `message_layers` against the limits, and store and return the breaches."""
+    checks = check_feed_limits(layers.silver_validated, layers.gold_anomaly_records, limits)
+    return tables.overwrite(checks.where("breached"), alerts_path)
+
+
+def report_on_messages(
+    spark: SparkSession, places: Locations, reports_path: str, as_of: date, limits: AlertLimits = AlertLimits()
+) -> DataFrame:
+    """`publish_reports` for a lake of messages, with the breaches of `limits` as an eighth table, `alerts`."""
+    layers = message_layers(spark, places.bronze, places.quarantine, places.anomalies, places.scorecard)
+    with cached(layers.silver_validated):
+        raise_feed_alerts(layers, f"{reports_path}/alerts", limits)
+        return publish_reports(spark, layers, reports_path, as_of)

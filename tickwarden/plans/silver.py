@@ -1,14 +1,14 @@
 """Silver jobs: validate landed rows, quarantine failures, merge the rest and record the score.
 
-Validation is a lookup and a few comparisons, so each of the three steps reads the landed rows for itself,
-with only the columns it needs. That is cheaper than keeping a validated copy of a large table.
+The landed rows are read and validated once. The pass that takes the metrics keeps them on the executors for both
+writes, so a ticker list that is too large to broadcast costs one shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,12 +18,20 @@ from tickwarden.functions.numeric import holds
 from tickwarden.logs import StageLog
 from tickwarden.operators import metrics
 from tickwarden.operators.dedup import keep_latest
-from tickwarden.operators.rules import BAR_RULES, VERDICT, Rule, TickerList, passed, validate_bars, validate_ticks
+from tickwarden.operators.rules import (
+    BAR_RULES,
+    MESSAGE_RULES,
+    VERDICT,
+    Rule,
+    TickerList,
+    passed,
+    validate_bars,
+    validate_ticks,
+)
 from tickwarden.plans import quarantine
 from tickwarden.schemas import LANDED_BARS, BarLayout
-from tickwarden.session import pin_observed, together
+from tickwarden.session import cached, pin_observed, together
 from tickwarden.sources import tables
-from tickwarden.sources.messages import ACCEPTED
 
 NULL_COUNT = schemas.schema(column_name=schemas.TEXT, null_count=schemas.INTEGER, null_pct=schemas.NUMBER)
 RUN_METRICS = schemas.schema(
@@ -35,7 +43,11 @@ RUN_METRICS = schemas.schema(
     landed_until=schemas.INSTANT,
     null_profile=ArrayType(NULL_COUNT),
 )
-SILVER_TICKS = schemas.schema(schemas.TICK, tick_id=schemas.INTEGER, event_date=schemas.DATE)
+SILVER_TICKS = schemas.schema(
+    schemas.TICK, enqueued_time=schemas.INSTANT, tick_id=schemas.INTEGER, event_date=schemas.DATE
+)
+# The order in which the messages of an event came.
+_ARRIVAL = ("enqueued_time", "tick_id")
 
 
 @dataclass(frozen=True)
@@ -60,12 +72,9 @@ def run_silver(
     layout: BarLayout = LANDED_BARS,
     rules: Sequence[Rule] = BAR_RULES,
 ) -> DataFrame:
-    """Curate a bronze table of bars, and return the silver table. A table of another schema is refused.
-
-    By default the run is named after the bars it reads, so that repeating it adds no second score.
-    """
+    """Curate a bronze table of bars, and return the silver table. A table of another schema is refused."""
     bars = schemas.conform(spark.read.parquet(bronze_path), layout.schema)
-    curate_bars(bars, listed, targets, run_id or _fingerprint(bars), layout, rules)
+    curate_bars(bars, listed, targets, run_id, layout, rules)
     return tables.read(spark, targets.silver, layout.schema)
 
 
@@ -73,35 +82,57 @@ def curate_bars(
     bars: DataFrame,
     listed: TickerList,
     targets: SilverTables,
-    run_id: str,
+    run_id: str | None = None,
     layout: BarLayout = LANDED_BARS,
     rules: Sequence[Rule] = BAR_RULES,
 ) -> None:
-    """Quarantine the failing bars, merge the others and record the metrics. Each step can be repeated."""
-    validated = validate_bars(bars.select(*layout.schema.names), listed, rules)
-    _run_and_record(
-        run_metrics(validated, run_id, schemas.BAR_VALUES),
-        targets.metrics,
-        lambda: quarantine.hold(validated, targets.quarantine, run_id),
-        lambda: merge_bars(passed(validated), targets.silver, layout),
-    )
+    """Quarantine the failing bars, merge the others and record the metrics. Each step can be repeated.
 
+    By default the run is named after the bars it reads, so that repeating it adds no second score.
+    """
+    digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*schemas.BAR_VERSION))))
+    name = F.lit(run_id) if run_id else F.concat_ws("-", F.lit("bars"), F.count("*"), digest)
+    with cached(validate_bars(bars.select(*layout.schema.names), listed, rules)) as validated:
+        summary, run_id = _take_metrics(validated, name, schemas.BAR_VALUES)
+        together(
+            bars.sparkSession,
+            lambda: quarantine.hold(validated, targets.quarantine, run_id),
+            lambda: merge_bars(passed(validated), targets.silver, layout),
+        )
+    _record(summary, targets.metrics)
+
+
+def curate_ticks(
+    landed: DataFrame, listed: TickerList, targets: SilverTables, run_id: str, rules: Sequence[Rule] = MESSAGE_RULES
+) -> None:
+    """The same for landed messages. Silver holds each event once, under the id of the message that came first.
 
-def curate_ticks(landed: DataFrame, listed: TickerList, targets: SilverTables, run_id: str) -> None:
-    """The same for landed messages. Silver holds each event once, under whatever ids it came."""
+    The score counts deliveries, while `quarantined_count` is the number of rows that this run put in quarantine.
+    """
     event = schemas.TICK.names
-    validated = validate_ticks(landed.select("message_id", *event, *schemas.LINEAGE.names, "status"), listed)
-    events = passed(validated).groupBy(*event).agg(F.min("message_id").alias("tick_id"))
-    events = events.withColumn("event_date", utc_date("event_time"))
-    # Deliveries of a message that landed in the same batch are indistinguishable, and held once.
-    rejects = validated.where(~holds(VERDICT)).distinct()
-    reason = F.when(F.col("status") == ACCEPTED, quarantine.RULE_VIOLATION).otherwise(quarantine.SCHEMA_VIOLATION)
-    _run_and_record(
-        run_metrics(validated, run_id, event),
-        targets.metrics,
-        lambda: quarantine.hold(rejects, targets.quarantine, run_id, "message_id", reason),
-        lambda: tables.append_new(events, targets.silver, event, "event_date"),
-    )
+    with cached(validate_messages(landed, listed, rules)) as validated:
+        summary, _ = _take_metrics(validated, F.lit(run_id), event)
+        ticks = first_ticks(passed(validated))
+        held, _ = together(
+            landed.sparkSession,
+            lambda: quarantine.hold_messages(validated, targets.quarantine, run_id),
+            lambda: tables.upsert(ticks, targets.silver, event, "event_date", _ARRIVAL, earliest=True),
+        )
+    _record(summary.withColumn("quarantined_count", F.lit(held).cast("long")), targets.metrics)
+
+
+def validate_messages(landed: DataFrame, listed: TickerList, rules: Sequence[Rule] = MESSAGE_RULES) -> DataFrame:
+    """Judge decoded messages. Only those that fail keep their body."""
+    columns = *schemas.MESSAGE_ORIGIN.names, *schemas.TICK.names, *schemas.LINEAGE.names, "status"
+    validated = validate_ticks(landed.select(*columns), listed, rules)
+    return validated.withColumn("body", F.when(~holds(VERDICT), F.col("body")))
+
+
+def first_ticks(messages: DataFrame) -> DataFrame:
+    """One `SILVER_TICKS` row per event, from the first of the messages that carry it."""
+    first = F.min(F.struct("enqueued_time", F.col("message_id").alias("tick_id"))).alias("first")
+    events = messages.groupBy(*schemas.TICK.names).agg(first)
+    return events.select(*schemas.TICK.names, "first.*", utc_date("event_time").alias("event_date"))
 
 
 def import_bars(curated: DataFrame, silver_path: str) -> None:
@@ -118,17 +149,6 @@ def merge_bars(valid: DataFrame, silver_path: str, layout: BarLayout = LANDED_BA
     tables.upsert(latest, silver_path, schemas.BAR_KEY, "trade_date", layout.version)
 
 
-def run_metrics(validated: DataFrame, run_id: str, profiled: Sequence[str]) -> DataFrame:
-    """One row with a run's counts, its score and the null profile of the `profiled` columns."""
-    summary = metrics.dq_score(
-        validated,
-        quarantined_count=F.count("*") - F.count_if(VERDICT),
-        landed_until=F.max("ingestion_timestamp"),
-        null_profile=metrics.null_counts(validated, profiled),
-    )
-    return summary.withColumn("run_id", F.lit(run_id))
-
-
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """One row per completed run."""
     return tables.read(spark, f"{metrics_path}/runs", RUN_METRICS)
@@ -139,14 +159,20 @@ def read_null_profiles(spark: SparkSession, metrics_path: str) -> DataFrame:
     return read_metrics(spark, metrics_path).select("run_id", F.inline("null_profile"))
 
 
-def _run_and_record(summary: DataFrame, metrics_path: str, *writes: Callable[[], object]) -> None:
-    """The metrics are taken alongside the writes but stored last, so they also say that the run is complete."""
-    shown = {name: F.first(name) for name in ("run_id", "dq_score", "total_records")}
-    (summary, run), *_ = together(summary.sparkSession, lambda: pin_observed(summary, **shown), *writes)
-    tables.replace_partitions(summary, f"{metrics_path}/runs", "run_id", gather=False)
+def _take_metrics(validated: DataFrame, run_id: Column, profiled: Sequence[str]) -> tuple[DataFrame, str]:
+    """One row with a run's counts, its score and the null profile of the `profiled` columns; and the run's id."""
+    summary = metrics.dq_score(
+        validated,
+        run_id=run_id,
+        quarantined_count=F.count("*") - F.count_if(VERDICT),
+        landed_until=F.max("ingestion_timestamp"),
+        null_profile=metrics.null_counts(validated, profiled),
+    )
+    summary, run = pin_observed(summary, **{name: F.first(name) for name in ("run_id", "dq_score", "total_records")})
     StageLog("silver", run["run_id"]).info("scored %.2f on %d rows", run["dq_score"], run["total_records"])
+    return summary, run["run_id"]
 
 
-def _fingerprint(bars: DataFrame) -> str:
-    digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*schemas.BAR_VERSION))))
-    return "bars-{}-{}".format(*bars.agg(F.count("*"), digest).first())
+def _record(summary: DataFrame, metrics_path: str) -> None:
+    """The metrics are stored last, so they also say that the run is complete."""
+    tables.replace_partitions(summary, f"{metrics_path}/runs", "run_id", gather=False)

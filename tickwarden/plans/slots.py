@@ -11,7 +11,7 @@ from tickwarden.operators.rules import VERDICT, passed, validate_bars
 from tickwarden.plans import quarantine
 from tickwarden.plans.silver import SilverTables, merge_bars
 from tickwarden.schemas import BAR_KEY, LANDED_BARS, BarLayout
-from tickwarden.session import together
+from tickwarden.session import cached, together
 from tickwarden.sources import files, tables
 
 SLOT_SECONDS = 6 * HOUR
@@ -54,18 +54,22 @@ def process_slots(
     pending = bronze.where(landed < F.timestamp_seconds(F.lit(end)))
     if done is not None:
         pending = pending.where(landed >= F.timestamp_seconds(F.lit(done)))
-    validated = validate_bars(pending, listed)
 
-    def log_and_merge() -> None:
-        tables.recover(spark, targets.silver, "trade_date")
-        days = pending.agg(tables.partition_values("trade_date")).first()[0]
+    def log_and_merge(validated: DataFrame, days: list[str]) -> None:
+        tables.recover(spark, targets.silver)
         stored = tables.read_partitions(spark, targets.silver, schemas.SILVER_BARS, "trade_date", days)
         entries = _unlogged(slot_changes(validated, stored), log_path, targets.silver)
         # Four rows a day make one small file, which appears whole or not at all.
         tables.append(entries.coalesce(1), log_path)
         merge_bars(passed(validated), targets.silver, layout)
 
-    together(spark, log_and_merge, lambda: quarantine.hold(validated, targets.quarantine, f"slots-until-{end}"))
+    with cached(validate_bars(pending, listed)) as judged:
+        valid_days = passed(judged).agg(tables.partition_values("trade_date")).first()[0]
+        together(
+            spark,
+            lambda: log_and_merge(judged, valid_days),
+            lambda: quarantine.hold(judged, targets.quarantine, f"slots-until-{end}"),
+        )
     files.touch(spark, f"{done_path}/{end}")
     return tables.read(spark, log_path, RUN_LOG)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden import schemas
-from tickwarden.plans.bronze import enforce_csv_schema, enforce_message_schema
+from tickwarden.plans.bronze import enforce_csv_schema
+from tickwarden.plans.dead_letters import enforce_message_schema
 from tickwarden.queries.shared_sql import DECODED_MESSAGES, MESSAGE_STATUS, PARSED_LINES
 from tickwarden.session import new_workspace
 from tickwarden.sources import messages, tables

@@ -1,7 +1,6 @@
 """The health of the feeds: lost messages, delays, drift, coverage and unknown symbols."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwarden.operators import feeds, tickers
 from tickwarden.queries.shared_sql import DECODED_MESSAGES, MESSAGE_STATUS, tally, utc_day
@@ -54,20 +53,21 @@ FROM dated LEFT JOIN trading_days USING (trade_date) GROUP BY ALL
 
 
 def message_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and source, how many accepted messages the broker delivered again or the producer sent again."""
-    decoded = messages.decode(load(spark, data_dir, "hub_messages"))
-    return feeds.repeated_messages(decoded.where(F.col("status") == messages.ACCEPTED))
+    """Per day and source, how many messages the broker delivered again, and how many events were sent again."""
+    return feeds.repeated_messages(messages.decode(load(spark, data_dir, "hub_messages")))
 
 
 MESSAGE_REPEAT_CAUSES_SQL = f"""
 WITH {DECODED_MESSAGES},
-accepted AS (
-    SELECT *, min(enqueued_time) OVER (PARTITION BY symbol, event_time, price, volume, source_system) AS first_enqueued
-    FROM decoded WHERE {MESSAGE_STATUS} = 'accepted')
+judged AS (SELECT *, {MESSAGE_STATUS} = 'accepted' AS is_event FROM decoded),
+dated AS (
+    SELECT *, if(is_event, min(enqueued_time) OVER same_event, enqueued_time) AS first_enqueued FROM judged
+    WINDOW same_event AS (PARTITION BY is_event, symbol, event_time, price, volume, source_system))
 SELECT {utc_day("first_enqueued")} AS enqueued_date, source_system,
-    count(DISTINCT (symbol, event_time, price, volume)) AS event_count,
-    count(DISTINCT message_id) - event_count AS resent_count, count(*) - count(DISTINCT message_id) AS redelivered_count
-FROM accepted GROUP BY 1, 2
+    count(DISTINCT (symbol, event_time, price, volume)) FILTER (is_event) AS event_count,
+    count(DISTINCT message_id) FILTER (is_event) - event_count AS resent_count,
+    count(*) - count(DISTINCT message_id) AS redelivered_count
+FROM dated GROUP BY 1, 2
 """
 
 

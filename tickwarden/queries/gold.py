@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.config import Locations, RunConfig
 from tickwarden.functions.clock import utc_date
 from tickwarden.operators.tick_anomalies import literal_zscore_flags
 from tickwarden.plans import gold
 from tickwarden.plans.full_run import run_all
 from tickwarden.queries import AS_OF
+from tickwarden.queries.inputs import run_config
 from tickwarden.queries.shared_sql import (
     BAR_OF_TICKS,
     BAR_SCORECARD,
@@ -60,8 +60,8 @@ def zscore_price_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZSCORE_PRICE_STRICT_SQL = f"""
 WITH marked AS (
-    SELECT *, {z_score(finite("price"), BY_SYMBOL)} AS z, price IS NOT NULL AND bool_or(NOT isfinite(price)) {BY_SYMBOL}
-        AND min(price) {BY_SYMBOL} <> max(price) {BY_SYMBOL} AS is_spoiled
+    SELECT *, {z_score(finite("price"), BY_SYMBOL)} AS z,
+        price IS NOT NULL AND bool_or(NOT isfinite(price)) {BY_SYMBOL} AS is_spoiled
     FROM bronze_ticks)
 SELECT tick_id, symbol, price, is_spoiled OR {extreme("z")} AS is_anomaly, is_spoiled FROM marked
 """
@@ -141,7 +141,7 @@ FROM events GROUP BY ALL
 
 def csv_to_scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered CSV lines through bronze, silver and gold, and return the scorecard."""
-    return run_all(spark, _run_config(spark, data_dir, "csv_lines", "bar_csv_lines"))
+    return run_all(spark, run_config(spark, data_dir, "csv_lines", "bar_csv_lines", dashboard=False))
 
 
 CSV_TO_SCORECARD_RUN_SQL = f"""
@@ -159,7 +159,7 @@ SELECT trade_date AS report_date, ticker, source_system, {SCORECARD_COUNTS} FROM
 
 def messages_to_scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the message stream through bronze, silver and gold, and return the scorecard."""
-    return run_all(spark, _run_config(spark, data_dir, "messages", "hub_messages"))
+    return run_all(spark, run_config(spark, data_dir, "messages", "hub_messages", dashboard=False))
 
 
 MESSAGES_TO_SCORECARD_RUN_SQL = f"""
@@ -169,12 +169,3 @@ flagged AS (SELECT *, {extreme(z_score("price", BY_SYMBOL))} AS is_anomaly FROM
 SELECT {utc_day("event_time")} AS report_date, symbol AS ticker, source_system, {SCORECARD_COUNTS}
 FROM flagged GROUP BY ALL
 """
-
-
-def _run_config(spark: SparkSession, data_dir: str, source_mode: str, source_table: str) -> RunConfig:
-    return RunConfig(
-        source_mode=source_mode,
-        source=location(data_dir, source_table),
-        tickers=location(data_dir, "listed_tickers"),
-        locations=Locations.under(new_workspace(spark, "full-run")),
-    )

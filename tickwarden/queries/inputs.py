@@ -1,13 +1,16 @@
 """Prepared views of a dataset that several queries start from."""
 
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwarden.config import Locations, RunConfig
 from tickwarden.operators import rules
-from tickwarden.operators.bar_anomalies import flag_bars
+from tickwarden.operators.bar_anomalies import flag_valid_bars
 from tickwarden.operators.tick_anomalies import zscore_flags
-from tickwarden.sources.dataset import load
+from tickwarden.session import new_workspace
+from tickwarden.sources.dataset import load, location
 from tickwarden.streaming.replay import replay
 
 
@@ -23,7 +26,7 @@ def valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid landed bars with their z-score flags."""
-    return flag_bars(valid_bars(spark, data_dir))
+    return flag_valid_bars(load(spark, data_dir, "bronze_bars"), load(spark, data_dir, "listed_tickers"))
 
 
 def priced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,10 @@ def deliveries(
     arrived_at = "enqueued_time" if table == "hub_messages" else "ingestion_timestamp"
     rows = load(spark, data_dir, table)
     return replay(rows.select(arrived_at, *columns) if columns else rows, f"{work}/source", arrived_at, at_least)
+
+
+def run_config(spark: SparkSession, data_dir: str, source_mode: str, source_table: str, **options: Any) -> RunConfig:
+    """A full run from one of the dataset's tables into a new workspace."""
+    places = Locations.under(new_workspace(spark, "full-run"))
+    source, tickers = location(data_dir, source_table), location(data_dir, "listed_tickers")
+    return RunConfig(source_mode, source, tickers, places, **options)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden import schemas
 from tickwarden.config import ScoreWeights
 from tickwarden.operators import metrics, scorecards
-from tickwarden.plans.reporting import judge_bars
+from tickwarden.operators.bar_anomalies import judge_bars
 from tickwarden.queries.inputs import flagged_ticks, validated_bars
 from tickwarden.queries.shared_sql import CHECKED_BARS, FLAGGED_BARS, FLAGGED_TICKS, finite, pct, tally, utc_day
 from tickwarden.session import new_workspace

@@ -64,11 +64,9 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINE_SUMMARY_SQL = """
-WITH held AS (
-    SELECT batch_id, quarantine_reason, list_sort(list(quarantine_timestamp)) AS times
-    FROM quarantined_bars GROUP BY ALL)
-SELECT batch_id, quarantine_reason, len(times) AS quarantine_count, times[1] AS first_seen, times[-1] AS last_seen
-FROM held
+SELECT batch_id, quarantine_reason, count(*) AS quarantine_count,
+    min(quarantine_timestamp) AS first_seen, max(quarantine_timestamp) AS last_seen
+FROM quarantined_bars GROUP BY ALL
 """
 
 
@@ -77,11 +75,12 @@ def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.completeness_check(load(spark, data_dir, "bronze_bars"))
 
 
+_IS_COMPLETE = "ticker IS NOT NULL AND close_price IS NOT NULL AND volume IS NOT NULL AND trade_date IS NOT NULL"
 COMPLETENESS_CHECK_SQL = f"""
 SELECT count(*) AS total_records, count(*) - count(ticker) AS null_ticker,
     count(*) - count(close_price) AS null_close_price, count(*) - count(open_price) AS null_open_price,
     count(*) - count(volume) AS null_volume, count(*) - count(trade_date) AS null_trade_date,
-    {pct("count(ticker || close_price || volume || trade_date)", "count(*)")} AS completeness_score_pct
+    {pct(tally(_IS_COMPLETE), "count(*)")} AS completeness_score_pct
 FROM bronze_bars
 """
 

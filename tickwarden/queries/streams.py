@@ -27,7 +27,7 @@ from tickwarden.queries.silver import SILVER_VALIDATION_RUN_SQL
 from tickwarden.session import new_workspace
 from tickwarden.sources import tables
 from tickwarden.sources.dataset import load, location
-from tickwarden.sources.streams import DRAIN, await_all
+from tickwarden.sources.streams import DRAIN
 from tickwarden.streaming import curation, ingest, monitors, scoring
 
 
@@ -137,7 +137,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "minute-bar-stream")
     bars, set_aside = f"{work}/bars", f"{work}/set_aside"
     for source in deliveries(spark, data_dir, "bronze_ticks", work):
-        await_all(curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN))
+        curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN).awaitTermination()
     return curation.read_minute_bars(spark, bars)
 
 

@@ -52,7 +52,8 @@ CSV_LINES = schema(LINE_ORIGIN, line_text=TEXT)
 BRONZE_TICKS = schema(schema(tick_id=INTEGER), TICK, LINEAGE)
 BRONZE_BARS = schema(schema(bar_id=INTEGER), BAR, LINEAGE)
 # What the two ingest jobs store: the same, and where each row came from.
-BRONZE_MESSAGES = schema(BRONZE_TICKS, message_id=INTEGER, status=TEXT, record_quality=TEXT, ingestion_date=DATE)
+MESSAGE_ORIGIN = schema(message_id=INTEGER, enqueued_time=INSTANT, body=BinaryType())
+BRONZE_MESSAGES = schema(BRONZE_TICKS, MESSAGE_ORIGIN, status=TEXT, record_quality=TEXT, ingestion_date=DATE)
 BRONZE_CSV_BARS = schema(BRONZE_BARS, LINE_ORIGIN, record_quality=TEXT, ingestion_date=DATE)
 SILVER_BARS = schema(BAR, LINEAGE)
 QUARANTINED_BARS = schema(schema(entry_id=INTEGER), SILVER_BARS, quarantine_reason=TEXT, quarantine_timestamp=INSTANT)
@@ -60,6 +61,9 @@ QUARANTINED_BARS = schema(schema(entry_id=INTEGER), SILVER_BARS, quarantine_reas
 LISTED_TICKERS = schema(ticker=TEXT, venue=TEXT)
 TICK_REVIEWS = schema(review_id=INTEGER, tick_id=INTEGER, is_bad=FLAG, reviewed_at=INSTANT)
 TRADING_DAYS = schema(trade_date=DATE, opens_at=INSTANT, closes_at=INSTANT)
+CORPORATE_ACTIONS = schema(
+    notice_id=INTEGER, announced_at=INSTANT, ticker=TEXT, effective_date=DATE, split_ratio=NUMBER
+)
 
 _LOSSLESS_CASTS = {(IntegerType(), INTEGER), (IntegerType(), NUMBER), (FloatType(), NUMBER)}
 

@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,10 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and key: the value from before any `setting` block, followed by those of the blocks that are open.
+_overrides: dict[tuple[int, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tickwarden", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -86,19 +91,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block. Only the block that changed it restores it."""
-    previous = spark.conf.get(key, None)
-    if previous == value:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Change a session setting for the length of a block. If threads overlap, the last one to leave restores it."""
+    slot = id(spark), key
+    with _overrides_lock:
+        values = _overrides.get(slot) or [spark.conf.get(key, None)]
+        spark.conf.set(key, value)
+        _overrides[slot] = [*values, value]
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        with _overrides_lock:
+            original, *wanted = _overrides.pop(slot)
+            del wanted[-1 - wanted[::-1].index(value)]
+            if wanted:
+                _overrides[slot] = [original, *wanted]
+            if (restored := wanted[-1] if wanted else original) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, restored)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -14,6 +14,7 @@ TABLES = {
     "listed_tickers": schemas.LISTED_TICKERS,
     "tick_reviews": schemas.TICK_REVIEWS,
     "trading_days": schemas.TRADING_DAYS,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
 }
 
 

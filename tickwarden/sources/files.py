@@ -29,6 +29,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(target))
 
 
+def holds_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether any file that Spark would read lies directly in the folder."""
+    store, target = _locate(spark, folder)
+    return any(status.isFile() and status.getPath().getName()[0] not in "._" for status in store.listStatus(target))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     store, target = _locate(spark, path)

@@ -1,5 +1,6 @@
 """Decoding the JSON bodies of tick messages against the declared schema."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,8 @@ from tickwarden.operators.joins import fan_out
 
 REQUIRED_FIELDS = ("symbol", "event_time")
 ACCEPTED = "accepted"
+# For a field of a tick, other names under which it is looked for in turn.
+Aliases = Mapping[str, Sequence[str]]
 
 # For each declared type: the JSON type that carries it, and how to read it.
 _CARRIERS = {
@@ -22,13 +25,15 @@ _CARRIERS = {
 }
 
 
-def decode(messages: DataFrame, body: str = "body") -> DataFrame:
+def decode(messages: DataFrame, body: str = "body", aliases: Aliases | None = None) -> DataFrame:
     """Add the five tick fields and a `status`. No row is dropped.
 
     A missing or mistyped field is null and leaves the others intact; a body that isn't one JSON object
     gives five nulls. `status` is the first that applies of "empty", "malformed", "wrong_type",
     "missing_required" and "accepted". It judges the form only: a negative price is accepted.
     """
+    if unknown := set(aliases or ()).difference(schemas.TICK.names):
+        raise ValueError(f"only the fields of a tick can have aliases, not {sorted(unknown)}")
     raw = {name: F.col(f"raw_{name}") for name in schemas.TICK.names}
     fields = {field.name: _CARRIERS[field.dataType][1](raw[field.name]) for field in schemas.TICK}
     status = (
@@ -38,7 +43,7 @@ def decode(messages: DataFrame, body: str = "body") -> DataFrame:
         .when(reduce(or_, map(F.isnull, REQUIRED_FIELDS)), "missing_required")
         .otherwise(ACCEPTED)
     )
-    parsed = json_text.with_fields(fan_out(messages), body, schemas.TICK.names)
+    parsed = json_text.with_fields(fan_out(messages), body, schemas.TICK.names, aliases)
     tick = once(F.struct(*(value.alias(name) for name, value in fields.items())))
     decoded = parsed.withColumn("_tick", tick).select("*", "_tick.*")
     return decoded.select(*messages.columns, *fields, status.alias("status"))

@@ -1,22 +1,20 @@
 """Where streams come from, and how fast they are taken."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickwarden import schemas
-from tickwarden.config import ROWS_PER_TRIGGER, TRIGGER_INTERVAL
-from tickwarden.session import setting
+from tickwarden.config import ROWS_PER_FILE, ROWS_PER_TRIGGER, TRIGGER_INTERVAL
 from tickwarden.sources import files
 
-# How far out of landing order the files of a source may appear. Watermarks allow for this much.
-REORDERING_SECONDS = 3_600
+# Marks a table that a stream reads.
+_FOLLOWED = "_FOLLOWED"
 # Bits of a message id that hold the offset; the bits above hold the broker's partition.
 _OFFSET_BITS = 48
 _POLL_SECONDS = 5
@@ -27,20 +25,24 @@ class Pace:
     """How often a stream runs a batch, and how large a batch may be (None for no limit).
 
     With `drain`, the stream works through what is available and then ends. A folder can only be divided
-    between files, so `rows_per_file` says how many rows its producer puts in one at most.
+    between files, so `rows_per_file` says how many rows its producer puts in one at most. Where that isn't known,
+    `bytes_per_trigger` limits a batch of files by their size instead.
     """
 
     interval: str = TRIGGER_INTERVAL
     rows_per_trigger: int | None = ROWS_PER_TRIGGER
-    rows_per_file: int = 1_000
+    rows_per_file: int = ROWS_PER_FILE
     drain: bool = False
+    bytes_per_trigger: int | None = None
 
     def __post_init__(self) -> None:
-        if self.rows_per_file < 1 or (self.rows_per_trigger is not None and self.rows_per_trigger < 1):
-            raise ValueError("rows_per_trigger and rows_per_file must be at least 1")
+        limits = self.rows_per_trigger, self.rows_per_file, self.bytes_per_trigger
+        if any(limit is not None and limit < 1 for limit in limits):
+            raise ValueError("rows_per_trigger, rows_per_file and bytes_per_trigger must be at least 1")
 
 
-# Everything that is available in one batch, after which the stream ends.
+# Everything that is available goes in one batch. With the second, the stream then ends.
+UNLIMITED = Pace(rows_per_trigger=None)
 DRAIN = Pace(rows_per_trigger=None, drain=True)
 
 
@@ -50,18 +52,30 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that appear in `folder`, oldest first. A single file will do as well."""
+    """The Parquet files that appear in `folder`, oldest first. A single file will do as well.
+
+    A folder that is, or may become, a partitioned table is marked as followed, so that compaction leaves it alone.
+    """
     if not folder:
         raise ValueError("a source is required")
     reader = file_reader(spark).schema(schema)
-    if pace.rows_per_trigger:
+    if pace.bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_trigger)
+    elif pace.rows_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max(1, pace.rows_per_trigger // pace.rows_per_file))
     if files.is_file(spark, folder):
         # A file stream refuses a path that names a file, but takes a pattern that matches it.
         folder = f"{folder[:-1]}[{folder[-1]}]"
+    elif files.exists(spark, folder) and not files.holds_data_files(spark, folder):
+        files.touch(spark, f"{folder}/{_FOLLOWED}")
     return reader.parquet(folder).select(*schema.names)
 
 
+def is_followed(spark: SparkSession, table: str) -> bool:
+    """Whether a stream has been started on this partitioned table."""
+    return files.exists(spark, f"{table}/{_FOLLOWED}")
+
+
 def read_messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """Raw messages from a folder, or from a `kafka://` address if Spark has the Kafka connector."""
     if urlsplit(source or "").scheme != "kafka":
@@ -94,41 +108,20 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def start(writer: DataStreamWriter, progress: str, pace: Pace) -> StreamingQuery:
-    """Start a stream that records in `progress` how far it got, and resumes from there."""
-    trigger = {"availableNow": True} if pace.drain else {"processingTime": pace.interval}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
-def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Streams started in this block get at most one state partition per core.
-
-    Every partition writes files on every trigger, however little it holds, and Spark never merges them.
-    """
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return setting(spark, "spark.sql.shuffle.partitions", str(partitions))
-
-
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace
 ) -> StreamingQuery:
-    """Hand each batch and its number to `handle`. After a stop, the last batch may be handed over again."""
+    """Hand each batch and its number to `handle`, and record in `progress` how far the stream got.
 
-    def adaptively(batch: DataFrame, batch_no: int) -> None:
-        # Spark turns this off for streams with state, but what is done with a batch is an ordinary query.
-        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            handle(batch, batch_no)
-
-    return start(stream.writeStream.outputMode(mode).foreachBatch(adaptively), progress, pace)
+    It resumes from there. After a stop, the last batch may be handed over again.
+    """
+    trigger = {"availableNow": True} if pace.drain else {"processingTime": pace.interval}
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def start_updates(
-    aggregates: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace
-) -> StreamingQuery:
-    """Hand the aggregates that each batch changed to `handle`."""
-    # A batch without data changes no aggregate, and expired state can wait for the next one with data.
-    with setting(aggregates.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        return start_batches(aggregates, handle, progress, pace, "update")
+def batch_name(batch: DataFrame, batch_no: int) -> str:
+    """The stream's id and the batch's number, which both survive a restart."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_no}"
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -18,6 +18,8 @@ from tickwarden.sources import files
 
 _STAGING = "_staging"
 _PUBLISHED = "_PUBLISHED"
+# Beside its rows, a staged rewrite names the partition columns and the partitions that it leaves without rows.
+_COLUMNS, _EMPTIED = "_columns", "_emptied"
 # Spark's save mode and partition overwrite mode for each way of writing.
 _APPEND, _WHOLE_TABLE, _OWN_PARTITIONS = ("append", "static"), ("overwrite", "static"), ("overwrite", "dynamic")
 
@@ -62,6 +64,7 @@ def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def append(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
     """Add `rows` unconditionally. If they all fall in one partition, `gather=False` spares a shuffle."""
+    recover(rows.sparkSession, path)
     _write(_gathered(rows, partition_by) if gather else rows, path, partition_by, _APPEND)
 
 
@@ -78,7 +81,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: st
     stored files that overlap its range are read.
     """
     spark = rows.sparkSession
-    recover(spark, path, partition_by)
+    recover(spark, path)
     extent = {"partitions": partition_values(partition_by), "lowest": F.min(keys[0]), "highest": F.max(keys[0])}
     rows, seen = pin_observed(rows, **extent)
     if not seen["partitions"]:
@@ -98,26 +101,25 @@ def upsert(
     keys: Sequence[str],
     partition_by: str,
     version: Sequence[str] = (),
-    insert_if: Column | None = None,
+    earliest: bool = False,
 ) -> None:
     """Insert new keys and replace the rows of known ones. `rows` hold each key once, and all stored columns.
 
     A key always falls in the same partition. With `version` columns, a row replaces the stored one only if it
-    is strictly newer by them, so replayed and stale rows write nothing. `insert_if` limits which new keys are
-    stored. Partitions that only gain keys are appended to; just those in which a row changes are rewritten.
+    is strictly newer by them, or with `earliest` strictly older, so replayed and stale rows write nothing.
+    Partitions that only gain keys are appended to; just those in which a row changes are rewritten.
     """
     spark = rows.sparkSession
-    insertable = F.lit(True) if insert_if is None else insert_if
     if not files.exists(spark, path):
-        append(rows.where(insertable), path, partition_by)
+        append(rows, path, partition_by)
         return
 
-    recover(spark, path, partition_by)
+    recover(spark, path)
     rows, seen = pin_observed(rows, partitions=partition_values(partition_by))
     stored = read_partitions(spark, path, rows.schema, partition_by, seen["partitions"])
     known = stored.select(*keys, F.struct(F.lit(True), *version).alias("_stored"))
     is_update = F.isnotnull("_stored")
-    wanted = F.when(is_update, is_newer(version, F.col("_stored"))).otherwise(insertable)
+    wanted = ~is_update | is_newer(version, F.col("_stored"), earliest)
     changes, seen = pin_observed(
         join_on(rows, known, keys, "left").where(wanted),
         changed=partition_values(partition_by),
@@ -130,21 +132,20 @@ def upsert(
         unchanged = join_on(stored.where(in_updated), changes.where(in_updated).select(*keys), keys, "anti")
         writes.append(lambda: rewrite(unchanged.unionByName(changes.where(in_updated)), path, partition_by))
     if len(seen["changed"]) > len(seen["updated"]):
-        writes.append(lambda: append(changes.where(~in_updated), path, partition_by))
-    with _spread_over_tasks(spark):
-        together(spark, *writes)
+        inserted = _gathered(changes.where(~in_updated), [partition_by])
+        writes.append(lambda: _write(inserted, path, [partition_by], _APPEND))
+    together(spark, *writes)
 
 
 def drop_rows(unwanted: DataFrame, path: str, schema: StructType, keys: Sequence[str], partition_by: str) -> None:
     """Rewrite the partitions that hold the keys of `unwanted` without them."""
     spark = unwanted.sparkSession
-    recover(spark, path, partition_by)
+    recover(spark, path)
     touched = unwanted.agg(partition_values(partition_by)).first()[0]
     if not touched:
         return
     stored = read_partitions(spark, path, schema, partition_by, touched)
-    still_filled = rewrite(join_on(stored, unwanted.select(*keys), keys, "anti"), path, partition_by)
-    clear_partitions(spark, path, schema, partition_by, set(touched) - still_filled)
+    rewrite(join_on(stored, unwanted.select(*keys), keys, "anti"), path, partition_by, covering=touched)
 
 
 def clear_partitions(
@@ -156,42 +157,58 @@ def clear_partitions(
 
 
 def rewrite(
-    rows: DataFrame, path: str, partition_by: str, arrange: Callable[[DataFrame], DataFrame] | None = None
-) -> set[str]:
-    """Replace partitions with `rows` that are computed from those same partitions, and return their values.
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    covering: Collection[str] = (),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Replace partitions with `rows` that are computed from those same partitions.
 
-    Spark deletes a partition just before it moves the new one in, and a stop between the two would lose
-    the only copy. So the rows are staged in full first, and `recover` can finish from there. `arrange`
-    may divide the staged rows among the writing tasks.
+    Spark deletes a partition just before it moves the new one in, and a stop between the two would lose the only
+    copy. So the rows are staged in full first, and `recover` can finish from there. Partitions named in `covering`
+    are replaced even if no row falls in them. `arrange` may divide the staged rows among the writing tasks.
     """
     spark = rows.sparkSession
     staging = files.StagingFolder(spark, f"{path}/{_STAGING}")
     seen = Observation()
-    rows.observe(seen, partition_values(partition_by).alias("partitions")).write.parquet(staging.path)
+    rows.observe(seen, partition_values(partition_by[0]).alias("partitions")).write.parquet(staging.path)
+    emptied = set(covering).difference(seen.get["partitions"])
+    for value in emptied:
+        files.touch(spark, f"{staging.path}/{_EMPTIED}/{value}")
+    files.touch(spark, f"{staging.path}/{_COLUMNS}/{'-'.join(partition_by)}")
     staging.seal()
     staged = spark.read.schema(rows.schema).parquet(staging.path)
-    replace_partitions(arrange(staged) if arrange else staged, path, partition_by, gather=arrange is None)
+    replace_partitions(arrange(staged) if arrange else staged, path, *partition_by, gather=arrange is None)
+    clear_partitions(spark, path, rows.schema, partition_by[0], emptied)
     staging.remove()
-    return set(seen.get["partitions"])
 
 
-def recover(spark: SparkSession, path: str, partition_by: str) -> None:
-    """Finish a `rewrite` that was stopped. Call it before reading a table in order to change it."""
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish a `rewrite` that was stopped. It must come before any other change, which it would otherwise undo."""
     for name in files.names(spark, f"{path}/{_STAGING}"):
         folder = f"{path}/{_STAGING}/{name}"
         is_complete = files.exists(spark, f"{folder}/{files.StagingFolder.SEAL}")
         if is_complete and not files.exists(spark, f"{folder}/{_PUBLISHED}"):
-            replace_partitions(spark.read.parquet(folder), path, partition_by)
+            staged, partition_by = spark.read.parquet(folder), files.names(spark, f"{folder}/{_COLUMNS}")[0].split("-")
+            replace_partitions(staged, path, *partition_by)
+            clear_partitions(spark, path, staged.schema, partition_by[0], files.names(spark, f"{folder}/{_EMPTIED}"))
             files.touch(spark, f"{folder}/{_PUBLISHED}")
 
 
-def is_newer(version: Sequence[str], stored: Column) -> Column:
+def stored_partitions(spark: SparkSession, path: str, partition_by: str) -> list[str]:
+    """The values of a table's partitions, in order."""
+    prefix = f"{partition_by}="
+    return [name.removeprefix(prefix) for name in files.names(spark, path) if name.startswith(prefix)]
+
+
+def is_newer(version: Sequence[str], stored: Column, reverse: bool = False) -> Column:
     """Whether a row's `version` columns exceed those in a struct, in order. A stored null leaves it undecided."""
     if not version:
         return F.lit(True)
     name, *rest = version
-    newer = F.col(name) > stored[name]
-    return newer | ((F.col(name) == stored[name]) & is_newer(rest, stored)) if rest else newer
+    newer = F.col(name) < stored[name] if reverse else F.col(name) > stored[name]
+    return newer | ((F.col(name) == stored[name]) & is_newer(rest, stored, reverse)) if rest else newer
 
 
 def _stored_folders(spark: SparkSession, path: str, partition_by: str, values: Collection[str]) -> list[str]:

@@ -1,22 +1,20 @@
 """Streams that build curated tables: silver bars, and minute bars from ticks."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden import schemas
 from tickwarden.config import LATE_AFTER_SECONDS
-from tickwarden.functions.clock import utc_date
-from tickwarden.operators.bars_from_ticks import bar_aggregates
-from tickwarden.operators.dedup import keep_latest
+from tickwarden.functions.clock import MINUTE, period_start, utc_date
+from tickwarden.operators.bars_from_ticks import merged_bar_aggregates, partial_bar_aggregates
 from tickwarden.operators.feeds import lag_seconds
 from tickwarden.operators.rules import priced_ticks
 from tickwarden.plans.silver import SilverTables, curate_bars
-from tickwarden.session import cached
+from tickwarden.session import cached, together
 from tickwarden.sources import streams, tables
 from tickwarden.sources.streams import Pace
+from tickwarden.streaming.totals import add_to_totals, store_batch
 
 MINUTE_BARS = schemas.schema(
     symbol=schemas.TEXT,
@@ -37,11 +35,8 @@ def start_silver(
     """
 
     def curate(batch: DataFrame, batch_no: int) -> None:
-        session = batch.sparkSession
-        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        listed = session.read.schema(schemas.LISTED_TICKERS).parquet(tickers_path)
-        with cached(batch) as bars:
-            curate_bars(bars, listed, targets, f"{stream_id}-{batch_no}")
+        listed = batch.sparkSession.read.schema(schemas.LISTED_TICKERS).parquet(tickers_path)
+        curate_bars(batch, listed, targets, streams.batch_name(batch, batch_no))
 
     return streams.start_batches(streams.read_folder(spark, source, schemas.BRONZE_BARS, pace), curate, progress, pace)
 
@@ -54,50 +49,36 @@ def start_minute_bars(
     progress: str,
     pace: Pace = Pace(),
     late_after_seconds: int = LATE_AFTER_SECONDS,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Keep one-minute bars of the ticks that landed on time, and store the other ticks on the side.
 
-    Lateness is judged by a tick's own landing time, not by the batch it happens to come in. As ticks come
-    in landing order, the watermark never drops an on-time tick; it only frees the state of closed bars.
-
-    Each batch appends the bars that it changed, open ones included, so its cost doesn't grow with the table.
-    `read_minute_bars` picks the current version of each, and `settle_minute_bars` drops the others for good.
+    Lateness is judged by a tick's own landing time, not by the batch it happens to come in. There is no watermark,
+    so files may come in any order: every priced tick is either in a bar or set aside.
     """
-    ticks = priced_ticks(streams.read_folder(spark, source, schemas.BRONZE_TICKS, pace))
     is_on_time = lag_seconds().between(0, late_after_seconds)
-    bars = (
-        ticks.where(is_on_time)
-        .withWatermark("event_time", f"{late_after_seconds + streams.REORDERING_SECONDS} seconds")
-        .groupBy("symbol", F.window("event_time", "1 minute"))
-        .agg(*bar_aggregates())
-        .withColumn("minute_start", F.col("window.start"))
-        .select(*MINUTE_BARS.names, utc_date("minute_start").alias("trade_date"))
-    )
-
-    def store(changed: DataFrame, _: int) -> None:
-        tables.append(changed, bars_path, "trade_date")
-
-    set_aside = ticks.where(~is_on_time).writeStream.format("parquet").option("path", set_aside_path)
-    with streams.state_per_core(spark):
-        return (
-            streams.start_updates(bars, store, f"{progress}/bars", pace),
-            streams.start(set_aside, f"{progress}/set_aside", pace),
-        )
 
+    def store(batch: DataFrame, batch_no: int) -> None:
+        name = streams.batch_name(batch, batch_no)
+        with cached(batch) as ticks:
+            together(
+                batch.sparkSession,
+                lambda: add_to_minute_bars(ticks.where(is_on_time), bars_path, name),
+                lambda: store_batch(ticks.where(~is_on_time), set_aside_path, name),
+            )
 
-def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """The minute bars as they stand."""
-    return _current(tables.read(spark, bars_path, MINUTE_BARS))
+    priced = priced_ticks(streams.read_folder(spark, source, schemas.BRONZE_TICKS, pace))
+    return streams.start_batches(priced, store, progress, pace)
 
 
-def settle_minute_bars(spark: SparkSession, bars_path: str, day: date) -> None:
-    """Rewrite a day that the stream has left behind with one row per bar."""
-    tables.recover(spark, bars_path, "trade_date")
-    stored = schemas.schema(MINUTE_BARS, trade_date=schemas.DATE)
-    versions = tables.read_partitions(spark, bars_path, stored, "trade_date", [str(day)])
-    tables.rewrite(_current(versions), bars_path, "trade_date")
+def add_to_minute_bars(ticks: DataFrame, bars_path: str, batch_name: str, **counted: str) -> None:
+    """Merge a batch of ticks into the table, which holds one row per bar. `counted` names counts of flagged ticks."""
+    minute, day = period_start("event_time", MINUTE).alias("minute_start"), utc_date("event_time").alias("trade_date")
+    counts = [F.count_if(flag).alias(name) for name, flag in counted.items()]
+    merged = [*merged_bar_aggregates(), *(F.sum(name).alias(name) for name in counted)]
+    bars = ticks.groupBy("symbol", minute, day).agg(*partial_bar_aggregates(), *counts)
+    add_to_totals(bars, bars_path, "trade_date", batch_name, merged)
 
 
-def _current(versions: DataFrame) -> DataFrame:
-    """A bar only ever gains ticks, so their count orders its versions."""
-    return keep_latest(versions, ["symbol", "minute_start"], ["tick_count"])
+def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    """The minute bars as they stand."""
+    return tables.read(spark, bars_path, MINUTE_BARS)

@@ -15,7 +15,7 @@ from tickwarden.sources.streams import Pace
 def start_ingest(
     spark: SparkSession, source: str, bronze_path: str, progress: str, pace: Pace = Pace(), run_id: str | None = None
 ) -> StreamingQuery:
-    """Decode every delivery and append it to bronze with its lineage, exactly once across restarts.
+    """Decode every delivery and append it to bronze with its body and lineage, exactly once across restarts.
 
     A tick takes its message's id as its `tick_id`, so the tick jobs can read the table as it stands.
 
@@ -23,7 +23,7 @@ def start_ingest(
     batches are appended as plain files, and the one batch that a restart can repeat is checked first.
     """
     run_id = run_id or new_run_id()
-    raw = streams.read_messages(spark, source, pace).select("message_id", "body")
+    raw = streams.read_messages(spark, source, pace).select(*schemas.MESSAGE_ORIGIN.names)
     may_be_repeat = True
 
     def land(batch: DataFrame, batch_no: int) -> None:

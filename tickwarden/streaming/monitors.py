@@ -1,25 +1,26 @@
 """Live quality tables over a stream of landed ticks.
 
-Each task aggregates its ticks before they reach the state, so a dominant source is no hot spot. The state
-holds one row per day, period, session or ingestion batch: it grows with time, not with the ticks.
+Each batch is aggregated by its tasks, so a dominant source is no hot spot, and then merged into the partitions of a
+table that it touches. There is no watermark and no streaming state: a tick counts however late it comes.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.config import SLA_MINUTES, AlertLimits
-from tickwarden.functions.clock import utc_date, utc_month
-from tickwarden.functions.numeric import percent
-from tickwarden.operators.metrics import dq_score, quarantine_rate
+from tickwarden.functions.clock import HOUR, MINUTE, period_index, seconds_between, utc_date, utc_month
+from tickwarden.functions.numeric import holds, percent
+from tickwarden.operators.metrics import count_valid_ticks, with_ingestion_date
+from tickwarden.operators.ordering import before
 from tickwarden.operators.reports import batch_durations
-from tickwarden.operators.rules import validate_ticks
 from tickwarden.schemas import BRONZE_TICKS, DATE, FLAG, INSTANT, INTEGER, NUMBER, TEXT, schema
-from tickwarden.session import setting
+from tickwarden.session import pin_observed
 from tickwarden.sources import streams, tables
 from tickwarden.sources.streams import Pace
+from tickwarden.streaming.totals import BATCH, add_to_totals, holds_batch
 
 DAILY_SCORES = schema(
     report_date=DATE, source_system=TEXT, total_records=INTEGER, valid_records=INTEGER, dq_score=NUMBER
@@ -39,6 +40,9 @@ COMPLIANCE = schema(
 )
 SESSIONS = schema(source_system=TEXT, session_start=INSTANT, session_end=INSTANT, tick_count=INTEGER)
 
+_BATCH_DAYS = schema(batch_id=TEXT, ingestion_date=DATE, first_landed=INSTANT, last_landed=INSTANT, last_batch=TEXT)
+_QUARTER_HOUR = 15 * MINUTE
+
 
 def start_all(
     spark: SparkSession,
@@ -64,11 +68,16 @@ def start_all(
 def start_daily_scores(
     spark: SparkSession, source: str, listed: DataFrame, scores_path: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep each source's score per event day. There is no watermark: a tick counts however late it is."""
-    ticks = validate_ticks(streams.read_folder(spark, source, BRONZE_TICKS, pace), listed)
-    day = utc_date(F.coalesce("event_time", "ingestion_timestamp")).alias("report_date")
-    scores = dq_score(ticks, [day, "source_system"])
-    return _keep_current(scores, scores_path, progress, pace)
+    """Keep each source's score per event day."""
+    day = utc_date(F.coalesce("event_time", "ingestion_timestamp"))
+
+    def update(ticks: DataFrame, name: str) -> None:
+        counts = count_valid_ticks(ticks.withColumn("report_date", day), listed, ["report_date", "source_system"])
+        counts = counts.withColumn("month", F.trunc("report_date", "month"))
+        score = percent("valid_records", "total_records")
+        add_to_totals(counts, scores_path, "month", name, _sums("total_records", "valid_records"), dq_score=score)
+
+    return _follow(spark, source, update, progress, pace)
 
 
 def start_quality_alerts(
@@ -82,29 +91,30 @@ def start_quality_alerts(
 ) -> StreamingQuery:
     """Alert when a source's quarantine rate passes the limit in an hour; hours start every 15 minutes.
 
-    An alert is raised while its hour is still running. If later ticks bring the rate back under the limit,
-    its row stays on record with `is_active` false.
+    The table has a row for every hour and source. An alert is raised, by `is_active`, while its hour is still
+    running, and is withdrawn if later ticks bring the rate back under the limit.
     """
-    ticks = streams.read_folder(spark, source, BRONZE_TICKS, pace)
-    ticks = ticks.withWatermark("ingestion_timestamp", f"{streams.REORDERING_SECONDS} seconds")
-    hour = F.window("ingestion_timestamp", "60 minutes", "15 minutes")
-    rate = F.col("quarantine_rate_pct")
-    periods = quarantine_rate(validate_ticks(ticks, listed), [hour, "source_system"]).withColumns(
-        {
-            "window_start": F.col("window.start"),
-            "window_end": F.col("window.end"),
-            "invalid_records": F.col("quarantined_count"),
-            "score_breached": rate > round(100 - limits.min_dq_score, 10),
-            "is_active": rate > limits.max_quarantine_rate_pct,
-            "month": utc_month("window.start"),
-        }
-    )
-
-    def store(changed: DataFrame, _: int) -> None:
-        tables.upsert(changed, alerts_path, ["window_start", "source_system"], "month", insert_if=F.col("is_active"))
+    quarter, rate = period_index("ingestion_timestamp", _QUARTER_HOUR), percent("invalid_records", "total_records")
+    openings = F.sequence(F.col("quarter") - HOUR // _QUARTER_HOUR + 1, "quarter")
+    derived = {
+        "window_end": F.timestamp_seconds(F.unix_seconds("window_start") + HOUR),
+        "quarantine_rate_pct": rate,
+        "score_breached": rate > round(100 - limits.min_dq_score, 10),
+        "is_active": rate > limits.max_quarantine_rate_pct,
+    }
+
+    def update(ticks: DataFrame, name: str) -> None:
+        quarters = count_valid_ticks(ticks.withColumn("quarter", quarter), listed, ["quarter", "source_system"])
+        counts = quarters.withColumn("opening", F.explode(openings)).select(
+            F.timestamp_seconds(F.col("opening") * _QUARTER_HOUR).alias("window_start"),
+            "source_system",
+            "total_records",
+            (F.col("total_records") - F.col("valid_records")).alias("invalid_records"),
+        )
+        counts = counts.withColumn("month", utc_month("window_start"))
+        add_to_totals(counts, alerts_path, "month", name, _sums("total_records", "invalid_records"), **derived)
 
-    with streams.state_per_core(spark):
-        return streams.start_updates(periods.select(*ALERTS.names, "month"), store, progress, pace)
+    return _follow(spark, source, update, progress, pace)
 
 
 def active_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
@@ -122,52 +132,100 @@ def start_sla_monitor(
 ) -> StreamingQuery:
     """Keep the share of each day's ingestion batches that meet the service level.
 
-    Nothing says when a batch is over, and any later row can turn a pass into a failure, so all stay open.
+    Any later row can turn a pass into a failure, or move its batch to an earlier day. So a side table keeps each
+    batch's first and last landing per day. Only the days on which a changed batch has rows are written anew.
     """
+    side_path = f"{compliance_path}/_batches/days"
 
-    def by_day(batches: DataFrame) -> DataFrame:
-        has_passed = F.col("sla_status") == "PASS"
-        return batches.groupBy(utc_date("batch_start").alias("start_date")).agg(
-            F.count("*").alias("batch_count"),
-            F.count_if(~has_passed).alias("failed_count"),
-            F.max("duration_minutes").alias("max_duration_minutes"),
-            percent(F.count_if(has_passed), F.count("*")).alias("compliance_pct"),
-        )
+    def extent(first: str, last: str) -> list[Column]:
+        return [F.min(first).alias("first_landed"), F.max(last).alias("last_landed")]
+
+    def update(ticks: DataFrame, name: str) -> None:
+        by_day = with_ingestion_date(ticks).groupBy("batch_id", "ingestion_date")
+        landings = by_day.agg(*extent("ingestion_timestamp", "ingestion_timestamp"))
+        add_to_totals(landings, side_path, "ingestion_date", name, extent("first_landed", "last_landed"))
 
-    batches = batch_durations(streams.read_folder(spark, source, BRONZE_TICKS, pace), limit_minutes)
-    return _keep_current(batches, compliance_path, progress, pace, by_day)
+        known = tables.read(ticks.sparkSession, side_path, _BATCH_DAYS)
+        changed = known.join(known.where(F.col(BATCH) == name).select("batch_id"), "batch_id", "semi")
+        days = list(changed.agg(tables.partition_values("ingestion_date")).first()[0])
+        ends = known.select("batch_id", F.explode(F.array("first_landed", "last_landed")).alias("ingestion_timestamp"))
+        compliance = _compliance(batch_durations(ends, limit_minutes))
+        tables.recover(ticks.sparkSession, compliance_path)
+        of_days = compliance.where(F.col("start_date").cast("string").isin(days))
+        tables.rewrite(of_days, compliance_path, "start_date", covering=days)
+
+    return _follow(spark, source, update, progress, pace)
 
 
 def start_feed_sessions(
     spark: SparkSession, source: str, sessions_path: str, progress: str, pace: Pace = Pace(), gap_seconds: int = 300
 ) -> StreamingQuery:
-    """Keep each source's stretches of delivery without a silence over `gap_seconds`, open ones included."""
-    sessions = (
-        streams.read_folder(spark, source, BRONZE_TICKS, pace)
-        .groupBy("source_system", F.session_window("ingestion_timestamp", f"{gap_seconds} seconds"))
-        .agg(
-            F.min("ingestion_timestamp").alias("session_start"),
-            F.max("ingestion_timestamp").alias("session_end"),
-            F.count("*").alias("tick_count"),
+    """Keep each source's stretches of delivery without a silence over `gap_seconds`, open ones included.
+
+    Sessions are stored by the day on which they end. A batch reads those that could reach its oldest tick, and
+    rewrites the days of those that change.
+    """
+    landed = F.col("ingestion_timestamp")
+    reach = utc_date(F.timestamp_seconds(F.min(F.unix_seconds("session_start")) - gap_seconds))
+
+    def update(ticks: DataFrame, name: str) -> None:
+        session = ticks.sparkSession
+        # No silence fits inside a period of that length, so its ticks are one piece of a session.
+        periods = ticks.groupBy("source_system", period_index(landed, gap_seconds)).agg(
+            F.min(landed).alias("session_start"), F.max(landed).alias("session_end"), F.count("*").alias("tick_count")
         )
-        .select(*SESSIONS.names)
-    )
-    # Without this, Spark sends every tick of a source to one task. A stream keeps the settings it starts with.
-    with setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        return _keep_current(sessions, sessions_path, progress, pace)
+        pieces = periods.select(*SESSIONS.names, utc_date("session_end").alias("end_date"), F.lit(name).alias(BATCH))
+        pieces, seen = pin_observed(pieces, since=reach.cast("string"))
+        if seen["since"] is None:
+            return
+        tables.recover(session, sessions_path)
+        days = [day for day in tables.stored_partitions(session, sessions_path, "end_date") if day >= seen["since"]]
+        stored = tables.read_partitions(session, sessions_path, pieces.schema, "end_date", days)
+        if holds_batch(stored, name):
+            return
+        changed_days = F.flatten(F.collect_set(F.when(F.col(BATCH) == name, F.col("days"))))
+        joined, seen = pin_observed(_join_pieces(stored.union(pieces), gap_seconds, name), days=changed_days)
+        changed = joined.where(F.col("end_date").cast("string").isin(list(seen["days"]))).drop("days")
+        tables.rewrite(changed, sessions_path, "end_date", covering=seen["days"])
+
+    return _follow(spark, source, update, progress, pace)
+
+
+def _follow(
+    spark: SparkSession, source: str, update: Callable[[DataFrame, str], None], progress: str, pace: Pace
+) -> StreamingQuery:
+    ticks = streams.read_folder(spark, source, BRONZE_TICKS, pace)
+    return streams.start_batches(ticks, lambda batch, no: update(batch, streams.batch_name(batch, no)), progress, pace)
 
 
-def _keep_current(
-    aggregates: DataFrame,
-    path: str,
-    progress: str,
-    pace: Pace,
-    summarize: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
-    """After each batch, replace a dashboard table with all the aggregates in few files, or with their summary."""
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-    def store(rows: DataFrame, _: int) -> None:
-        tables.replace(summarize(rows) if summarize else rows.hint("rebalance"), path)
 
-    with streams.state_per_core(aggregates.sparkSession):
-        return streams.start_batches(aggregates, store, progress, pace, "complete")
+def _compliance(batches: DataFrame) -> DataFrame:
+    has_passed = F.col("sla_status") == "PASS"
+    return batches.groupBy(utc_date("batch_start").alias("start_date")).agg(
+        F.count("*").alias("batch_count"),
+        F.count_if(~has_passed).alias("failed_count"),
+        F.max("duration_minutes").alias("max_duration_minutes"),
+        percent(F.count_if(has_passed), F.count("*")).alias("compliance_pct"),
+    )
+
+
+def _join_pieces(pieces: DataFrame, gap_seconds: int, batch_name: str) -> DataFrame:
+    """The sessions that these pieces make up, with the `days` on which their pieces ended. Time bounds the window."""
+    in_order = Window.partitionBy("source_system").orderBy("session_start", "session_end")
+    silence = seconds_between(F.max("session_end").over(before(in_order)), "session_start")
+    return (
+        pieces.withColumn("opens", ~holds(silence <= gap_seconds))
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .groupBy("source_system", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            *(F.max(name).alias(name) for name in ("session_end", "end_date")),
+            *_sums("tick_count"),
+            F.max_by(BATCH, F.col(BATCH) == batch_name).alias(BATCH),
+            tables.partition_values("end_date").alias("days"),
+        )
+        .drop("session_no")
+    )

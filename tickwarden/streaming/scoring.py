@@ -1,6 +1,7 @@
 """Streams that score prices as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.config import Z_THRESHOLD
@@ -13,12 +14,18 @@ from tickwarden.schemas import BRONZE_TICKS, FLAG, INSTANT, INTEGER, NUMBER, TEX
 from tickwarden.session import together
 from tickwarden.sources import messages, streams, tables
 from tickwarden.sources.streams import Pace
+from tickwarden.streaming.totals import store_batch
 
 BASELINES = schema(symbol=TEXT, price_count=INTEGER, mean_price=NUMBER, std_price=NUMBER)
 SCORED_MESSAGES = schema(
     message_id=INTEGER, symbol=TEXT, event_time=INSTANT, price=NUMBER, z_score=NUMBER, is_anomaly=FLAG
 )
 PRICE_ALERTS = schema(tick_id=INTEGER, symbol=TEXT, price=NUMBER, history_count=INTEGER, z_score=NUMBER)
+_POSITION = schema(micros=INTEGER, tick_id=INTEGER)
+
+
+class OutOfOrder(ValueError):
+    """A batch holds ticks that belong before some that have been judged already."""
 
 
 def store_baselines(ticks: DataFrame, baselines_path: str) -> DataFrame:
@@ -56,30 +63,60 @@ def start_running_zscore(
     pace: Pace = Pace(),
     z_threshold: float = Z_THRESHOLD,
     min_history: int = 20,
+    set_aside_path: str | None = None,
 ) -> StreamingQuery:
     """Alert on ticks that are far from everything their symbol has delivered before.
 
-    Per-key streaming state would pass all ticks of a symbol through one task. Here each batch is scanned
-    in slices, and the symbols' statistics are carried in two tables beside the progress log. A batch reads
-    one and writes the other, so a repeated batch starts from the same statistics.
+    An alert is never revised, so batches must come in landing order. One that goes back stops the stream with
+    `OutOfOrder`, before it has changed anything. With `set_aside_path`, such ticks are stored there instead.
     """
 
-    def statistics_after(batch_no: int) -> str:
-        return f"{progress}/statistics/{batch_no % 2}"
-
     def judge(batch: DataFrame, batch_no: int) -> None:
-        session = batch.sparkSession
-        if batch_no:
-            earlier = session.read.schema(SYMBOL_MOMENTS).parquet(statistics_after(batch_no - 1))
-        else:
-            earlier = tables.empty(session, SYMBOL_MOMENTS)
-        alerts, statistics = running_anomalies(batch, earlier, z_threshold, min_history)
-        alerts = alerts.withColumn("month", utc_month("ingestion_timestamp"))
-        together(
-            session,
-            lambda: tables.append_new(alerts, alerts_path, ["tick_id", "ingestion_timestamp"], "month"),
-            lambda: tables.replace(statistics, statistics_after(batch_no)),
-        )
+        alerts = judge_in_order(batch, batch_no, progress, z_threshold, min_history, set_aside_path)
+        store_running_alerts(alerts, alerts_path)
 
     ticks = priced_ticks(streams.read_folder(spark, source, BRONZE_TICKS, pace))
     return streams.start_batches(ticks.select("symbol", "price", *TICK_ORDER), judge, progress, pace)
+
+
+def judge_in_order(
+    ticks: DataFrame,
+    batch_no: int,
+    progress: str,
+    z_threshold: float = Z_THRESHOLD,
+    min_history: int = 20,
+    set_aside_path: str | None = None,
+) -> DataFrame:
+    """The anomalous ticks of one batch, by the statistics that the batch before it left.
+
+    Per-key streaming state would pass all ticks of a symbol through one task. Here the batch is scanned in slices.
+    The symbols' statistics and the position of the last tick are carried in two folders beside the progress log. A
+    batch reads one and writes the other, so a repeated batch starts from the same point.
+    """
+    spark = ticks.sparkSession
+    previous, own = (f"{progress}/carried/{number % 2}" for number in (batch_no - 1, batch_no))
+    earlier, position = (
+        spark.read.schema(layout).parquet(f"{previous}/{name}") if batch_no else tables.empty(spark, layout)
+        for name, layout in (("statistics", SYMBOL_MOMENTS), ("position", _POSITION))
+    )
+    micros = F.unix_micros("ingestion_timestamp")
+    if reached := position.first():
+        is_behind = (micros < reached.micros) | ((micros == reached.micros) & (F.col("tick_id") < reached.tick_id))
+        if behind := ticks.where(is_behind).count():
+            if set_aside_path is None:
+                raise OutOfOrder(f"{behind} ticks of batch {batch_no} belong before tick {reached.tick_id}")
+            store_batch(ticks.where(is_behind), set_aside_path, streams.batch_name(ticks, batch_no))
+            ticks = ticks.where(~is_behind)
+
+    alerts, statistics = running_anomalies(ticks, earlier, z_threshold, min_history)
+    last = position.union(ticks.select(micros, "tick_id")).orderBy(*map(F.desc, _POSITION.names)).limit(1)
+    together(
+        spark, lambda: tables.replace(statistics, f"{own}/statistics"), lambda: tables.replace(last, f"{own}/position")
+    )
+    return alerts
+
+
+def store_running_alerts(alerts: DataFrame, alerts_path: str) -> None:
+    """Append those of `judge_in_order`'s alerts that aren't stored yet."""
+    dated = alerts.withColumn("month", utc_month("ingestion_timestamp"))
+    tables.append_new(dated, alerts_path, ["tick_id", "ingestion_timestamp"], "month")
