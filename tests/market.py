@@ -35,6 +35,7 @@ def skewed_tables(seed: int = 7) -> dict[str, list[dict]]:
         "hub_messages": sent + sent[::9] + sent[3:4] * 200,
         "bar_csv_lines": [maker.line(number) for number in range(500)],
         "tick_reviews": [maker.judgement(number) for number in range(600)],
+        "corporate_actions": [maker.notice(number) for number in range(90)],
         "listed_tickers": [{"ticker": ticker} for ticker in LISTED + ["HOT"] * 5],
         "trading_days": [
             {"trade_date": day(number), "opens_at": at(days=number, hours=14), "closes_at": at(days=number, hours=21)}
@@ -114,3 +115,9 @@ class _Maker(random.Random):
     def judgement(self, number: int) -> dict:
         verdict = {"is_bad": self.choice([True, False, False, None]), "reviewed_at": at(days=self.choice([20, 21]))}
         return {"review_id": number, "tick_id": 3 if number % 3 == 0 else self.randrange(2_100)} | verdict
+
+    def notice(self, number: int) -> dict:
+        effective = day(5) if number % 3 == 0 else self.mostly(day(self.choice([-20, 0, 23, 24])), None)
+        ratio = self.choice([2.0, 3.0, 0.1, 1.0, 0.0, -2.0, None, NAN, INF])
+        split = {"ticker": self.ticker(number), "effective_date": effective, "split_ratio": ratio}
+        return {"notice_id": number, "announced_at": at(days=self.choice([-30, -29]))} | split

@@ -4,34 +4,33 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickwarden import schemas
-from tickwarden.config import (
-    IQR_MULTIPLIER,
-    ROWS_PER_TRIGGER,
-    TRIGGER_INTERVAL,
-    Z_THRESHOLD,
-    AlertLimits,
-    load_config,
-    load_limits,
-)
+from tickwarden.config import IQR_MULTIPLIER, Z_THRESHOLD, AlertLimits, load_config, load_limits
+from tickwarden.operators.column_checks import column_outliers
 from tickwarden.operators.rules import validate_bars
-from tickwarden.plans import compaction, gold, reporting
+from tickwarden.plans import compaction, dead_letters, gold, reporting
+from tickwarden.plans.audit_trail import write_audit_trail
 from tickwarden.plans.bronze import ingest_csv
 from tickwarden.plans.full_run import run_all
+from tickwarden.plans.refresh import refresh_gold
 from tickwarden.plans.release import replay_quarantine
+from tickwarden.plans.rollback import roll_back
 from tickwarden.plans.silver import SilverTables, run_silver
 from tickwarden.plans.slots import process_slots
+from tickwarden.plans.splits import restate_history
 from tickwarden.queries.catalog import QUERIES
 from tickwarden.session import build_session
 from tickwarden.sources import streams, tables
 from tickwarden.sources.streams import Pace
-from tickwarden.streaming import monitors
-from tickwarden.streaming.ingest import start_ingest
+from tickwarden.streaming import curation, monitors, scoring
+from tickwarden.streaming.ingest import start_dedup, start_ingest
+from tickwarden.streaming.live_feed import LiveTables, start_live_feed
 
 
 def run(spark: SparkSession, config: str) -> None:
@@ -39,17 +38,9 @@ def run(spark: SparkSession, config: str) -> None:
     run_all(spark, load_config(config))
 
 
-def ingest(
-    spark: SparkSession,
-    source: str,
-    bronze: str,
-    progress: str,
-    interval: str = TRIGGER_INTERVAL,
-    rows_per_trigger: int = ROWS_PER_TRIGGER,
-    drain: bool = False,
-) -> None:
+def ingest(spark: SparkSession, source: str, bronze: str, progress: str, pace: Pace = Pace()) -> None:
     """Land a stream of messages in bronze; with --drain, only those that are there now."""
-    start_ingest(spark, source, bronze, progress, Pace(interval, rows_per_trigger, drain=drain)).awaitTermination()
+    start_ingest(spark, source, bronze, progress, pace).awaitTermination()
 
 
 def land_csv(spark: SparkSession, source: str, bronze: str) -> None:
@@ -121,16 +112,20 @@ def report(
     scorecard: str,
     output: str,
     as_of: date,
+    from_messages: bool = False,
 ) -> None:
-    """Store the seven quality reports over the tables of bars."""
-    bars = _read(spark, bronze, schemas.BRONZE_BARS)
-    layers = reporting.Layers(
-        bronze_raw=bars,
-        silver_validated=validate_bars(bars, _listed(spark, tickers)),
-        silver_quarantine=tables.read(spark, quarantine, schemas.QUARANTINED_BARS),
-        gold_anomaly_records=spark.read.parquet(anomalies),
-        gold_dq_scorecard=spark.read.parquet(scorecard),
-    )
+    """Store the seven quality reports over the tables of bars, or of a lake that was filled from messages."""
+    if from_messages:
+        layers = reporting.message_layers(spark, bronze, quarantine, anomalies, scorecard)
+    else:
+        bars = _read(spark, bronze, schemas.BRONZE_BARS)
+        layers = reporting.Layers(
+            bronze_raw=bars,
+            silver_validated=validate_bars(bars, _listed(spark, tickers)),
+            silver_quarantine=tables.read(spark, quarantine, schemas.QUARANTINED_BARS),
+            gold_anomaly_records=spark.read.parquet(anomalies),
+            gold_dq_scorecard=spark.read.parquet(scorecard),
+        )
     reporting.publish_reports(spark, layers, output, as_of).show()
 
 
@@ -139,17 +134,146 @@ def alert(spark: SparkSession, bronze: str, tickers: str, alerts: str, config: s
     reporting.raise_alerts(_read(spark, bronze, schemas.BRONZE_BARS), _listed(spark, tickers), alerts, _limits(config))
 
 
-def monitor(spark: SparkSession, ticks: str, tickers: str, output: str, config: str = "", drain: bool = False) -> None:
+def alert_messages(
+    spark: SparkSession, bronze: str, quarantine: str, anomalies: str, scorecard: str, alerts: str, config: str = ""
+) -> None:
+    """Store the days and sources of a lake of messages that breach a quality limit."""
+    layers = reporting.message_layers(spark, bronze, quarantine, anomalies, scorecard)
+    reporting.raise_feed_alerts(layers, alerts, _limits(config))
+
+
+def trace(spark: SparkSession, config: str, trail: str) -> None:
+    """Store what became of each message that the configured runs have landed, and why."""
+    write_audit_trail(spark, load_config(config).locations, trail).groupBy("outcome").count().show()
+
+
+def enforce_schema(spark: SparkSession, source: str, accepted: str, letters: str) -> None:
+    """Split a table of messages into those that fit the schema and dead letters."""
+    dead_letters.enforce_message_schema(_read(spark, source, schemas.MESSAGES), accepted, letters)
+
+
+def replay_letters(spark: SparkSession, accepted: str, letters: str, audit: str, aliases: str) -> None:
+    """Land the dead letters that conform under other field names, such as --aliases symbol=Symbol,symbol=ticker."""
+    by_field: dict[str, list[str]] = {}
+    for field, alias in _pairs(aliases):
+        by_field.setdefault(field, []).append(alias)
+    dead_letters.replay_dead_letters(spark, accepted, letters, audit, by_field).groupBy("new_status").count().show()
+
+
+def refresh(spark: SparkSession, config: str, bronze: str, tickers: str, changes: str, from_csv: bool = False) -> None:
+    """Merge late bars and corrections into the configured lake, score their tickers anew, and log what changed."""
+    lake, layout = load_config(config), _layout(from_csv)
+    incoming, listed = _read(spark, bronze, layout.schema), _listed(spark, tickers)
+    refresh_gold(incoming, listed, lake.locations, changes, lake.z_threshold, lake.iqr_multiplier, layout)
+
+
+def rollback(
+    spark: SparkSession,
+    bronze: str,
+    tickers: str,
+    silver: str,
+    audit: str,
+    imported: str = "",
+    min_score: float = AlertLimits.min_dq_score,
+) -> None:
+    """Take the deliveries that score under the limit back out of silver."""
+    outcomes = roll_back(spark, bronze, _listed(spark, tickers), silver, audit, imported or None, min_score)
+    outcomes.groupBy("outcome").count().show()
+
+
+def restate(
+    spark: SparkSession,
+    silver: str,
+    notices: str,
+    adjusted: str,
+    baselines: str,
+    as_of: date,
+    z_threshold: float = Z_THRESHOLD,
+) -> None:
+    """Store the curated bars restated for share splits, with their baselines."""
+    restate_history(spark, silver, notices, adjusted, baselines, as_of, z_threshold)
+
+
+def check_columns(
+    spark: SparkSession,
+    table: str,
+    id_column: str,
+    checks: str,
+    output: str,
+    z_threshold: float = Z_THRESHOLD,
+    iqr_multiplier: float = IQR_MULTIPLIER,
+) -> None:
+    """Store the outliers of any value columns by key columns, such as --checks symbol=price,source_system=volume."""
+    rows = spark.read.parquet(table)
+    tables.replace(column_outliers(rows, id_column, _pairs(checks), z_threshold, iqr_multiplier), output)
+
+
+def monitor(
+    spark: SparkSession, ticks: str, tickers: str, output: str, config: str = "", pace: Pace = streams.UNLIMITED
+) -> None:
     """Keep the daily scores, hourly alerts, service level and feed sessions of a growing tick table live."""
-    pace = Pace(rows_per_trigger=None, drain=drain)
     streams.await_all(monitors.start_all(spark, ticks, _listed(spark, tickers), output, pace, _limits(config)))
 
 
+def live(
+    spark: SparkSession, source: str, tickers: str, history: str, output: str, set_aside: str = "", pace: Pace = Pace()
+) -> None:
+    """Store baselines from a tick table, then run the whole chain from messages to minute bars with alert counts."""
+    baselines, targets = f"{output}/baselines", LiveTables.under(output)
+    scoring.store_baselines(_read(spark, history, schemas.BRONZE_TICKS), baselines)
+    chain = start_live_feed(spark, source, tickers, baselines, targets, pace, set_aside_path=set_aside or None)
+    chain.awaitTermination()
+
+
+def live_dedup(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()) -> None:
+    """Store each message of a stream exactly once."""
+    start_dedup(spark, source, output, progress, pace).awaitTermination()
+
+
+def live_silver(spark: SparkSession, bronze: str, tickers: str, output: str, pace: Pace = Pace()) -> None:
+    """Curate bars as they land, into silver, quarantine and metrics tables under --output."""
+    targets = SilverTables.under(output)
+    curation.start_silver(spark, bronze, tickers, targets, f"{output}/progress", pace).awaitTermination()
+
+
+def live_bars(spark: SparkSession, ticks: str, bars: str, set_aside: str, progress: str, pace: Pace = Pace()) -> None:
+    """Keep one-minute bars of the ticks that land on time, and set the others aside."""
+    curation.start_minute_bars(spark, ticks, bars, set_aside, progress, pace).awaitTermination()
+
+
+def live_baseline_scores(
+    spark: SparkSession, source: str, history: str, output: str, z_threshold: float = Z_THRESHOLD, pace: Pace = Pace()
+) -> None:
+    """Store baselines from a tick table, and score arriving messages against them."""
+    places = f"{output}/baselines", f"{output}/scored", f"{output}/progress"
+    scoring.store_baselines(_read(spark, history, schemas.BRONZE_TICKS), places[0])
+    scoring.start_baseline_scoring(spark, source, *places, pace, z_threshold).awaitTermination()
+
+
+def live_running_scores(
+    spark: SparkSession,
+    ticks: str,
+    alerts: str,
+    progress: str,
+    z_threshold: float = Z_THRESHOLD,
+    set_aside: str = "",
+    pace: Pace = Pace(),
+) -> None:
+    """Alert on ticks that are far from all earlier ones of their symbol."""
+    places = ticks, alerts, progress
+    scoring.start_running_zscore(spark, *places, pace, z_threshold, set_aside_path=set_aside or None).awaitTermination()
+
+
 def compact(
-    spark: SparkSession, table: str, target_file_bytes: int = compaction.TARGET_FILE_BYTES, open_from: str = ""
+    spark: SparkSession,
+    table: str,
+    target_file_bytes: int = compaction.TARGET_FILE_BYTES,
+    open_from: str = "",
+    despite_streams: bool = False,
 ) -> None:
-    """Rewrite each day's small files into few large ones."""
-    compaction.compact(spark, table, target_file_bytes, open_from=open_from or None).show()
+    """Rewrite each past day's small files into few large ones."""
+    options = {"open_from": open_from or None, "despite_streams": despite_streams}
+    compaction.compact(spark, table, target_file_bytes, **options).show()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
@@ -175,7 +299,21 @@ COMMANDS = (
     score_bars,
     report,
     alert,
+    alert_messages,
+    trace,
+    enforce_schema,
+    replay_letters,
+    refresh,
+    rollback,
+    restate,
+    check_columns,
     monitor,
+    live,
+    live_dedup,
+    live_silver,
+    live_bars,
+    live_baseline_scores,
+    live_running_scores,
     compact,
     query,
 )
@@ -193,6 +331,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickwarden").setLevel(options.pop("log_level"))
+    if "drain" in options:
+        options["pace"] = Pace(**{name: options.pop(name) for name in asdict(Pace())})
     options.pop("command")(build_session(), **options)
 
 
@@ -203,12 +343,30 @@ def _declare(parser: argparse.ArgumentParser, command: Callable[..., None]) -> N
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
         if kind is bool:
             parser.add_argument(flag, action="store_true")
+        elif kind is Pace:
+            _declare_pace(parser, parameter.default)
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=getattr(kind, "fromisoformat", kind), required=True)
         else:
             parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)r")
 
 
+def _declare_pace(parser: argparse.ArgumentParser, default: Pace) -> None:
+    parser.add_argument("--interval", help="how often a batch runs; default: %(default)r")
+    parser.add_argument("--rows-per-trigger", type=int, help="the most rows in a batch; default: %(default)r")
+    parser.add_argument("--rows-per-file", type=int, help="the most rows in a source file; default: %(default)r")
+    parser.add_argument("--bytes-per-trigger", type=int, help="limit a batch of files by their size instead")
+    parser.add_argument("--drain", action="store_true", help="end when all that is there now is done")
+    parser.set_defaults(**asdict(default))
+
+
+def _pairs(listing: str) -> list[tuple[str, str]]:
+    pairs = [tuple(pair.split("=")) for pair in listing.split(",")]
+    if any(len(pair) != 2 for pair in pairs):
+        raise SystemExit(f"expected NAME=NAME pairs, separated by commas, not {listing!r}")
+    return pairs
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An input that must exist: a mistyped location is an error, not an empty table."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -2,9 +2,22 @@
 
 from inspect import getmodule, isfunction
 
-from tickwarden.queries import audits, bronze, detectors, feeds, gold, learned, metrics, reports, silver, streams
+from tickwarden.queries import (
+    audits,
+    bronze,
+    detectors,
+    feeds,
+    gold,
+    learned,
+    message_lake,
+    metrics,
+    reports,
+    silver,
+    streams,
+    upkeep,
+)
 
-_MODULES = (bronze, silver, gold, reports, metrics, detectors, feeds, audits, streams, learned)
+_MODULES = (bronze, silver, gold, reports, metrics, detectors, feeds, audits, streams, message_lake, upkeep, learned)
 
 QUERIES = {
     name: member

@@ -6,6 +6,7 @@ from tickwarden.config import IQR_MULTIPLIER
 from tickwarden.models.bad_ticks import latest_labels
 from tickwarden.operators import bar_anomalies, bar_history, tick_anomalies, tick_history
 from tickwarden.operators.clipping import clipped_baselines
+from tickwarden.operators.column_checks import column_outliers
 from tickwarden.operators.incidents import cluster_incidents
 from tickwarden.queries.inputs import flagged_ticks, priced_ticks
 from tickwarden.queries.shared_sql import (
@@ -17,6 +18,7 @@ from tickwarden.queries.shared_sql import (
     extreme,
     finite,
     pct,
+    snapped,
     spread,
     tally,
     utc_day,
@@ -235,3 +237,23 @@ SELECT ticker, trade_date, closes[3] AS previous_close, close_price, closes[3] /
 FROM framed WHERE len(closes) = 6
     AND (list_min(closes[:3]) >= 1.5 * list_max(closes[4:]) OR list_min(closes[4:]) >= 1.5 * list_max(closes[:3]))
 """
+
+
+_COLUMN_CHECKS = (("symbol", "price"), ("symbol", "volume"), ("source_system", "volume"))
+
+
+def column_outlier_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks whose price or volume is an outlier for their symbol, or whose volume is one for their source."""
+    return column_outliers(load(spark, data_dir, "bronze_ticks"), "tick_id", _COLUMN_CHECKS)
+
+
+COLUMN_OUTLIER_CHECKS_SQL = " UNION ALL ".join(
+    f"""(SELECT tick_id, '{key}' AS key_column, '{value}' AS value_column, {value} AS value,
+        count(*) OVER alike AS group_count, {snapped(z_score(value, "OVER alike"))} AS z_score,
+        quantile_cont({value}, 0.25) OVER alike AS q1, quantile_cont({value}, 0.75) OVER alike AS q3,
+        coalesce(abs(z_score) >= 3 - 1e-9, false) AS is_z_outlier,
+        greatest(q1 - {value}, {value} - q3) > 1.5 * (q3 - q1) + 1e-12 * (abs(q1) + abs(q3)) AS is_iqr_outlier
+    FROM bronze_ticks WHERE isfinite({value})
+    WINDOW alike AS (PARTITION BY {key}) QUALIFY is_z_outlier OR is_iqr_outlier)"""
+    for key, value in _COLUMN_CHECKS
+)
