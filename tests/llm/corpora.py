@@ -7,7 +7,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tests.builders import arrow
 from tests.compare import assert_rows
 from tickwarden.sources.dataset import location
 
@@ -52,7 +54,8 @@ def odd_documents() -> list[Document]:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in a few partitions, with extra columns whose names clash with the operators' own."""
-    made = spark.createDataFrame(list(rows), schema).coalesce(3)
+    declared = StructType.fromDDL(schema)
+    made = spark.createDataFrame(arrow((dict(zip(declared.names, row)) for row in rows), declared)).coalesce(3)
     return made.withColumns({name: F.lit("clash") for name in CLASHING if name not in made.columns}).checkpoint()
 
 
