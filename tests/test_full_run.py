@@ -10,10 +10,11 @@ from tests.builders import at, bar, body, day, deliver, message, stopped_at, tic
 from tests.compare import assert_rows, rows_of
 from tickwarden import cli, schemas
 from tickwarden.config import STAGE_RETRIES, AlertLimits, Locations, Retry, RunConfig, load_config, load_limits
-from tickwarden.plans import full_run, quarantine, silver
+from tickwarden.plans import dashboard, full_run, quarantine, silver
 from tickwarden.plans.bronze import ingest_csv
 from tickwarden.session import setting
 from tickwarden.sources import csv_bars, tables
+from tickwarden.streaming.monitors import DAILY_SCORES
 
 EXAMPLE = str(Path(__file__).parent.parent / "examples" / "run.toml")
 
@@ -129,11 +130,39 @@ def test_commands_for_ticks_read_what_ingest_has_landed(spark, tmp_path, config)
     bronze = config.locations.bronze
     cli.main(["compact", "--table", bronze])
     command(tmp_path, "monitor", "tickers output", "--ticks", bronze, "--drain")
-    assert_rows(spark.read.parquet(f"{tmp_path}/output/scores"), [(day(0), "north", 2, 2, 100.0)])
+    scores = tables.read(spark, f"{tmp_path}/output/scores", DAILY_SCORES)
+    assert_rows(scores, [(day(0), "north", 2, 2, 100.0)])
+    with pytest.raises(ValueError, match="would count the compacted rows again"):
+        cli.main(["compact", "--table", bronze])
     command(tmp_path, "score-ticks", "anomalies", "--ticks", bronze, "--z-threshold", "1")
     assert_rows(spark.read.parquet(config.locations.anomalies).select("tick_id", "is_anomaly"), [(1, True), (2, True)])
 
 
+@pytest.mark.parametrize("limit", ["--rows-per-file=10000", "--bytes-per-trigger=1"])
+def test_the_batch_limit_can_be_set(spark, tmp_path, limit):
+    for number in range(2):
+        deliver(tmp_path / "source", schemas.MESSAGES, message(number))
+    command(tmp_path, "live-dedup", "source output progress", "--drain", limit)
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 2
+
+
+def test_landed_csv_files_can_be_compacted(spark, tmp_path, config):
+    for name in "abc":
+        send_file(tmp_path, f"{name}.csv", 1_000, line(), line(number=1))
+    landed = rows_of(ingest_csv(spark, config.source, config.locations.bronze))
+    assert len(list(tmp_path.glob("bronze/*/load_no=0/*.parquet"))) > 1
+    cli.main(["compact", "--table", config.locations.bronze, "--open-from", "9999-01-01"])
+    assert len(list(tmp_path.glob("bronze/*/load_no=0/*.parquet"))) == 1
+    assert_rows(ingest_csv(spark, config.source, config.locations.bronze), landed)
+
+
+def test_a_run_adopts_rules_of_the_user_s_own(spark, tmp_path, config):
+    send_file(tmp_path, "a.csv", 1_000, line(), line(close=13, number=1))
+    full_run.run_all(spark, replace(config, rules={"close_in_range": "close_price <= high_price"}))
+    assert rows_of(spark.read.parquet(config.locations.quarantine), "failed_rules") == [("close_in_range",)]
+    assert_rows(dashboard.read(spark, config.locations.dashboard).quarantine_rate, [("north", 2, 1, 50.0)])
+
+
 def test_commands_take_dates_and_times(spark, tmp_path, config):
     deliver(tmp_path / "bronze", schemas.BRONZE_BARS, bar(1), bar(2, ingestion_timestamp=at(days=1)))
     command(tmp_path, "curate-slots", "bronze tickers silver quarantine metrics", "--until", at(days=1).isoformat())

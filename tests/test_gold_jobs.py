@@ -1,5 +1,7 @@
 """The gold, reporting and compaction jobs: the tables that they leave."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,21 @@ def test_compaction_aims_at_the_target_size_and_spares_the_open_day(spark, scatt
     counts = compact(spark, path, target_file_bytes=day_bytes // 2, open_from=str(day(1)))
     assert_rows(counts, [(str(day(0)), 6, 2), (str(day(1)), 6, 6)])
     assert_rows(spark.read.parquet(path), landed)
+
+
+def test_rows_appended_after_a_stopped_compaction_survive_the_next(spark, scattered):
+    landed, path = scattered
+    with stopped_at(tables, "replace_partitions"):
+        compact(spark, path)
+    more = with_ingestion_date(ticks(tick(100), tick(101)))
+    tables.append(more, path, "ingestion_date")
+    compact(spark, path)
+    assert_rows(spark.read.parquet(path), landed.union(more))
+
+
+def test_by_default_compaction_spares_the_days_that_are_not_over(spark, tmp_path):
+    soon = datetime.now(UTC) + timedelta(hours=1)
+    for number in range(2):
+        landed = with_ingestion_date(ticks(tick(number, ingestion_timestamp=soon)))
+        tables.append(landed, str(tmp_path), "ingestion_date")
+    assert_rows(compact(spark, str(tmp_path)), [(str(soon.date()), 2, 2)])

@@ -14,6 +14,7 @@ from tickwarden.models import bad_ticks, expected_volume, quality_clusters, unus
 from tickwarden.models.linear import LinearModel
 from tickwarden.models.price_levels import price_levels
 from tickwarden.models.suggested_rules import propose_rules, try_rules
+from tickwarden.operators.rules import Rule, passed, validate_bars
 from tickwarden.queries import TRAINING_CUTOFF
 from tickwarden.sources.dataset import load
 
@@ -104,3 +105,5 @@ def test_suggested_rules_catch_planted_faults_and_nothing_else():
     tried = try_rules(propose_rules(bars(*sound)), bars(*sound), landed)
     caught = ["close_price_at_most_high_price", "close_to_open_in_range", "ticker_spelling", "volume_present"]
     assert_rows(tried.where("catches_faults").select("rule_name", "fail_count"), [(name, 20) for name in caught])
+    adopted = [Rule(*rule) for rule in rows_of(tried, "rule_name", "condition")]
+    assert passed(validate_bars(landed, ["AAA"], adopted)).count() == len(sound)

@@ -23,6 +23,7 @@ WITHOUT_SQL = {
 }
 SPLITTING_HOT_GROUPS = {
     "bar_revision_history",
+    "column_outlier_checks",
     "gold_price_anomalies",
     "hub_sequence_gaps",
     "iqr_price_outliers",
@@ -33,6 +34,31 @@ SPLITTING_HOT_GROUPS = {
     "stream_minute_bars",
     "ticker_correction_suggestions",
 }
+CORE_JOBS = {
+    "anomaly_rate",
+    "batch_dq_score",
+    "bronze_stream_ingest",
+    "completeness_check",
+    "csv_to_scorecard_run",
+    "dedup_latest",
+    "dq_scorecard",
+    "gold_bar_anomalies",
+    "messages_to_scorecard_run",
+    "null_profile",
+    "overall_dq_score",
+    "quarantine_append",
+    "quarantine_summary",
+    "record_verdicts",
+    "rolling_dq_7rows",
+    "rolling_price_stats",
+    "rule_violations",
+    "silver_upsert",
+    "silver_validation_run",
+    "sla_compliance",
+    "stream_dq_daily",
+    "threshold_alerts",
+    "ticker_anomaly_rate",
+}
 ANSWERING_WITHOUT_INPUT = {
     "anomaly_rate",
     "completeness_check",
@@ -70,7 +96,7 @@ def test_on_market_data(spark, data_dir, name):
     check(spark, name, data_dir)
 
 
-@pytest.mark.parametrize("name", every_query(always=SPLITTING_HOT_GROUPS))
+@pytest.mark.parametrize("name", every_query(always=CORE_JOBS | SPLITTING_HOT_GROUPS))
 def test_on_skewed_odd_data(spark, skewed_dir, as_if_huge, name):
     check(spark, name, skewed_dir)
 

@@ -116,3 +116,10 @@ def test_root_causes_name_planted_faults_and_count_no_failure_twice():
     assert (first.source_system, first.ingestion_date, first.rule_name) == ("b", day(3), "volume_positive")
     assert (second.cause, second.ticker, second.rule_name) == ("ticker=T0", "T0", "valid_ticker")
     assert (first.failure_count, second.failure_count, second.cumulative_share_pct) == (60, 23, 100.0)
+
+
+def test_two_rules_broken_in_one_segment_are_two_causes():
+    faults = [{"volume": 0}] * 30 + [{"low_price": 99.0}] * 20 + [{}] * 10
+    landed = [bar(0, source_system="bad", **fault) for fault in faults] + [bar(0)] * 600
+    causes = root_causes(validate_bars(bars(*landed), ["AAA"])).select("cause", "rule_name", "failure_count")
+    assert rows_of(causes) == [("source_system=bad", "volume_positive", 30), ("source_system=bad", "high_gte_low", 20)]

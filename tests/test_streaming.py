@@ -1,18 +1,28 @@
 """The streaming jobs across batches, stops and restarts."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import market
 from tests.builders import at, bar, body, day, deliver, listing, message, series, stopped_at, tick, ticks
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tickwarden import schemas
+from tickwarden.operators.rules import priced_ticks
 from tickwarden.plans import silver
-from tickwarden.session import setting
+from tickwarden.queries.catalog import QUERY_SQL
 from tickwarden.sources import tables
 from tickwarden.sources.streams import DRAIN, Pace, await_all
 from tickwarden.streaming import curation, ingest, monitors, scoring
 from tickwarden.streaming.replay import replay
 
+MONITORED = {
+    "scores": monitors.DAILY_SCORES,
+    "alerts": monitors.ALERTS,
+    "compliance": monitors.COMPLIANCE,
+    "sessions": monitors.SESSIONS,
+}
+
 
 def landing(tick_id, second, **values):
     return tick(tick_id, ingestion_timestamp=at(seconds=second), **values)
@@ -85,7 +95,7 @@ def test_monitors_revise_their_tables_after_a_restart(spark, tmp_path):
         await_all(monitors.start_all(spark, source, listing("AAA"), str(tmp_path), DRAIN))
 
     def shown(name):
-        return spark.read.parquet(f"{tmp_path}/{name}")
+        return tables.read(spark, f"{tmp_path}/{name}", MONITORED[name])
 
     arrive(landing(0, 0), landing(1, 0, price=None))
     assert_rows(shown("compliance"), [(day(0), 1, 0, 0, 100.0)])
@@ -100,25 +110,60 @@ def test_monitors_revise_their_tables_after_a_restart(spark, tmp_path):
     assert_rows(shown("alerts").select("quarantine_rate_pct", "is_active"), [(10.0, False)] * 4)
 
 
-def test_a_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+def test_a_monitor_keeps_no_state_and_refuses_another_stream_s_table(spark, tmp_path):
     source = deliver(tmp_path / "source", schemas.BRONZE_TICKS, tick(1))
-    with setting(spark, "spark.sql.shuffle.partitions", "5000"):
-        monitors.start_sla_monitor(spark, source, f"{tmp_path}/sla", f"{tmp_path}/progress", DRAIN).awaitTermination()
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    monitors.start_sla_monitor(spark, source, f"{tmp_path}/sla", f"{tmp_path}/progress", DRAIN).awaitTermination()
+    assert not list(tmp_path.glob("progress/state/*"))
+    with pytest.raises(StreamingQueryException, match="another progress log"):
+        monitors.start_sla_monitor(spark, source, f"{tmp_path}/sla", f"{tmp_path}/other", DRAIN).awaitTermination()
+
+
+def test_a_small_batch_rewrites_only_its_days_and_an_old_row_still_counts(spark, tmp_path):
+    def arrive(*landings):
+        rows = (tick(0, ingestion_timestamp=instant, batch_id=batch) for instant, batch in landings)
+        source = deliver(tmp_path / "source", schemas.BRONZE_TICKS, *rows)
+        starts = {"compliance": monitors.start_sla_monitor, "sessions": monitors.start_feed_sessions}
+        await_all([starts[name](spark, source, f"{tmp_path}/{name}", f"{tmp_path}/p/{name}", DRAIN) for name in starts])
+        return set(tmp_path.glob(f"*/*={day(9)}/*.parquet"))
+
+    newest = arrive((at(minutes=-4), "a"), (at(minutes=4), "b"), (at(days=9), "c"))
+    assert len(newest) == 2 and arrive((at(minutes=-1), "b")) == newest
+    compliance = tables.read(spark, f"{tmp_path}/compliance", monitors.COMPLIANCE)
+    assert_rows(compliance, [(day(-1), 2, 0, 5, 100.0), (day(9), 1, 0, 0, 100.0)])
+    sessions = tables.read(spark, f"{tmp_path}/sessions", monitors.SESSIONS)
+    assert_rows(sessions, [("north", at(minutes=-4), at(minutes=4), 3), ("north", at(days=9), at(days=9), 1)])
+
+
+def test_forty_unordered_files_at_the_default_limit_lose_no_tick(spark, tmp_path):
+    ancient = at(days=-20_000)
+    landed = [row for row in market.skewed_tables()["bronze_ticks"] if row["ingestion_timestamp"] >= at(days=7)]
+    landed += [tick(-n, symbol="HOT", volume=-1.0, event_time=ancient, ingestion_timestamp=ancient) for n in (1, 2)]
+    for file in range(40):
+        source = deliver(tmp_path / "source", schemas.BRONZE_TICKS, *landed[file::40])
+    bars, aside, alerts = (f"{tmp_path}/{name}" for name in ("bars", "aside", "alerts"))
+    pace = Pace(drain=True)
+    building = curation.start_minute_bars(spark, source, bars, aside, f"{tmp_path}/building", pace)
+    watching = monitors.start_quality_alerts(spark, source, ["HOT"], alerts, f"{tmp_path}/watching", pace)
+    await_all([building, watching])
+
+    assert building.lastProgress.batchId == watching.lastProgress.batchId == 3
+    at_rest = market.write({"bronze_ticks": landed, "listed_tickers": [{"ticker": "HOT"}]}, tmp_path)
+    assert_matches_sql(curation.read_minute_bars(spark, bars), QUERY_SQL["stream_minute_bars"], at_rest)
+    assert_matches_sql(monitors.active_alerts(spark, alerts), QUERY_SQL["stream_quality_alerts"], at_rest)
+    in_bars = spark.read.parquet(bars).agg(F.sum("tick_count")).first()[0]
+    assert in_bars + spark.read.parquet(aside).count() == priced_ticks(ticks(*landed)).count()
 
 
 def test_a_minute_bar_grows_across_a_stop_and_untimely_ticks_are_set_aside(spark, tmp_path):
     places = f"{tmp_path}/source", f"{tmp_path}/bars", f"{tmp_path}/aside", f"{tmp_path}/progress"
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, landing(30, 31, price=12.0), landing(40, 39, price=99.0))
-    with stopped_at(tables, "append", after=True):
-        await_all(curation.start_minute_bars(spark, *places, DRAIN))
+    with stopped_at(tables, "rewrite", after=True):
+        curation.start_minute_bars(spark, *places, DRAIN).awaitTermination()
     deliver(tmp_path / "source", schemas.BRONZE_TICKS, landing(5, 305, volume=None), landing(6, 307, price=1.0))
-    await_all(curation.start_minute_bars(spark, *places, DRAIN))
+    curation.start_minute_bars(spark, *places, DRAIN).awaitTermination()
     expected = [("AAA", at(), 10.0, 12.0, 12.0, 10.0, 5.0, 2)]
     assert_rows(curation.read_minute_bars(spark, places[1]), expected)
-    curation.settle_minute_bars(spark, places[1], day(0))
-    assert_rows(spark.read.parquet(places[1]).drop("trade_date"), expected)
+    assert_rows(spark.read.parquet(places[1]).select(*curation.MINUTE_BARS.names), expected)
     assert_rows(spark.read.parquet(places[2]).select("tick_id"), [(6,), (40,)])
 
 
@@ -145,6 +190,19 @@ def test_a_repeated_batch_enters_the_running_statistics_once(spark, tmp_path):
     assert_rows(spark.read.parquet(places[1]).select("tick_id", "history_count"), [(20, 20), (21, 21)])
 
 
+def test_a_batch_that_goes_back_stops_the_running_score_or_is_set_aside(spark, tmp_path):
+    places = f"{tmp_path}/source", f"{tmp_path}/alerts", f"{tmp_path}/progress"
+    deliver(tmp_path / "source", schemas.BRONZE_TICKS, *series([9.0, 11.0] * 10, first_id=1))
+    scoring.start_running_zscore(spark, *places, DRAIN).awaitTermination()
+    deliver(tmp_path / "source", schemas.BRONZE_TICKS, tick(0, price=500.0), tick(21, price=14.0))
+    with pytest.raises(StreamingQueryException, match="1 ticks of batch 1 belong before tick 20"):
+        scoring.start_running_zscore(spark, *places, DRAIN).awaitTermination()
+    assert tables.read(spark, places[1], scoring.PRICE_ALERTS).isEmpty()
+    scoring.start_running_zscore(spark, *places, DRAIN, set_aside_path=f"{tmp_path}/aside").awaitTermination()
+    assert rows_of(spark.read.parquet(places[1]), "tick_id", "history_count") == [(21, 20)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/aside"), "tick_id") == [(0,)]
+
+
 def test_a_replay_delivers_every_row_once_and_oldest_first(spark, tmp_path):
     rows = ticks(*reversed(series([1.0] * 90)), tick(-1, ingestion_timestamp=None))
     extents = [

@@ -1,6 +1,6 @@
 """Validating, quarantining and merging landed bars."""
 
-from datetime import UTC, datetime
+from datetime import MAXYEAR, UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tickwarden.operators import rules
 from tickwarden.operators.dedup import keep_latest
 from tickwarden.plans import quarantine, silver
 from tickwarden.plans.release import replay_quarantine
-from tickwarden.plans.slots import SLOT_SECONDS, process_slots
+from tickwarden.plans.slots import process_slots
 from tickwarden.queries.shared_sql import (
     BAR_COLUMNS,
     CHECKED_BARS,
@@ -132,8 +132,7 @@ QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY ingestion_ti
 
 def scheduled_silver_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on every six-hour slot of the landed bars, and return the log of what each changed."""
-    newest = load(spark, data_dir, "bronze_bars").agg(F.max(F.unix_seconds("ingestion_timestamp"))).first()[0]
-    until = datetime.fromtimestamp((newest or 0) + SLOT_SECONDS, UTC)
+    until = datetime(MAXYEAR, 12, 31, tzinfo=UTC)
     targets = silver.SilverTables.under(new_workspace(spark, "silver-slots"))
     listed = load(spark, data_dir, "listed_tickers")
     return process_slots(spark, location(data_dir, "bronze_bars"), listed, targets, until)
