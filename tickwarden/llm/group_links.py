@@ -23,7 +23,7 @@ from tickwarden.operators.joins import lookup, measure
 Comparison = Callable[[pa.Array], np.ndarray]
 
 _ANCHORS = 8
-_PLACED = "group long, blocks long, block long, weight double, id long, other long, stray boolean"
+_PLACED = "group long, blocks long, block long, weight double, id long, other long, stray boolean, payload binary"
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, linked: Comparison) -> DataFrame:
@@ -49,29 +49,30 @@ def spanning_links(members: DataFrame, payloads: DataFrame, linked: Comparison)
     links = placed.select("id", "other")
     if seen["strays"]:
         at_home = placed.where((F.col("blocks") > 1) & (F.col("block") == home))
-        links = links.union(store(_link_strays(at_home, payloads, linked)))
+        links = links.union(store(_link_strays(at_home, linked)))
     return links
 
 
 def _link_block(linked: Comparison, block: pa.RecordBatch) -> Columns:
+    """Each member with the smallest id that it reaches here. Those of a split group keep their payload for step two."""
     copied = ("group", "blocks", "block", "weight", "id")
     group, blocks, number, weight, ids = (block[name].to_numpy() for name in copied)
     adjacent = linked(block["payload"])
     other = _smallest_id(smallest_reachable(adjacent), ids)
-    stray = np.zeros(len(ids), bool)
+    stray, kept = np.zeros(len(ids), bool), pa.nulls(len(ids), pa.binary())
     if blocks[0] > 1:
         # Judged among themselves alone, the anchors have the same main component in every block.
         anchors = np.flatnonzero(block["anchor"].to_numpy(zero_copy_only=False))
         anchors = anchors[np.argsort(ids[anchors])]
         main = np.bincount(smallest_reachable(adjacent[np.ix_(anchors, anchors)])).argmax()
-        stray = other != other[anchors[main]]
-    return group, blocks, number, weight, ids, other, stray
+        stray, kept = other != other[anchors[main]], block["payload"].cast(pa.binary())
+    return group, blocks, number, weight, ids, other, stray, kept
 
 
-def _link_strays(placed: DataFrame, payloads: DataFrame, linked: Comparison) -> DataFrame:
+def _link_strays(placed: DataFrame, linked: Comparison) -> DataFrame:
     """Deal the strays of a group into parties, each the size of a block, and let every party meet every block."""
     parties = placed.where("stray").groupBy("group").agg(F.ceil(F.sum("weight")).alias("parties"))
-    members = lookup(placed, measure(parties), ["group"], "inner").join(payloads, "id")
+    members = lookup(placed, measure(parties), ["group"], "inner")
     own_party = F.pmod(F.xxhash64("id", F.lit("party")), "parties")
     as_host = F.transform(_all_of("parties"), lambda party: F.struct("block", party.alias("party")))
     as_guest = F.transform(_all_of("blocks"), lambda block: F.struct(block.alias("block"), own_party.alias("party")))
