@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The location in full, with the store that the session takes it to be in."""
+    store, target = _locate(spark, path)
+    return store.makeQualified(target).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, not a folder, at `path`."""
     store, target = _locate(spark, path)
