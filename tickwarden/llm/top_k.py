@@ -1,8 +1,8 @@
 """Exact top-k inner products, with most of them pruned by Cauchy-Schwarz bounds.
 
 Vectors are sorted by descending length into shards, and queries are dealt into blocks; a task sees one of each, so
-neither side is broadcast. The shard of the longest vectors is searched first. That gives each query a floor, and
-the query then visits only the shards whose vectors are long enough to reach it.
+neither side is broadcast. Shards are searched in growing waves, the longest vectors first. After each wave, a query's
+k-th best score is its floor, and it visits only the shards whose vectors are long enough to reach that.
 
 Within a shard, both sides are rotated onto the vectors' singular directions, which gathers most of every product
 in its first few terms. That partial sum, plus the product of the residual lengths, bounds the score. Only the
@@ -14,17 +14,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwarden.llm.tables import one_per_id, store, store_observed
 from tickwarden.llm.tasks import Columns, map_groups, map_partitions
+from tickwarden.sources.tables import empty
 
 # Bounds are floats. They are widened by this share of the product of the lengths, far more than rounding can cost.
 _SLACK = 1e-6
 # Below this length, no inner product can overflow 64 bits.
 _LONGEST = 3e9
 _VECTORS_PER_STEP = 512
+# A wave has this many times the shards of the one before, and so returns about as many times `k` rows a query.
+_WAVE_GROWTH = 16
 _MATCHES = "query_id long, vec_id long, score long"
 
 
@@ -58,34 +62,34 @@ def top_inner_products(
     """
     queries, asked = store_observed(_usable(queries), count=F.count("*"))
     vectors, held = store_observed(_usable(vectors), count=F.count("*"), width=F.max(F.size("vector")))
+    best = _best(empty(vectors.sparkSession, StructType.fromDDL(_MATCHES)), k)
     if not asked["count"] or not held["count"]:
-        return _best(vectors.sparkSession.createDataFrame([], _MATCHES), k)
+        return best
 
     search = partial(_search_tile, _leading_directions(vectors, max(held["width"], 1), energy), k)
     ranged = vectors.repartitionByRange(-(-held["count"] // shard_size), F.desc("norm"), "vec_id")
     vectors = store(ranged.withColumn("shard", F.spark_partition_id()))
     # One row per partition, as in Spark's own range bounds.
-    (first, _), *others = sorted(vectors.groupBy("shard").agg(F.max("norm")).collect())
-    blocks = -(-asked["count"] // block_size)
-
-    def visit(visitors: DataFrame, shards: DataFrame) -> DataFrame:
-        guests = visitors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        hosts = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return map_groups(guests.unionByName(hosts, allowMissingColumns=True), ["shard", "block"], search, _MATCHES)
-
-    no_floor = F.lit(-np.inf)
-    starters = queries.withColumns({"shard": F.lit(first), "floor": no_floor})
-    matches = store(visit(starters, vectors.where(F.col("shard") == first)))
-    if others:
-        kth_best = F.when(F.count("*") == k, F.min("score"))
-        floors = matches.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best.alias("floor"))
-        numbers, norms = (F.lit(np.array(column)) for column in zip(*others))
-        shards = F.arrays_zip(numbers.alias("number"), norms.alias("longest"))
-        in_reach = F.filter(shards, lambda shard: shard.longest * F.col("norm") * (1 + _SLACK) >= F.col("floor"))
-        visitors = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
-        visitors = visitors.withColumn("shard", F.explode(in_reach.number))
-        matches = matches.union(visit(visitors, vectors.where(F.col("shard") != first)))
-    return _best(matches, k)
+    waiting = sorted(vectors.groupBy("shard").agg(F.max("norm")).collect())
+    blocks, wave_size = -(-asked["count"] // block_size), 1
+    while waiting:
+        wave, waiting, wave_size = waiting[:wave_size], waiting[wave_size:], wave_size * _WAVE_GROWTH
+        guests = _visits(queries, best, wave, k).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        hosts = vectors.where(F.col("shard").between(wave[0].shard, wave[-1].shard))
+        hosts = hosts.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = map_groups(guests.unionByName(hosts, allowMissingColumns=True), ["shard", "block"], search, _MATCHES)
+        best = store(_best(best.drop("rank").union(found), k))
+    return best
+
+
+def _visits(queries: DataFrame, best: DataFrame, wave: list[Row], k: int) -> DataFrame:
+    """Each query with its `floor`, once for each `shard` of the wave whose longest vector could reach that."""
+    floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
+    numbers, norms = (F.lit(np.array(column)) for column in zip(*wave))
+    shards = F.arrays_zip(numbers.alias("number"), norms.alias("longest"))
+    in_reach = F.filter(shards, lambda shard: shard.longest * F.col("norm") * (1 + _SLACK) >= F.col("floor"))
+    floored = queries.join(floors, "vec_id", "left").fillna({"floor": -np.inf})
+    return floored.withColumn("shard", F.explode(in_reach.number))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
