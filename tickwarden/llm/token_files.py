@@ -7,10 +7,11 @@ Every attempt of a task writes under new names, and Spark commits the manifest r
 manifest is the truth: a file that a lost executor left behind is never read.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import urlsplit
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tickwarden.llm.tables import corpus
 from tickwarden.llm.tasks import BATCH_BYTES, Columns, by_weight, map_partitions, text_batches
 from tickwarden.operators.joins import piece_count
 from tickwarden.operators.ordering import before
+from tickwarden.sources import files
 
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 
@@ -43,11 +45,12 @@ def write_token_files(
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     bits = bits_for(max(encoder_for(tokenizer.value).largest_id, end_id))
+    location = files.qualified(docs.sparkSession, f"{folder}/shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         remaining = text_batches(batches)
         for opening in remaining:
-            store, shards = _locate(f"{folder}/shards")
+            store, shards = _locate(location)
             store.create_dir(shards)
             name = f"{opening['doc_id'][0].as_py():020d}-{uuid.uuid4().hex}.tokens"
             with store.open_output_stream(f"{shards}/{name}") as file:
@@ -71,10 +74,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`."""
+    location = files.qualified(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            store, path = _locate(f"{folder}/shards/{shard['file']}")
+            store, path = _locate(f"{location}/{shard['file']}")
             with store.open_input_file(path) as file:
                 reader = TokenReader(file)
                 for part in by_weight(np.diff(reader.bounds), BATCH_BYTES // ID_TYPE.itemsize):
@@ -88,4 +92,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location) if urlsplit(location).scheme else (fs.LocalFileSystem(), location)
+    """Hadoop leaves locations unescaped, and has its own name for S3."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
