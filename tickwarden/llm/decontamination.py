@@ -8,7 +8,7 @@ Texts are never shuffled, so it doesn't matter how many documents share a passag
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm import ragged
 from tickwarden.llm.fm_index import FMIndex
-from tickwarden.llm.tables import corpus, text_or_empty
+from tickwarden.llm.tables import corpus, text_or_empty, without_ids
 from tickwarden.llm.tasks import Columns, map_partitions, map_texts
 from tickwarden.llm.words import ALPHANUMERIC_FOLDED, Words
-from tickwarden.operators.joins import fan_out, lookup
+from tickwarden.operators.joins import fan_out
 
 # Symbols of the index: 0 ends it, one stands between documents, and one for all words that the shard lacks.
 _BETWEEN, _ABSENT, _FIRST_WORD = 1, 2, 3
@@ -76,10 +76,9 @@ def find_contamination(
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:
     """`docs` with all their columns, without those that `find_contamination` marks. Rows without an id stay."""
-    contaminated = find_contamination(docs, benchmark, **options).where("contaminated")
-    return lookup(docs, contaminated.select("doc_id"), ["doc_id"], "anti")
+    return without_ids(docs, find_contamination(docs, benchmark, **options).where("contaminated"))
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:

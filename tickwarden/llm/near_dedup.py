@@ -22,7 +22,7 @@ from tickwarden.llm import ragged
 from tickwarden.llm.components import connected_components
 from tickwarden.llm.group_links import spanning_links
 from tickwarden.llm.minhash import MinHash
-from tickwarden.llm.tables import corpus, one_per_id, store
+from tickwarden.llm.tables import corpus, one_per_id, store, without_ids
 from tickwarden.llm.tasks import Columns, map_texts
 from tickwarden.llm.words import BETWEEN_SPACES_FOLDED, Words
 from tickwarden.operators.joins import fan_out, lookup, measure
@@ -76,8 +76,8 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_si
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_groups`: that with the smallest id."""
-    dropped = near_duplicate_groups(docs, scheme).where(~F.col("kept")).select("doc_id")
-    return lookup(one_per_id(docs, "doc_id", "text"), dropped, ["doc_id"], "anti")
+    dropped = near_duplicate_groups(docs, scheme).where(~F.col("kept"))
+    return without_ids(one_per_id(docs, "doc_id", "text"), dropped)
 
 
 def _sketch(scheme: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -83,9 +83,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. Half of all may be full, so each length is numbered in slices."""
-    own = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     slice_of = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(piece_count(pieces.sparkSession)))
-    sliced = pieces.select(F.struct(*own).alias("row"), "length", slice_of.alias("slice"))
+    sliced = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", slice_of.alias("slice"))
     sizes = sliced.groupBy("length", "slice").count()
     earlier = F.zeroifnull(F.sum("count").over(before(Window.partitionBy("length").orderBy("slice"))))
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece")) - 1

@@ -25,9 +25,15 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     repeated = measure(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
     if not repeated.row_count:
         return rows
-    rank = F.struct(F.col(value).isNotNull(), value)
-    chosen = lookup(rows, repeated, [key], "semi").groupBy(key).agg(F.max_by(F.struct("*"), rank).alias("_row"))
-    return lookup(rows, repeated, [key], "anti").unionByName(chosen.select("_row.*"))
+    boxed = _boxed(rows, key)
+    rank = F.struct(F.col("row")[value].isNotNull(), F.col("row")[value])
+    chosen = lookup(boxed, repeated, [key], "semi").groupBy(key).agg(F.max_by("row", rank).alias("row"))
+    return lookup(boxed, repeated, [key], "anti").union(chosen).select("row.*")
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """`docs` with all their columns, but for the rows whose `doc_id` is in `unwanted`. Null is an id like any other."""
+    return lookup(_boxed(docs, "doc_id"), unwanted.select("doc_id"), ["doc_id"], "anti").select("row.*")
 
 
 def corpus(docs: DataFrame) -> DataFrame:
@@ -47,3 +53,8 @@ def store_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
     observation = Observation()
     stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+def _boxed(rows: DataFrame, key: str) -> DataFrame:
+    """The key, and the whole row as one struct, in which no name can clash with a working column."""
+    return rows.select(key, F.struct("*").alias("row"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm import ragged
 from tickwarden.llm.crf import Tagger, fit_tagger, word_features
-from tickwarden.llm.tables import store, text_or_empty
+from tickwarden.llm.tables import store, text_or_empty, without_ids
 from tickwarden.llm.tasks import Columns, map_texts
 from tickwarden.llm.words import ALPHANUMERIC_FOLDED, Words, window_hashes
-from tickwarden.operators.joins import fan_out, lookup
+from tickwarden.operators.joins import fan_out
 
 # The score rests on a text's few worst words, so that the small doubts about a long clean text can't add up.
 _WORST_WORDS = 3
@@ -64,8 +64,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> DataFrame:
     """`docs` with all their columns, without the ids (null is one) that have a text scoring `threshold` or more."""
-    toxic = score_toxicity(docs, tagger).where(F.col("score") >= threshold)
-    return lookup(docs, toxic.select("doc_id"), ["doc_id"], "anti")
+    return without_ids(docs, score_toxicity(docs, tagger).where(F.col("score") >= threshold))
 
 
 def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
@@ -93,12 +92,18 @@ def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> pa.Table:
-    toxic, clean = (
-        labels.where(F.col("toxic") == label).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"))
-        .limit(int(rows * share))
-        for label, share in _SHARES.items()
-    )
-    drawn = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
+    usable = labels.where(F.col("toxic").isin(list(_SHARES))).select("doc_id", "toxic").distinct()
+    known = store(usable.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+    counts, draw = dict(known.groupBy("toxic").count().collect()), F.xxhash64("doc_id")
+
+    def drawn_from(label: int) -> DataFrame:
+        wanted = int(rows * _SHARES[label])
+        # Thinned to about twice the number first, so that the limit gathers few rows from any number of tasks.
+        likely = F.pmod(draw, F.lit(counts.get(label, 1))) < 2 * wanted
+        return known.where((F.col("toxic") == label) & likely).orderBy(draw).limit(wanted)
+
+    ids = F.broadcast(drawn_from(1).union(drawn_from(0)))
+    drawn = docs.select("doc_id", text_or_empty().alias("text")).join(ids, "doc_id")
     texts = store(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text")))
 
     room, chosen = {label: size * share for label, share in _SHARES.items()}, []
