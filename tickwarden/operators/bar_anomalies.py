@@ -11,8 +11,7 @@ from tickwarden.functions.numeric import finite, holds, is_finite
 from tickwarden.functions.outliers import fences, is_outside, reaches, spread, z_score
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.quantiles import QUARTILES
-from tickwarden.operators.rules import BAR_RULES, VERDICT, TickerList, evaluate_unlisted, passed, with_listing
-from tickwarden.session import pin
+from tickwarden.operators.rules import BAR_RULES, VERDICT, TickerList, evaluate_row_rules, passed, with_listing
 
 MEASURES = {"price": "close_price", "volume": "volume"}
 # Scales a deviation in median deviations to a z-score (Iglewicz and Hoaglin, 1993).
@@ -57,7 +56,7 @@ def flag_bars(
     reason = F.when(F.col("is_anomaly"), F.concat_ws(",", *(F.when(F.col(test), test) for test in tests)))
     baselines, kept = measured.groupBy("ticker").agg(F.count("*").alias("_bars"), *statistics), bars.columns
     if listed is not None:
-        baselines, kept = with_listing(pin(baselines), "ticker", listed), [*kept, "is_valid_ticker"]
+        baselines, kept = with_listing(baselines, "ticker", listed, summed=True), [*kept, "is_valid_ticker"]
         tests = {name: fired & holds("is_valid_ticker") for name, fired in tests.items()}
     return (
         lookup(measured, baselines, ["ticker"], size="_bars")
@@ -70,13 +69,13 @@ def flag_bars(
 
 def flag_valid_bars(bars: DataFrame, listed: TickerList, z_threshold: float = Z_THRESHOLD) -> DataFrame:
     """The bars that satisfy the business rules, repeats included, with their z-score flags."""
-    flagged = flag_bars(passed(evaluate_unlisted(bars, BAR_RULES)), z_threshold, listed=listed)
+    flagged = flag_bars(passed(evaluate_row_rules(bars, BAR_RULES)), z_threshold, listed=listed)
     return flagged.where("is_valid_ticker").drop("is_valid_ticker")
 
 
 def judge_bars(bars: DataFrame, listed: TickerList, z_threshold: float = Z_THRESHOLD) -> DataFrame:
     """Every landed bar with its verdict, and the valid ones with their z-score flags as well."""
-    flagged = flag_bars(evaluate_unlisted(bars, BAR_RULES), z_threshold, among=F.col(VERDICT), listed=listed)
+    flagged = flag_bars(evaluate_row_rules(bars, BAR_RULES), z_threshold, among=F.col(VERDICT), listed=listed)
     return flagged.withColumn(VERDICT, F.col(VERDICT) & F.col("is_valid_ticker"))
 
 

@@ -14,7 +14,7 @@ from tickwarden import schemas
 from tickwarden.config import ScoreWeights
 from tickwarden.functions.clock import utc_date
 from tickwarden.functions.numeric import exact_percent, is_missing, percent
-from tickwarden.operators.rules import TICK_RULES, VERDICT, TickerList, evaluate_unlisted, with_listing
+from tickwarden.operators.rules import TICK_RULES, VERDICT, TickerList, evaluate_row_rules, with_listing
 
 DAY_AND_SOURCE = ("ingestion_date", "source_system")
 
@@ -33,10 +33,10 @@ def dq_score(validated: DataFrame, by: Sequence[Column | str] = (), **more: Colu
 
 def count_valid_ticks(ticks: DataFrame, listed: TickerList, by: Sequence[str]) -> DataFrame:
     """Per group, `total_records` and `valid_records`. Only the counts per symbol meet the ticker list."""
-    by_symbol = dq_score(evaluate_unlisted(ticks, TICK_RULES), [*by, "symbol"])
+    by_symbol = dq_score(evaluate_row_rules(ticks, TICK_RULES), [*by, "symbol"])
     valid = F.zeroifnull(F.sum(F.when(F.col("is_valid_ticker"), F.col("valid_records"))))
     totals = F.sum("total_records").alias("total_records"), valid.alias("valid_records")
-    return with_listing(by_symbol, "symbol", listed).groupBy(*by).agg(*totals)
+    return with_listing(by_symbol, "symbol", listed, summed=True).groupBy(*by).agg(*totals)
 
 
 def quarantine_rate(validated: DataFrame, by: Sequence[Column | str]) -> DataFrame:

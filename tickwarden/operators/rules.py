@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import utc_date
 from tickwarden.functions.numeric import finite, float_columns, holds, is_positive
-from tickwarden.operators.joins import lookup
+from tickwarden.operators.joins import join_on, lookup
 
 VERDICT = "is_valid_record"
 # The valid tickers: a table with a `ticker` column, or a short list.
@@ -94,21 +94,27 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], literal: bool = False) -> D
     return judged.withColumn(VERDICT, reduce(and_, (F.col(rule.column) for rule in rules)))
 
 
-def with_membership(rows: DataFrame, column: str, allowed: DataFrame | Sequence[str], result: str) -> DataFrame:
-    """Add `result`: whether `column` is among `allowed` (a one-column table or a list); null for null."""
+def with_membership(
+    rows: DataFrame, column: str, allowed: DataFrame | Sequence[str], result: str, summed: bool = False
+) -> DataFrame:
+    """Add `result`: whether `column` is among `allowed` (a one-column table or a list); null for null.
+
+    Rows that are `summed` up by that column have no hot key, which spares the search for one.
+    """
     if not isinstance(allowed, DataFrame):
         return rows.withColumn(result, F.when(F.isnotnull(column), F.col(column).isin(list(allowed))))
     members = allowed.toDF(column).distinct().withColumn(result, F.lit(True))
-    return lookup(rows, members, [column]).withColumn(result, F.when(F.isnotnull(column), F.isnotnull(result)))
+    joined = join_on(rows, members, [column], "left") if summed else lookup(rows, members, [column])
+    return joined.withColumn(result, F.when(F.isnotnull(column), F.isnotnull(result)))
 
 
-def with_listing(rows: DataFrame, column: str, listed: TickerList) -> DataFrame:
+def with_listing(rows: DataFrame, column: str, listed: TickerList, summed: bool = False) -> DataFrame:
     """Add `is_valid_ticker`: whether `column` is in the ticker list."""
     tickers = listed.select("ticker") if isinstance(listed, DataFrame) else listed
-    return with_membership(rows, column, tickers, "is_valid_ticker")
+    return with_membership(rows, column, tickers, "is_valid_ticker", summed)
 
 
-def evaluate_unlisted(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def evaluate_row_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`evaluate` all rules but `LISTED`."""
     return evaluate(rows, [rule for rule in rules if rule != LISTED])
 
