@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import assert_matches_sql, frame, odd_documents, prose, texts_by_id
 from tickwarden.llm import queries
-from tickwarden.llm.decontamination import drop_contaminated, find_contamination
+from tickwarden.llm.decontamination import drop_contaminated, find_contamination, remove_passages
 from tickwarden.llm.fm_index import FMIndex, suffix_array
 
 ITEMS = "item_id long, text string"
@@ -70,6 +70,8 @@ def test_spans_merge_and_count_code_points(spark):
     documents, items = [(1, "😀é: a b c d, x a B c!")], [(1, "a b c"), (2, "b c d")]
     [(spans,)] = rows_of(find_contamination(frame(spark, documents), frame(spark, items, ITEMS)), "spans")
     assert [documents[0][1][span["start"] : span["end"]] for span in spans] == ["a b c d", "a B c"]
+    cut = remove_passages(frame(spark, [*documents, (2, "b c"), (3, None)]), frame(spark, items, ITEMS))
+    assert_rows(cut, [(1, "😀é: , x !"), (2, "b c"), (3, "")])
 
 
 def test_only_contaminated_documents_are_dropped(spark):

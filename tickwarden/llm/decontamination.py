@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm import ragged
 from tickwarden.llm.fm_index import FMIndex
-from tickwarden.llm.tables import corpus, text_or_empty, without_ids
+from tickwarden.llm.spans import replace
+from tickwarden.llm.tables import corpus, store, text_or_empty, without_ids
 from tickwarden.llm.tasks import Columns, map_partitions, map_texts
 from tickwarden.llm.words import ALPHANUMERIC_FOLDED, Words
 from tickwarden.operators.joins import fan_out
@@ -81,6 +82,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) ->
     return without_ids(docs, find_contamination(docs, benchmark, **options).where("contaminated"))
 
 
+def remove_passages(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:
+    """`doc_id` and `text` of every document that `find_contamination` judges, with all its spans cut out."""
+    found = find_contamination(docs, benchmark, **options).where("n_hit > 0")
+    cuts = F.transform("spans", lambda span: span.withField("replacement", F.lit("")))
+    marked = corpus(docs).join(store(found.select("doc_id", cuts.alias("cuts"))), "doc_id", "left")
+    return marked.select("doc_id", replace(F.col("text"), F.col("cuts")).alias("text"))
+
+
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0

@@ -67,7 +67,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with `start`, the number of tokens in the files before it."""
+    """One row per file, with `start`, the number of tokens in the files before it. The window sums files, not rows."""
     earlier = F.sum("n_tokens").over(before(Window.orderBy("first_doc_id")))
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").withColumn("start", F.zeroifnull(earlier))
 
