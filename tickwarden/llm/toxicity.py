@@ -32,8 +32,9 @@ def train_toxicity(
     """Fit a tagger on documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     It sees a repeatable random sample of at most `sample_rows` distinct whole texts with `sample_bytes` in all, a
-    third of them toxic where there are enough. Only texts enter the model. Null labels are ignored, and a text with
-    conflicting labels is toxic. Without a toxic example, the tagger finds nothing toxic.
+    third of them toxic where there are enough. Only texts enter the model. Null labels are ignored, a text with
+    conflicting labels is toxic, and of rows that share an id the greatest text counts. Without a toxic example, the
+    tagger finds nothing toxic.
     """
     examples = _sample(docs, labels, sample_rows, sample_bytes)
     words = Words(examples["text"].combine_chunks(), ALPHANUMERIC_FOLDED)
@@ -104,6 +105,7 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> pa.Tabl
 
     ids = F.broadcast(drawn_from(1).union(drawn_from(0)))
     drawn = docs.select("doc_id", text_or_empty().alias("text")).join(ids, "doc_id")
+    drawn = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     texts = store(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text")))
 
     room, chosen = {label: size * share for label, share in _SHARES.items()}, []
