@@ -106,11 +106,11 @@ def _intersection_sizes(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Multiply the incidence matrix of the sets by its transpose, leaving out members of only one set."""
     is_shared = np.bincount(members) > 1
     rows = np.repeat(np.arange(len(sizes)), sizes)[is_shared[members]]
-    steps, columns = np.divmod((np.cumsum(is_shared) - 1)[members[is_shared[members]]], _SHINGLES_PER_STEP)
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    for step in range(steps.max(initial=-1) + 1):
+    columns = (np.cumsum(is_shared) - 1)[members[is_shared[members]]]
+    order, shared = np.argsort(columns), np.zeros((len(sizes), len(sizes)), np.int64)
+    for start, end in pairwise(ragged.bounds_of(np.bincount(columns // _SHINGLES_PER_STEP))):
         incidence = np.zeros((len(sizes), _SHINGLES_PER_STEP), np.float32)
-        incidence[rows[steps == step], columns[steps == step]] = 1
+        incidence[rows[order[start:end]], columns[order[start:end]] % _SHINGLES_PER_STEP] = 1
         shared += (incidence @ incidence.T).astype(np.int64)
     np.fill_diagonal(shared, sizes)
     return shared
