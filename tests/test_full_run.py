@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, bar, body, day, deliver, message, stopped_at, tick
+from tests.builders import at, bar, body, day, deliver, history, message, series, stopped_at, tick
 from tests.compare import assert_rows, rows_of
 from tickwarden import cli, schemas
 from tickwarden.config import STAGE_RETRIES, AlertLimits, Locations, Retry, RunConfig, load_config, load_limits
@@ -172,6 +172,31 @@ def test_commands_take_dates_and_times(spark, tmp_path, config):
     assert rows_of(spark.read.parquet(config.locations.anomalies), "tick_id", "history_count") == [(2, 2)]
 
 
+def test_commands_start_each_streaming_job(spark, tmp_path, config):
+    deliver(tmp_path / "source", schemas.MESSAGES, message(1))
+    deliver(tmp_path / "bronze", schemas.BRONZE_BARS, bar(1))
+    ticks = deliver(tmp_path / "ticks", schemas.BRONZE_TICKS, *series([9.0, 11.0] * 10 + [14.0]))
+    command(tmp_path, "live-silver", "bronze tickers output", "--drain")
+    command(tmp_path, "live-bars", "ticks bars set-aside progress", "--drain")
+    command(tmp_path, "live-running-scores", "ticks alerts", f"--progress={tmp_path}/running", "--drain")
+    command(tmp_path, "live-baseline-scores", "source", f"--history={ticks}", f"--output={tmp_path}/live", "--drain")
+    written = "output/silver", "bars", "alerts", "live/scored"
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in written] == [1, 1, 1, 1]
+
+
+def test_commands_look_after_a_lake_of_bars(spark, tmp_path, config, monkeypatch):
+    monkeypatch.setenv("LAKE", str(tmp_path))
+    deliver(tmp_path / "bronze", schemas.BRONZE_BARS, *history([20.0, 21.0, 22.0, 100.0]), bar(9, close_price=None))
+    deliver(tmp_path / "splits", schemas.CORPORATE_ACTIONS)
+    command(tmp_path, "refresh", "bronze tickers changes", "--config", EXAMPLE)
+    command(tmp_path, "restate", "silver adjusted baselines", f"--notices={tmp_path}/splits", f"--as-of={day(9)}")
+    checked = f"--table={tmp_path}/silver", "--id-column=bar_id", "--checks=ticker=close_price"
+    command(tmp_path, "check-columns", "output", *checked)
+    command(tmp_path, "rollback", "bronze tickers silver audit")
+    written = "changes", "adjusted", "output", "audit", "silver"
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in written] == [4, 4, 1, 4, 0]
+
+
 def test_the_query_command_runs_a_query_by_name(skewed_dir, capsys):
     cli.main(["query", "--name", "heavy_symbols", "--data-dir", skewed_dir])
     assert "HOT" in capsys.readouterr().out

@@ -127,6 +127,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_setting_holds_until_the_last_of_two_overlapping_blocks_ends(spark):
+    first, second = (setting(spark, "spark.tickwarden.trial", "on") for _ in range(2))
+    with contextlib.ExitStack() as longer:
+        with first:
+            longer.enter_context(second)
+        assert spark.conf.get("spark.tickwarden.trial") == "on"
+    assert spark.conf.get("spark.tickwarden.trial", None) is None
+
+
 def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -195,6 +195,13 @@ def test_four_readings_of_the_same_faulty_bars(run):
     assert_rows(run("rule_violations", bronze_bars=landed), violations)
 
 
+def test_the_overall_score_is_a_ratio_of_sums_over_valid_bars(run):
+    landed = [bar(n, close_price=20.0 if n == 9 else 10.0) for n in range(10)]
+    landed += [bar(10, ticker="BBB"), bar(11, ticker="NEW"), bar(12, volume=0)]
+    scores = run("overall_dq_score", bronze_bars=landed, listed_tickers=[{"ticker": "AAA"}, {"ticker": "BBB"}])
+    assert_rows(scores, [(day(0), "north", 11, 1, 10, 90.91)])
+
+
 def test_quarantine_summary(run):
     reasons = ["rule", "schema", "rule"]
     held = [bar(n, entry_id=n, quarantine_reason=why, quarantine_timestamp=at(days=n)) for n, why in enumerate(reasons)]
