@@ -150,7 +150,7 @@ def live_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, tickers, baselines = LiveTables.under(work), location(data_dir, "listed_tickers"), f"{work}/baselines"
     store_baselines(load(spark, data_dir, "bronze_ticks"), baselines)
     for source in deliveries(spark, data_dir, "hub_messages", work):
-        start_live_feed(spark, source, tickers, baselines, targets, DRAIN).awaitTermination()
+        start_live_feed(spark, source, tickers, baselines, targets, DRAIN, hourly=False).awaitTermination()
     bars = tables.read(spark, targets.minute_bars, LIVE_BARS)
     return bars.select("symbol", "minute_start", "tick_count", *PRICES, "baseline_alerts", "running_alerts")
 

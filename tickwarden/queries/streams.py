@@ -135,9 +135,9 @@ FROM numbered GROUP BY source_system, session_no
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one-minute bars from the on-time ticks as they arrive, and return the final bars."""
     work = new_workspace(spark, "minute-bar-stream")
-    bars, set_aside = f"{work}/bars", f"{work}/set_aside"
+    bars, set_aside, progress = f"{work}/bars", f"{work}/set_aside", f"{work}/progress"
     for source in deliveries(spark, data_dir, "bronze_ticks", work):
-        curation.start_minute_bars(spark, source, bars, set_aside, f"{work}/progress", DRAIN).awaitTermination()
+        curation.start_minute_bars(spark, source, bars, set_aside, progress, DRAIN, hourly=False).awaitTermination()
     return curation.read_minute_bars(spark, bars)
 
 

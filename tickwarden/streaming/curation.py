@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden import schemas
 from tickwarden.config import LATE_AFTER_SECONDS
-from tickwarden.functions.clock import MINUTE, period_start, utc_date
+from tickwarden.functions.clock import DAY, HOUR, MINUTE, period_index, period_start, utc_date
 from tickwarden.operators.bars_from_ticks import merged_bar_aggregates, partial_bar_aggregates
 from tickwarden.operators.feeds import lag_seconds
 from tickwarden.operators.rules import priced_ticks
@@ -49,6 +49,7 @@ def start_minute_bars(
     progress: str,
     pace: Pace = Pace(),
     late_after_seconds: int = LATE_AFTER_SECONDS,
+    hourly: bool = True,
 ) -> StreamingQuery:
     """Keep one-minute bars of the ticks that landed on time, and store the other ticks on the side.
 
@@ -62,7 +63,7 @@ def start_minute_bars(
         with cached(batch) as ticks:
             together(
                 batch.sparkSession,
-                lambda: add_to_minute_bars(ticks.where(is_on_time), bars_path, name),
+                lambda: add_to_minute_bars(ticks.where(is_on_time), bars_path, name, hourly),
                 lambda: store_batch(ticks.where(~is_on_time), set_aside_path, name),
             )
 
@@ -70,13 +71,18 @@ def start_minute_bars(
     return streams.start_batches(priced, store, progress, pace)
 
 
-def add_to_minute_bars(ticks: DataFrame, bars_path: str, batch_name: str, **counted: str) -> None:
-    """Merge a batch of ticks into the table, which holds one row per bar. `counted` names counts of flagged ticks."""
-    minute, day = period_start("event_time", MINUTE).alias("minute_start"), utc_date("event_time").alias("trade_date")
-    counts = [F.count_if(flag).alias(name) for name, flag in counted.items()]
-    merged = [*merged_bar_aggregates(), *(F.sum(name).alias(name) for name in counted)]
-    bars = ticks.groupBy("symbol", minute, day).agg(*partial_bar_aggregates(), *counts)
-    add_to_totals(bars, bars_path, "trade_date", batch_name, merged)
+def add_to_minute_bars(ticks: DataFrame, bars_path: str, batch_name: str, hourly: bool, **counted: str) -> None:
+    """Merge a batch of ticks into the table, which holds one row per bar. `counted` names counts of flagged ticks.
+
+    A batch rewrites the partitions that it touches. So a live table is best kept `hourly`, and one that is filled
+    weeks at a time by the day. A table can't change from one to the other.
+    """
+    day, hour = utc_date("event_time"), F.pmod(period_index("event_time", HOUR), F.lit(DAY // HOUR))
+    name, period = ("trade_hour", F.concat_ws("_", day, F.lpad(hour, 2, "0"))) if hourly else ("trade_date", day)
+    by_minute = ticks.groupBy("symbol", period_start("event_time", MINUTE).alias("minute_start"), period.alias(name))
+    counts = [F.count_if(flag).alias(count) for count, flag in counted.items()]
+    merged = [*merged_bar_aggregates(), *(F.sum(count).alias(count) for count in counted)]
+    add_to_totals(by_minute.agg(*partial_bar_aggregates(), *counts), bars_path, name, batch_name, merged)
 
 
 def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:

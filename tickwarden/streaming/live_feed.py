@@ -49,6 +49,7 @@ def start_live_feed(
     pace: Pace = Pace(),
     z_threshold: float = Z_THRESHOLD,
     set_aside_path: str | None = None,
+    hourly: bool = True,
 ) -> StreamingQuery:
     """Take each batch of messages through all jobs, so that it is read and decoded once.
 
@@ -74,7 +75,7 @@ def start_live_feed(
             session,
             lambda: tables.append_new(alerts, targets.baseline_alerts, ["tick_id"], "event_date"),
             lambda: scoring.store_running_alerts(running, targets.running_alerts),
-            lambda: curation.add_to_minute_bars(flagged, targets.minute_bars, name, **counted),
+            lambda: curation.add_to_minute_bars(flagged, targets.minute_bars, name, hourly, **counted),
         )
 
     raw = streams.read_messages(spark, source, pace).select(*schemas.MESSAGE_ORIGIN.names)
