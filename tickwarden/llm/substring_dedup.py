@@ -5,6 +5,7 @@ document is a walk in this graph, and a repeated passage is a path that an earli
 
 1. `repeated_edges` finds every later use of an edge, with the coordinates of an earlier use: its source.
 2. `compact_paths` joins edges at their shared nodes into paths that run until a walk branches off from its source.
+   Other walks that join or leave on the way don't cut a path: in a large group of near copies, one does at every node.
 3. `verified_spans` fetches each path's words at both coordinates and compares them, so no hash decides anything.
 
 No step gathers the documents that share a passage: each batch sends on only its own first use of an edge.
@@ -56,7 +57,8 @@ def repeated_edges(texts: DataFrame, k: int, hash_bits: int) -> DataFrame:
     """Each window whose hash also occurs earlier: `doc_id`, `position`, `source_id`, `source_position`.
 
     A Spark row per window would shuffle several times the corpus. Windows travel in compressed parcels instead,
-    one from each batch to each bucket, at about seven bytes a window.
+    from each batch to the bucket of their hash, at about seven bytes a window. Repeats that a batch has settled go
+    the same way. So a bucket is complete by itself, even if a task that is run again divides its batches otherwise.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET + 1, piece_count(texts.sparkSession))
@@ -72,16 +74,11 @@ def repeated_edges(texts: DataFrame, k: int, hash_bits: int) -> DataFrame:
         doc_ids, positions = batch["doc_id"].to_numpy()[owner], starts - words.bounds[owner]
 
         later, earlier = _repeats_in_batch(hashes, starts, words.codes, k)
-        settled = _pack(doc_ids[later], positions[later], doc_ids[earlier], positions[earlier])
-        yield mix(doc_ids[:1].view(np.uint64)) % buckets, [True], [len(later)], [settled]
-
-        bucket_of = (mix(hashes) % buckets).astype(np.min_scalar_type(buckets))
-        keys = (hashes >> (64 - hash_bits)).view(np.int64)
         firsts = np.delete(np.arange(len(starts)), later)
-        firsts = firsts[np.argsort(bucket_of[firsts], kind="stable")]
-        used, sizes = np.unique(bucket_of[firsts], return_counts=True)
-        parts = (firsts[start:end] for start, end in pairwise(ragged.bounds_of(sizes)))
-        yield used, [False] * len(used), sizes, [_pack(doc_ids[part], positions[part], keys[part]) for part in parts]
+        bucket_of = (mix(hashes) % buckets).astype(np.min_scalar_type(buckets))
+        keys = (hashes[firsts] >> (64 - hash_bits)).view(np.int64)
+        yield _parcels(bucket_of[firsts], False, doc_ids[firsts], positions[firsts], keys)
+        yield _parcels(bucket_of[later], True, doc_ids[later], positions[later], doc_ids[earlier], positions[earlier])
 
     parcels = map_texts(fan_out(texts), post, "bucket long, settled boolean, size long, content binary")
     return map_groups(parcels, ["bucket"], _match_parcels, _EDGES)
@@ -165,13 +162,24 @@ def _with_words(texts: DataFrame, paths: DataFrame) -> DataFrame:
 def _repeats_in_batch(
     hashes: np.ndarray, starts: np.ndarray, codes: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that equal an earlier one of their batch word for word, and the first such window for each."""
-    later, earlier = _later_and_first(hashes, starts)
+    """The windows that equal an earlier one of their batch word for word, and for each the nearest such window.
+
+    With the nearest as their source, a text that runs in a loop is one long path instead of one per lap.
+    """
+    shared, opens = _sharing_keys(hashes, starts)
+    later, earlier = _ascending(shared[~opens], np.roll(shared, 1)[~opens])
     own, other = starts[later], starts[earlier]
     equal = np.all([codes[own + step] == codes[other + step] for step in range(k)], axis=0)
     return later[equal], earlier[equal]
 
 
+def _parcels(bucket_of: np.ndarray, settled: bool, *columns: np.ndarray) -> Columns:
+    by_bucket = np.argsort(bucket_of, kind="stable")
+    used, sizes = np.unique(bucket_of, return_counts=True)
+    parts = (by_bucket[start:end] for start, end in pairwise(ragged.bounds_of(sizes)))
+    return used, [settled] * len(used), sizes, [_pack(*(column[part] for column in columns)) for part in parts]
+
+
 def _match_parcels(parcels: pa.RecordBatch) -> Columns:
     """The repeated edges of one bucket: those found within a batch, and those between batches."""
     settled, unsettled = [np.zeros((4, 0), np.int64)], [np.zeros((3, 0), np.int64)]
@@ -179,22 +187,25 @@ def _match_parcels(parcels: pa.RecordBatch) -> Columns:
         heap = settled if parcel["settled"] else unsettled
         heap.append(_unpack(parcel["content"], len(heap[0]), parcel["size"]))
     doc_ids, positions, keys = np.concatenate(unsettled, axis=1)
-    later, first = _later_and_first(keys, doc_ids, positions)
+    shared, opens = _sharing_keys(keys, doc_ids, positions)
+    later, first = _ascending(shared[~opens], shared[opens][np.cumsum(opens)[~opens] - 1])
     between = np.stack([doc_ids[later], positions[later], doc_ids[first], positions[first]])
     return list(np.concatenate([*settled, between], axis=1))
 
 
-def _later_and_first(keys: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places that aren't the first of their key by `order`, ascending, and the place of that first."""
+def _sharing_keys(keys: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose key occurs more than once, sorted by key and `order`, and which of them open a key."""
     by_key = np.argsort(keys)
     as_previous = np.append(False, np.diff(keys[by_key]) == 0)[: len(keys)]
-    shared = by_key[as_previous | np.roll(as_previous, -1)]
-    shared = shared[np.lexsort([column[shared] for column in (*reversed(order), keys)])]
-    _, openings, sizes = np.unique(keys[shared], return_index=True, return_counts=True)
-    first = np.arange(len(keys))
-    first[shared] = np.repeat(shared[openings], sizes)
-    later = np.flatnonzero(first != np.arange(len(keys)))
-    return later, first[later]
+    is_shared = as_previous | np.roll(as_previous, -1)
+    shared = by_key[is_shared]
+    return shared[np.lexsort([column[shared] for column in (*reversed(order), keys)])], ~as_previous[is_shared]
+
+
+def _ascending(later: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges in the order of their texts, in which they compress well."""
+    order = np.argsort(later)
+    return later[order], sources[order]
 
 
 def _pack(doc_ids: np.ndarray, *others: np.ndarray) -> bytes:
