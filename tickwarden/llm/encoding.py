@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
@@ -23,7 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Wherever a DataFrame holds token ids, they are a binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 12 * 2**20
+_MEMO_BYTES = 8 * 2**20
 _BYTES_PER_CALL = 2**11
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _STOPS = b".,;:!?"
@@ -72,31 +73,38 @@ class Encoder:
         if self._can_cut:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        codes = self._learn(ragged.to_binary(data, cuts))
+        codes = self._recall(ragged.to_binary(data, cuts))
         lengths = self._lengths[codes]
         ids = self._ids[ragged.ranges(ragged.bounds_of(self._lengths)[codes], lengths)]
         self._forget()
         return Segments(data, cuts, ids, ragged.bounds_of(lengths), np.searchsorted(cuts, bounds))
 
-    def _learn(self, segments: pa.Array) -> np.ndarray:
-        """Encode the segments that aren't in the memo, and return every segment's place in it."""
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.large_string())
+    def _recall(self, segments: pa.Array) -> np.ndarray:
+        """Every segment's place in the memo. The memo is looked up in the batch, whose hash table is the smaller."""
+        coded = segments.dictionary_encode()
+        in_batch = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return places[coded.indices.to_numpy()]
+
+    def _learn(self, new: pa.Array) -> None:
         lengths, ids = [self._lengths], [self._ids]
-        for part in by_weight(np.diff(ragged.from_binary(new)[1]), _BYTES_PER_CALL):
-            strings = new[part].to_numpy(zero_copy_only=False).tolist()
+        for part in by_weight(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL):
+            strings = [segment.decode() for segment in new[part].to_numpy(zero_copy_only=False)]
             found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
             lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings)).astype(np.int32))
             ids.append(np.array(found.ids, ID_TYPE))
-        self._known, self._lengths, self._ids = coded.dictionary, np.concatenate(lengths), np.concatenate(ids)
-        return coded.indices.to_numpy()[known:]
+        self._lengths, self._ids = np.concatenate(lengths), np.concatenate(ids)
+        self._known = pa.concat_arrays([self._known, new])
 
     def _forget(self) -> None:
-        """Halve a full memo. The segments that were met first stay: the frequent ones are among them."""
+        """Empty a quarter of a full memo. The segments that were met first stay: the frequent ones are among them."""
         data, bounds = ragged.from_binary(self._known)
         if len(data) > _MEMO_BYTES:
-            kept = int(np.searchsorted(bounds, _MEMO_BYTES // 2)) - 1
+            kept = int(np.searchsorted(bounds, _MEMO_BYTES * 3 // 4)) - 1
             self._known, self._lengths = self._known[:kept], self._lengths[:kept]
             self._ids = self._ids[: self._lengths.sum()]
 

@@ -18,11 +18,12 @@ from tickwarden.session import new_workspace
 from tickwarden.sources import files
 
 # Working arrays take some tens of bytes per byte of text, so this sets the memory of a Python worker.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 # The columns of some result rows, in the order of the result's schema: Arrow arrays, numpy arrays or lists.
 Columns = Sequence[Any]
 
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 
@@ -30,8 +31,14 @@ _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Call `work` once for each partition, with its batches in order."""
+    """Call `work` once for each partition, with its batches in order.
+
+    Spark would hand over up to 64 MB at once, held several times on either side. Unless the session has a limit of
+    its own, it is given `BATCH_BYTES`. That stays set, because Spark reads it only when the result is computed.
+    """
     _ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_ARROW_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BYTES, BATCH_BYTES)
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)
 
