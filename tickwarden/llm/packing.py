@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickwarden.llm import ragged
 from tickwarden.llm.configuration_lp import Configuration, plan_bins
@@ -63,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = F.broadcast(_slot_runs(spark, plan_bins(demand)))
     rank, run = F.col("rank"), F.col("run")
     holding = F.filter("runs", lambda one: (rank >= one.first_rank) & (rank < one.first_rank + one.slots))
-    placed = _rank_within_length(pieces).join(slots, "length").withColumn("run", F.explode(holding))
+    placed = _rank_within_length(pieces, demand).join(slots, "length").withColumn("run", F.explode(holding))
     return placed.withColumn("slot", rank - run.first_rank).selectExpr(
         "row.*",
         "run.first_sequence + slot DIV run.each AS sequence_id",
@@ -81,15 +83,18 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _rank_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. Half of all may be full, so each length is numbered in slices."""
-    slice_of = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(piece_count(pieces.sparkSession)))
+def _rank_within_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0. Half of all may be full, so a length is numbered in even slices."""
+    spark = pieces.sparkSession
+    slice_counts = demand * piece_count(spark) // max(demand.sum(), 1) + 1
+    slice_of = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slice_counts)[F.col("length").cast("int")])
     sliced = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", slice_of.alias("slice"))
+    # At most one row per length and `piece_count` more, however many pieces there are.
     sizes = sliced.groupBy("length", "slice").count()
     earlier = F.zeroifnull(F.sum("count").over(before(Window.partitionBy("length").orderBy("slice"))))
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece")) - 1
-    numbered = sliced.withColumn("rank", in_slice).join(sizes.withColumn("earlier", earlier), ["length", "slice"])
-    return numbered.select("row", "length", (F.col("earlier") + F.col("rank")).alias("rank"))
+    offset = sliced.join(F.broadcast(sizes.withColumn("earlier", earlier)), ["length", "slice"])
+    return offset.select("row", "length", (F.col("earlier") + in_slice).alias("rank"))
 
 
 def _slot_runs(spark: SparkSession, bins: Counter[Configuration]) -> DataFrame:
@@ -103,4 +108,5 @@ def _slot_runs(spark: SparkSession, bins: Counter[Configuration]) -> DataFrame:
             taken[length] += count * each
             offset += length * each
         sequences += count
-    return spark.createDataFrame(list(runs.items()), _RUNS)
+    columns = {"length": list(runs), "runs": list(runs.values())}
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(StructType.fromDDL(_RUNS))))
