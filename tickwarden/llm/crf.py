@@ -92,6 +92,7 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 def fit_tagger(words: Words, inside: np.ndarray, penalty: float = 0.02, iterations: int = 30) -> Tagger:
     """Maximize the conditional likelihood of the tags `inside`, less `penalty` times half the squared weights."""
     found = word_features(words)
+    pa.default_memory_pool().release_unused()
     features, columns = np.unique(np.append(found, np.uint64(0)), return_inverse=True)
     columns = columns[:-1].reshape(found.shape)
     pairs = np.count_nonzero(inside) - len(ragged.runs(inside, words.bounds)[0])

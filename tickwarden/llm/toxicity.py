@@ -38,7 +38,10 @@ def train_toxicity(
     """
     examples = _sample(docs, labels, sample_rows, sample_bytes)
     words = Words(examples["text"].combine_chunks(), ALPHANUMERIC_FOLDED)
-    return fit_tagger(words, tag_words(words, examples["toxic"].to_numpy() == 1))
+    is_toxic = examples["toxic"].to_numpy() == 1
+    del examples
+    words.keep_only_codes()
+    return fit_tagger(words, tag_words(words, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -73,22 +76,28 @@ def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 
     A word's uses are counted by their distinct neighbours, so copies and loops of one sentence count once.
     """
-    text = ragged.owners(words.bounds)
-    in_toxic = is_toxic[text]
+    in_toxic = np.repeat(is_toxic, words.counts)
     if in_toxic.all() or not in_toxic.any():
         return np.zeros(len(words), bool)
     hashes, form_of_code = np.unique(word_features(words)[0], return_inverse=True)
-    form = form_of_code[words.codes]
+    # Arrow's allocator keeps the hash tables that it has freed, where numpy can't use the room.
+    pa.default_memory_pool().release_unused()
+    form = form_of_code.astype(np.int32)[words.codes]
 
-    def distinct(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-        return np.bincount(form[among][np.unique(values[among], return_index=True)[1]], minlength=len(hashes))
+    def distinct(values: np.ndarray, forms: np.ndarray) -> np.ndarray:
+        return np.bincount(forms[np.unique(values, return_index=True)[1]], minlength=len(hashes))
 
-    contexts = window_hashes(np.insert(hashes[form], words.bounds, 0), 3)[np.arange(len(words)) + text]
-    toxic, clean = distinct(contexts, in_toxic), distinct(contexts, ~in_toxic)
+    def uses_in(texts: np.ndarray) -> np.ndarray:
+        forms, bounds = form[np.repeat(texts, words.counts)], ragged.bounds_of(words.counts[texts])
+        contexts = window_hashes(np.insert(hashes[forms], bounds, 0), 3)
+        return distinct(contexts[np.arange(len(forms)) + ragged.owners(bounds)], forms)
+
+    toxic, clean = uses_in(is_toxic), uses_in(~is_toxic)
     uses = toxic + clean
     surprise = sum(n * np.log(np.maximum(n, 1) * uses.sum() / (uses * n.sum())) for n in (toxic, clean))
     as_frequent = len(uses) - np.searchsorted(np.sort(uses), uses)
-    in_several_texts = distinct(text * len(hashes) + form, in_toxic) > 1
+    text = ragged.owners(ragged.bounds_of(words.counts[is_toxic]))
+    in_several_texts = distinct(text * len(hashes) + form[in_toxic], form[in_toxic]) > 1
     return in_toxic & ((toxic >= _PURITY * uses) & (surprise > np.log(as_frequent)) & in_several_texts)[form]
 
 

@@ -2,6 +2,7 @@
 
 import re
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from xxhash import xxh3_64_intdigest
 from tickwarden.llm import ragged
 
 _SPACE = ord(" ")
+_OBJECTS_AT_ONCE = 2**14
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,7 +43,7 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def __len__(self) -> int:
-        return len(self.starts)
+        return int(self.bounds[-1])
 
     @cached_property
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +66,12 @@ class Words:
         """Each word's place in `vocabulary`: equal codes mean equal words, within this batch."""
         return self._dictionary.indices.to_numpy()
 
+    def keep_only_codes(self) -> None:
+        """Free the texts and the words' places in them, which take most of the memory. Codes and bounds stay."""
+        _ = self.codes
+        del self.raw, self._folded, self.starts, self.ends, self.spaced
+        pa.default_memory_pool().release_unused()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
         return hash_values(self.vocabulary)[self.codes]
@@ -90,7 +98,9 @@ class Words:
 
 def hash_values(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string or binary value."""
-    contents = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    binary = values.cast(pa.large_binary())
+    parts = (binary[at : at + _OBJECTS_AT_ONCE] for at in range(0, len(binary), _OBJECTS_AT_ONCE))
+    contents = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in parts)
     return np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(values))
 
 
