@@ -3,7 +3,7 @@
 The field learns from tagged words. Where only whole documents are labelled, `tag_words` derives the tags.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwarden.llm import ragged
 from tickwarden.llm.crf import Tagger, fit_tagger, word_features
 from tickwarden.llm.tables import store, text_or_empty, without_ids
-from tickwarden.llm.tasks import Columns, map_texts
+from tickwarden.llm.tasks import Columns, map_partitions, map_texts
 from tickwarden.llm.words import ALPHANUMERIC_FOLDED, Words, window_hashes
 from tickwarden.operators.joins import fan_out
 
@@ -24,6 +24,8 @@ _PURITY = 0.9
 # How the sample is divided between the labels.
 _SHARES = {1: 1 / 3, 0: 2 / 3}
 _SCORES = "doc_id long, score double, spans array<struct<start: long, end: long, probability: double>>"
+_TAGGER = "features binary, weights binary, bias double, cohesion double"
+_EXAMPLES = pa.schema({"draw": pa.int64(), "text": pa.string(), "toxic": pa.bool_()})
 
 
 def train_toxicity(
@@ -35,13 +37,13 @@ def train_toxicity(
     third of them toxic where there are enough. Only texts enter the model. Null labels are ignored, a text with
     conflicting labels is toxic, and of rows that share an id the greatest text counts. Without a toxic example, the
     tagger finds nothing toxic.
+
+    The fit takes about twenty times `sample_bytes` of memory, so it runs in a task, and only the weights come back.
     """
-    examples = _sample(docs, labels, sample_rows, sample_bytes)
-    words = Words(examples["text"].combine_chunks(), ALPHANUMERIC_FOLDED)
-    is_toxic = examples["toxic"].to_numpy() == 1
-    del examples
-    words.keep_only_codes()
-    return fit_tagger(words, tag_words(words, is_toxic))
+    examples = _sample(docs, labels, sample_rows, sample_bytes).repartition(1)
+    # Spark may start no task for an empty sample.
+    [(features, weights, bias, cohesion)] = map_partitions(examples, _fit_rows, _TAGGER).collect() or [_fit([])]
+    return Tagger(np.frombuffer(features, np.uint64), np.frombuffer(weights), bias, cohesion)
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -101,7 +103,21 @@ def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     return in_toxic & ((toxic >= _PURITY * uses) & (surprise > np.log(as_frequent)) & in_several_texts)[form]
 
 
-def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> pa.Table:
+def _fit(batches: Iterable[pa.RecordBatch]) -> Tagger:
+    examples = pa.Table.from_batches((batch.cast(_EXAMPLES) for batch in batches), _EXAMPLES).sort_by("draw")
+    words = Words(examples["text"].combine_chunks(), ALPHANUMERIC_FOLDED)
+    is_toxic = examples["toxic"].to_numpy()
+    del examples
+    words.keep_only_codes()
+    return fit_tagger(words, tag_words(words, is_toxic))
+
+
+def _fit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    tagger = _fit(batches)
+    yield [tagger.features.tobytes()], [tagger.weights.tobytes()], [tagger.bias], [tagger.cohesion]
+
+
+def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
     usable = labels.where(F.col("toxic").isin(list(_SHARES))).select("doc_id", "toxic").distinct()
     known = store(usable.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
     counts, draw = dict(known.groupBy("toxic").count().collect()), F.xxhash64("doc_id")
@@ -123,4 +139,4 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> pa.Tabl
             room[label] -= length
             chosen.append(draw)
     fitting = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    return texts.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
+    return texts.join(F.broadcast(fitting), "draw").select("draw", "text", (F.col("toxic") == 1).alias("toxic"))
