@@ -13,7 +13,7 @@ from tickwarden.llm.near_dedup import near_duplicate_groups
 from tickwarden.llm.packing import cut_pieces, pack_pieces
 from tickwarden.llm.spans import placeholders
 from tickwarden.llm.substring_dedup import remove_repeats
-from tickwarden.llm.tables import store
+from tickwarden.llm.tables import store, store_compact
 from tickwarden.llm.token_counts import apply_edits, index_tokens
 from tickwarden.llm.token_files import read_token_files, write_token_files
 from tickwarden.llm.top_k import quantize, top_inner_products
@@ -178,7 +178,7 @@ QUALIFY rank <= 5
 
 def redaction_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What redacting emails, IP addresses, cards and phone numbers does to each document's token count."""
-    index = store(index_tokens(load(spark, data_dir, "documents")))
+    index = store_compact(index_tokens(load(spark, data_dir, "documents")))
     edited = apply_edits(index, placeholders(pii.trusted_spans(F.col("text"))))
     return edited.select("doc_id", "n_tokens_before", "n_edits", "n_reencoded", "n_tokens")
 

@@ -9,6 +9,7 @@ from tickwarden.operators.joins import lookup, measure
 from tickwarden.session import pin_as_table, setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
@@ -48,6 +49,12 @@ def store(rows: DataFrame) -> DataFrame:
         return pin_as_table(rows)
 
 
+def store_compact(rows: DataFrame) -> DataFrame:
+    """`store` for a copy of the whole corpus. On prose, Spark's default codec saves far less room than Zstandard."""
+    with setting(rows.sparkSession, _CODEC, "zstd"):
+        return store(rows)
+
+
 def store_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`store`, and the values of a few small aggregates over the rows, taken in the same pass."""
     observation = Observation()
