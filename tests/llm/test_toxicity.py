@@ -73,6 +73,12 @@ def test_empty_tables(spark, tagger):
     assert score_toxicity(frame(spark, EXAMPLES), untaught).where("score >= 0.5").count() == 0
 
 
+def test_the_model_does_not_depend_on_the_order_or_the_partitions_of_the_rows(spark, tagger):
+    docs = frame(spark, (EXAMPLES + odd_documents())[::-1]).repartition(7)
+    again = train_toxicity(docs, frame(spark, EXAMPLE_LABELS[::-1], LABELS).repartition(3))
+    assert all(map(np.array_equal, again, tagger))
+
+
 def test_held_out_labels_have_no_effect(spark):
     docs, labels = frame(spark, EXAMPLES), frame(spark, EXAMPLE_LABELS, LABELS)
     flipped = labels.withColumn("toxic", F.expr("IF(crc32(CAST(doc_id AS STRING)) % 5 = 0, 1 - toxic, toxic)"))
