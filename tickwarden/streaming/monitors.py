@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwarden.config import SLA_MINUTES, AlertLimits
 from tickwarden.functions.clock import HOUR, MINUTE, period_index, seconds_between, utc_date, utc_month
 from tickwarden.functions.numeric import holds, percent
+from tickwarden.operators.joins import lookup
 from tickwarden.operators.metrics import count_valid_ticks, with_ingestion_date
 from tickwarden.operators.ordering import before
 from tickwarden.operators.reports import batch_durations
@@ -133,22 +134,28 @@ def start_sla_monitor(
     """Keep the share of each day's ingestion batches that meet the service level.
 
     Any later row can turn a pass into a failure, or move its batch to an earlier day. So a side table keeps each
-    batch's first and last landing per day. Only the days on which a changed batch has rows are written anew.
+    batch's first and last landing per day. Only the days on which a changed batch has rows are worked out and
+    written anew; the batches of other days are filtered out as they are read.
     """
     side_path = f"{compliance_path}/_batches/days"
 
     def extent(first: str, last: str) -> list[Column]:
         return [F.min(first).alias("first_landed"), F.max(last).alias("last_landed")]
 
+    def whole_batches(known: DataFrame, on_some_day: Column) -> DataFrame:
+        return lookup(known, known.where(on_some_day).select("batch_id"), ["batch_id"], "semi")
+
     def update(ticks: DataFrame, name: str) -> None:
         by_day = with_ingestion_date(ticks).groupBy("batch_id", "ingestion_date")
         landings = by_day.agg(*extent("ingestion_timestamp", "ingestion_timestamp"))
         add_to_totals(landings, side_path, "ingestion_date", name, extent("first_landed", "last_landed"))
 
         known = tables.read(ticks.sparkSession, side_path, _BATCH_DAYS)
-        changed = known.join(known.where(F.col(BATCH) == name).select("batch_id"), "batch_id", "semi")
+        changed = whole_batches(known, F.col(BATCH) == name)
         days = list(changed.agg(tables.partition_values("ingestion_date")).first()[0])
-        ends = known.select("batch_id", F.explode(F.array("first_landed", "last_landed")).alias("ingestion_timestamp"))
+        ends = whole_batches(known, F.col("ingestion_date").cast("string").isin(days)).select(
+            "batch_id", F.explode(F.array("first_landed", "last_landed")).alias("ingestion_timestamp")
+        )
         compliance = _compliance(batch_durations(ends, limit_minutes))
         tables.recover(ticks.sparkSession, compliance_path)
         of_days = compliance.where(F.col("start_date").cast("string").isin(days))

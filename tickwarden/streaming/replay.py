@@ -7,8 +7,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.session import new_workspace
 from tickwarden.sources import tables
 
+# Up to this many filtered scans cost less than shuffling the rows, storing them and reading them again.
+_MOST_SCANS = 4
+_DELIVERY = "_delivery"
+
 
 def replay(
     rows: DataFrame, folder: str, arrived_at: str, min_deliveries: int = 2, rows_per_delivery: int = 10**9
@@ -20,21 +25,35 @@ def replay(
         for source in replay(ticks, folder, "ingestion_timestamp"):
             start_sla_monitor(spark, source, compliance_path, progress, DRAIN).awaitTermination()
 
-    Deliveries are time ranges of about equal size; rows of the same instant stay together. Nothing is shuffled,
-    and nothing depends on file times, which object stores don't let a writer choose.
+    Deliveries are time ranges of about equal size; rows of the same instant stay together. Nothing depends on file
+    times, which object stores don't let a writer choose. A few deliveries are filtered straight from `rows`. For
+    more, the rows are first dealt into a partition for each, so the work doesn't grow with their number.
     """
-    deliveries = max(min_deliveries, math.ceil(rows.count() / rows_per_delivery))
-    for in_range in _time_ranges(rows, F.col(arrived_at), deliveries):
-        tables.append(rows.where(in_range), folder)
+    count = max(min_deliveries, math.ceil(rows.count() / rows_per_delivery))
+    for delivery in _time_ranges(rows, F.col(arrived_at), count):
+        tables.append(delivery, folder)
         yield folder
 
 
-def _time_ranges(rows: DataFrame, instant: Column, count: int) -> list[Column]:
-    """Up to `count` conditions, oldest first, of which every row satisfies exactly one."""
+def _time_ranges(rows: DataFrame, instant: Column, count: int) -> list[DataFrame]:
+    """Up to `count` parts of `rows`, oldest first. Rows without an instant are in the first."""
     shares = [number / count for number in range(1, count)]
     micros = rows.agg(F.percentile_approx(F.unix_micros(instant), shares, 10 * count)).first()[0] if shares else None
     if not micros:
-        return [F.lit(True)]
+        return [rows]
     cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(micros))]
-    inner = [(instant > start) & (instant <= end) for start, end in pairwise(cuts)]
-    return [instant.isNull() | (instant <= cuts[0]), *inner, instant > cuts[-1]]
+    if len(cuts) < _MOST_SCANS:
+        inner = [(instant > start) & (instant <= end) for start, end in pairwise(cuts)]
+        return [rows.where(within) for within in (instant.isNull() | (instant <= cuts[0]), *inner, instant > cuts[-1])]
+    numbered = rows.withColumn(_DELIVERY, _cuts_before(instant, cuts))
+    dealt = tables.overwrite(numbered, new_workspace(rows.sparkSession, "replay"), _DELIVERY)
+    return [dealt.where(F.col(_DELIVERY) == number).drop(_DELIVERY) for number in range(len(cuts) + 1)]
+
+
+def _cuts_before(instant: Column, cuts: list[Column], passed: int = 0) -> Column:
+    """How many of the ascending `cuts` lie before the instant, found by halving."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    later = _cuts_before(instant, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(instant > cuts[middle], later).otherwise(_cuts_before(instant, cuts[:middle], passed))
